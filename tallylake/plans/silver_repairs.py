@@ -124,7 +124,7 @@ def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     revisions = changes.where(~F.col("is_new")).select("transaction", "flags")
     matched = lookup(stored.withColumn("transaction", F.struct(*IDENTITY)), {"transaction": materialize(revisions)})
-    revised = F.col("flags").isNotNull()
+    revised = F.col("flags") != F.struct(*FLAG_COLUMNS)
     kept = matched.withColumns(
         {
             **{name: F.when(revised, F.col("flags")[name]).otherwise(F.col(name)) for name in FLAG_COLUMNS},

@@ -17,12 +17,17 @@ from tallylake.functions.sql_terms import (
 )
 from tallylake.schemas import RECORD_FIELDS
 
+# DuckDB also takes NaN, Infinity and trailing commas, which are not JSON.
+_IS_JSON = r"""
+    json_valid(payload)
+    and not regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), 'nan|inf|,\s*[}\]]', 'i')
+"""
 _MESSAGES = f"""(
     select message_id, shard, received_at, deliveries, if(body is null, 'dead', 'landed') as status,
         {each(RECORD_FIELDS, lambda name: f"json_extract_string(body, '$.{name}') as {name}")}
     from (
         select *, count(*) as deliveries,
-            case when json_valid(payload) then if(json_type(payload) = 'OBJECT', payload, null) end as body
+            case when {_IS_JSON} then if(json_type(payload) = 'OBJECT', payload, null) end as body
         from txn_feed group by message_id, shard, received_at, payload
     )
 )"""
