@@ -61,21 +61,12 @@ select (case when amount < 0 then -1 when amount < 1 then 0 else strpos(amount::
 from dwh_txns where amount is not null group by 1
 """
 
-EXACT_ACTIVE_ACCOUNTS_SQL = """
-with seen as (select txn_ts::date as seen_on, unnest([name_orig, name_dest]) as code from silver_txns),
-daily as (select txn_ts::date as day, count(*) as txn_count from silver_txns where txn_ts is not null group by 1)
-select *,
-    (select count(distinct code) from seen where seen_on = day) as accounts_day,
-    (select count(distinct code) from seen where seen_on between day - 6 and day) as accounts_7d,
-    (select count(distinct code) from seen where seen_on between date_trunc('month', day) and day) as accounts_month
-from daily
-"""
-
 TOP_FRAUD_ACCOUNTS_SQL = f"""
 select role, row_number() over (partition by role order by fraud_amount desc, account_id)::int as fraud_rank,
     * exclude (role)
 from (
-    select role, account_id, account_code, {FRAUDS} as fraud_count, {_FRAUD_AMOUNT} as fraud_amount, count(*) as txn_count
+    select role, account_id, account_code, {FRAUDS} as fraud_count, {_FRAUD_AMOUNT} as fraud_amount,
+        count(*) as txn_count
     from {ACCOUNT_ENTRIES} group by 1, 2, 3
 )
 where fraud_count > 0 qualify fraud_rank <= 100

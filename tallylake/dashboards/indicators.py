@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import day_of
-from tallylake.functions.columns import named
+from tallylake.functions.columns import named, rows_of
 from tallylake.functions.measures import count_where, measures, ratio
 from tallylake.functions.money import as_total, total
 from tallylake.functions.text import UNKNOWN, canonical_type, is_merchant
@@ -54,26 +54,23 @@ def activity_by_day_and_type(star: Star) -> DataFrame:
 def drill_down_totals(star: Star) -> DataFrame:
     """Figures for every combination of day, type and kind of receiver; null in these columns means all.
 
-    Distinct senders cannot be added up from finer cells, so every cell is first broken down by sender.
+    Distinct senders cannot be added up from finer cells, so every cell is first broken down by sender. The
+    subtotals are formed after a sender's finest cells have met, which keeps their eightfold rows out of the shuffle.
     """
-    axes = ["day", "transaction_type", "receiver_kind"]
+    sender, axes = "orig_account_id", ["day", "transaction_type", "receiver_kind"]
     kind = F.when(is_merchant("account_code"), "merchant").otherwise("customer")
     receivers = star.accounts.select(*named(dest_account_id="account_id", receiver_kind=kind))
     facts = lookup(timed(star.facts), {"dest_account_id": receivers, "type_id": _canonical_types(star)}, "inner")
+    finest = facts.select("*", fact_day()).groupBy(sender, *axes)
+    finest = finest.agg(*measures("txn_count", "fraud_count", "amount_total", "fraud_amount"))
 
-    cells = [[*subset, "orig_account_id"] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-    by_sender = facts.select("*", fact_day()).groupingSets(cells, *axes, "orig_account_id")
-    by_sender = by_sender.agg(*measures("txn_count", "fraud_count", "amount_total", "fraud_amount"))
-    return by_sender.groupBy(*axes).agg(
-        *named(
-            txn_count=F.sum("txn_count"),
-            fraud_count=F.sum("fraud_count"),
-            amount_total=total("amount_total"),
-            fraud_amount=total("fraud_amount"),
-            senders=F.count("*"),
-            fraud_senders=count_where(F.col("fraud_count") > 0),
-        )
-    )
+    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    cells = rows_of(*({axis: F.when(F.lit(axis in subset), F.col(axis)) for axis in axes} for subset in subsets))
+    sums = {name: F.sum(name) for name in ("txn_count", "fraud_count")}
+    sums |= {name: total(name) for name in ("amount_total", "fraud_amount")}
+    by_sender = finest.repartition(sender).select(sender, cells, *sums).groupBy(sender, *axes).agg(*named(**sums))
+    senders = named(senders=F.count("*"), fraud_senders=count_where(F.col("fraud_count") > 0))
+    return by_sender.groupBy(*axes).agg(*named(**sums), *senders)
 
 
 def rate_by_type(star: Star) -> DataFrame:
@@ -87,10 +84,11 @@ def by_hour_of_week(facts: DataFrame) -> DataFrame:
     """Fraud in each of the 168 hours of the week, quiet ones included. Monday is weekday 1."""
     time, hour = "transaction_date_time", F.col("hour")
     figures = timed(facts).groupBy((F.weekday(day_of(time)) * 24 + F.hour(time)).alias("hour"))
-    figures = figures.agg(*measures("txn_count", "fraud_count", "fraud_amount", "fraud_rate"))
+    sums = ["txn_count", "fraud_count", "fraud_amount"]
+    figures = figures.agg(*measures(*sums, "fraud_rate"))
     week = facts.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).select(F.col("id").cast("int").alias("hour"))
     week = week.select("hour", *named(weekday=(hour / 24).cast("int") + 1, hour_of_day=hour % 24))
-    return week.join(figures, "hour", "left").drop("hour").fillna(0, subset=["txn_count", "fraud_count", "fraud_amount"])
+    return week.join(figures, "hour", "left").drop("hour").fillna(0, subset=sums)
 
 
 def trend(facts: DataFrame) -> DataFrame:

@@ -21,9 +21,12 @@ def rings(silver: DataFrame) -> DataFrame:
     A ring is named after its smallest code and comes with its size, transfers and amount.
     """
     links = silver.where(F.col("is_fraud") & (canonical_type() == TRANSFER))
-    sent = links.groupBy(F.col("name_orig").alias("node")).agg(*named(links=F.count("*"), amount=total(cents("amount"))))
+    senders = links.groupBy(F.col("name_orig").alias("node"))
+    sent = senders.agg(*named(links=F.count("*"), amount=total(cents("amount"))))
     members = connected_components(links, "name_orig", "name_dest")
-    figures = named(ring=F.min("node"), ring_size=F.count("*"), ring_transfers=F.sum("links"), ring_amount=total("amount"))
+    figures = named(
+        ring=F.min("node"), ring_size=F.count("*"), ring_transfers=F.sum("links"), ring_amount=total("amount")
+    )
     summaries = materialize(members.join(sent, "node", "left").groupBy("component").agg(*figures), "rings")
     return lookup(members, {"component": summaries}).drop("component").withColumnRenamed("node", "account_code")
 
@@ -46,7 +49,7 @@ def spread_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) -> Da
     risk = seeds.select("account_code", F.lit(base).alias("risk"))
     restart = seeds.select("account_code", F.lit((1 - damping) * base).alias("risk"))
     for step in range(1, steps + 1):
-        passed = salted_join(routes, risk, "account_code", is_hot, "inner")
+        passed = salted_join(routes, risk, ["account_code"], is_hot, "inner")
         passed = passed.select(*named(account_code="target", risk=damping * F.col("risk") / F.col("targets")))
         risk = passed.unionByName(restart).groupBy("account_code").agg(F.sum("risk").alias("risk"))
         if step % STEPS_PER_CHECKPOINT == 0:
@@ -59,11 +62,13 @@ def _accounts_on(edges: DataFrame) -> DataFrame:
         {"account_code": "account_code", "is_seed": F.lit(False), "targets": F.lit(1)},
         {"account_code": "target", "is_seed": "fraud", "targets": F.lit(0)},
     )
-    return edges.select(ends).groupBy("account_code").agg(*named(is_seed=F.bool_or("is_seed"), targets=F.sum("targets")))
+    accounts = edges.select(ends).groupBy("account_code")
+    return accounts.agg(*named(is_seed=F.bool_or("is_seed"), targets=F.sum("targets")))
 
 
 def _routes(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every edge with the number of ``targets`` of its sender, and a loop for each account that sends nothing."""
-    senders = accounts.where(F.col("targets") > 0).drop("is_seed")
-    loops = accounts.where(F.col("targets") == 0).select("account_code", *named(target="account_code", targets=F.lit(1)))
+    sends = F.col("targets") > 0
+    loops = accounts.where(~sends).select("account_code", *named(target="account_code", targets=F.lit(1)))
+    senders = accounts.where(sends).drop("is_seed")
     return lookup(edges.drop("fraud"), {"account_code": senders}, "inner").unionByName(loops)

@@ -72,7 +72,7 @@ def threshold_curve(silver: DataFrame, limit: int = LARGE_TRANSFER_LIMIT) -> Dat
     transfers = silver.where((canonical_type() == TRANSFER) & F.col("is_fraud").isNotNull() & is_money("amount"))
     # The limit joins as a row without a label, which makes it a threshold and counts nowhere.
     the_limit = silver.sparkSession.range(1, numPartitions=1).select(F.lit(limit).cast(MONEY).alias("amount"))
-    rows = transfers.select(cents("amount").alias("amount"), "is_fraud").unionByName(the_limit, allowMissingColumns=True)
+    rows = transfers.withColumn("amount", cents("amount")).unionByName(the_limit, allowMissingColumns=True)
     steps = materialize(rows.groupBy("amount").agg(*measures("labelled_count", "fraud_count", "fraud_amount")))
 
     descending = steps.withColumn("negated", -F.col("amount"))

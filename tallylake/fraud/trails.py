@@ -9,12 +9,12 @@ minima over the same rows.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.fraud.patterns import money_moves
 from tallylake.functions.clock import DAY_MICROS, day_of
-from tallylake.functions.columns import ColumnOrName, named, rows_of
+from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where
 from tallylake.functions.patterns import TRANSFER
 from tallylake.operators.histories import Histories, min_after, min_before
@@ -34,35 +34,32 @@ def money_trails(star: Star) -> DataFrame:
     """
     clock = named(day=day_of("transaction_date_time"), position=F.pmod("time", DAY_MICROS))
     moves = materialize(money_moves(star).select("transaction_id", *_DETAILS, *clock), "moves")
-    is_start = (F.col("type") == TRANSFER) & F.col("is_fraud").eqNullSafe(True)
+    is_transfer = F.col("type") == TRANSFER
+    is_start = is_transfer & F.col("is_fraud").eqNullSafe(True)
     as_sources = moves.withColumn("source_id", F.col("transaction_id"))
-    departures = moves.where(~is_start).withColumn("slot", _slot("orig_account_id", "day"))
+    departures = moves.where(~is_start).selectExpr("*", "struct(orig_account_id as account, day) as slot")
     histories = Histories(_timeline(departures, _arrivals(as_sources)), ["slot"], ["position"])
 
     spark, folder = moves.sparkSession, scratch_folder(moves.sparkSession, "trails")
     level = as_sources.where(is_start)
     for hops in count():
-        written = write_table(level, load_folder(folder, hops), transfers=count_where(F.col("type") == TRANSFER))
+        written = write_table(level, load_folder(folder, hops), transfers=count_where(is_transfer))
         reached = read_loads(spark, folder, as_sources.schema, 0, hops)
         if written["transfers"] == 0:
             return reached.select("transaction_id", F.col(LOAD).alias("hops"), "source_id", *_DETAILS)
-        onward = _onward(histories, departures, _arrivals(reached.where(F.col(LOAD) == hops)))
+        onward = _onward(histories, departures, _arrivals(reached.where(f"{LOAD} = {hops}")))
         level = onward.join(reached, "transaction_id", "anti").select(*as_sources.columns)
 
 
-def _slot(account: str, day: ColumnOrName) -> Column:
-    return F.struct(*named(account=account, day=day))
-
-
 def _arrivals(level: DataFrame) -> DataFrame:
     """Each transfer twice: just before its time of day on its own day, and just after it on the next."""
-    position, source, none = F.col("position"), F.col("source_id"), F.lit(None).cast("long")
-    today, tomorrow = _slot("dest_account_id", "day"), _slot("dest_account_id", F.date_add("day", 1))
-    both_days = rows_of(
-        {"slot": today, "position": position - 1, "opens": source, "closes": none},
-        {"slot": tomorrow, "position": position + 1, "opens": none, "closes": source},
+    twice = level.where(f"type = '{TRANSFER}'").selectExpr("*", "explode(array(0, 1)) as days_later")
+    return twice.selectExpr(
+        "struct(dest_account_id as account, day + days_later as day) as slot",
+        "position + if(days_later = 0, -1, 1) as position",
+        "if(days_later = 0, source_id, null) as opens",
+        "if(days_later = 1, source_id, null) as closes",
     )
-    return level.where(F.col("type") == TRANSFER).select(both_days)
 
 
 def _timeline(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -71,6 +68,6 @@ def _timeline(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _onward(histories: Histories, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The departures within 24 hours of an arrival, each with the smallest ``source_id`` that reaches it."""
-    near = lookup(departures, {"slot": arrivals.select("slot").distinct()}, "semi")
+    near = lookup(departures, {"slot": arrivals.select("slot")}, "semi")
     covered = histories.accumulate(_timeline(near, arrivals), today=min_before("opens"), yesterday=min_after("closes"))
     return covered.withColumn("source_id", F.least("today", "yesterday")).dropna(subset=["transaction_id", "source_id"])

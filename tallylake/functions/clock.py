@@ -49,6 +49,11 @@ def micros(time: ColumnOrName) -> Column:
     return (seconds * SECOND_MICROS).cast("long")
 
 
+def utc_wall_clock(timestamp: ColumnOrName) -> Column:
+    """A timestamp with a zone as the zone-less time that a UTC clock showed."""
+    return instant(UNIX_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(timestamp)
+
+
 def within_a_day_after(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """True if ``later`` lies 0 to 24 hours after ``earlier``, both ends included."""
     earlier = as_column(earlier)

@@ -29,6 +29,7 @@ _MEASURES = {
     "fraud_count": lambda: count_where("is_fraud"),
     "flagged_count": lambda: count_where("is_flagged_fraud"),
     "amount_total": lambda: total("amount"),
+    "amount_max": lambda: F.max("amount"),
     "fraud_amount": lambda: total("amount", where="is_fraud"),
     "fraud_rate": lambda: ratio(count_where("is_fraud"), F.count("is_fraud")),
 }

@@ -8,22 +8,31 @@ from tallylake.schemas import MONEY, MONEY_TOTAL
 
 # From this magnitude on, a value does not fit the warehouse's decimal(18,2).
 MONEY_LIMIT = 1e16
+# The smallest value that rounds to a cent.
+HALF_CENT = 0.005
 
 
-def is_money(value: ColumnOrName) -> Column:
+def is_money(column: str) -> Column:
     """True for a double that is finite and below the limit. Spark sorts NaN above every number."""
-    value = as_column(value)
-    return (value > -MONEY_LIMIT) & (value < MONEY_LIMIT)
+    return F.expr(f"{column} > -{MONEY_LIMIT} and {column} < {MONEY_LIMIT}")
 
 
-def usable_money(value: ColumnOrName) -> Column:
+def usable_money(column: str) -> Column:
     """The double itself, or null in place of NaN, infinite and oversized values."""
-    return F.when(is_money(value), as_column(value))
+    return F.when(is_money(column), F.col(column))
 
 
-def cents(value: ColumnOrName) -> Column:
-    """A double's decimal form to two places, halves away from zero; null if it is not usable money."""
-    return as_column(value).try_cast(MONEY)
+def cents(column: str) -> Column:
+    """A double's decimal form to two places, halves away from zero; null if it is not usable money.
+
+    Spark casts a double to a decimal by printing it. Nearly all money is a whole number of cents of at most
+    15 digits, for which arithmetic gives the same result several times faster.
+    """
+    value = f"double({column})"
+    count = f"rint({value} * 100)"
+    is_whole = f"abs({value}) < 1e13 and {count} / 100 = {value}"
+    exact = f"cast(bigint({count}) as decimal(15, 0)) * 0.01"
+    return F.expr(f"if({is_whole}, {exact}, try_cast({value} as {MONEY.simpleString()}))")
 
 
 def as_total(amount: ColumnOrName) -> Column:

@@ -2,39 +2,30 @@
 
 A plain cast is too generous for money: it takes ``NaN``, ``Infinity``, ``73d`` and hexadecimal forms,
 and under ANSI mode it fails the whole job on the first text that it does not take.
+
+The formats are written in Spark SQL, so that a check of a whole record is handed to Spark in one piece.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import ColumnOrName, as_column
 from tallylake.functions.money import MONEY_LIMIT
 from tallylake.schemas import FLAG_FIELDS, TEXT_FIELDS
 
 # Possessive quantifiers keep the match linear on long texts.
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
+# The accepted spellings of true and of false, outer spaces and ASCII case aside.
+FLAG_PATTERN = r"(?i)\A *+(?:1|t|true|y|yes|0|f|false|n|no) *+\z"
 STEP_LIMIT = 1e6
 
-# Accepted spellings of a flag, outer spaces and case aside.
-TRUE_WORDS = ("1", "t", "true", "y", "yes")
-FALSE_WORDS = ("0", "f", "false", "n", "no")
-
-
-def parse_flag(text: ColumnOrName) -> Column:
-    """The boolean that a flag text stands for, null if it is missing or malformed."""
-    text = as_column(text)
-    word = F.lower(F.trim(text))
-    return F.when(text == "0", False).when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
-
 
-def is_valid_field(field: str) -> Column:
-    """Whether a step, money or flag field holds a value of its format; may be null if the field is null."""
-    text = F.col(field)
+def is_valid_sql(field: str) -> str:
+    """Whether a step, money or flag field holds a value of its format; null if the field is null."""
     if field in FLAG_FIELDS:
-        return parse_flag(text).isNotNull()
+        return f"({field} = '0' or {field} rlike r'{FLAG_PATTERN}')"
     limit = STEP_LIMIT if field == "step" else MONEY_LIMIT
-    return text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < limit)
+    return f"({field} rlike r'{NUMBER_PATTERN}' and abs(try_cast({field} as double)) < {limit:e})"
 
 
 def parse_field(field: str, validated: bool = False) -> Column:
@@ -45,6 +36,7 @@ def parse_field(field: str, validated: bool = False) -> Column:
     if field in TEXT_FIELDS:
         return F.col(field)
     if field in FLAG_FIELDS:
-        return parse_flag(field)
-    number = F.col(field).try_cast("double")
-    return number if validated else F.when(is_valid_field(field), number)
+        value = f"{field} <> '0' and try_cast({field} as boolean)"
+    else:
+        value = f"try_cast({field} as double)"
+    return F.expr(value if validated else f"if({is_valid_sql(field)}, {value}, null)")

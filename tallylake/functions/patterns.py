@@ -1,9 +1,10 @@
 """Signs of fraud that show in a single transaction."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallylake.functions.columns import ColumnOrName, as_column
-from tallylake.functions.money import cents
+from tallylake.functions.money import HALF_CENT, MONEY_LIMIT
 from tallylake.functions.text import canonical_type
 from tallylake.schemas import LARGE_TRANSFER_LIMIT
 
@@ -16,5 +17,9 @@ def is_large_transfer(amount: ColumnOrName, limit: int = LARGE_TRANSFER_LIMIT) -
 
 
 def empties_origin() -> Column:
-    """True for a Silver row whose origin had money before and has not a cent left."""
-    return (cents("new_balance_orig") == 0) & (cents("old_balance_orig") > 0)
+    """True for a Silver row whose origin, in rounded cents, had money before and has none left.
+
+    Stated on the doubles themselves, the condition reaches the Parquet scan.
+    """
+    before, after = F.col("old_balance_orig"), F.col("new_balance_orig")
+    return (after > -HALF_CENT) & (after < HALF_CENT) & (before >= HALF_CENT) & (before < MONEY_LIMIT)

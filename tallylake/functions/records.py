@@ -1,49 +1,40 @@
 """Tests and keys over the eleven texts of a raw record."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import step_time
-from tallylake.functions.parsing import is_valid_field, parse_field
-from tallylake.functions.text import is_filled
+from tallylake.functions.clock import day_of, step_time
+from tallylake.functions.parsing import is_valid_sql, parse_field
 from tallylake.schemas import ARRIVAL_ORDER, RECORD_FIELDS, REQUIRED_FIELDS, TYPED_FIELDS
 
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+DIGEST = "record_digest"
 
 
 def is_complete() -> Column:
     """True if no required field is null or empty. Never null."""
-    return all_of(is_filled(field) for field in REQUIRED_FIELDS)
+    return F.expr(" and ".join(map(_is_filled_sql, REQUIRED_FIELDS)))
 
 
-def is_malformed(field: str) -> Column:
-    """True if a step, money or flag field is filled with text that is not of its format. Never null."""
-    return is_filled(field) & ~is_valid_field(field)
+def has_malformed(fields: Sequence[str]) -> Column:
+    """True if one of these step, money or flag fields is filled with text that is not of its format. Never null."""
+    return F.expr(" or ".join(map(_is_malformed_sql, fields)))
 
 
 def is_well_formed() -> Column:
     """True if no field is malformed. Never null."""
-    return ~any_of(is_malformed(field) for field in TYPED_FIELDS)
+    return ~has_malformed(TYPED_FIELDS)
 
 
 def missing_fields() -> Column:
     """The required fields that are null or empty, joined by commas."""
-    return _names_where({field: ~is_filled(field) for field in REQUIRED_FIELDS})
+    return _names_where({field: f"not {_is_filled_sql(field)}" for field in REQUIRED_FIELDS})
 
 
 def malformed_fields() -> Column:
     """The malformed fields, joined by commas."""
-    return _names_where({field: is_malformed(field) for field in TYPED_FIELDS})
+    return _names_where({field: _is_malformed_sql(field) for field in TYPED_FIELDS})
 
 
 def record_time() -> Column:
@@ -51,6 +42,10 @@ def record_time() -> Column:
     return step_time(parse_field("step"))
 
 
+def record_day() -> Column:
+    return day_of(record_time())
+
+
 def arrival() -> Column:
     """A struct that sorts raw rows in the order in which they arrived."""
     return F.struct(*ARRIVAL_ORDER)
@@ -59,11 +54,20 @@ def arrival() -> Column:
 def record_digest() -> Column:
     """The SHA-256 of the eleven texts: a 32-byte stand-in for the record in shuffles, ledgers and state.
 
-    The lengths are hashed along, so null differs from empty text and no separator can be forged.
+    A bar escapes itself and marks nulls and the ends of fields, so different records never give the same text.
     """
-    lengths = [F.coalesce(F.octet_length(field), F.lit(-1)).cast("string") for field in RECORD_FIELDS]
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *RECORD_FIELDS), 256))
+    fields = ", ".join(f"coalesce(replace({field}, '|', '||'), '|0')" for field in RECORD_FIELDS)
+    return F.expr(f"unhex(sha2(concat_ws('|,', {fields}), 256))")
+
+
+def _is_filled_sql(field: str) -> str:
+    return f"({field} is not null and {field} <> '')"
+
+
+def _is_malformed_sql(field: str) -> str:
+    return f"({_is_filled_sql(field)} and not {is_valid_sql(field)})"
 
 
-def _names_where(conditions: Mapping[str, Column]) -> Column:
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+def _names_where(conditions: Mapping[str, str]) -> Column:
+    names = ", ".join(f"if({condition}, '{name}', null)" for name, condition in conditions.items())
+    return F.expr(f"concat_ws(',', {names})")

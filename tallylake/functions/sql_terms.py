@@ -78,7 +78,8 @@ AS_SILVER = f"""
     {value("isFraud")} as is_fraud, {value("isFlaggedFraud")} as is_flagged_fraud,
     {RECORD_TIME} as txn_ts, {RECORD_TIME}::date as datetime
 """
-SILVER_IN_CENTS = f"(select * replace ({each(MONEY_COLUMNS, lambda name: f'{cents(name)} as {name}')}) from silver_txns)"
+_MONEY_IN_CENTS = each(MONEY_COLUMNS, lambda name: f"{cents(name)} as {name}")
+SILVER_IN_CENTS = f"(select * replace ({_MONEY_IN_CENTS}) from silver_txns)"
 FACTS_WITH_TEXTS = """(
     select f.*, transaction_type, o.account_code as orig_account_code, d.account_code as dest_account_code
     from dwh_txns f

@@ -18,12 +18,16 @@ def is_filled(text: ColumnOrName) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def canonical_type(label: ColumnOrName = "type") -> Column:
+def canonical_type(column: str = "type") -> Column:
     """The label without outer spaces, with a-z in upper case and ``-`` as ``_``; other characters stay."""
-    label = as_column(label)
-    respelled = F.translate(F.trim(label), ascii_lowercase + "-", ascii_uppercase + "_")
+    return F.expr(canonical_type_sql(column))
+
+
+def canonical_type_sql(column: str) -> str:
+    """``canonical_type`` as text, which can be stored with a model."""
+    respelled = f"translate(trim({column}), '{ascii_lowercase}-', '{ascii_uppercase}_')"
     # Nearly all labels are canonical already, and comparing is far cheaper than translating.
-    return F.when(label.isin(*KNOWN_TYPES), label).otherwise(respelled)
+    return f"if({column} in {KNOWN_TYPES}, {column}, {respelled})"
 
 
 def is_known_type(label: ColumnOrName) -> Column:

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.clock import instant
 from tallylake.functions.columns import named
-from tallylake.functions.measures import count_where, ratio
+from tallylake.functions.measures import add_counts, ratio
 from tallylake.models import classifier
 from tallylake.models.classifier import Ensemble
+from tallylake.models.examples import count_examples
+from tallylake.models.store import save_model
 from tallylake.session import run_together
-from tallylake.sources.journal import Journal
+from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
 from tallylake.sources.tables import small_table, store
 
+TRAINING, VALIDATION = "training", "validation"
 SELECTION_SCHEMA = (
     "model string, max_depth int, fold int, train_rows bigint, validation_rows bigint,"
     " validation_frauds bigint, roc_area double, chosen boolean"
@@ -36,48 +39,60 @@ class Fold:
     start: datetime
     end: datetime | None = None
 
-    def is_training(self) -> Column:
-        return F.col("txn_ts") < instant(self.start)
-
     def is_validation(self) -> Column:
         started = F.col("txn_ts") >= instant(self.start)
         return started if self.end is None else started & (F.col("txn_ts") < instant(self.end))
 
+    def side(self) -> Column:
+        return F.when(F.col("txn_ts") < instant(self.start), TRAINING).when(self.is_validation(), VALIDATION)
+
+
+def split_examples(silver: DataFrame, fold: Fold) -> tuple[DataFrame, DataFrame]:
+    """The counted examples to train on and those to validate on, from one pass over Silver."""
+    return _sides(count_examples(silver, fold.side().alias("side")), "side")
 
-def area_under(scores: DataFrame, curve: str) -> float:
-    """The exact area under the ``ROC`` or the precision-recall (``PR``) curve, over the labelled rows."""
-    labelled = scores.where(F.col("is_fraud").isNotNull()).withColumn("label", F.col("is_fraud").cast("double"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", metricName=f"areaUnder{curve}", numBins=0)
-    return evaluator.evaluate(labelled)
+
+def area_under(scored_examples: DataFrame, curve: str) -> float:
+    """The exact area under the ``ROC`` or the precision-recall (``PR``) curve."""
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", weightCol="copies", metricName=f"areaUnder{curve}", numBins=0
+    )
+    return evaluator.evaluate(scored_examples.withColumn("label", F.col("is_fraud").cast("double")))
 
 
-def train_and_validate(silver: DataFrame, ensemble: Ensemble, fold: Fold, folder: str) -> tuple[DataFrame, dict]:
+def train_and_validate(silver: DataFrame, ensemble: Ensemble, fold: Fold, folder: str) -> tuple[DataFrame, Entry]:
     """Write the ``model``, its ``scores`` for all held-out rows, and a ``report`` of both curve areas.
 
     Returns the written scores and the report.
     """
     spark = silver.sparkSession
-    model = classifier.train(silver.where(fold.is_training()), ensemble)
-
-    def validate() -> tuple[DataFrame, dict]:
-        scores = store(classifier.score(model, silver.where(fold.is_validation())), child(folder, "scores"))
-        roc_area, pr_area = run_together(spark, partial(area_under, scores, "ROC"), partial(area_under, scores, "PR"))
-        return scores, {"model": ensemble.kind, "roc_area": roc_area, "precision_recall_area": pr_area}
-
-    (scores, report), _ = run_together(spark, validate, lambda: model.write().overwrite().save(child(folder, "model")))
-    return scores, Journal(spark, child(folder, "report")).append(**report)
+    training, validation = split_examples(silver, fold)
+    model = classifier.fit(training, ensemble)
+    rows = classifier.score(model, silver.where(fold.is_validation()))
+    examples = classifier.score_examples(model, validation)
+    scores, roc_area, pr_area, _ = run_together(
+        spark,
+        partial(store, rows, child(folder, "scores")),
+        partial(area_under, examples, "ROC"),
+        partial(area_under, examples, "PR"),
+        partial(save_model, spark, model, child(folder, "model")),
+    )
+    report = Journal(spark, child(folder, "report"))
+    return scores, report.append(model=ensemble.kind, roc_area=roc_area, precision_recall_area=pr_area)
 
 
-def outcomes_by_threshold(scores: DataFrame) -> DataFrame:
-    """What flagging the labelled rows with a score of at least 0%, 1%, ... 100% catches and wrongly flags."""
-    percent = F.col("threshold_percent")
+def outcomes_by_threshold(scored_examples: DataFrame) -> DataFrame:
+    """What flagging the rows with a score of at least 0%, 1%, ... 100% catches and wrongly flags."""
+    percent = "threshold_percent"
     # The highest threshold that a score reaches, found by the same division that defines the thresholds.
     nearest = F.rint(F.col("score") * 100).cast("int")
-    reached = F.when(F.col("score") >= nearest / 100, nearest).otherwise(nearest - 1).alias("threshold_percent")
-    counts = scores.groupBy(reached).agg(*named(frauds=count_where("is_fraud"), others=count_where(~F.col("is_fraud"))))
-    thresholds = scores.sparkSession.range(101, numPartitions=1).select(F.col("id").cast("int").alias("threshold_percent"))
+    reached = F.when(F.col("score") >= nearest / 100, nearest).otherwise(nearest - 1)
+    counts = scored_examples.groupBy(reached.alias(percent)).agg(
+        *named(frauds=add_counts("copies", "is_fraud"), others=add_counts("copies", ~F.col("is_fraud")))
+    )
+    thresholds = counts.sparkSession.range(101, numPartitions=1).select(F.col("id").cast("int").alias(percent))
 
-    from_top = Window.orderBy(percent.desc())
+    from_top = Window.orderBy(F.desc(percent))
     overall = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outcomes = named(
         positives=F.sum("frauds").over(overall),
@@ -85,41 +100,47 @@ def outcomes_by_threshold(scores: DataFrame) -> DataFrame:
         true_positives=F.sum("frauds").over(from_top),
         false_positives=F.sum("others").over(from_top),
     )
-    table = thresholds.join(counts, "threshold_percent", "left").fillna(0).select(percent, *outcomes)
-    flagged = F.col("true_positives") + F.col("false_positives")
-    return table.withColumns({"precision": ratio("true_positives", flagged), "recall": ratio("true_positives", "positives")})
+    table = thresholds.join(counts, percent, "left").fillna(0).select(percent, *outcomes)
+    caught = F.col("true_positives")
+    return table.withColumns(
+        {"precision": ratio(caught, caught + F.col("false_positives")), "recall": ratio(caught, "positives")}
+    )
 
 
-def select_model(silver: DataFrame, candidates: Sequence[Ensemble], folds: Sequence[Fold], model_folder: str) -> DataFrame:
+def select_model(
+    silver: DataFrame, candidates: Sequence[Ensemble], folds: Sequence[Fold], model_folder: str
+) -> DataFrame:
     """Validate every candidate on every fold, then train the best on all labelled, timed rows and store it.
 
-    The best has the highest mean ROC area. A fold that lacks a class on either side has no area.
-    Returns one row per candidate and fold.
+    The best has the highest mean ROC area. A fold that lacks a class on either side has no area. All of it
+    works from one pass over Silver. Returns one row per candidate and fold.
     """
     spark = silver.sparkSession
-    used = silver.dropna(subset=["is_fraud", "txn_ts"])
-    sizes = dict(zip(folds, used.agg(*map(_fold_sizes, folds)).first()))
+    columns = {number: f"fold_{number}" for number in range(1, len(folds) + 1)}
+    sides = [fold.side().alias(column) for fold, column in zip(folds, columns.values())]
+    examples = count_examples(silver.where(F.col("txn_ts").isNotNull()), *sides)
+    sizes = dict(zip(columns, examples.agg(*map(_fold_sizes, columns.values())).first()))
 
-    def validate(candidate: Ensemble, fold: Fold) -> float | None:
+    def validate(candidate: Ensemble, fold: int) -> float | None:
         size = sizes[fold]
         if not (0 < size.train_frauds < size.train_rows and 0 < size.validation_frauds < size.validation_rows):
             return None
-        model = classifier.train(used.where(fold.is_training()), candidate)
-        return area_under(classifier.score(model, used.where(fold.is_validation())), "ROC")
+        training, validation = _sides(examples, columns[fold])
+        return area_under(classifier.score_examples(classifier.fit(training, candidate), validation), "ROC")
 
-    trials = [(candidate, fold) for candidate in candidates for fold in folds]
+    trials = [(candidate, fold) for candidate in candidates for fold in columns]
     areas = dict(zip(trials, run_together(spark, *(partial(validate, *trial) for trial in trials))))
 
     def mean_area(candidate: Ensemble) -> float:
-        return fmean([areas[candidate, fold] for fold in folds if areas[candidate, fold] is not None] or [0.0])
+        return fmean([areas[candidate, fold] for fold in columns if areas[candidate, fold] is not None] or [0.0])
 
     best = max(candidates, key=mean_area)
-    classifier.train_and_store(used, model_folder, best)
+    save_model(spark, classifier.fit(examples, best), model_folder)
     rows = [
         {
             "model": candidate.kind,
             "max_depth": candidate.max_depth,
-            "fold": folds.index(fold) + 1,
+            "fold": fold,
             **sizes[fold].asDict(),
             "roc_area": areas[candidate, fold],
             "chosen": candidate == best,
@@ -129,11 +150,16 @@ def select_model(silver: DataFrame, candidates: Sequence[Ensemble], folds: Seque
     return small_table(spark, rows, SELECTION_SCHEMA)
 
 
-def _fold_sizes(fold: Fold) -> Column:
+def _sides(examples: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    return examples.where(F.col(column) == TRAINING), examples.where(F.col(column) == VALIDATION)
+
+
+def _fold_sizes(column: str) -> Column:
+    training, validation = F.col(column) == TRAINING, F.col(column) == VALIDATION
     sizes = named(
-        train_rows=count_where(fold.is_training()),
-        train_frauds=count_where(fold.is_training() & F.col("is_fraud")),
-        validation_rows=count_where(fold.is_validation()),
-        validation_frauds=count_where(fold.is_validation() & F.col("is_fraud")),
+        train_rows=add_counts("copies", training),
+        train_frauds=add_counts("copies", training & F.col("is_fraud")),
+        validation_rows=add_counts("copies", validation),
+        validation_frauds=add_counts("copies", validation & F.col("is_fraud")),
     )
     return F.struct(*sizes)

@@ -22,7 +22,8 @@ from {SILVER_IN_CENTS}
 
 ACCOUNT_FEATURES_SQL = f"""
 select account_code, account_code like 'M%' as is_merchant,
-    count(*) filter (sent) as sent_count, {total("amount", "sent")} as sent_amount, max(amount) filter (sent) as sent_max,
+    count(*) filter (sent) as sent_count, {total("amount", "sent")} as sent_amount,
+    max(amount) filter (sent) as sent_max,
     count(*) filter (sent and {canonical()} = 'CASH_OUT') as cash_out_count,
     count(*) filter (not sent) as received_count, {total("amount", "not sent")} as received_amount,
     count(distinct name_dest) filter (sent) as receivers, count(distinct name_orig) filter (not sent) as senders,

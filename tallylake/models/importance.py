@@ -1,31 +1,29 @@
 """Which features of transactions and accounts drive the fraud model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import named
+from tallylake.functions.columns import named, rows_of
+from tallylake.functions.measures import ratio
 from tallylake.models import classifier
-from tallylake.models.features import account_features
+from tallylake.models.examples import MISSING, TRANSACTION_FEATURES, count_examples, feature_column, magnitude, share
+from tallylake.models.segments import account_activity
 from tallylake.operators.lookup import lookup
 from tallylake.sources.scratch import materialize
+from tallylake.sources.tables import small_table
 
+# Banded once per account, as SQL over its activity.
+ACCOUNT_FEATURES = {
+    "sent_count": magnitude("sent_count"),
+    "received_count": magnitude("received_count"),
+    "cash_out_share": share("cash_out_count", "nullif(sent_count, 0)", bands=2),
+}
 FEATURES_BY_SUBJECT = {
-    "transaction": classifier.TRANSACTION_FEATURES,
-    "sender": {
-        "sender_sent_count": "sender.sent_count",
-        "sender_received_count": "sender.received_count",
-        "sender_receivers": "sender.receivers",
-        "sender_active_days": "sender.active_days",
-        "amount_over_sender_mean": "try_divide(_amount * sender.sent_count, sender.sent_amount)",
-    },
-    "receiver": {
-        "receiver_received_count": "receiver.received_count",
-        "receiver_senders": "receiver.senders",
-        "receiver_active_days": "receiver.active_days",
-        "receiver_cash_out_share": "try_divide(receiver.cash_out_count, receiver.sent_count)",
-        "receiver_passed_on_share": "try_divide(double(receiver.sent_amount), receiver.received_amount)",
-    },
+    "transaction": TRANSACTION_FEATURES,
+    "sender": {f"sender_{name}": f"sender.{name}" for name in ACCOUNT_FEATURES},
+    "receiver": {f"receiver_{name}": f"receiver.{name}" for name in ACCOUNT_FEATURES},
 }
+RANKING_SCHEMA = "importance_rank int, feature string, subject string, importance double"
 
 
 def feature_importance(silver: DataFrame) -> DataFrame:
@@ -36,27 +34,28 @@ def feature_importance(silver: DataFrame) -> DataFrame:
     """
     subjects = {name: subject for subject, group in FEATURES_BY_SUBJECT.items() for name in group}
     features = {name: FEATURES_BY_SUBJECT[subject][name] for name, subject in subjects.items()}
-    rows = materialize(_with_account_behaviour(silver), "examples")
-    model = classifier.train(rows, classifier.FOREST, features)
-    ranking = sorted(zip(features, model.stages[-1].featureImportances.toArray()), key=lambda pair: (-pair[1], pair[0]))
-
-    profiles = []
-    for rank, (name, importance) in enumerate(ranking, start=1):
-        value = F.nullif(classifier.feature_column(name), F.lit(classifier.MISSING))
-        figures = named(
-            importance_rank=F.lit(rank),
-            feature=F.lit(name),
-            subject=F.lit(subjects[name]),
-            importance=F.lit(float(importance)),
-            fraud_mean=F.avg(F.when(F.col("is_fraud"), value)),
-            other_mean=F.avg(F.when(~F.col("is_fraud"), value)),
-        )
-        profiles.append(F.struct(*figures))
-    return model.stages[0].transform(rows).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    examples = count_examples(_with_account_behaviour(silver), features=features)
+    gains = classifier.fit(examples, classifier.FOREST, features).stages[-1].featureImportances.toArray()
+    ranking = [
+        {"importance_rank": rank, "feature": name, "subject": subjects[name], "importance": abs(negated)}
+        for rank, (negated, name) in enumerate(sorted(zip(-gains, features)), start=1)
+    ]
+    ranks = small_table(silver.sparkSession, ranking, RANKING_SCHEMA)
+
+    stacked = rows_of(*({"feature": F.lit(name), "value": feature_column(name)} for name in features))
+    values = examples.select(stacked, "is_fraud", "copies").where(F.col("value") != MISSING)
+    is_fraud = F.col("is_fraud")
+    means = values.groupBy("feature").agg(*named(fraud_mean=_mean_where(is_fraud), other_mean=_mean_where(~is_fraud)))
+    return ranks.join(means, "feature", "left").select(*ranks.columns, "fraud_mean", "other_mean")
 
 
 def _with_account_behaviour(silver: DataFrame) -> DataFrame:
-    accounts = account_features(silver)
-    behaviour = materialize(accounts.select("account_code", F.struct(*accounts.columns[1:]).alias("behaviour")))
+    bands = F.struct(*(F.expr(sql).alias(name) for name, sql in ACCOUNT_FEATURES.items()))
+    behaviour = materialize(account_activity(silver).select("account_code", bands.alias("bands")), "behaviour")
     sides = {"name_orig": behaviour.toDF("name_orig", "sender"), "name_dest": behaviour.toDF("name_dest", "receiver")}
-    return lookup(silver.where(F.col("is_fraud").isNotNull()), sides)
+    return lookup(silver, sides)
+
+
+def _mean_where(condition: Column) -> Column:
+    copies = F.when(condition, F.col("copies"))
+    return ratio(F.sum(copies * F.col("value")), F.sum(copies))

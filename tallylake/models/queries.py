@@ -10,6 +10,7 @@ from tallylake.models.classifier import BOOSTED_TREES, RANDOM_FOREST, Ensemble
 from tallylake.models.evaluation import Fold
 from tallylake.models.importance import feature_importance
 from tallylake.models.scoring import score_deliveries
+from tallylake.models.store import save_model
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.tables import read_table
 
@@ -53,15 +54,14 @@ def fraud_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records, cleaned and scored by a stored model that was trained on Silver."""
     model_folder = scratch_folder(spark, "fraud-model")
-    classifier.train_and_store(_silver(spark, data_dir), model_folder)
+    save_model(spark, classifier.train(_silver(spark, data_dir)), model_folder)
     return score_deliveries(read_table(spark, data_dir, "bronze_txns"), model_folder, scratch_folder(spark, "scoring"))
 
 
 def fraud_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a random forest catches and wrongly flags in the held-out last week, at each threshold."""
-    silver = _silver(spark, data_dir)
-    model = classifier.train(silver.where(LAST_WEEK.is_training()))
-    return evaluation.outcomes_by_threshold(classifier.score(model, silver.where(LAST_WEEK.is_validation())))
+    training, validation = evaluation.split_examples(_silver(spark, data_dir), LAST_WEEK)
+    return evaluation.outcomes_by_threshold(classifier.score_examples(classifier.fit(training), validation))
 
 
 def fraud_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

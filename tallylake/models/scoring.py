@@ -8,6 +8,7 @@ from tallylake.functions.measures import count_where, measures
 from tallylake.functions.money import total
 from tallylake.functions.text import canonical_type
 from tallylake.models import classifier
+from tallylake.models.store import load_model
 from tallylake.plans import cleaning
 from tallylake.session import run_together
 from tallylake.sources.storage import child
@@ -21,7 +22,7 @@ def score_deliveries(raw: DataFrame, model_folder: str, output_folder: str) -> D
     """
 
     def write_scores() -> DataFrame:
-        scored = classifier.score(classifier.load_model(model_folder), cleaning.clean(raw))
+        scored = classifier.score(load_model(raw.sparkSession, model_folder), cleaning.clean(raw))
         return store(scored, child(output_folder, "scores"))
 
     def write_quarantine() -> None:

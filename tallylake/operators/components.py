@@ -1,25 +1,38 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Boegeholz, Brand and Todor, ICDE 2020).
 
-Every node merges into the neighbour, or itself, with the smallest hash. That removes a fixed share of
-the nodes in each pass whatever the shape of the graph, so even a long chain needs only logarithmically
-many passes, each over a smaller graph than the one before.
+In each pass every task finds the components of its own share of the edges, and every node merges into the
+node with the smallest hash that any task connected it to. That removes at least a fixed share of the nodes
+whatever the shape of the graph, so even a long chain needs only logarithmically many passes, each over a
+smaller graph than the one before.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tallylake.functions.columns import named, rows_of
+from tallylake.functions.columns import named
 from tallylake.operators.lookup import lookup
+from tallylake.schemas import schema_of
 from tallylake.sources.scratch import materialize, materialize_counted
 
+# A task works on this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_PER_SHARE = 100
+
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per linked ``node`` with its ``component``, which is named after an arbitrary member."""
-    edges, edge_count = materialize_counted(_distinct_edges(links, one_end, other_end), "edges")
+    edges = materialize(_distinct_edges(links, one_end, other_end), "edges")
     merges: list[DataFrame] = []
-    while edge_count or not merges:
+    while True:
         merges.append(materialize(_choose_merges(edges, seed=len(merges)), "merges"))
         edges, edge_count = materialize_counted(_contract(edges, merges[-1]), "edges")
+        if edge_count == 0:
+            break
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -33,9 +46,27 @@ def _distinct_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    low, high = (F.struct(*named(hash=F.xxhash64(F.lit(seed), end), node=end)) for end in ("low", "high"))
-    offers = edges.select(F.least(low, high).alias("offer"), rows_of({"node": "low"}, {"node": "high"}))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each node of a share of the edges, the node with the smallest hash that the share connects it to."""
+        for share in map(pa.Table.from_batches, batched(batches, BATCHES_PER_SHARE)):
+            ends = pa.chunked_array(share["low"].chunks + share["high"].chunks).combine_chunks().dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([share["low_hash"], share["high_hash"]])
+            by_hash = np.argsort(hashes)
+            one, other = np.split(np.argsort(by_hash)[ends.indices], 2)
+
+            leader = np.arange(len(by_hash))
+            while (leader[one] != leader[other]).any():
+                np.minimum.at(leader, np.maximum(leader[one], leader[other]), np.minimum(leader[one], leader[other]))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            nodes = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "hash": hashes[by_hash][leader], "leader": nodes.take(leader)})
+
+    node_type = edges.schema["low"].dataType
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("low", "high")})
+    offers = hashed.mapInArrow(offer_leaders, schema_of(node=node_type, hash=LongType(), leader=node_type))
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins of many rows to tables with one row per key, such as facts to their dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
 
     A table is broadcast if Spark's size for it is within ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise both sides are shuffled, and the rows of hot keys are spread over many tasks, each of which
-    gets a copy of the table's row for that key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
-    To match on several columns with nulls equal, make the key a struct.
+    gets a copy of the table's row for that key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; for the
+    last two a table may repeat its keys. To match on several columns with nulls equal, make the key a struct.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -27,7 +27,8 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
         else:
-            joined = salted_join(joined, table, key, find_hot_keys(rows, [key]), how)
+            unique = table.select(key).distinct() if how in ("semi", "anti") else table
+            joined = salted_join(joined, unique, [key], find_hot_keys(rows, [key]), how)
     return joined
 
 
@@ -37,14 +38,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, is_hot: Column | None, how: str) -> DataFrame:
-    """The shuffled form of ``lookup``, for loops that find the hot keys once and then join many times."""
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str) -> DataFrame:
+    """The shuffled form of ``lookup``, for callers that know the hot keys: ``is_hot`` is a condition on the keys."""
     if is_hot is None:
-        return rows.join(table, key, how)
-    row_type, table_type = (side.schema[key].dataType.simpleString() for side in (rows, table))
-    if row_type != table_type:
-        raise TypeError(f"{key} is {row_type} in the rows but {table_type} in the table")
+        return rows.join(table, list(keys), how)
+    row_types, table_types = (side.select(*keys).dtypes for side in (rows, table))
+    if row_types != table_types:
+        raise TypeError(f"the rows have the keys {row_types}, but the table has {table_types}")
     salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     salted = rows.withColumn(_SALT, F.when(is_hot, partition_salt() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallylake.functions.clock import STEP_ORIGIN, day_of, step_time
-from tallylake.functions.columns import named
+from tallylake.functions.columns import all_of, named
 from tallylake.functions.measures import add_counts, count_where
 from tallylake.functions.money import log_amount
 from tallylake.functions.parsing import parse_field
 from tallylake.functions.records import (
-    all_of,
-    arrival,
+    DIGEST,
     is_complete,
     is_well_formed,
     malformed_fields,
@@ -22,8 +21,10 @@ from tallylake.functions.records import (
     record_digest,
 )
 from tallylake.functions.text import UNKNOWN, canonical_type, is_filled, is_known_type
-from tallylake.operators.lookup import lookup
+from tallylake.operators.histories import Histories, sum_before
 from tallylake.schemas import (
+    ARRIVAL_ORDER,
+    DAY,
     FLAG_FIELDS,
     MONEY_FIELDS,
     RECORD_FIELDS,
@@ -32,9 +33,6 @@ from tallylake.schemas import (
     SILVER_NAMES,
     TEXT_FIELDS,
 )
-from tallylake.sources.scratch import materialize
-
-DIGEST = "record_digest"
 
 
 def drop_incomplete(records: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -108,13 +106,19 @@ def clean(raw: DataFrame) -> DataFrame:
     return as_silver(distinct_records(usable_rows(raw)))
 
 
+def silver_with_digest(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """All usable rows as Silver, copies included, each with the ``record_digest`` of the texts it came from."""
+    return as_silver(usable_rows(raw).withColumn(DIGEST, record_digest()), keep=[*keep, DIGEST])
+
+
 def first_copies(raw: DataFrame) -> DataFrame:
-    """Of all rows with the same eleven texts the one that arrived first, with its ``record_digest``.
+    """The Silver rows of raw records, each with its digest and with where and when its first copy arrived.
 
     An aggregate, unlike a window, shrinks a large group of copies before the shuffle.
     """
-    firsts = raw.groupBy(record_digest().alias(DIGEST), *RECORD_FIELDS).agg(F.min(arrival()).alias("first"))
-    return firsts.select(DIGEST, "first.*", *RECORD_FIELDS)
+    values = [name for name in SILVER_COLUMNS if name != DAY]
+    copies = silver_with_digest(raw, keep=ARRIVAL_ORDER).groupBy(DIGEST, DAY)
+    return copies.agg(F.min(F.struct(*ARRIVAL_ORDER, *values)).alias("first")).select(DIGEST, "first.*", DAY)
 
 
 def malformed_rows(raw: DataFrame) -> DataFrame:
@@ -128,18 +132,16 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     The reasons are, in order: ``incomplete``, ``duplicate`` (an equal row arrived earlier), ``malformed``.
     """
-    keyed = raw.withColumn(DIGEST, record_digest())
-    groups = keyed.where(is_complete()).groupBy(DIGEST).agg(*named(first=F.min(arrival()), copies=F.count("*")))
-    repeated = materialize(groups.where(F.col("copies") > 1).drop("copies"), "repeated")
-    reason = (
-        F.when(~is_complete(), "incomplete")
-        .when(arrival() > F.col("first"), "duplicate")
-        .when(~is_well_formed(), "malformed")
+    # The hash in front lets the sort tell nearly all records apart without comparing their texts.
+    hashed = raw.withColumn("hash", F.xxhash64(*RECORD_FIELDS))
+    copies = Histories(hashed, ["hash", *RECORD_FIELDS], ARRIVAL_ORDER).accumulate(hashed, earlier=sum_before(F.lit(1)))
+    incomplete, duplicate = ~is_complete(), F.col("earlier").isNotNull()
+    causes = named(
+        reason=F.when(incomplete, "incomplete").when(duplicate, "duplicate").otherwise("malformed"),
+        bad_fields=F.when(incomplete, missing_fields()).when(~duplicate, malformed_fields()),
     )
-    rejected = lookup(keyed, {DIGEST: repeated}).withColumn("reason", reason).where(F.col("reason").isNotNull())
-    cause = F.col("reason")
-    bad_fields = F.when(cause == "incomplete", missing_fields()).when(cause == "malformed", malformed_fields())
-    return rejected.select("source_file", "line_no", "reason", bad_fields.alias("bad_fields"), *RECORD_FIELDS)
+    rejected = copies.where(incomplete | duplicate | ~is_well_formed())
+    return rejected.select("source_file", "line_no", *causes, *RECORD_FIELDS)
 
 
 def row_funnel(raw: DataFrame) -> DataFrame:

@@ -171,10 +171,11 @@ from keyed
 
 NEW_FACTS_WITHOUT_IDS_SQL = f"select * from {SILVER_AS_FACTS}"
 
+_SAME_FACT = each(IDENTITY_COLUMNS, lambda name: f"s.{name} is not distinct from w.{name}", " and ")
 LOADED_FACTS_WITHOUT_IDS_SQL = f"""
 select s.*, true as is_new
 from {SILVER_AS_FACTS} s
-anti join {FACTS_WITH_TEXTS} w on {each(IDENTITY_COLUMNS, lambda name: f"s.{name} is not distinct from w.{name}", " and ")}
+anti join {FACTS_WITH_TEXTS} w on {_SAME_FACT}
 union all by name
 select * exclude (transaction_id, type_id, orig_account_id, dest_account_id), false as is_new from {FACTS_WITH_TEXTS}
 """
@@ -210,7 +211,8 @@ with facts as (
 ), types as (
     select min(week_start) as week_start from facts group by type
 ), runs as (
-    select date_trunc('week', arrived_at)::date as week_start, count(distinct source_file) as files, count(*) as rows_read
+    select date_trunc('week', arrived_at)::date as week_start,
+        count(distinct source_file) as files, count(*) as rows_read
     from bronze_txns group by 1
 )
 select *,

@@ -70,8 +70,7 @@ class GrowingLake:
         Returns the new entries of the run log, one per load.
         """
         self.silver.load(raw.where(F.col("arrived_at") < instant(cut_off)))
-        logged = len(self._log.entries())
-        return [self._model(load) for load in self.silver.journal.entries()[logged:]]
+        return [self._model(load) for load in self.silver.journal.entries(skip=len(self._log))]
 
     def run_log(self) -> DataFrame:
         return self._log.as_table(RUN_LOG)

@@ -1,13 +1,17 @@
 """Building the Gold star schema anew from Silver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tallylake.functions.measures import count_where
+from tallylake.operators.hash_ids import HashIds
+from tallylake.operators.lookup import lookup
 from tallylake.plans import star
 from tallylake.plans.star import ACCOUNT_TABLE, FACT_TABLE, TYPE_TABLE, Star
-from tallylake.schemas import ACCOUNTS, fact_schema, type_dimension_schema
+from tallylake.schemas import ACCOUNTS, FACT_COLUMNS, fact_schema, type_dimension_schema
 from tallylake.session import run_together
+from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import child
 from tallylake.sources.tables import write_table
 
@@ -16,6 +20,7 @@ GOLD_SCHEMAS = {
     ACCOUNT_TABLE: ACCOUNTS,
     FACT_TABLE: fact_schema(IntegerType()),
 }
+ACCOUNT_IDS = HashIds("account_code", "account_id")
 
 
 def read_gold(spark: SparkSession, gold_folder: str) -> Star:
@@ -25,32 +30,34 @@ def read_gold(spark: SparkSession, gold_folder: str) -> Star:
 def build_gold(spark: SparkSession, silver_folder: str, gold_folder: str, stable_keys: bool = False) -> dict[str, int]:
     """Write ``transaction_type``, ``account`` and ``transaction``, replacing all three, and count their rows.
 
-    The facts take their ids from the dimensions as written, so the tables always agree. Account and
-    transaction ids are merely unique, which costs nothing. ``stable_keys`` sorts both tables to make the ids
-    gapless and the same on every rebuild.
+    The facts take their ids from the dimensions as written, so the tables always agree. Account ids are
+    hashes of the codes and transaction ids are merely unique, so the facts are written without any shuffle.
+    ``stable_keys`` sorts both tables instead, to make the ids gapless and the same on every rebuild.
     """
     silver = spark.read.parquet(str(silver_folder))
-    unique_id = F.monotonically_increasing_id()
-
-    def write(table: str, rows: DataFrame) -> int:
-        return write_table(rows, child(gold_folder, table), rows=F.count("*"))["rows"]
-
-    def accounts() -> DataFrame:
-        if stable_keys:
-            return star.account_dimension(silver)
-        return star.distinct_accounts(silver).withColumn("account_id", unique_id)
-
-    def facts() -> DataFrame:
-        dimensions = _read(spark, gold_folder, TYPE_TABLE), _read(spark, gold_folder, ACCOUNT_TABLE)
-        if stable_keys:
-            return star.stable_facts(silver, *dimensions)
-        keyed = star.with_dimension_ids(star.as_transactions(silver), *dimensions)
-        return keyed.select(unique_id.alias("transaction_id"), "*")
-
-    type_rows, account_rows = run_together(
-        spark, lambda: write(TYPE_TABLE, star.type_dimension(silver)), lambda: write(ACCOUNT_TABLE, accounts())
-    )
-    return {TYPE_TABLE: type_rows, ACCOUNT_TABLE: account_rows, FACT_TABLE: write(FACT_TABLE, facts())}
+
+    def write(table: str, rows: DataFrame, **figures: Column) -> dict[str, int]:
+        return write_table(rows, child(gold_folder, table), rows=F.count("*"), **figures)
+
+    def write_accounts() -> dict[str, int]:
+        rows = star.account_dimension(silver) if stable_keys else ACCOUNT_IDS.dimension(star.distinct_accounts(silver))
+        return write(ACCOUNT_TABLE, rows, spares=count_where(ACCOUNT_IDS.is_spare()))
+
+    types, accounts = run_together(spark, lambda: write(TYPE_TABLE, star.type_dimension(silver)), write_accounts)
+    dimensions = _read(spark, gold_folder, TYPE_TABLE), _read(spark, gold_folder, ACCOUNT_TABLE)
+    if stable_keys:
+        facts = write(FACT_TABLE, star.stable_facts(silver, *dimensions))
+    else:
+        facts = write(FACT_TABLE, _facts_with_hash_ids(silver, *dimensions, any_spares=accounts["spares"] > 0))
+    return {TYPE_TABLE: types["rows"], ACCOUNT_TABLE: accounts["rows"], FACT_TABLE: facts["rows"]}
+
+
+def _facts_with_hash_ids(silver: DataFrame, types: DataFrame, accounts: DataFrame, any_spares: bool) -> DataFrame:
+    spares = materialize(accounts.where(ACCOUNT_IDS.is_spare()), "spare-ids") if any_spares else None
+    facts = lookup(star.as_transactions(silver), {"transaction_type": types})
+    for role in star.ROLES:
+        facts = ACCOUNT_IDS.assign(facts, f"{role}_account_code", f"{role}_account_id", spares)
+    return facts.withColumn("transaction_id", F.monotonically_increasing_id()).select(*FACT_COLUMNS)
 
 
 def _read(spark: SparkSession, gold_folder: str, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ PUBLISHED, QUARANTINE = "published", "quarantine"
 _TABLES = (TYPE_TABLE, ACCOUNT_TABLE, FACT_TABLE)
 
 
-def publish(source: Star, folder: str) -> Entry:
+def publish_star(source: Star, folder: str) -> Entry:
     """Write the load-ready rows to ``published`` and all others, with the ``reason``, to ``quarantine``.
 
     The set is marked as not ready before the first table is replaced, and as ready after the last.

@@ -15,9 +15,10 @@ from tallylake.functions.measures import measures
 from tallylake.functions.money import cents
 from tallylake.plans import cleaning, flows, gold, publish, silver, star
 from tallylake.plans.bronze import LANDED_RECORDS, land_files
+from tallylake.plans.keyed_tables import ADOPTED_LOAD
 from tallylake.plans.silver_loads import IncrementalSilver
 from tallylake.plans.silver_repairs import SilverMerger, backfill_days, on_days
-from tallylake.plans.warehouse import ADOPTED_LOAD, Warehouse
+from tallylake.plans.warehouse import Warehouse
 from tallylake.schemas import SILVER_COLUMNS
 from tallylake.session import run_together
 from tallylake.sources.scratch import scratch_folder
@@ -163,7 +164,7 @@ def account_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse fact, with whether it was published or why it was held back."""
     folder = scratch_folder(spark, "publish")
-    publish.publish(star.read_warehouse(spark, data_dir), folder)
+    publish.publish_star(star.read_warehouse(spark, data_dir), folder)
     published = publish.read_set(spark, folder).facts.withColumn("status", F.lit(publish.PUBLISHED))
     held_back = publish.read_set(spark, folder, publish.QUARANTINE).facts.withColumnRenamed("reason", "status")
     columns = ["transaction_id", "type_id", "orig_account_id", "dest_account_id", "amount", "status"]

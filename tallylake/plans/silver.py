@@ -5,20 +5,21 @@ from itertools import batched
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import day_of
-from tallylake.functions.records import is_complete, is_well_formed, record_time
+from tallylake.functions.records import is_complete, is_well_formed, record_day
 from tallylake.plans import cleaning
 from tallylake.schemas import RECORD, RECORD_FIELDS, SILVER
 from tallylake.session import run_together
 from tallylake.sources.csv_files import read_raw
-from tallylake.sources.journal import Journal
+from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
 from tallylake.sources.tables import read_if_present, replace_days, store, write_table
 
+_MALFORMED = "malformed"
+
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve Silver columns of a stored table, flat or divided by day."""
-    return read_if_present(spark, folder, SILVER).select(*SILVER.fieldNames())
+    return read_if_present(spark, folder, SILVER)
 
 
 def build_silver(
@@ -56,7 +57,7 @@ def quarantine_rejects(raw: DataFrame, folder: str) -> DataFrame:
 
 def build_silver_in_slices(
     raw: DataFrame, silver_folder: str, quarantine_folder: str, progress_folder: str, slice_days: int = 7
-) -> list[dict]:
+) -> list[Entry]:
     """Clean a raw history ``slice_days`` days at a time, so that no shuffle is larger than one slice.
 
     The usable records are first laid out by their own day, without a shuffle, so each slice reads only its
@@ -81,11 +82,10 @@ def build_silver_in_slices(
     return slices
 
 
-def _stage_by_day(raw: DataFrame, staging: str, quarantine_folder: str) -> list:
-    dated = cleaning.usable_rows(raw).select(*RECORD_FIELDS, day_of(record_time()).alias("day"))
-    staged, _ = run_together(
-        raw.sparkSession,
-        lambda: write_table(dated, staging, partition_by=["day"], days=F.collect_set("day")),
-        lambda: write_table(cleaning.malformed_rows(raw), quarantine_folder),
-    )
-    return sorted(staged["days"])
+def _stage_by_day(raw: DataFrame, staging: str, quarantine_folder: str) -> list[str]:
+    """Malformed rows get a folder of their own in the same pass, so the raw history is read just once."""
+    day = F.when(is_well_formed(), record_day().cast("string")).otherwise(_MALFORMED)
+    staged = write_table(raw.where(is_complete()).withColumn("day", day), staging, ["day"], days=F.collect_set("day"))
+    malformed = read_if_present(raw.sparkSession, child(staging, f"day={_MALFORMED}"), raw.schema)
+    write_table(cleaning.malformed_rows(malformed), quarantine_folder)
+    return sorted(set(staged["days"]) - {_MALFORMED})

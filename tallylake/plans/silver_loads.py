@@ -1,20 +1,21 @@
 """A Silver table that grows by the raw files that have arrived since the last run."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, TimestampNTZType
 
-from tallylake.functions.clock import day_of, instant
+from tallylake.functions.clock import instant
 from tallylake.functions.money import cents, total
-from tallylake.functions.records import record_time
+from tallylake.functions.records import DIGEST, record_day
 from tallylake.operators.lookup import lookup
 from tallylake.plans import cleaning
-from tallylake.plans.cleaning import DIGEST
-from tallylake.schemas import LINE_POSITION, SILVER, schema_of
+from tallylake.schemas import DAY, LINE_POSITION, SILVER, schema_of
 from tallylake.session import run_together
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
-from tallylake.sources.tables import DAY, load_folder, read_loads, write_days, write_table
+from tallylake.sources.tables import LOAD, load_folder, read_loads, write_table
 
 # A name that is used again at a later time is a new file.
 FILES = schema_of(source_file=StringType(), arrived_at=TimestampNTZType())
@@ -22,7 +23,7 @@ LOADED_ROWS = schema_of(schema_of(LINE_POSITION, **{DIGEST: BinaryType()}), SILV
 
 
 class IncrementalSilver:
-    """Silver rows by load and day, each with the file, line and digest of the record it came from.
+    """Silver rows by load, each with the file, line and digest of the record it came from.
 
     The folder holds ``rows``, ``files`` (what was processed), ``quarantine`` and a ``journal``. A load counts
     once it is in the journal; one that was stopped is invisible and is written again under the same number.
@@ -36,60 +37,76 @@ class IncrementalSilver:
         self._files_folder = child(folder, "files")
 
     def last_load(self) -> int:
-        latest = self.journal.latest()
-        return latest["load"] if latest else 0
+        return len(self.journal)
 
     def read(self, load: int | None = None) -> DataFrame:
         """The rows of one load, or of all finished ones."""
         return read_loads(self.spark, self._rows_folder, LOADED_ROWS, load or 1, load or self.last_load())
 
+    def processed_files(self) -> DataFrame:
+        """``source_file`` and ``arrived_at`` of every file taken so far, with the ``load`` that took it."""
+        return read_loads(self.spark, self._files_folder, FILES, 1, self.last_load())
+
     def load(self, raw: DataFrame) -> Entry | None:
         """Add the records of the unprocessed files in ``raw`` that no earlier load brought.
 
         Returns the load's journal entry, or None if there are no new files.
         """
-        number = self.last_load() + 1
-        report = self._register_new_files(raw, number)
-        if report["files"] == 0:
+        earlier = self.journal.entries()
+        number = len(earlier) + 1
+        files = self._register_new_files(raw, number)
+        if files["files"] == 0:
             return None
-
-        # The bounds reach the scan, which then skips the part of the raw history that is long done.
-        recent = raw.where(F.col("arrived_at").between(instant(report["first_arrival"]), instant(report["last_arrival"])))
-        file = F.struct(*FILES.fieldNames()).alias("file")
-        new_files = read_loads(self.spark, self._files_folder, FILES, number, number).select(file)
-        arrivals = lookup(recent.select("*", file), {"file": new_files}, "semi").drop("file")
+        arrivals = self._rows_of_new_files(raw, files, earlier)
         added, _ = run_together(
             self.spark,
-            lambda: self._write_new_records(arrivals, number),
+            lambda: self._write_new_records(arrivals, earlier),
             lambda: write_table(cleaning.malformed_rows(arrivals), load_folder(self.quarantine_folder, number)),
         )
-        return self.journal.append(load=number, **report, **added)
+        return self.journal.append(load=number, **files, **added)
 
-    def _register_new_files(self, raw: DataFrame, number: int) -> dict:
-        processed = read_loads(self.spark, self._files_folder, FILES, 1, number - 1)
+    def _register_new_files(self, raw: DataFrame, number: int) -> Entry:
         files = raw.groupBy(*FILES.fieldNames()).agg(F.count("*").alias("row_count"))
         return write_table(
-            files.join(processed, FILES.fieldNames(), "anti"),
+            files.join(self.processed_files(), FILES.fieldNames(), "anti"),
             load_folder(self._files_folder, number),
             files=F.count("*"),
             rows_read=F.sum("row_count"),
+            first_file=F.min("source_file"),
+            last_file=F.max("source_file"),
             first_arrival=F.min("arrived_at"),
             last_arrival=F.max("arrived_at"),
         )
 
-    def _write_new_records(self, arrivals: DataFrame, number: int) -> dict:
-        records = cleaning.first_copies(cleaning.usable_rows(arrivals))
-        if number > 1:
-            # Copies share their day, so only the folders of these days are read. Valid steps bound their number.
-            days = arrivals.agg(F.collect_set(day_of(record_time()))).first()[0]
-            records = records.join(self.read().where(F.col(DAY).isin(days)).select(DIGEST), DIGEST, "anti")
-        return write_days(
-            cleaning.as_silver(records, keep=["source_file", "line_no", DIGEST]),
-            load_folder(self._rows_folder, number),
+    def _rows_of_new_files(self, raw: DataFrame, files: Entry, earlier: list[Entry]) -> DataFrame:
+        """The span of arrivals picks the rows, unless an earlier load reaches into it.
+
+        The span of names is what lets the scan skip history: Spark hands Parquet no filter on zone-less times.
+        """
+        recent = raw.where(
+            F.col("source_file").between(files["first_file"], files["last_file"])
+            & F.col("arrived_at").between(instant(files["first_arrival"]), instant(files["last_arrival"]))
+        )
+        if all(datetime.fromisoformat(load["last_arrival"]) < files["first_arrival"] for load in earlier):
+            return recent
+        file = F.struct(*FILES.fieldNames()).alias("file")
+        return lookup(recent.select("*", file), {"file": self.processed_files().select(file)}, "anti").drop("file")
+
+    def _write_new_records(self, arrivals: DataFrame, earlier: list[Entry]) -> Entry:
+        """One shuffle both removes the copies among the arrivals and brings them to the stored digests."""
+        rows = cleaning.first_copies(arrivals)
+        if earlier:
+            rows = rows.join(self._possible_copies(arrivals, earlier), [DIGEST, DAY], "anti")
+        return write_table(
+            rows.select(*LOADED_ROWS.fieldNames()).sortWithinPartitions(DAY),
+            load_folder(self._rows_folder, len(earlier) + 1),
             rows_added=F.count("*"),
             amount_added=total(cents("amount")),
+            days=F.collect_set(DAY),
         )
 
-    def processed_files(self) -> DataFrame:
-        """``source_file`` and ``arrived_at`` of every file taken so far, with the ``load`` that took it."""
-        return read_loads(self.spark, self._files_folder, FILES, 1, self.last_load())
+    def _possible_copies(self, arrivals: DataFrame, earlier: list[Entry]) -> DataFrame:
+        """Copies share their day, so only the loads with these days are opened, and only their pages read."""
+        days = arrivals.agg(F.collect_set(record_day())).first()[0]  # the range of valid steps bounds their number
+        loads = [load["load"] for load in earlier if set(load["days"]).intersection(map(str, days))]
+        return self.read().where(F.col(LOAD).isin(loads) & F.col(DAY).isin(days))

@@ -10,16 +10,16 @@ from pyspark.sql.types import StringType
 from tallylake.functions.clock import day_of
 from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where
-from tallylake.functions.records import record_time
+from tallylake.functions.records import record_day
 from tallylake.operators.lookup import lookup
 from tallylake.plans import cleaning
 from tallylake.plans.silver import read_silver
-from tallylake.schemas import ARRIVAL_ORDER, FLAG_COLUMNS, MONEY_COLUMNS, SILVER, SILVER_COLUMNS, schema_of
+from tallylake.schemas import ARRIVAL_ORDER, DAY, FLAG_COLUMNS, MONEY_COLUMNS, SILVER, SILVER_COLUMNS, schema_of
 from tallylake.session import run_together
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import child
-from tallylake.sources.tables import DAY, load_folder, read_if_present, replace_days, write_table
+from tallylake.sources.tables import load_folder, read_if_present, replace_days, write_table
 
 # What makes two Silver rows the same transaction. The flags are left out because they get revised.
 IDENTITY = ("name_orig", "name_dest", "type", *MONEY_COLUMNS, "txn_ts")
@@ -32,7 +32,7 @@ def backfill_days(raw: DataFrame, silver_folder: str, first_day: date, last_day:
     A day for which ``raw`` has no usable record keeps its stored rows. The new rows do not depend on the
     stored ones, so a stopped run is simply run again.
     """
-    rows = cleaning.clean(raw.where(day_of(record_time()).between(first_day, last_day)))
+    rows = cleaning.clean(raw.where(record_day().between(first_day, last_day)))
     return sorted(replace_days(rows, silver_folder, days=F.collect_set(DAY))["days"])
 
 
@@ -79,7 +79,7 @@ class SilverMerger:
 
     def _prepare(self, raw: DataFrame, stored: DataFrame, number: int) -> dict:
         incoming = cleaning.as_silver(cleaning.usable_rows(raw), keep=ARRIVAL_ORDER)
-        delivered_days = raw.agg(F.collect_set(day_of(record_time()))).first()[0]
+        delivered_days = raw.agg(F.collect_set(record_day())).first()[0]
         changes = materialize(_changes(incoming, stored.where(day_of("txn_ts").isin(delivered_days))), "changes")
         days = [row[DAY] for row in changes.select(F.inline("folders")).distinct().collect()]
         counts = {action: count_where(F.col("action") == action) for action in ("inserted", "updated")}

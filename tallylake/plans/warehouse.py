@@ -1,88 +1,20 @@
 """A star schema that grows load by load and never changes or reuses an id."""
 
-from collections.abc import Sequence
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallylake.functions.clock import instant
-from tallylake.operators.lookup import lookup
+from tallylake.operators.lookup import lookup, salted_join
+from tallylake.operators.skew import find_hot_keys
 from tallylake.plans import star
+from tallylake.plans.keyed_tables import Dimension, Facts
 from tallylake.plans.star import ACCOUNT_TABLE, FACT_TABLE, TYPE_TABLE, Star
-from tallylake.schemas import ACCOUNTS, WAREHOUSE_FACTS, WAREHOUSE_TYPES
+from tallylake.schemas import ACCOUNTS, MONEY_COLUMNS, WAREHOUSE_FACTS, WAREHOUSE_TYPES
 from tallylake.session import run_together
-from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
-from tallylake.sources.tables import load_folder, read_loads, write_table
-
-ADOPTED_LOAD = 0
-
-
-class KeyedTable:
-    """A table of numbered loads whose first column is a surrogate key.
-
-    Its journal holds the number of the last finished load, the row count and the highest id in use, so a
-    load neither reads nor rewrites the earlier ones. A stopped load is invisible and is written again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.key = schema[0].name
-        self._journal = Journal(spark, child(folder, "_journal"))
-
-    def state(self) -> Entry:
-        return self._journal.latest() or {"load": ADOPTED_LOAD, "rows": 0, "highest_id": 0}
-
-    def read(self) -> DataFrame:
-        """All finished loads, with their number in the column ``load``."""
-        latest = self._journal.latest()
-        return read_loads(self.spark, self.folder, self.schema, ADOPTED_LOAD, latest["load"] if latest else -1)
 
-    def adopt(self, rows: DataFrame, foreign_keys: DataFrame | None = None) -> None:
-        """Start from a copy of existing rows, unless the table has been started already.
-
-        New ids will also avoid every value in ``foreign_keys``, so a dangling one never gains a meaning.
-        """
-        if self._journal.latest() is None:
-            in_use = [] if foreign_keys is None else foreign_keys.agg(*map(F.max, foreign_keys.columns)).first()
-            self._commit(rows, ADOPTED_LOAD, in_use)
-
-    def append(self, rows: DataFrame, **notes: Any) -> int:
-        """Add rows under fresh ids and return their number. ``notes`` are kept in the table's state."""
-        state = self.state()
-        fresh = F.try_add(F.lit(state["highest_id"]).cast("long"), F.monotonically_increasing_id() + 1)
-        keyed = rows.withColumn(self.key, fresh).withColumn(
-            self.key, F.coalesce(self.key, F.raise_error(f"no {self.key} is left above the highest one in use"))
-        )
-        return self._commit(keyed, state["load"] + 1, **notes)
-
-    def _commit(self, rows: DataFrame, load: int, ids_in_use: Sequence[int | None] = (), **notes: Any) -> int:
-        state = self.state()
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        written = write_table(typed, load_folder(self.folder, load), rows=F.count("*"), highest_id=F.max(self.key))
-        highest = max(id_ for id_ in (state["highest_id"], written["highest_id"], *ids_in_use) if id_ is not None)
-        self._journal.append(**state | notes | {"load": load, "rows": state["rows"] + written["rows"], "highest_id": highest})
-        return written["rows"]
-
-
-class Dimension(KeyedTable):
-    """A keyed table of ids and texts. Adopted rows may give one text several ids."""
-
-    @property
-    def text(self) -> str:
-        return self.schema[1].name
-
-    def upsert(self, texts: DataFrame) -> int:
-        """Add those of the distinct ``texts`` that the dimension lacks, and return their number."""
-        return self.append(texts.join(self.ids(), self.text, "anti"))
-
-    def ids(self) -> DataFrame:
-        """Each text once, with the smallest of its ids."""
-        return self.read().groupBy(self.text).agg(F.min(self.key).alias(self.key))
+_REFERENCES = ("orig_account_id", "dest_account_id", "type_id")
+_FIGURES = "figures"
+_IDENTITY = (*_REFERENCES, _FIGURES)
 
 
 class Warehouse:
@@ -92,7 +24,10 @@ class Warehouse:
         self.spark = spark
         self.types = Dimension(spark, child(folder, TYPE_TABLE), WAREHOUSE_TYPES)
         self.accounts = Dimension(spark, child(folder, ACCOUNT_TABLE), ACCOUNTS)
-        self.facts = KeyedTable(spark, child(folder, FACT_TABLE), WAREHOUSE_FACTS)
+        self.facts = Facts(spark, child(folder, FACT_TABLE), WAREHOUSE_FACTS)
+
+    def is_started(self) -> bool:
+        return self.facts.is_started()
 
     def read(self) -> Star:
         return Star(self.types.read(), self.accounts.read(), self.facts.read())
@@ -111,17 +46,21 @@ class Warehouse:
 
     def load(self, silver: DataFrame) -> dict[str, int]:
         """Add the Silver rows that no fact stands for yet, and return the rows added to each table."""
-        stored = self.read()
-        added, transactions = run_together(
-            self.spark, lambda: self._extend_dimensions(silver), lambda: _unloaded(star.as_transactions(silver), stored)
+        transactions = star.as_transactions(silver)
+        added, stored, is_hot = run_together(
+            self.spark,
+            lambda: self._extend_dimensions(silver),
+            lambda: self._identities(self.facts.in_period_of(transactions)),
+            lambda: find_hot_keys(transactions.select(_figures()), [_FIGURES]),
         )
-        return added | {FACT_TABLE: self._append_facts(transactions)}
+        unloaded = salted_join(self._with_ids(transactions).select("*", _figures()), stored, _IDENTITY, is_hot, "anti")
+        return added | {FACT_TABLE: self.facts.append(unloaded)}
 
     def append(self, silver: DataFrame, silver_load: int) -> None:
         """Add all rows of a numbered Silver load, unless that load has been added before."""
         if self.facts.state().get("silver_load", 0) < silver_load:
             self._extend_dimensions(silver)
-            self._append_facts(star.as_transactions(silver), silver_load=silver_load)
+            self.facts.append(self._with_ids(star.as_transactions(silver)), silver_load=silver_load)
 
     def _extend_dimensions(self, silver: DataFrame) -> dict[str, int]:
         types, accounts = run_together(
@@ -131,16 +70,21 @@ class Warehouse:
         )
         return {TYPE_TABLE: types, ACCOUNT_TABLE: accounts}
 
-    def _append_facts(self, transactions: DataFrame, **notes: Any) -> int:
-        return self.facts.append(star.with_dimension_ids(transactions, self.types.ids(), self.accounts.ids()), **notes)
+    def _with_ids(self, transactions: DataFrame) -> DataFrame:
+        return star.with_dimension_ids(transactions, self.types.ids(), self.accounts.ids())
+
+    def _identities(self, facts: DataFrame) -> DataFrame:
+        """The distinct transactions among stored facts, with the smallest id of each text.
+
+        Comparing ids instead of texts spares the stored facts a join with the whole dimensions.
+        """
+        types, accounts = run_together(self.spark, self.types.aliases, self.accounts.aliases)
+        aliases = dict(zip(_REFERENCES, (accounts, accounts, types)))
+        tables = {key: table.toDF(key, f"smallest_{key}") for key, table in aliases.items()}
+        ids = [F.coalesce(f"smallest_{key}", key).alias(key) for key in _REFERENCES]
+        return lookup(facts, tables).select(*ids, _figures()).distinct()
 
 
-def _unloaded(transactions: DataFrame, stored: Star) -> DataFrame:
-    """Compares with the facts of the same period only, so that a small load skips most of a long history."""
-    time = F.col("transaction_date_time")
-    first, last = transactions.agg(F.min(time), F.max(time)).first()
-    in_period = time.isNull() if first is None else time.isNull() | time.between(instant(first), instant(last))
-    facts = stored._replace(facts=stored.facts.where(in_period)).facts_with_texts()
-    identity = F.struct(*star.IDENTITY_COLUMNS).alias("identity")
-    unloaded = lookup(transactions.select("*", identity), {"identity": facts.select(identity).distinct()}, "anti")
-    return unloaded.drop("identity")
+def _figures() -> Column:
+    """The money and time of a transaction as one struct, in which nulls compare equal."""
+    return F.struct(*MONEY_COLUMNS, "transaction_date_time").alias(_FIGURES)

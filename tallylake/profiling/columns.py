@@ -96,26 +96,27 @@ def text_widths(rows: DataFrame, widths: Mapping[str, int] = FIELD_WIDTHS) -> Da
 
 def infer_types(rows: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """The type that fits all texts of a column (``inferred_type``) and over 99% of them (``likely_type``)."""
-    kinds = ("missing_count", "integer_count", "number_count", "text_count")
+    counts = ("missing_count", "integer_count", "number_count", "text_count")
 
-    def kind(name: str) -> Column:
-        text = F.col(name)
-        tests = [~is_filled(text), text.rlike(INTEGER_PATTERN), text.rlike(NUMBER_PATTERN), F.lit(True)]
-        return F.coalesce(*(F.when(test, code) for code, test in enumerate(tests))).alias(name)
+    def kind(name: str) -> str:
+        return f"""
+            case when coalesce(`{name}`, '') = '' then 0 when `{name}` rlike r'{INTEGER_PATTERN}' then 1
+                when `{name}` rlike r'{NUMBER_PATTERN}' then 2 else 3 end as `{name}`
+        """
 
     def figures(name: str) -> dict[str, Column]:
-        counts = {count: count_where(F.col(name) == code) for code, count in enumerate(kinds)}
-        _, integers, numbers, texts = counts.values()
-        filled = integers + numbers + texts
-        inferred = F.when((texts > 0) | (filled == 0), "string").when(numbers > 0, "double").otherwise("bigint")
-        likely = (
-            F.when(100 * integers > LIKELY_TYPE_PERCENT * filled, "bigint")
-            .when(100 * (integers + numbers) > LIKELY_TYPE_PERCENT * filled, "double")
-            .otherwise("string")
-        )
-        return {**counts, "inferred_type": inferred, "likely_type": likely}
-
-    return per_column(rows.select(*map(kind, columns)), columns, figures)
+        return {count: count_where(F.expr(f"`{name}` = {code}")) for code, count in enumerate(counts)}
+
+    _, integers, numbers, texts = map(F.col, counts)
+    filled = integers + numbers + texts
+    inferred = F.when((texts > 0) | (filled == 0), "string").when(numbers > 0, "double").otherwise("bigint")
+    likely = (
+        F.when(100 * integers > LIKELY_TYPE_PERCENT * filled, "bigint")
+        .when(100 * (integers + numbers) > LIKELY_TYPE_PERCENT * filled, "double")
+        .otherwise("string")
+    )
+    counted = per_column(rows.selectExpr(*map(kind, columns)), columns, figures)
+    return counted.withColumns({"inferred_type": inferred, "likely_type": likely})
 
 
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -125,7 +126,8 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Seq
     def figures(name: str) -> dict[str, Column]:
         return {"value_count": F.count(name), "estimates": F.percentile_approx(name, fractions, SKETCH_ACCURACY)}
 
-    sketched = per_column(rows, columns, figures).select("*", F.posexplode(F.lit(list(percents))).alias("at", "percent"))
+    each_percent = F.posexplode(F.lit(list(percents))).alias("at", "percent")
+    sketched = per_column(rows, columns, figures).select("*", each_percent)
     return sketched.select("column_name", "percent", "value_count", F.get("estimates", "at").alias("estimate"))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import step_time
-from tallylake.functions.columns import named
+from tallylake.functions.columns import all_of, named
 from tallylake.functions.records import record_time
 from tallylake.operators.quantiles import box_plot, distribution
 from tallylake.plans import cleaning
 from tallylake.profiling import columns, frequencies
-from tallylake.schemas import ARRIVAL_ORDER, RECORD_FIELDS, TEXT_FIELDS, TYPED_FIELDS
+from tallylake.schemas import ARRIVAL_ORDER, LINE_POSITION, RECORD_FIELDS, TEXT_FIELDS, TYPED_FIELDS
 from tallylake.session import run_together
 from tallylake.sources.csv_files import read_raw
 from tallylake.sources.scratch import materialize
@@ -22,10 +22,15 @@ OVERVIEW = "overview"
 
 
 def preview(raw: DataFrame, rows: int = 5) -> DataFrame:
-    """The first (``head``) and last (``tail``) rows in order of arrival, with the time of their step."""
+    """The first (``head``) and last (``tail``) rows in order of arrival, with the time of their step.
+
+    The rows are located on the arrival columns alone. Their texts are then read only from the pages that hold them.
+    """
 
     def side(name: str, ascending: bool) -> DataFrame:
-        ends = raw.orderBy(*ARRIVAL_ORDER, ascending=ascending).limit(rows)
+        places = raw.select(*ARRIVAL_ORDER).orderBy(*ARRIVAL_ORDER, ascending=ascending).take(rows)
+        near = raw.where(all_of(F.col(key).isin([place[key] for place in places]) for key in LINE_POSITION.names))
+        ends = near.orderBy(*ARRIVAL_ORDER, ascending=ascending).limit(rows)
         in_order = ends.agg(F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER, *RECORD_FIELDS))).alias("rows"))
         numbered = in_order.select(F.posexplode("rows").alias("at", "row"))
         return numbered.select(*named(side=F.lit(name), ordinal=F.col("at") + 1), "row.*")

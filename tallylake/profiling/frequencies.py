@@ -40,7 +40,7 @@ def amounts_by_class(silver: DataFrame) -> DataFrame:
     """Total, mean, exact median and maximum of all amounts, for fraud and for the rest."""
     usable = silver.where(F.col("is_fraud").isNotNull() & is_money("amount"))
     amounts = usable.select("is_fraud", cents("amount").alias("amount"))
-    totals = amounts.groupBy("is_fraud").agg(*measures("txn_count", "amount_total"), F.max("amount").alias("amount_max"))
+    totals = amounts.groupBy("is_fraud").agg(*measures("txn_count", "amount_total", "amount_max"))
     medians = distribution(amounts, "amount", ["is_fraud"], {"amount_median": 0.5})
     mean = ratio("amount_total", "txn_count").alias("amount_mean")
     figures = totals.join(medians, "is_fraud")

@@ -53,9 +53,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and both accounts of every raw row as category codes."""
     texts = ["type", "name_orig", "name_dest"]
-    rows = cleaning.rename_to_silver(read_table(spark, data_dir, "bronze_txns")).select("source_file", "line_no", *texts)
+    rows = cleaning.rename_to_silver(read_table(spark, data_dir, "bronze_txns"))
     dictionaries = categories.write_dictionaries(rows, texts, scratch_folder(spark, "categories"))
-    return categories.encode(rows, dictionaries).drop(*texts)
+    return categories.encode(rows.select("source_file", "line_no", *texts), dictionaries).drop(*texts)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,10 @@ def _readback(table: str) -> str:
     )
 
 
+_DOMAIN_COUNTS = [f"select '{name}', count(*) from bronze_txns where {rule}" for name, rule in _DOMAIN_RULES.items()]
 BRONZE_DOMAIN_CHECKS_SQL = f"""
 select *, (select count(*) from bronze_txns) as rows_checked, violations = 0 as passed
-from ({each(_DOMAIN_RULES, lambda name: f"select '{name}', count(*) from bronze_txns where {_DOMAIN_RULES[name]}", _UNION)})
+from ({_UNION.join(_DOMAIN_COUNTS)})
     checks(check_name, violations)
 """
 

@@ -1,24 +1,16 @@
 """Checks and audits of raw records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import hours, within_a_day_after
-from tallylake.functions.columns import named, rows_of
-from tallylake.functions.measures import count_where, ratio
+from tallylake.functions.clock import hours, step_time, within_a_day_after
+from tallylake.functions.columns import any_of, named, rows_of
+from tallylake.functions.measures import add_counts, count_where, ratio
 from tallylake.functions.money import cents
 from tallylake.functions.parsing import parse_field
-from tallylake.functions.records import (
-    any_of,
-    arrival,
-    is_complete,
-    is_malformed,
-    is_well_formed,
-    record_digest,
-    record_time,
-)
+from tallylake.functions.records import arrival, has_malformed, is_complete, is_well_formed, record_digest, record_time
 from tallylake.functions.text import canonical_type, is_filled, is_known_type, is_merchant
-from tallylake.schemas import FIELD_WIDTHS, FLAG_FIELDS, LAST_STEP, MONEY_FIELDS
+from tallylake.schemas import FIELD_WIDTHS, FLAG_FIELDS, LAST_STEP, MONEY_FIELDS, TYPED_FIELDS
 
 
 def domain_checks(raw: DataFrame, last_step: int = LAST_STEP) -> DataFrame:
@@ -26,33 +18,34 @@ def domain_checks(raw: DataFrame, last_step: int = LAST_STEP) -> DataFrame:
     step = parse_field("step")
     rules = {
         "type_domain": is_filled("type") & ~is_known_type(canonical_type()),
-        "step_range": is_malformed("step") | ~step.between(1, last_step) | (step % 1 != 0),
-        "money_format": any_of(map(is_malformed, MONEY_FIELDS)),
+        "step_range": has_malformed(["step"]) | ~step.between(1, last_step) | (step % 1 != 0),
+        "money_format": has_malformed(MONEY_FIELDS),
         "flag_domain": any_of(~F.col(field).isin("", "0", "1") for field in FLAG_FIELDS),
         "merchant_balance": is_merchant("nameDest")
         & any_of(parse_field(field) != 0 for field in ("oldbalanceDest", "newbalanceDest")),
         "text_width": any_of(F.length(field) > width for field, width in FIELD_WIDTHS.items()),
     }
-    counts = raw.agg(F.count("*").alias("rows_checked"), *(count_where(rule).alias(name) for name, rule in rules.items()))
-    checks = counts.select(rows_of(*({"check_name": F.lit(name), "violations": name} for name in rules)), "rows_checked")
-    return checks.withColumn("passed", F.col("violations") == 0)
+    counts = raw.agg(*named(rows_checked=F.count("*"), **{name: count_where(rule) for name, rule in rules.items()}))
+    checks = rows_of(*({"check_name": F.lit(name), "violations": name} for name in rules))
+    return counts.select(checks, "rows_checked").withColumn("passed", F.col("violations") == 0)
 
 
 def scorecard(raw: DataFrame) -> DataFrame:
     """The share of rows that meet each of the six quality dimensions."""
-    amount, before, after = (cents(parse_field(field)) for field in ("amount", "oldbalanceOrg", "newbalanceOrig"))
+    parsed = raw.withColumns({f"{field}_value": parse_field(field) for field in TYPED_FIELDS})
     rules = {
         "completeness": is_complete(),
-        "validity": is_well_formed(),
+        "validity": ~any_of(is_filled(field) & F.isnull(f"{field}_value") for field in TYPED_FIELDS),
         "consistency": is_known_type("type"),
-        "accuracy": F.abs(before - after) == amount,
-        "timeliness": within_a_day_after("arrived_at", record_time()),
+        "accuracy": F.abs(cents("oldbalanceOrg_value") - cents("newbalanceOrig_value")) == cents("amount_value"),
+        "timeliness": within_a_day_after("arrived_at", step_time("step_value")),
     }
-    # Uniqueness alone needs a shuffle, and only the digests go through it.
-    distinct_records = raw.select(record_digest()).distinct().agg(F.count("*")).scalar()
-    counts = raw.agg(F.count("*").alias("checked"), *(count_where(rule).alias(name) for name, rule in rules.items()))
+    # Grouping by record counts uniqueness in the same scan. Only digests and counts go through the shuffle.
+    figures = {"checked": F.count("*"), **{name: count_where(rule) for name, rule in rules.items()}}
+    records = parsed.groupBy(record_digest()).agg(*named(**figures))
+    counts = records.agg(*named(uniqueness=F.count("*"), **{name: add_counts(name) for name in figures}))
     dimensions = ({"dimension": F.lit(name), "checked": "checked", "passed": name} for name in [*rules, "uniqueness"])
-    scores = counts.withColumn("uniqueness", distinct_records).select(rows_of(*dimensions))
+    scores = counts.select(rows_of(*dimensions))
     return scores.withColumn("score", ratio("passed", "checked"))
 
 
@@ -79,22 +72,24 @@ def file_audit(raw: DataFrame) -> DataFrame:
     A first copy is credited to its own file, and a file's other complete rows must be duplicates. So the
     rows never have to be joined back to their groups of copies.
     """
-    delivered = raw.groupBy("source_file").agg(
-        *named(arrived_at=F.min("arrived_at"), row_count=F.count("*"), incomplete=count_where(~is_complete()))
-    )
-    # The time is null exactly for the malformed records.
-    keys = named(digest=record_digest(), txn_ts=F.when(is_well_formed(), record_time()))
-    firsts = raw.where(is_complete()).groupBy(*keys).agg(F.min(arrival()).alias("first")).select("first.*", "txn_ts")
-    outcomes = firsts.groupBy("source_file").agg(*_outcome_counts(), F.min("txn_ts").alias("oldest_ts"))
-
-    audit = delivered.join(outcomes, "source_file", "left").fillna(0)
-    duplicates = F.col("row_count") - F.col("incomplete") - F.col("malformed") - F.col("loaded")
-    return audit.select(*delivered.columns, duplicates.alias("duplicates"), *outcomes.columns[1:])
+    delivered = raw.groupBy("source_file").agg(*named(arrived_at=F.min("arrived_at"), row_count=F.count("*")))
 
-
-def _outcome_counts() -> list[Column]:
-    return named(
-        malformed=count_where(F.col("txn_ts").isNull()),
-        loaded=F.count("txn_ts"),
-        loaded_late=count_where(F.col("arrived_at") > F.col("txn_ts") + hours(24)),
+    # A file's incomplete rows form one group without a digest. Of the others, the malformed ones have no time.
+    complete, time = is_complete(), F.col("txn_ts")
+    keys = named(
+        digest=F.when(complete, record_digest()),
+        incomplete_in=F.when(~complete, F.col("source_file")),
+        txn_ts=F.when(complete & is_well_formed(), record_time()),
+    )
+    groups = raw.groupBy(*keys).agg(*named(first=F.min(arrival()), rows=F.count("*")))
+    counts = named(
+        incomplete=add_counts("rows", F.isnull("digest")),
+        malformed=F.count("digest") - F.count(time),
+        loaded=F.count(time),
+        loaded_late=count_where(F.col("first.arrived_at") > time + hours(24)),
+        oldest_ts=F.min(time),
     )
+    audit = delivered.join(groups.groupBy("first.source_file").agg(*counts), "source_file", "left").fillna(0)
+    duplicates = F.col("row_count") - F.col("incomplete") - F.col("malformed") - F.col("loaded")
+    outcomes = ["incomplete", duplicates.alias("duplicates"), "malformed", "loaded", "loaded_late", "oldest_ts"]
+    return audit.select(*delivered.columns, *outcomes)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import day_of
-from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where, measures
 from tallylake.functions.money import as_total, cents, is_money, total
 from tallylake.functions.patterns import is_large_transfer
@@ -22,7 +21,7 @@ def flag_rule_outcomes(silver: DataFrame, limit: int = LARGE_TRANSFER_LIMIT) ->
 
 def float_precision_loss(silver: DataFrame) -> DataFrame:
     """Per money column, how many values would reach Gold changed if Silver held 32-bit floats, and by how much."""
-    errors = [(cents(F.col(name).cast("float").cast("double")) - cents(name)).alias(name) for name in MONEY_COLUMNS]
+    errors = [(cents(f"float({name})") - cents(name)).alias(name) for name in MONEY_COLUMNS]
     usable = [is_money(name).alias(f"{name}_usable") for name in MONEY_COLUMNS]
 
     def figures(name: str) -> dict[str, Column]:

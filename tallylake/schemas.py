@@ -92,6 +92,8 @@ SILVER = schema_of(
     datetime=DateType(),
 )
 SILVER_COLUMNS = tuple(SILVER.fieldNames())
+# The Silver column that holds the day, by which stored tables are divided.
+DAY = "datetime"
 
 
 def type_dimension_schema(type_id: DataType) -> StructType:

@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     # Noting the Python line behind every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A shuffled join whose smaller side is this small in every partition hashes it instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Memory and cluster size are left to ``spark-submit``."""
+    """The active session as it is, or a new one. Memory and cluster size are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tallylake").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.clock import utc_wall_clock
 from tallylake.functions.columns import named
 from tallylake.operators.lookup import lookup
 from tallylake.schemas import RECORD_FIELDS
 from tallylake.sources.scratch import materialize
+from tallylake.sources.storage import first_file_name
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A field is wholly enclosed in one pair of double quotes, or free of them.
@@ -24,10 +26,9 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, location: str, file_format: str | None = None) -> DataFrame:
-    """Raw records from ``parquet`` or ``csv``. Without a format, files named ``*.csv`` are taken as CSV."""
+    """Raw records from ``parquet`` or ``csv``. Without a format, the name of the first file decides."""
     if file_format is None:
-        files = spark.read.option("recursiveFileLookup", True).text(str(location)).inputFiles()
-        file_format = "csv" if any(name.lower().endswith((".csv", ".csv.gz")) for name in files) else "parquet"
+        file_format = "csv" if "csv" in first_file_name(spark, location).lower().split(".")[-2:] else "parquet"
     if file_format == "csv":
         return read_csv_records(spark, location)
     if file_format == "parquet":
@@ -35,20 +36,26 @@ def read_raw(spark: SparkSession, location: str, file_format: str | None = None)
     raise ValueError(f"unknown file format: {file_format}")
 
 
+def file_arrival() -> Column:
+    """When the file that a row is read from was last written, on the UTC clock."""
+    return utc_wall_clock("_metadata.file_modification_time")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under a folder as ``source_file``, ``line_no`` (from 1) and ``line_text``.
+    """All files under a folder as ``source_file``, ``line_no`` (from 1), ``arrived_at`` and ``line_text``.
 
     Large files are read in parallel blocks. Lines are numbered within their block and then shifted by the
     lines of the file's earlier blocks.
     """
     text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
     block = F.struct(*named(file="_metadata.file_path", start="_metadata.file_block_start"))
-    lines = materialize(text.select(*named(block=block, serial=F.monotonically_increasing_id(), line_text="value")))
+    columns = named(block=block, serial=F.monotonically_increasing_id(), arrived_at=file_arrival(), line_text="value")
+    lines = materialize(text.select(*columns), "lines")
     sizes = lines.groupBy("block").agg(*named(first_serial=F.min("serial"), lines=F.count("*")))
     earlier = F.sum("lines").over(Window.partitionBy("block.file").orderBy("block.start")) - F.col("lines")
     shifts = materialize(sizes.select("block", (earlier + 1 - F.col("first_serial")).alias("shift")))
     return lookup(lines, {"block": shifts}, "inner").select(
-        *named(source_file="block.file", line_no=F.col("serial") + F.col("shift")), "line_text"
+        *named(source_file="block.file", line_no=F.col("serial") + F.col("shift")), "arrived_at", "line_text"
     )
 
 
@@ -60,19 +67,20 @@ class LandedFiles:
     """
 
     def __init__(self, lines: DataFrame):
+        self._origin = [name for name in lines.columns if name != "line_text"]
         text = F.col("line_text")
         lines = lines.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
         self._lines = lookup(lines, {"source_file": materialize(_valid_headers(lines), "headers")})
 
     def records(self) -> DataFrame:
-        """``source_file``, ``line_no`` and the eleven texts of each good line. Empty fields are null."""
+        """Each good line, with its eleven fields in place of its text. Empty fields are null."""
         good = self._lines.where(F.col("positions").isNotNull() & (F.col("line_no") > 1) & _is_good(F.col("text")))
-        split = good.select("source_file", "line_no", "positions", _fields(F.col("text")).alias("fields"))
+        split = good.select(*self._origin, "positions", _fields(F.col("text")).alias("fields"))
         values = [
             F.nullif(F.btrim(F.get("fields", F.col("positions")[field]), F.lit('"')), F.lit("")).alias(field)
             for field in RECORD_FIELDS
         ]
-        return split.select("source_file", "line_no", *values)
+        return split.select(*self._origin, *values)
 
     def rejects(self) -> DataFrame:
         """Every line that is neither a record nor a valid header, as it came, with the ``reason``."""
@@ -85,7 +93,7 @@ class LandedFiles:
             .otherwise("wrong_field_count")
         )
         bad = self._lines.where(no_header | ~_is_good(text))
-        return bad.select("source_file", "line_no", "line_text", reason.alias("reason"))
+        return bad.select(*self._origin, "line_text", reason.alias("reason"))
 
 
 def _valid_headers(lines: DataFrame) -> DataFrame:

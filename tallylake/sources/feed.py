@@ -24,11 +24,11 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS)
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, ArrayType(schema_of(**dict.fromkeys([*fields, _SEAL], StringType()))), STRICT_JSON)
-    # Behind a generator the payload is parsed once; later filters would otherwise each get their own copy.
-    opened = messages.withColumn("_values", F.explode(F.array(parsed)))
-
     record = F.get("_values", 0)
     intact = record.isNotNull() & (F.get("_values", 1)[_SEAL] == seal)
-    judged = opened.withColumn("status", F.when(intact, LANDED).otherwise(DEAD))
-    texts = {field: F.when(F.col("status") == LANDED, record[field]) for field in fields}
-    return judged.withColumns(texts).drop("_values")
+
+    # Later filters are not pushed through a generator. Without these two, each would repeat the steps before it.
+    opened = messages.withColumn("_values", F.explode(F.array(parsed)))
+    checked = opened.withColumn("_record", F.explode(F.array(F.when(intact, record))))
+    status = F.when(F.isnull("_record"), DEAD).otherwise(LANDED).alias("status")
+    return checked.select(*messages.columns, status, *(f"_record.{field}" for field in fields))

@@ -24,8 +24,11 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
-    def entries(self) -> list[Entry]:
-        return [self._read(name) for name in self._names()]
+    def __len__(self) -> int:
+        return len(self._names())
+
+    def entries(self, skip: int = 0) -> list[Entry]:
+        return [self._read(name) for name in self._names()[skip:]]
 
     def latest(self) -> Entry | None:
         names = self._names()
@@ -36,7 +39,7 @@ class Journal:
         text = json.dumps(entry, default=str)
         draft = storage.child(self.folder, f".{uuid4().hex}.draft")
         storage.write_text(self.spark, draft, text + "\n")
-        storage.move(self.spark, draft, storage.child(self.folder, f"{len(self._names()) + 1:010d}.json"))
+        storage.move(self.spark, draft, storage.child(self.folder, f"{len(self) + 1:010d}.json"))
         return json.loads(text)
 
     def as_table(self, schema: StructType) -> DataFrame:

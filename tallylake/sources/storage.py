@@ -25,6 +25,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def first_file_name(spark: SparkSession, location: str) -> str:
+    """The name of some data file at or under a location, which may be a glob, found without listing them all."""
+    file_system, pattern = _open(spark, location)
+    for match in file_system.globStatus(pattern) or []:
+        files = file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    raise FileNotFoundError(f"there are no data files at {location}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new location that must not be taken yet."""
     file_system, source_path = _open(spark, source)

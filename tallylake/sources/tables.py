@@ -5,15 +5,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
 from tallylake.functions.columns import named
-from tallylake.schemas import TABLES, schema_of
-from tallylake.sources.storage import child, exists
+from tallylake.schemas import DAY, TABLES, schema_of
+from tallylake.sources.storage import child, exists, list_names
 
-DAY = "datetime"
 LOAD = "load"
 
 
@@ -27,15 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The table in ``folder``, or no rows while nothing has been written there."""
+    """The declared columns of the table in ``folder``, or no rows while nothing has been written there."""
     if exists(spark, folder):
-        return spark.read.schema(schema).parquet(str(folder))
+        return spark.read.schema(schema).parquet(str(folder)).select(*schema.fieldNames())
     return empty_table(spark, schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    nulls = (f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def small_table(spark: SparkSession, rows: Sequence[dict[str, Any]], ddl: str) -> DataFrame:
@@ -60,6 +59,8 @@ def replace_days(frame: DataFrame, folder: str, **figures: Column) -> dict[str,
 
     Rebalancing merges the pieces of a quiet day into one file and spreads a busy day over many tasks.
     """
+    if any(name.startswith("part-") for name in list_names(frame.sparkSession, folder)):
+        raise ValueError(f"the table in {folder} is not divided by day")
     return _write(frame.hint("rebalance", DAY), folder, [DAY], "dynamic", figures)
 
 
@@ -74,16 +75,21 @@ def load_folder(folder: str, load: int) -> str:
 
 
 def read_loads(spark: SparkSession, folder: str, schema: StructType, first: int, last: int) -> DataFrame:
-    """The loads ``first`` to ``last`` of a growing table, with their number in the column ``load``."""
+    """The loads ``first`` to ``last`` of a growing table, with their number in the column ``load``.
+
+    Only their folders are listed, so older loads cost nothing and one that is being written does no harm.
+    """
     schema = schema_of(schema, **{LOAD: IntegerType()})
-    if last < first:
+    folders = [load_folder(folder, load) for load in range(first, last + 1)]
+    if not folders:
         return empty_table(spark, schema)
-    return read_if_present(spark, folder, schema).where(F.col(LOAD).between(first, last)).select(*schema.fieldNames())
+    return spark.read.schema(schema).option("basePath", str(folder)).parquet(*folders)
 
 
 def _write(
     frame: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str, figures: dict[str, Column]
 ) -> dict[str, Any]:
+    _check_replaceable(frame.sparkSession, folder)
     # Figures are observed in the writing stage, where Spark counts each task once even if it is retried.
     observation = Observation()
     if figures:
@@ -91,3 +97,12 @@ def _write(
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
     writer.partitionBy(list(partition_by)).parquet(str(folder))
     return observation.get if figures else {}
+
+
+def _check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Spark clears whatever a table is written over, so a mistyped location must not get that far."""
+    if exists(spark, child(folder, "_SUCCESS")):
+        return
+    for name in list_names(spark, folder):
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise FileExistsError(f"{folder} is not a table that can be replaced: it holds {name}")

@@ -8,11 +8,10 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Tim
 from tallylake.functions.clock import day_of, within_a_day_after
 from tallylake.functions.columns import named
 from tallylake.functions.money import cents, is_money
-from tallylake.functions.parsing import parse_field
 from tallylake.functions.patterns import CASH_OUT, TRANSFER, empties_origin, is_large_transfer
-from tallylake.functions.records import record_time
 from tallylake.functions.text import canonical_type
 from tallylake.models import classifier
+from tallylake.models.store import load_model
 from tallylake.plans import cleaning
 from tallylake.schemas import FEED, LARGE_TRANSFER_LIMIT, MONEY, SILVER, schema_of
 from tallylake.sources.feed import decode_messages
@@ -55,9 +54,10 @@ def start_large_transfer_alerts(job: StreamJob, limit: int = LARGE_TRANSFER_LIMI
     Redeliveries are removed after the filter, so only the ids of alerts are kept as state.
     """
     messages = decode_messages(job.read(FEED), ["step", "type", "amount", "nameOrig", "nameDest"])
-    typed = messages.withColumns({"amount": cents(parse_field("amount")), "txn_ts": record_time()})
-    alerts = cleaning.rename_to_silver(typed.where(is_large_transfer("amount", limit)))
-    return [job.append_to(LARGE_TRANSFER_TABLE, once_each(alerts.select(*LARGE_TRANSFERS.fieldNames()), ["message_id"]))]
+    typed = cleaning.with_event_time(cleaning.convert_types(messages)).withColumn("amount", cents("amount"))
+    large = cleaning.rename_to_silver(typed.where(is_large_transfer("amount", limit)))
+    alerts = once_each(large.select(*LARGE_TRANSFERS.fieldNames()), ["message_id"])
+    return [job.append_to(LARGE_TRANSFER_TABLE, alerts)]
 
 
 def start_drain_cashout_alerts(job: StreamJob) -> list[StreamingQuery]:
@@ -85,7 +85,7 @@ def start_scoring(job: StreamJob, model_folder: str) -> list[StreamingQuery]:
     """Score each usable message once with a stored model. A restart loads the model and trains nothing."""
     messages = decode_messages(once_each(job.read(FEED).select("message_id", "payload"), ["message_id"]))
     silver = cleaning.as_silver(cleaning.usable_rows(messages), keep=["message_id"])
-    scores = classifier.score(classifier.load_model(model_folder), silver, keep=("message_id",))
+    scores = classifier.score(load_model(job.spark, model_folder), silver, keep=["message_id"])
     return [job.append_to(SCORE_TABLE, scores)]
 
 

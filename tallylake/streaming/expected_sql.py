@@ -45,6 +45,14 @@ select {AS_SILVER}, if(on_time, 'silver', 'diverted') as route
 from (select distinct * from usable where on_time union all select * from usable where not on_time)
 """
 
+NEVER_ON_TIME_SQL = f"""
+select {AS_SILVER}
+from (
+    select {FIELDS} from bronze_txns where {COMPLETE} and {WELL_FORMED}
+    group by all having not bool_or(arrived_at between {RECORD_TIME} and {RECORD_TIME} + interval 24 hours)
+)
+"""
+
 HOURLY_INDICATORS_SQL = f"""
 select date_trunc('hour', txn_ts) as hour_start, {canonical()} as type, count(*) as txn_count, {FRAUDS} as fraud_count,
     count(*) filter (is_flagged_fraud) as flagged_count, {total(cents("amount"))} as amount_total,
@@ -66,8 +74,8 @@ from entries group by account_code
 """
 
 FEED_HEALTH_SQL = f"""
-select shard, date_trunc('hour', received_at) as hour_start, sum(deliveries)::bigint as deliveries, count(*) as messages,
-    count(*) filter (delay is null) as untimed, count(*) filter (delay > 3600000000) as late,
+select shard, date_trunc('hour', received_at) as hour_start, sum(deliveries)::bigint as deliveries,
+    count(*) as messages, count(*) filter (delay is null) as untimed, count(*) filter (delay > 3600000000) as late,
     max((delay - (delay % 1000000 + 1000000) % 1000000) // 1000000) as max_delay_seconds
 from (select *, epoch_us(received_at) - epoch_us({RECORD_TIME}) as delay from {_MESSAGES}) group by 1, 2
 """

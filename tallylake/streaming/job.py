@@ -4,10 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallylake.functions.columns import named
+from tallylake.schemas import BRONZE, RECORD, RECORD_FIELDS
 from tallylake.session import default_settings
+from tallylake.sources.csv_files import file_arrival
 from tallylake.sources.storage import child
 from tallylake.sources.tables import read_if_present
 
@@ -24,10 +28,11 @@ STREAM_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Parquet files arrive under ``source``; each result table is a folder under ``output``.
+    """Files arrive under ``source``; each result table is a folder under ``output``.
 
     By default a job works off what has arrived and then ends. With ``every_seconds`` it keeps running.
-    ``files_per_batch`` bounds the size of a batch after a long pause.
+    ``files_per_batch`` bounds the size of a batch after a long pause. The files are Parquet, but raw
+    records may also come as header CSV files (``raw_format="csv"``).
     """
 
     spark: SparkSession
@@ -36,19 +41,27 @@ class StreamJob:
     progress: str
     every_seconds: float | None = None
     files_per_batch: int | None = None
+    raw_format: str = "parquet"
 
     def read(self, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(str(self.source))
+        return self._reader(schema).parquet(str(self.source))
+
+    def read_raw(self) -> DataFrame:
+        """Arriving raw rows. Those of a CSV file have its path and modification time, but no line number."""
+        if self.raw_format == "parquet":
+            return self.read(BRONZE)
+        if self.raw_format != "csv":
+            raise ValueError(f"unknown file format: {self.raw_format}")
+        records = self._reader(RECORD).csv(str(self.source), header=True, enforceSchema=False)
+        origin = named(source_file="_metadata.file_path", line_no=F.lit(None).cast("long"), arrived_at=file_arrival())
+        return records.select(*origin, *RECORD_FIELDS)
 
     def folder(self, table: str) -> str:
         return child(self.output, table)
 
     def result(self, table: str, schema: StructType) -> DataFrame:
         """What has been appended to a table so far. Can be called between batches."""
-        return read_if_present(self.spark, self.folder(table), schema).select(*schema.fieldNames())
+        return read_if_present(self.spark, self.folder(table), schema)
 
     def append_to(self, table: str, stream: DataFrame) -> StreamingQuery:
         """Append a stream to a Parquet table, exactly once."""
@@ -60,7 +73,16 @@ class StreamJob:
         """Hand every batch and its number to ``write``, which must cope with getting a batch again after a stop."""
         return self._start(name, stream.writeStream.outputMode(mode).foreachBatch(write))
 
+    def _reader(self, schema: StructType) -> DataStreamReader:
+        # By default Spark passes over a file that was written a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        if self.every_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{round(self.every_seconds * 1000)} milliseconds")
         with default_settings(self.spark, STREAM_SETTINGS):
             return writer.option("checkpointLocation", child(self.progress, name)).start()
 

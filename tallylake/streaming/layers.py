@@ -1,22 +1,23 @@
 """Keeping Bronze and Silver current while records arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import BinaryType, LongType, TimestampNTZType
 
 from tallylake.functions.clock import micros, within_a_day_after
-from tallylake.functions.records import record_digest
+from tallylake.functions.records import DIGEST, record_time
 from tallylake.plans import cleaning
-from tallylake.plans.cleaning import DIGEST
-from tallylake.schemas import ARRIVAL_ORDER, BRONZE, FEED, RECORD, SILVER_COLUMNS, schema_of
+from tallylake.schemas import ARRIVAL_ORDER, DAY, FEED, RECORD, SILVER, schema_of
 from tallylake.sources.feed import DEAD, LANDED, decode_messages
-from tallylake.sources.tables import load_folder, write_table
+from tallylake.sources.storage import child
+from tallylake.sources.tables import load_folder, read_if_present, store, write_table
 from tallylake.streaming.duplicates import once_each, thin_copies
 from tallylake.streaming.job import StreamJob
 
 BRONZE_TABLE, DEAD_TABLE = "bronze", "dead_messages"
-SILVER_TABLE, DIVERTED_TABLE, QUARANTINE_TABLE = "silver", "diverted", "quarantine"
+SILVER_TABLE, DIVERTED_TABLE, REPAIRED_TABLE, QUARANTINE_TABLE = "silver", "diverted", "repaired", "quarantine"
+DIGESTED_SILVER = schema_of(SILVER, **{DIGEST: BinaryType()})
 LANDED_MESSAGES = schema_of(schema_of(message_id=LongType(), received_at=TimestampNTZType()), RECORD)
 
 
@@ -42,32 +43,41 @@ def start_silver(job: StreamJob) -> list[StreamingQuery]:
 
     The price is one 32-byte digest of state for every record ever seen; see ``start_bounded_silver``.
     """
-    raw = job.read(BRONZE)
-    silver = once_each(typed_with_digest(raw), [DIGEST]).drop(DIGEST)
+    raw = job.read_raw()
+    silver = once_each(cleaning.silver_with_digest(raw), [DIGEST]).drop(DIGEST)
     return [job.append_to(SILVER_TABLE, silver), job.append_to(QUARANTINE_TABLE, cleaning.malformed_rows(raw))]
 
 
 def start_bounded_silver(job: StreamJob) -> list[StreamingQuery]:
     """Clean with bounded state: rows that come 0 to 24 hours after their time go to ``silver`` once each.
 
-    All other rows go to ``diverted``, with their file, line and digest, for a later repair. Files must be
-    read in order of arrival. The watermark follows the arrival time, which a wrongly dated record cannot
-    push ahead. On-time copies arrive within 24 hours of each other, and after that a record is forgotten.
+    All other rows go to ``diverted``, with their file and line, for ``repair_diverted``. Files must be read
+    in order of arrival. The watermark follows the arrival time, which a wrongly dated record cannot push
+    ahead. On-time copies arrive within 24 hours of each other, so after that a record can be forgotten.
     """
-    raw = job.read(BRONZE)
-    rows = typed_with_digest(raw, keep=ARRIVAL_ORDER)
-    on_time = within_a_day_after("arrived_at", "txn_ts")
+    raw = job.read_raw()
+    # Deciding on the step alone leaves the other fields of a row to be checked by one branch only.
+    on_time = within_a_day_after("arrived_at", record_time())
     # Watermarks refuse zone-less timestamps, so the wall clock is read as UTC.
-    clock = F.timestamp_micros(micros("arrived_at")).alias("clock")
-    punctual = thin_copies(rows.where(on_time).select(DIGEST, clock, *SILVER_COLUMNS), [DIGEST])
-    silver = punctual.withWatermark("clock", "24 hours").dropDuplicatesWithinWatermark([DIGEST])
+    punctual = raw.where(on_time).withColumn("clock", F.timestamp_micros(micros("arrived_at")))
+    thinned = thin_copies(cleaning.silver_with_digest(punctual, keep=["clock"]), [DIGEST])
+    silver = thinned.withWatermark("clock", "24 hours").dropDuplicatesWithinWatermark([DIGEST]).drop("clock")
     return [
-        job.append_to(SILVER_TABLE, silver.select(*SILVER_COLUMNS)),
-        job.append_to(DIVERTED_TABLE, rows.where(~on_time)),
+        job.append_to(SILVER_TABLE, silver),
+        job.append_to(DIVERTED_TABLE, cleaning.silver_with_digest(raw.where(~on_time), keep=ARRIVAL_ORDER)),
         job.append_to(QUARANTINE_TABLE, cleaning.malformed_rows(raw)),
     ]
 
 
-def typed_with_digest(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The usable rows as Silver, each with the digest of the texts it came from."""
-    return cleaning.as_silver(cleaning.usable_rows(raw).withColumn(DIGEST, record_digest()), keep=[*keep, DIGEST])
+def repair_diverted(spark: SparkSession, output: str) -> DataFrame:
+    """In a stream's ``output``, write each diverted record that ``silver`` lacks to ``repaired``, and return those.
+
+    Together the two tables then equal the batch job's result. Run it as often as needed, also beside the
+    stream: each run replaces the one before, so a record whose on-time copy has come since is not kept twice.
+    """
+    silver, diverted = (
+        read_if_present(spark, child(output, table), DIGESTED_SILVER) for table in (SILVER_TABLE, DIVERTED_TABLE)
+    )
+    days = diverted.agg(F.collect_set(DAY)).first()[0]  # the range of valid steps bounds their number
+    lacking = diverted.dropDuplicates([DIGEST]).join(silver.where(F.col(DAY).isin(days)), DIGEST, "anti")
+    return store(lacking, child(output, REPAIRED_TABLE))

@@ -12,15 +12,15 @@ from tallylake.functions.clock import HOUR_MICROS, SECOND_MICROS, hour_start, mi
 from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where, measures
 from tallylake.functions.money import cents, total
-from tallylake.functions.records import is_complete, is_well_formed, malformed_fields, record_time
+from tallylake.functions.records import DIGEST, is_complete, is_well_formed, malformed_fields, record_time
 from tallylake.functions.text import canonical_type
 from tallylake.models.features import in_both_roles
-from tallylake.plans.cleaning import DIGEST
+from tallylake.plans import cleaning
 from tallylake.schemas import FEED, FLAG_COLUMNS, MONEY, MONEY_TOTAL, SILVER, schema_of
 from tallylake.sources.feed import DEAD, decode_messages
 from tallylake.streaming.duplicates import once_each
 from tallylake.streaming.job import StreamJob
-from tallylake.streaming.layers import QUARANTINE_TABLE, typed_with_digest
+from tallylake.streaming.layers import QUARANTINE_TABLE
 from tallylake.streaming.upserts import UpsertTable
 
 HOURLY_INDICATORS = schema_of(
@@ -71,12 +71,12 @@ def start_hourly_indicators(job: StreamJob) -> list[StreamingQuery]:
     """
     messages = decode_messages(job.read(FEED))
     cell = named(hour_start=hour_start("txn_ts"), type=canonical_type(), amount=cents("amount"))
-    records = once_each(typed_with_digest(messages).select(DIGEST, *cell, *FLAG_COLUMNS), [DIGEST])
+    records = once_each(cleaning.silver_with_digest(messages).select(DIGEST, *cell, *FLAG_COLUMNS), [DIGEST])
     figures = measures("txn_count", "fraud_count", "flagged_count", "amount_total", "fraud_amount")
     changes = records.groupBy("hour_start", "type").agg(*figures)
     return [
         job.for_each_batch("hourly_indicators", changes, hourly_indicators(job).upsert, "update"),
-        job.append_to(QUARANTINE_TABLE, _unusable(messages)),
+        job.append_to(QUARANTINE_TABLE, once_each(_unusable(messages), ["message_id"])),
     ]
 
 

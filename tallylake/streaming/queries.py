@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.models import classifier
-from tallylake.schemas import FEED, SILVER
+from tallylake.models.store import save_model
+from tallylake.schemas import FEED, SILVER, SILVER_COLUMNS
 from tallylake.sources.feed import DEAD, LANDED
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.tables import read_table
@@ -41,6 +42,12 @@ def stream_silver_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame
     return silver.unionByName(diverted)
 
 
+def stream_silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that cleaning with bounded state only ever diverted, which complete its Silver table."""
+    job = _replay(spark, data_dir, "bronze_txns", layers.start_bounded_silver)
+    return layers.repair_diverted(spark, job.output).select(*SILVER_COLUMNS)
+
+
 def stream_live_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fraud figures, kept current straight from the broker."""
     job = _replay(spark, data_dir, "txn_feed", live_tables.start_hourly_indicators)
@@ -72,7 +79,7 @@ def stream_drain_cashout_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable broker message, scored by a stored model that was trained on Silver."""
     model_folder = scratch_folder(spark, "fraud-model")
-    classifier.train_and_store(read_table(spark, data_dir, "silver_txns"), model_folder)
+    save_model(spark, classifier.train(read_table(spark, data_dir, "silver_txns")), model_folder)
     job = _replay(spark, data_dir, "txn_feed", partial(alerts.start_scoring, model_folder=model_folder))
     return job.result(alerts.SCORE_TABLE, alerts.SCORED_MESSAGES)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import micros
+from tallylake.functions.clock import instant
 from tallylake.sources import storage
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
@@ -16,7 +16,7 @@ _DELIVERY = "delivery"
 def replay(rows: DataFrame, time: str, start: Start, deliveries: int = 3) -> StreamJob:
     """Run a job in a new scratch folder while all rows, unchanged, arrive in order of the column ``time``.
 
-    The span of times is cut into equal ``deliveries``, with rows that have no time in the last. Each is
+    The rows are cut into ``deliveries`` of about equal size, with those that have no time in the last. Each is
     worked off before the next arrives. Returns the stopped job, whose results can then be read.
     """
     spark = rows.sparkSession
@@ -40,6 +40,7 @@ def replay(rows: DataFrame, time: str, start: Start, deliveries: int = 3) -> Str
 
 
 def _in_deliveries(rows: DataFrame, time: str, deliveries: int) -> DataFrame:
-    first, last = rows.agg(micros(F.min(time)), micros(F.max(time))).first()
-    share = F.lit(None) if first is None else (micros(time) - first) / (last - first + 1)
-    return rows.withColumn(_DELIVERY, F.least(F.floor(share * deliveries), F.lit(deliveries - 1)))
+    fractions = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = rows.agg(F.percentile_approx(time, fractions)).first()[0] or []
+    ends_passed = sum(((F.col(time) > instant(end)).cast("int") for end in ends[:-1]), F.lit(0))
+    return rows.withColumn(_DELIVERY, F.coalesce(ends_passed, F.lit(deliveries - 1)))

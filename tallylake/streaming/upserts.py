@@ -20,7 +20,9 @@ class UpsertTable:
     more versions to choose from than that. Folders older than the base are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 20):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 20
+    ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)

@@ -7,14 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallylake.operators.skew import MIN_PIECE_ROWS_SETTING
+from tallylake.models import classifier
+from tallylake.models.store import save_model
 from tallylake.session import build_session
-from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
-
-# With these, a few hundred rows take the paths of a large table: nothing is small enough to be
-# broadcast by size, and busy keys are split.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_PIECE_ROWS_SETTING: "1"}
+from tallylake.sources.tables import read_table
+from tests.odd_tables import write_odd_tables, write_tables
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -54,6 +53,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Ten times the sample, with enough fraud to judge a model."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
@@ -61,9 +66,24 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return str(folder)
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test twice: on the realistic tables, and on the odd ones with the plans of a large table."""
     if request.param == "odd":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def model_folder(spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Holds a fraud model that was trained on the sample."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    save_model(spark, classifier.train(read_table(spark, sample_dir, "silver_txns")), folder)
+    return folder

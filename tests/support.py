@@ -1,22 +1,31 @@
 """Small frames of every layer, and ways to put a job under strain."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
+from io import StringIO
+from pathlib import Path
 from typing import Any
 from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallylake.operators.skew import MIN_PIECE_ROWS_SETTING
+from tallylake.schemas import RECORD_FIELDS
 from tallylake.sources.journal import Entry, Journal
 
 Values = dict[str, Any]
 
+# With these, a few hundred rows take the paths of a large table: nothing is small enough to be
+# broadcast by size, and busy keys are split.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_PIECE_ROWS_SETTING: "1"}
+
 
 def at(hours: float) -> datetime:
     return datetime(2025, 1, 1) + timedelta(hours=hours)
@@ -44,6 +53,11 @@ def raw_file(name: str, arrived_hours: float, *records: Values) -> list[Values]:
     return [position | {"line_no": line_no} | fields for line_no, fields in enumerate(records, start=2)]
 
 
+def csv_text(*records: Values, order: Sequence[str] = RECORD_FIELDS) -> str:
+    lines = [order, *([fields[name] or "" for name in order] for fields in records)]
+    return "".join(",".join(line) + "\n" for line in lines)
+
+
 def silver_row(hours: float | None = 1, **changes: Any) -> Values:
     time = None if hours is None else at(hours)
     return {
@@ -89,6 +103,35 @@ def frame(spark: SparkSession, rows: Sequence[Values | tuple], schema: StructTyp
     return spark.createDataFrame(arrow_table(named, schema), schema)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """Every write gives its files new names, so a file that is still here has not been written again."""
+    return set(folder.rglob("*.parquet"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def roc_area(scores: DataFrame) -> float:
+    """The chance that a fraud scores higher than another row, from the ranks of all labelled rows."""
+    table = scores.where("is_fraud is not null").select("score", "is_fraud").toPandas()
+    frauds, others = table.is_fraud.sum(), (~table.is_fraud).sum()
+    return (table.score.rank()[table.is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * others)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them all on."""
+
+    def fail_at_the_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failed for the test")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
