@@ -17,13 +17,13 @@ from tallylake.dashboards.snapshot import AccountSnapshot
 from tallylake.models import classifier, evaluation, segments
 from tallylake.models.scoring import score_deliveries
 from tallylake.models.store import save_model
-from tallylake.plans import flows
+from tallylake.plans import flows, key_merge
 from tallylake.plans.bronze import land_files
 from tallylake.plans.gold import build_gold, read_gold
 from tallylake.plans.publish import publish_star
-from tallylake.plans.silver import build_silver, build_silver_in_slices, quarantine_rejects
+from tallylake.plans.silver import backfill_days, build_silver, build_silver_in_slices, quarantine_rejects
 from tallylake.plans.silver_loads import IncrementalSilver
-from tallylake.plans.silver_repairs import SilverMerger, backfill_days
+from tallylake.plans.silver_merge import SilverMerger
 from tallylake.plans.star import Star
 from tallylake.plans.warehouse import Warehouse
 from tallylake.profiling.exploration import write_report
@@ -109,6 +109,11 @@ def load_gold(spark: SparkSession, silver: str, gold: str, *, start_from: str |
     return warehouse.load(spark.read.parquet(silver))
 
 
+def merge_keys(spark: SparkSession, gold: str, output: str) -> None:
+    """Start a growing star from a copy of another, with a single id for each account code and each type."""
+    Warehouse(spark, output).adopt(key_merge.merge_keys(_open_star(spark, gold)))
+
+
 def build_lake(spark: SparkSession, landed: str, lake: str) -> Entry:
     """Take a folder of CSV files through Bronze and Silver to Gold, going on where an earlier run stopped."""
     return flows.build_all_layers(spark, landed, lake)
@@ -228,6 +233,7 @@ COMMANDS = (
     backfill,
     model,
     load_gold,
+    merge_keys,
     build_lake,
     refresh,
     publish,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.clock import day_of
 from tallylake.functions.columns import named, rows_of
-from tallylake.functions.measures import count_where, measures, ratio
-from tallylake.functions.money import as_total, total
+from tallylake.functions.measures import added_up, count_where, measures, ratio
+from tallylake.functions.money import as_total
 from tallylake.functions.text import UNKNOWN, canonical_type, is_merchant
 from tallylake.operators.lookup import lookup
 from tallylake.plans.star import Star
@@ -28,10 +28,15 @@ def timed(facts: DataFrame) -> DataFrame:
 
 
 def daily_indicators(star: Star) -> DataFrame:
-    """Volume, fraud and flags by day and canonical type. Every fact counts, also without a time or known type."""
-    typed = lookup(star.facts, {"type_id": _canonical_types(star)}).fillna(UNKNOWN, subset=["transaction_type"])
-    figures = measures("txn_count", "fraud_count", "flagged_count", "amount_total", "fraud_amount", "fraud_rate")
-    return typed.groupBy(fact_day(), "transaction_type").agg(*figures)
+    """Volume, fraud and flags by day and canonical type. Every fact counts, also without a time or known type.
+
+    The facts are summed by type id before they meet the dimension.
+    """
+    figures = ["txn_count", "fraud_count", "flagged_count", "amount_total", "fraud_amount"]
+    by_id = star.facts.groupBy(fact_day(), "type_id").agg(*measures(*figures, "labelled_count"))
+    typed = by_id.join(_canonical_types(star), "type_id", "left").fillna(UNKNOWN, subset=["transaction_type"])
+    rate = ratio(F.sum("fraud_count"), F.sum("labelled_count")).alias("fraud_rate")
+    return typed.groupBy("day", "transaction_type").agg(*added_up(*figures), rate)
 
 
 def write_daily_indicators(star: Star, folder: str) -> DataFrame:
@@ -61,16 +66,14 @@ def drill_down_totals(star: Star) -> DataFrame:
     kind = F.when(is_merchant("account_code"), "merchant").otherwise("customer")
     receivers = star.accounts.select(*named(dest_account_id="account_id", receiver_kind=kind))
     facts = lookup(timed(star.facts), {"dest_account_id": receivers, "type_id": _canonical_types(star)}, "inner")
-    finest = facts.select("*", fact_day()).groupBy(sender, *axes)
-    finest = finest.agg(*measures("txn_count", "fraud_count", "amount_total", "fraud_amount"))
+    figures = ["txn_count", "fraud_count", "amount_total", "fraud_amount"]
+    finest = facts.select("*", fact_day()).groupBy(sender, *axes).agg(*measures(*figures)).repartition(sender)
 
     subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
     cells = rows_of(*({axis: F.when(F.lit(axis in subset), F.col(axis)) for axis in axes} for subset in subsets))
-    sums = {name: F.sum(name) for name in ("txn_count", "fraud_count")}
-    sums |= {name: total(name) for name in ("amount_total", "fraud_amount")}
-    by_sender = finest.repartition(sender).select(sender, cells, *sums).groupBy(sender, *axes).agg(*named(**sums))
+    by_sender = finest.select(sender, cells, *figures).groupBy(sender, *axes).agg(*added_up(*figures))
     senders = named(senders=F.count("*"), fraud_senders=count_where(F.col("fraud_count") > 0))
-    return by_sender.groupBy(*axes).agg(*named(**sums), *senders)
+    return by_sender.groupBy(*axes).agg(*added_up(*figures), *senders)
 
 
 def rate_by_type(star: Star) -> DataFrame:

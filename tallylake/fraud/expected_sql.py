@@ -21,6 +21,15 @@ where t.type = 'TRANSFER' and c.type = 'CASH_OUT'
 qualify row_number() over (partition by t.transaction_id order by c.ts, c.transaction_id) = 1
 """
 
+SPLIT_TRANSFERS_SQL = f"""
+select distinct name_orig, txn_ts, count(*) over span as txn_count,
+    count(if(is_fraud, 1, null)) over span as fraud_count, (sum(amount) over span)::decimal(28, 2) as amount_total
+from {SILVER_IN_CENTS}
+where {canonical()} = 'TRANSFER' and txn_ts is not null and amount > 0 and amount <= 200000
+window span as (partition by name_orig order by txn_ts range interval 24 hours preceding)
+qualify amount_total > 200000
+"""
+
 FLAG_THRESHOLD_CURVE_SQL = f"""
 with used as (
     select amount, is_fraud from {SILVER_IN_CENTS}

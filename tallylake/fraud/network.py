@@ -9,7 +9,7 @@ from tallylake.functions.patterns import TRANSFER
 from tallylake.functions.text import canonical_type
 from tallylake.operators.components import connected_components
 from tallylake.operators.lookup import lookup, salted_join
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.skew import count_salts
 from tallylake.sources.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -42,14 +42,14 @@ def spread_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) -> Da
     edges = materialize(edges.agg(F.bool_or(F.col("is_fraud").eqNullSafe(True)).alias("fraud")), "edges")
     accounts = materialize(_accounts_on(edges), "accounts")
     routes = materialize(_routes(edges, accounts), "routes")
-    is_hot = find_hot_keys(routes, ["account_code"])
+    salts = count_salts(routes, ["account_code"])
 
     seeds = accounts.where("is_seed")
     base = 1 / max(seeds.count(), 1)
     risk = seeds.select("account_code", F.lit(base).alias("risk"))
     restart = seeds.select("account_code", F.lit((1 - damping) * base).alias("risk"))
     for step in range(1, steps + 1):
-        passed = salted_join(routes, risk, ["account_code"], is_hot, "inner")
+        passed = salted_join(routes, risk, ["account_code"], salts, "inner")
         passed = passed.select(*named(account_code="target", risk=damping * F.col("risk") / F.col("targets")))
         risk = passed.unionByName(restart).groupBy("account_code").agg(F.sum("risk").alias("risk"))
         if step % STEPS_PER_CHECKPOINT == 0:

@@ -9,7 +9,7 @@ from tallylake.functions.measures import add_counts, measures, ratio
 from tallylake.functions.money import as_total, cents, is_money, total
 from tallylake.functions.patterns import CASH_OUT, TRANSFER, empties_origin
 from tallylake.functions.text import canonical_type
-from tallylake.operators.histories import Histories, min_after, sum_before
+from tallylake.operators.histories import Histories, min_after, sum_before, sum_recent, with_expiries
 from tallylake.plans.star import Star
 from tallylake.schemas import LARGE_TRANSFER_LIMIT, MONEY
 from tallylake.sources.scratch import materialize
@@ -67,6 +67,24 @@ def transfers_with_cashout(star: Star) -> DataFrame:
     )
 
 
+def split_transfers(silver: DataFrame, limit: int = LARGE_TRANSFER_LIMIT) -> DataFrame:
+    """Where a sender moved more than the limit within 24 hours, in transfers too small to be flagged.
+
+    One row per sender and time at which such a span ends, with the transfers of the span, both ends included.
+    """
+    transfers = silver.where((canonical_type() == TRANSFER) & F.col("txn_ts").isNotNull())
+    unflagged = transfers.withColumn("amount", cents("amount")).where(f"amount > 0 and amount <= {limit}")
+    figures = ("txn_count", "fraud_count", "amount_total")
+    instants = materialize(unflagged.groupBy("name_orig", "txn_ts").agg(*measures(*figures)), "instants")
+
+    timeline = with_expiries(instants.withColumn("time", micros("txn_ts")), "time", DAY_MICROS)
+    recent = {f"recent_{name}": sum_recent(name) for name in figures}
+    rows = Histories(timeline, ["name_orig"], ["position"]).accumulate(timeline, **recent).where(~F.col("expired"))
+    spans = rows.withColumns({name: F.col(name) + F.zeroifnull(f"recent_{name}") for name in figures})
+    above = spans.where(F.col("amount_total") > limit).withColumn("amount_total", as_total("amount_total"))
+    return above.select(*instants.columns)
+
+
 def threshold_curve(silver: DataFrame, limit: int = LARGE_TRANSFER_LIMIT) -> DataFrame:
     """Precision and recall of flagging the transfers above a threshold, for every amount and for ``limit``."""
     transfers = silver.where((canonical_type() == TRANSFER) & F.col("is_fraud").isNotNull() & is_money("amount"))

@@ -18,6 +18,11 @@ def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.transfers_with_cashout(read_warehouse(spark, data_dir))
 
 
+def split_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders that got past the large-transfer flag by moving money in parts."""
+    return patterns.split_transfers(read_table(spark, data_dir, "silver_txns"))
+
+
 def flag_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the large-transfer flag at every possible limit."""
     return patterns.threshold_curve(read_table(spark, data_dir, "silver_txns"))

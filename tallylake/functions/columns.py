@@ -30,3 +30,8 @@ def named(**columns: ColumnOrName) -> list[Column]:
 def rows_of(*rows: Mapping[str, ColumnOrName]) -> Column:
     """A generator for ``select`` that turns each input row into one row per mapping, within one scan."""
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value behind a one-row generator. Otherwise Spark copies its expression into every filter on it."""
+    return F.explode(F.array(value))

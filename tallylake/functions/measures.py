@@ -41,3 +41,8 @@ def measures(*names: str) -> list[Column]:
     ``fraud_rate`` is taken over the labelled rows, so unlabelled ones do not dilute it.
     """
     return [_MEASURES[name]().alias(name) for name in names]
+
+
+def added_up(*names: str) -> list[Column]:
+    """Aggregates that add counts and sums of money, taken as ``measures`` of finer groups, up to coarser ones."""
+    return [(add_counts(name) if name.endswith("_count") else total(name)).alias(name) for name in names]

@@ -11,6 +11,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.columns import rows_of
 from tallylake.functions.money import HALF_CENT, MONEY_LIMIT
 from tallylake.functions.text import MERCHANT_PREFIX, canonical_type_sql
 from tallylake.schemas import KNOWN_TYPES
@@ -59,6 +60,11 @@ def feature_column(feature: str) -> str:
     return f"feature_{feature}"
 
 
+def each_feature(features: Mapping[str, str]) -> Column:
+    """A generator for ``select`` that gives one row of ``feature`` and ``value`` per prepared feature."""
+    return rows_of(*({"feature": F.lit(name), "value": feature_column(name)} for name in features))
+
+
 def feature_preparation(features: Mapping[str, str] = TRANSACTION_FEATURES) -> SQLTransformer:
     """The stage that adds every feature to Silver rows, as a double that is never null."""
     inputs = ", ".join(f"{sql} as {name}" for name, sql in _INPUTS.items())

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import named, rows_of
+from tallylake.functions.columns import named
 from tallylake.functions.measures import ratio
 from tallylake.models import classifier
-from tallylake.models.examples import MISSING, TRANSACTION_FEATURES, count_examples, feature_column, magnitude, share
+from tallylake.models.examples import MISSING, TRANSACTION_FEATURES, count_examples, each_feature, magnitude, share
 from tallylake.models.segments import account_activity
 from tallylake.operators.lookup import lookup
 from tallylake.sources.scratch import materialize
@@ -42,8 +42,7 @@ def feature_importance(silver: DataFrame) -> DataFrame:
     ]
     ranks = small_table(silver.sparkSession, ranking, RANKING_SCHEMA)
 
-    stacked = rows_of(*({"feature": F.lit(name), "value": feature_column(name)} for name in features))
-    values = examples.select(stacked, "is_fraud", "copies").where(F.col("value") != MISSING)
+    values = examples.select(each_feature(features), "is_fraud", "copies").where(F.col("value") != MISSING)
     is_fraud = F.col("is_fraud")
     means = values.groupBy("feature").agg(*named(fraud_mean=_mean_where(is_fraud), other_mean=_mean_where(~is_fraud)))
     return ranks.join(means, "feature", "left").select(*ranks.columns, "fraud_mean", "other_mean")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.models import classifier, evaluation, features, segments
 from tallylake.models.classifier import BOOSTED_TREES, RANDOM_FOREST, Ensemble
+from tallylake.models.drift import feature_drift
 from tallylake.models.evaluation import Fold
 from tallylake.models.importance import feature_importance
 from tallylake.models.scoring import score_deliveries
@@ -75,6 +76,11 @@ def fraud_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(_silver(spark, data_dir))
 
 
+def fraud_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the last week has moved from the time before."""
+    return feature_drift(_silver(spark, data_dir), LAST_WEEK)
+
+
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its volumes and its behaviour segment."""
     accounts = segments.account_activity(_silver(spark, data_dir)).select("account_code", *segments.VOLUMES)

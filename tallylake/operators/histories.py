@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
-from tallylake.functions.columns import ColumnOrName
+from tallylake.functions.columns import ColumnOrName, as_column
 from tallylake.operators.skew import SAMPLES_PER_PIECE, hash_among, key_hash, partition_salt, sample_by_piece
 
 _POINT, _PIECE, _SALT, _PLACE, _CARRIED = "_point", "_piece", "_salt", "_place", "_carried"
@@ -48,6 +48,22 @@ def min_after(value: ColumnOrName) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
+def with_expiries(rows: DataFrame, time: str, span: int) -> DataFrame:
+    """Each row twice, for ``sum_recent``: at the ``position`` of its time, and as ``expired`` a ``span`` later.
+
+    A sliding window would add up its whole frame anew for every row. This way a row instead enters a
+    running sum and later leaves it.
+    """
+    twice = rows.withColumn("expired", F.explode(F.lit([False, True])))
+    return twice.withColumn("position", F.col(time) + F.when(F.col("expired"), span).otherwise(0))
+
+
+def sum_recent(value: ColumnOrName) -> Running:
+    """Over rows ``with_expiries`` in order of position: the sum of those earlier by at most the span."""
+    value = as_column(value)
+    return sum_before(F.when(F.col("expired"), -value).otherwise(value))
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Where hot histories are cut: a sorted array of (key hash, order) points."""
@@ -140,7 +156,7 @@ class Histories:
         return F.struct(key_hash(self._keys).alias("_hash"), *self._order)
 
     def _place(self) -> Column:
-        return F.struct(*self._keys, _PIECE)
+        return F.when(F.col(_PIECE).isNotNull(), F.struct(*self._keys, _PIECE))
 
 
 def _preceding(partition: list[str], order: list[str], looks_ahead: bool, may_tie: bool = False) -> WindowSpec:

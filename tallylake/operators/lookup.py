@@ -5,20 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import find_hot_keys, partition_salt
-from tallylake.session import shuffle_partitions
+from tallylake.operators.skew import count_salts, partition_salt
+
+# A table of at most this size is broadcast even where Spark's own broadcasts are turned off.
+TINY_TABLE_BYTES_SETTING = "spark.tallylake.tinyTableBytes"
+DEFAULT_TINY_TABLE_BYTES = 8192
 
-MAX_SALTS = 2048
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", outline: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to each table on the column named by its key, which has the same type on both sides.
 
     A table is broadcast if Spark's size for it is within ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise both sides are shuffled, and the rows of hot keys are spread over many tasks, each of which
-    gets a copy of the table's row for that key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; for the
-    last two a table may repeat its keys. To match on several columns with nulls equal, make the key a struct.
+    gets a copy of the table's row for that key. Hot keys are sampled from the rows, or from a cheaper
+    ``outline`` of them.
+
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; for the last two a table may repeat its keys.
+    To match on several columns with nulls equal, make the key a struct.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -28,24 +35,25 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
             joined = joined.join(F.broadcast(table), key, how)
         else:
             unique = table.select(key).distinct() if how in ("semi", "anti") else table
-            joined = salted_join(joined, unique, [key], find_hot_keys(rows, [key]), how)
+            joined = salted_join(joined, unique, [key], count_salts(rows if outline is None else outline, [key]), how)
     return joined
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, which for stored tables follows from their files, allows a broadcast."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    spark = table.sparkSession
+    tiny = int(spark.conf.get(TINY_TABLE_BYTES_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max(limit, tiny)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str) -> DataFrame:
-    """The shuffled form of ``lookup``, for callers that know the hot keys: ``is_hot`` is a condition on the keys."""
-    if is_hot is None:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column | None, how: str) -> DataFrame:
+    """The shuffled form of ``lookup``, for callers that have taken ``count_salts`` of some of the keys themselves."""
+    if salts is None:
         return rows.join(table, list(keys), how)
     row_types, table_types = (side.select(*keys).dtypes for side in (rows, table))
     if row_types != table_types:
         raise TypeError(f"the rows have the keys {row_types}, but the table has {table_types}")
-    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    salted = rows.withColumn(_SALT, F.when(is_hot, partition_salt() % salts).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = rows.withColumn(_SALT, partition_salt() % salts)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -18,6 +18,7 @@ PREFERRED_MAX_PIECE_ROWS = 5_000_000
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 32
+SALTS_PER_PIECE = 8
 SAMPLE_SEED = 20250101
 
 
@@ -39,21 +40,28 @@ def sample_by_piece(frame: DataFrame) -> DataFrame | None:
 
 def key_hash(keys: Sequence[str]) -> Column:
     """Keys of any type and length as one number. A collision merely splits a key that did not need it."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.expr(_key_hash_sql(keys))
 
 
 def hash_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return key_hash(keys).isin(*sorted(set(hashes)))
+    return F.expr(f"{_key_hash_sql(keys)} in ({', '.join(f'{value}L' for value in sorted(set(hashes)))})")
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with more than a piece of rows, or None if there are none."""
+def count_salts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many groups to split the rows of each key, or None if no key has more than a piece of rows.
+
+    The number follows the size of the key, so all keys together have a bounded number of extra groups.
+    """
     sample = sample_by_piece(frame.select(*keys))
     if sample is None:
         return None
-    hot = sample.groupBy(key_hash(keys).alias("hash")).count().where(F.col("count") >= SAMPLES_PER_PIECE)
-    hashes = hot.agg(F.collect_list("hash")).first()[0]  # about MAX_PIECES numbers at the most
-    return hash_among(keys, hashes) if hashes else None
+    sizes = sample.groupBy(key_hash(keys).alias("hash")).agg((F.count("*") / SAMPLES_PER_PIECE).alias("pieces"))
+    salts = F.expr(f"int({SALTS_PER_PIECE} * pow(4, ceil(log(4, pieces))))")
+    # A handful of rows with about MAX_PIECES numbers between them at the most.
+    tiers = sizes.where("pieces >= 1").groupBy(salts).agg(F.collect_list("hash")).collect()
+    if not tiers:
+        return None
+    return F.coalesce(*(F.when(hash_among(keys, hashes), count) for count, hashes in tiers), F.lit(1))
 
 
 def partition_salt() -> Column:
@@ -63,3 +71,7 @@ def partition_salt() -> Column:
     so a task that is run again after the loss of an executor sends every row to the same place.
     """
     return F.spark_partition_id()
+
+
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallylake.functions.clock import STEP_ORIGIN, day_of, step_time
-from tallylake.functions.columns import all_of, named
+from tallylake.functions.columns import all_of, computed_once, named
 from tallylake.functions.measures import add_counts, count_where
 from tallylake.functions.money import log_amount
 from tallylake.functions.parsing import parse_field
@@ -123,8 +123,8 @@ def first_copies(raw: DataFrame) -> DataFrame:
 
 def malformed_rows(raw: DataFrame) -> DataFrame:
     """The complete rows that cannot be typed, as they came, with ``reason`` and ``bad_fields``."""
-    malformed = raw.where(is_complete() & ~is_well_formed())
-    return malformed.withColumns({"reason": F.lit("malformed"), "bad_fields": malformed_fields()})
+    judged = raw.where(is_complete()).withColumn("bad_fields", computed_once(malformed_fields()))
+    return judged.where(is_filled("bad_fields")).withColumn("reason", F.lit("malformed"))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -136,12 +136,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     hashed = raw.withColumn("hash", F.xxhash64(*RECORD_FIELDS))
     copies = Histories(hashed, ["hash", *RECORD_FIELDS], ARRIVAL_ORDER).accumulate(hashed, earlier=sum_before(F.lit(1)))
     incomplete, duplicate = ~is_complete(), F.col("earlier").isNotNull()
-    causes = named(
-        reason=F.when(incomplete, "incomplete").when(duplicate, "duplicate").otherwise("malformed"),
-        bad_fields=F.when(incomplete, missing_fields()).when(~duplicate, malformed_fields()),
-    )
-    rejected = copies.where(incomplete | duplicate | ~is_well_formed())
-    return rejected.select("source_file", "line_no", *causes, *RECORD_FIELDS)
+    bad_fields = F.when(incomplete, missing_fields()).when(~duplicate, malformed_fields())
+    rejected = copies.withColumn("bad_fields", computed_once(bad_fields)).where(duplicate | is_filled("bad_fields"))
+    reason = F.when(incomplete, "incomplete").when(duplicate, "duplicate").otherwise("malformed")
+    return rejected.select("source_file", "line_no", reason.alias("reason"), "bad_fields", *RECORD_FIELDS)
 
 
 def row_funnel(raw: DataFrame) -> DataFrame:

@@ -186,6 +186,23 @@ union all
 select account_code, null from ({ACCOUNT_DIMENSION_SQL}) anti join dwh_accounts using (account_code)
 """
 
+MERGED_KEYS_SQL = f"""
+with types as (
+    select type_id, min(type_id) over (partition by {canonical("transaction_type")}) as kept from dwh_types
+), accounts as (
+    select account_id, min(account_id) over (partition by account_code) as kept from dwh_accounts
+)
+select f.* replace (
+    coalesce(t.kept, f.type_id) as type_id,
+    coalesce(o.kept, orig_account_id) as orig_account_id,
+    coalesce(d.kept, dest_account_id) as dest_account_id
+)
+from dwh_txns f
+left join types t on t.type_id = f.type_id
+left join accounts o on o.account_id = orig_account_id
+left join accounts d on d.account_id = dest_account_id
+"""
+
 GOLD_PUBLISH_SQL = f"""
 select transaction_id, type_id, orig_account_id, dest_account_id, amount, case
     when coalesce(length(transaction_type) > 10, true) then 'bad_type'

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from tallylake.functions.clock import instant
 from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where
+from tallylake.plans.key_merge import smallest_ids
 from tallylake.sources.journal import Entry, Journal
-from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import child
 from tallylake.sources.tables import LOAD, load_folder, read_loads, write_table
 
@@ -85,17 +85,12 @@ class Dimension(KeyedTable):
 
     def upsert(self, texts: DataFrame) -> int:
         """Add those of the distinct ``texts`` that the dimension lacks, and return their number."""
-        return self.append(texts.join(self.read(), self.text, "anti"))
+        return self.append(texts.join(self.ids(), self.text, "anti"))
 
     def ids(self) -> DataFrame:
         """Each text once, with the smallest of its ids."""
-        rows = self.read().select(self.text, self.key)
-        return rows.groupBy(self.text).agg(F.min(self.key).alias(self.key)) if self.state()["adopted"] else rows
-
-    def aliases(self) -> DataFrame:
-        """A stored table of the few ids that are not the smallest of their text, each with the ``smallest``."""
-        rows = self.read().join(self.ids().withColumnRenamed(self.key, "smallest"), self.text)
-        return materialize(rows.where(F.col(self.key) != F.col("smallest")).select(self.key, "smallest"), "aliases")
+        rows = self.read().drop(LOAD)
+        return smallest_ids(rows, self.key, self.text) if self.state()["adopted"] else rows
 
 
 class Facts(KeyedTable):

@@ -15,9 +15,10 @@ from tallylake.functions.measures import measures
 from tallylake.functions.money import cents
 from tallylake.plans import cleaning, flows, gold, publish, silver, star
 from tallylake.plans.bronze import LANDED_RECORDS, land_files
+from tallylake.plans.key_merge import merge_keys
 from tallylake.plans.keyed_tables import ADOPTED_LOAD
 from tallylake.plans.silver_loads import IncrementalSilver
-from tallylake.plans.silver_repairs import SilverMerger, backfill_days, on_days
+from tallylake.plans.silver_merge import SilverMerger
 from tallylake.plans.warehouse import Warehouse
 from tallylake.schemas import SILVER_COLUMNS
 from tallylake.session import run_together
@@ -40,7 +41,7 @@ def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table that cleaning makes of all raw records."""
     folder = scratch_folder(spark, "cleaning")
-    raw, output = table_path(data_dir, "bronze_txns"), child(folder, "silver")
+    raw, output = table_path(spark, data_dir, "bronze_txns"), child(folder, "silver")
     silver.build_silver(spark, raw, output, child(folder, "quarantine"), "parquet")
     return silver.read_silver(spark, output)
 
@@ -116,8 +117,8 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of Silver after one week of it was rebuilt from the raw records."""
     folder = _silver_copy_by_day(spark, data_dir)
-    rebuilt = backfill_days(read_table(spark, data_dir, "bronze_txns"), folder, *BACKFILL_DAYS)
-    return silver.read_silver(spark, folder).withColumn("rebuilt", on_days(rebuilt))
+    rebuilt = silver.backfill_days(read_table(spark, data_dir, "bronze_txns"), folder, *BACKFILL_DAYS)
+    return silver.read_silver(spark, folder).withColumn("rebuilt", silver.on_days(rebuilt))
 
 
 def type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a newly written star, with the texts that their ids have in its dimensions."""
     folder = scratch_folder(spark, "gold")
-    gold.build_gold(spark, table_path(data_dir, "silver_txns"), folder)
+    gold.build_gold(spark, table_path(spark, data_dir, "silver_txns"), folder)
     return gold.read_gold(spark, folder).facts_with_texts()
 
 
@@ -161,6 +162,13 @@ def account_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.accounts.read().select("account_code", "account_id", previous_id.alias("previous_id"))
 
 
+def gold_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a copy of the warehouse in which each account code and each type has a single id."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.adopt(merge_keys(star.read_warehouse(spark, data_dir)))
+    return warehouse.facts.read().drop(LOAD)
+
+
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse fact, with whether it was published or why it was held back."""
     folder = scratch_folder(spark, "publish")

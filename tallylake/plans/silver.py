@@ -1,14 +1,15 @@
-"""Building Silver from a whole raw history: in one run, or slice by slice."""
+"""Building Silver from a raw history: in one run, slice by slice, or only chosen days."""
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.records import is_complete, is_well_formed, record_day
 from tallylake.plans import cleaning
-from tallylake.schemas import RECORD, RECORD_FIELDS, SILVER
-from tallylake.session import run_together
+from tallylake.schemas import DAY, RECORD, RECORD_FIELDS, SILVER
 from tallylake.sources.csv_files import read_raw
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
@@ -22,6 +23,12 @@ def read_silver(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_present(spark, folder, SILVER)
 
 
+def on_days(days: Sequence[date | str | None]) -> Column:
+    """Whether a row lies in the folder of one of these days; None stands for the rows without a day."""
+    dated = [date.fromisoformat(str(day)) for day in days if day is not None]
+    return F.when(F.isnull(DAY), None in days).otherwise(F.col(DAY).isin(dated))
+
+
 def build_silver(
     spark: SparkSession,
     raw_location: str,
@@ -33,8 +40,8 @@ def build_silver(
 ) -> dict[str, int]:
     """Clean raw Parquet or header CSV records into Silver, replacing earlier output.
 
-    Malformed rows go to the quarantine with the reason. Returns how many records each stage left; they
-    are counted while Silver is written, so the raw data is shuffled once and never read just to count.
+    Returns how many records each stage left, as counted while Silver is written. The raw data is shuffled
+    once, and read a second time only if it has malformed rows, which go to the quarantine with the reason.
     """
     raw = read_raw(spark, raw_location, file_format)
     funnel = Observation()
@@ -42,12 +49,12 @@ def build_silver(
     judged = records.withColumns({"complete": is_complete(), "well_formed": is_well_formed()})
     usable = judged.observe(funnel, *cleaning.funnel_counts()).where(F.col("complete") & F.col("well_formed"))
     silver = cleaning.as_silver(usable, money_type=money_type)
-    run_together(
-        spark,
-        lambda: write_table(cleaning.with_amount_log(silver) if amount_log else silver, silver_folder),
-        lambda: write_table(cleaning.malformed_rows(raw), quarantine_folder),
-    )
-    return funnel.get
+    write_table(cleaning.with_amount_log(silver) if amount_log else silver, silver_folder)
+
+    counts = funnel.get
+    suspects = raw if counts["rows_valid"] < counts["rows_distinct"] else raw.limit(0)
+    write_table(cleaning.malformed_rows(suspects), quarantine_folder)
+    return counts
 
 
 def quarantine_rejects(raw: DataFrame, folder: str) -> DataFrame:
@@ -82,6 +89,16 @@ def build_silver_in_slices(
     return slices
 
 
+def backfill_days(raw: DataFrame, silver_folder: str, first_day: date, last_day: date) -> list[date]:
+    """Rebuild the days from ``first_day`` to ``last_day`` from raw records, and return those that were rebuilt.
+
+    A day for which ``raw`` has no usable record keeps its stored rows. The new rows do not depend on the
+    stored ones, so a stopped run is simply run again.
+    """
+    rows = cleaning.clean(raw.where(record_day().between(first_day, last_day)))
+    return sorted(replace_days(rows, silver_folder, days=F.collect_set(DAY))["days"])
+
+
 def _stage_by_day(raw: DataFrame, staging: str, quarantine_folder: str) -> list[str]:
     """Malformed rows get a folder of their own in the same pass, so the raw history is read just once."""
     day = F.when(is_well_formed(), record_day().cast("string")).otherwise(_MALFORMED)

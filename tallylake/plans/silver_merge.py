@@ -1,11 +1,7 @@
-"""Changing a Silver table that is stored by day: merging revised records, and rebuilding days."""
+"""Merging redelivered records into a Silver table that is stored by day."""
 
-from collections.abc import Iterable
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallylake.functions.clock import day_of
 from tallylake.functions.columns import named
@@ -13,31 +9,21 @@ from tallylake.functions.measures import count_where
 from tallylake.functions.records import record_day
 from tallylake.operators.lookup import lookup
 from tallylake.plans import cleaning
-from tallylake.plans.silver import read_silver
-from tallylake.schemas import ARRIVAL_ORDER, DAY, FLAG_COLUMNS, MONEY_COLUMNS, SILVER, SILVER_COLUMNS, schema_of
+from tallylake.plans.silver import on_days, read_silver
+from tallylake.schemas import ARRIVAL_ORDER, DAY, FLAG_COLUMNS, MONEY_COLUMNS, SILVER_COLUMNS
 from tallylake.session import run_together
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import child
-from tallylake.sources.tables import load_folder, read_if_present, replace_days, write_table
+from tallylake.sources.tables import load_folder, replace_days, write_table
 
 # What makes two Silver rows the same transaction. The flags are left out because they get revised.
 IDENTITY = ("name_orig", "name_dest", "type", *MONEY_COLUMNS, "txn_ts")
-MERGED_ROWS = schema_of(SILVER, action=StringType())
-
-
-def backfill_days(raw: DataFrame, silver_folder: str, first_day: date, last_day: date) -> list[date]:
-    """Rebuild the days from ``first_day`` to ``last_day`` from raw records, and return those that were rebuilt.
-
-    A day for which ``raw`` has no usable record keeps its stored rows. The new rows do not depend on the
-    stored ones, so a stopped run is simply run again.
-    """
-    rows = cleaning.clean(raw.where(record_day().between(first_day, last_day)))
-    return sorted(replace_days(rows, silver_folder, days=F.collect_set(DAY))["days"])
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 class SilverMerger:
-    """Upserts redelivered records into Silver, rewriting only the days on which something changes.
+    """Upserts records into Silver, rewriting only the days on which something changes.
 
     The new content of those days is stored in the progress folder and journaled before any day is
     replaced. A merge that stops while replacing days is therefore completed by the next call.
@@ -47,7 +33,8 @@ class SilverMerger:
         self.spark = spark
         self.silver_folder = silver_folder
         self.quarantine_folder = child(progress_folder, "quarantine")
-        self._merged_folder = child(progress_folder, "merged")
+        self._changes_folder = child(progress_folder, "changes")
+        self._kept_folder = child(progress_folder, "kept")
         self._journal = Journal(spark, child(progress_folder, "journal"))
 
     def merge(self, raw: DataFrame) -> Entry:
@@ -66,43 +53,50 @@ class SilverMerger:
             stored.count,
             lambda: write_table(cleaning.malformed_rows(raw), load_folder(self.quarantine_folder, number)),
         )
-        unchanged = stored_rows - prepared["updated"]
+        unchanged = stored_rows - prepared[UPDATED]
         return self._apply(self._journal.append(merge=number, applied=False, unchanged=unchanged, **prepared))
 
     def read_with_actions(self) -> DataFrame:
         """The whole table, with what the latest merge did to each row as ``action``."""
-        stored = read_silver(self.spark, self.silver_folder).withColumn("action", F.lit("unchanged"))
+        stored = read_silver(self.spark, self.silver_folder).withColumn("action", F.lit(UNCHANGED))
         latest = self._journal.latest()
         if latest is None:
             return stored
-        return stored.where(~on_days(latest["days"])).unionByName(self._merged_rows(latest))
+        return stored.where(~on_days(latest["days"])).unionByName(self._merged_days(latest["merge"]))
 
-    def _prepare(self, raw: DataFrame, stored: DataFrame, number: int) -> dict:
+    def _prepare(self, raw: DataFrame, stored: DataFrame, number: int) -> Entry:
         incoming = cleaning.as_silver(cleaning.usable_rows(raw), keep=ARRIVAL_ORDER)
-        delivered_days = raw.agg(F.collect_set(record_day())).first()[0]
-        changes = materialize(_changes(incoming, stored.where(day_of("txn_ts").isin(delivered_days))), "changes")
-        days = [row[DAY] for row in changes.select(F.inline("folders")).distinct().collect()]
-        counts = {action: count_where(F.col("action") == action) for action in ("inserted", "updated")}
-        merged = _with_changes(stored.where(on_days(days)), changes)
-        return {"days": days, **write_table(merged, load_folder(self._merged_folder, number), **counts)}
+        delivered = raw.agg(F.collect_set(record_day())).first()[0]  # the range of valid steps bounds their number
+        changes = write_table(
+            _changes(incoming, stored.where(day_of("txn_ts").isin(delivered))),
+            load_folder(self._changes_folder, number),
+            inserted=count_where("is_new"),
+            folders=F.array_distinct(F.flatten(F.collect_set("folders"))),
+        )
+        days = [folder[DAY] for folder in changes["folders"]]
+        revisions = materialize(self._stored_changes(number).where("not is_new").select("transaction", "flags"))
+        kept = write_table(
+            _revised(stored.where(on_days(days)), revisions),
+            load_folder(self._kept_folder, number),
+            updated=count_where(F.col("action") == UPDATED),
+        )
+        return {"days": days, INSERTED: changes[INSERTED], UPDATED: kept[UPDATED]}
 
     def _apply(self, entry: Entry) -> Entry:
-        replace_days(self._merged_rows(entry).drop("action"), self.silver_folder)
-        return self._journal.append(**{**entry, "applied": True})
+        replace_days(self._merged_days(entry["merge"]).drop("action"), self.silver_folder)
+        return self._journal.append(**entry | {"applied": True})
 
-    def _merged_rows(self, entry: Entry) -> DataFrame:
-        return read_if_present(self.spark, load_folder(self._merged_folder, entry["merge"]), MERGED_ROWS)
+    def _stored_changes(self, number: int) -> DataFrame:
+        return self.spark.read.parquet(load_folder(self._changes_folder, number))
 
-
-def on_days(days: Iterable[date | str | None]) -> Column:
-    """Whether a row lies in the folder of one of these days; None stands for the rows without a day."""
-    days = list(days)
-    dated = [F.lit(str(day)).cast("date") for day in days if day is not None]
-    return F.when(F.col(DAY).isNull(), None in days).otherwise(F.col(DAY).isin(dated))
+    def _merged_days(self, number: int) -> DataFrame:
+        new = self._stored_changes(number).where("is_new").select("transaction.*", "flags.*")
+        inserted = new.withColumns({DAY: day_of("txn_ts"), "action": F.lit(INSERTED)})
+        return self.spark.read.parquet(load_folder(self._kept_folder, number)).unionByName(inserted)
 
 
 def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per ``transaction`` that is new or has a stored row with other ``flags`` than its last delivery.
+    """One row per ``transaction`` that ``is_new`` or has a stored row with other ``flags`` than its last delivery.
 
     Both sides meet in one aggregation, which shrinks large groups of copies before the shuffle. ``folders``
     names the day folders concerned, since a row whose day was lost does not lie under its own day.
@@ -121,16 +115,9 @@ def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return changed.select("flags", *named(transaction=F.struct(*IDENTITY), is_new=is_new, folders=folders))
 
 
-def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    revisions = changes.where(~F.col("is_new")).select("transaction", "flags")
-    matched = lookup(stored.withColumn("transaction", F.struct(*IDENTITY)), {"transaction": materialize(revisions)})
-    revised = F.col("flags") != F.struct(*FLAG_COLUMNS)
-    kept = matched.withColumns(
-        {
-            **{name: F.when(revised, F.col("flags")[name]).otherwise(F.col(name)) for name in FLAG_COLUMNS},
-            "action": F.when(revised, "updated").otherwise("unchanged"),
-        }
-    )
-    inserted = changes.where("is_new").select("transaction.*", "flags.*")
-    inserted = inserted.withColumns({DAY: day_of("txn_ts"), "action": F.lit("inserted")})
-    return kept.select(*SILVER_COLUMNS, "action").unionByName(inserted)
+def _revised(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    matched = lookup(stored.withColumn("transaction", F.struct(*IDENTITY)), {"transaction": revisions})
+    differs = F.col("flags") != F.struct(*FLAG_COLUMNS)
+    flags = {name: F.when(differs, F.col("flags")[name]).otherwise(F.col(name)) for name in FLAG_COLUMNS}
+    action = F.when(differs, UPDATED).otherwise(UNCHANGED)
+    return matched.withColumns({**flags, "action": action}).select(*SILVER_COLUMNS, "action")

@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.lookup import lookup, salted_join
-from tallylake.operators.skew import find_hot_keys
+from tallylake.operators.lookup import salted_join
+from tallylake.operators.skew import count_salts
 from tallylake.plans import star
+from tallylake.plans.key_merge import facts_with_smallest_ids
 from tallylake.plans.keyed_tables import Dimension, Facts
 from tallylake.plans.star import ACCOUNT_TABLE, FACT_TABLE, TYPE_TABLE, Star
 from tallylake.schemas import ACCOUNTS, MONEY_COLUMNS, WAREHOUSE_FACTS, WAREHOUSE_TYPES
 from tallylake.session import run_together
 from tallylake.sources.storage import child
 
-_REFERENCES = ("orig_account_id", "dest_account_id", "type_id")
+_FOREIGN_KEYS = ("orig_account_id", "dest_account_id", "type_id")
 _FIGURES = "figures"
-_IDENTITY = (*_REFERENCES, _FIGURES)
+_IDENTITY = (*_FOREIGN_KEYS, _FIGURES)
 
 
 class Warehouse:
@@ -47,13 +48,13 @@ class Warehouse:
     def load(self, silver: DataFrame) -> dict[str, int]:
         """Add the Silver rows that no fact stands for yet, and return the rows added to each table."""
         transactions = star.as_transactions(silver)
-        added, stored, is_hot = run_together(
+        added, stored, salts = run_together(
             self.spark,
             lambda: self._extend_dimensions(silver),
             lambda: self._identities(self.facts.in_period_of(transactions)),
-            lambda: find_hot_keys(transactions.select(_figures()), [_FIGURES]),
+            lambda: count_salts(transactions.select(_figures()), [_FIGURES]),
         )
-        unloaded = salted_join(self._with_ids(transactions).select("*", _figures()), stored, _IDENTITY, is_hot, "anti")
+        unloaded = salted_join(self._with_ids(transactions).select("*", _figures()), stored, _IDENTITY, salts, "anti")
         return added | {FACT_TABLE: self.facts.append(unloaded)}
 
     def append(self, silver: DataFrame, silver_load: int) -> None:
@@ -74,15 +75,9 @@ class Warehouse:
         return star.with_dimension_ids(transactions, self.types.ids(), self.accounts.ids())
 
     def _identities(self, facts: DataFrame) -> DataFrame:
-        """The distinct transactions among stored facts, with the smallest id of each text.
-
-        Comparing ids instead of texts spares the stored facts a join with the whole dimensions.
-        """
-        types, accounts = run_together(self.spark, self.types.aliases, self.accounts.aliases)
-        aliases = dict(zip(_REFERENCES, (accounts, accounts, types)))
-        tables = {key: table.toDF(key, f"smallest_{key}") for key, table in aliases.items()}
-        ids = [F.coalesce(f"smallest_{key}", key).alias(key) for key in _REFERENCES]
-        return lookup(facts, tables).select(*ids, _figures()).distinct()
+        """The distinct transactions among stored facts. Comparing by ids spares them a join for their texts."""
+        comparable = facts_with_smallest_ids(self.read()._replace(facts=facts))
+        return comparable.select(*_FOREIGN_KEYS, _figures()).distinct()
 
 
 def _figures() -> Column:

@@ -16,7 +16,7 @@ PROFILE_PERCENTS = (1, 25, 50, 75, 99)
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole report on the raw records, and return its overview of shape and gaps."""
-    raw = table_path(data_dir, "bronze_txns")
+    raw = table_path(spark, data_dir, "bronze_txns")
     return exploration.write_report(spark, raw, scratch_folder(spark, "report"), "parquet")[exploration.OVERVIEW]
 
 

@@ -117,6 +117,15 @@ select source_file, min(arrival) as arrived_at, count(*) as row_count,
 from judged group by source_file
 """
 
+ARRIVAL_LATENESS_SQL = f"""
+select limit_hours, count(*) filter (arrived_at between ts and ts + to_hours(limit_hours)) as on_time,
+    count(*) filter (arrived_at > ts + to_hours(limit_hours)) as late, count(*) filter (arrived_at < ts) as ahead,
+    {ratio("on_time", "count(ts)")} as on_time_share
+from unnest([1, 3, 6, 12, 24, 48, 96, 168, 336]) limits(limit_hours)
+left join (select arrived_at, {RECORD_TIME} as ts from bronze_txns) on ts is not null
+group by limit_hours
+"""
+
 FLAG_RULE_CHECK_SQL = f"""
 select coalesce({canonical()} = 'TRANSFER' and amount > 200000, false) as rule_flag, is_flagged_fraud, is_fraud,
     count(*) as txn_count, {total("amount")} as amount_total

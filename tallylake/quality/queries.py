@@ -28,6 +28,11 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.file_audit(read_table(spark, data_dir, "bronze_txns"))
 
 
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows come on time for limits from one hour to two weeks."""
+    return raw_checks.lateness(read_table(spark, data_dir, "bronze_txns"))
+
+
 def flag_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large-transfer rule against the stored flag and the fraud label."""
     return silver_checks.flag_rule_outcomes(read_table(spark, data_dir, "silver_txns"))
@@ -61,4 +66,5 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_readback_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and fill of every column of Silver and the warehouse, as the files themselves have them."""
     names = ("silver_txns", "dwh_txns", "dwh_accounts", "dwh_types")
-    return readback.check_tables({name: spark.read.parquet(table_path(data_dir, name)) for name in names}, TABLES)
+    tables = {name: spark.read.parquet(table_path(spark, data_dir, name)) for name in names}
+    return readback.check_tables(tables, TABLES)

@@ -1,5 +1,7 @@
 """Checks and audits of raw records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallylake.functions.records import arrival, has_malformed, is_complete, is_
 from tallylake.functions.text import canonical_type, is_filled, is_known_type, is_merchant
 from tallylake.schemas import FIELD_WIDTHS, FLAG_FIELDS, LAST_STEP, MONEY_FIELDS, TYPED_FIELDS
 
+LATENESS_LIMITS = (1, 3, 6, 12, 24, 48, 96, 168, 336)
+
 
 def domain_checks(raw: DataFrame, last_step: int = LAST_STEP) -> DataFrame:
     """How many rows break each documented value domain. A missing field breaks none."""
@@ -49,6 +53,22 @@ def scorecard(raw: DataFrame) -> DataFrame:
     return scores.withColumn("score", ratio("passed", "checked"))
 
 
+def lateness(raw: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
+    """For each limit in hours, how many timed rows arrive within it, after it, and ``ahead`` of their own time.
+
+    This shows what a stream that waits so long for a record would have to divert.
+    """
+    delay = F.col("delay")
+    delays = raw.select((F.col("arrived_at") - record_time()).alias("delay"))
+    outcomes = [
+        F.struct(*named(limit_hours=F.lit(limit), late=count_where(delay > hours(limit)))) for limit in limits
+    ]
+    counts = delays.agg(*named(timed=F.count(delay), ahead=count_where(delay < hours(0)), limits=F.array(*outcomes)))
+    on_time = F.col("timed") - F.col("ahead") - F.col("late")
+    figures = named(on_time=on_time, late="late", ahead="ahead", on_time_share=ratio(on_time, "timed"))
+    return counts.select("*", F.inline("limits")).select("limit_hours", *figures)
+
+
 def repeated_records(raw: DataFrame) -> DataFrame:
     """One row per record that came more than once: its first row, its ``copies`` and how many ``files`` held it."""
     per_file = raw.groupBy(record_digest().alias("digest"), "source_file").agg(

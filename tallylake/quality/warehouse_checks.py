@@ -55,15 +55,13 @@ def balance_errors(star: Star) -> DataFrame:
 def continuity_breaks(star: Star) -> DataFrame:
     """The customer entries whose old balance is not the new balance of the account's entry before.
 
-    Each break points to a lost or misordered record.
+    Each break points to a lost or misordered record. Only the breaks, not all entries, meet the account dimension.
     """
     entries = account_entries(star.facts).dropna(subset=["transaction_date_time", "old_balance", "new_balance"])
-    kept = lookup(entries, {"account_id": customers(star.accounts)}, "semi")
-    linked = Histories(entries, ["account_id"], ENTRY_ORDER).accumulate(
-        kept, outline=entries, previous=max_before(F.struct(*ENTRY_ORDER, "new_balance"))
-    )
+    previous = max_before(F.struct(*ENTRY_ORDER, "new_balance"))
+    linked = Histories(entries, ["account_id"], ENTRY_ORDER).accumulate(entries, previous=previous)
     gap = F.col("old_balance") - F.col("previous.new_balance")
-    return linked.where(gap != 0).select(
+    return lookup(linked.where(gap != 0), {"account_id": customers(star.accounts)}, "inner", outline=entries).select(
         "account_id",
         "transaction_id",
         "role",

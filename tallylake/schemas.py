@@ -134,3 +134,11 @@ TABLES = {
     "dwh_accounts": ACCOUNTS,
     "dwh_types": WAREHOUSE_TYPES,
 }
+# Where a lake that was built from landed files keeps them.
+LAKE_TABLES = {
+    "bronze_txns": "bronze",
+    "silver_txns": "silver",
+    "dwh_txns": "gold/transaction",
+    "dwh_accounts": "gold/account",
+    "dwh_types": "gold/transaction_type",
+}

@@ -1,5 +1,6 @@
 """Helpers around the Spark session. Every job also works with a session of the caller's own."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,17 +9,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# For a session that a plain Python process starts. Under spark-submit, all settings come from there.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "4g",
+    "spark.ui.enabled": "false",
     # Noting the Python line behind every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A shuffled join whose smaller side is this small in every partition hashes it instead of sorting both sides.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session as it is, or a new one. Memory and cluster size are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallylake").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """The active session as it is, or a new one with these settings."""
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    builder = SparkSession.builder.appName("tallylake").config(map={} if is_submitted else LOCAL_DEFAULTS)
+    builder = builder.config(map=dict(settings or {}))
     return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,33 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, VariantType
 
+from tallylake.functions.columns import computed_once, named
 from tallylake.schemas import RECORD_FIELDS, schema_of
 
 LANDED, DEAD = "landed", "dead"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 
 
-def decode_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS, strings_only: bool = False
+) -> DataFrame:
     """Add ``status`` and the record ``fields`` to messages, in batch or on a stream.
 
     A message has landed if its payload is exactly one well-formed JSON object. Otherwise it is dead and
-    all its fields are null.
+    all its fields are null. A member that is not a string keeps its JSON text, or is null with ``strings_only``.
     """
+    members = schema_of(**dict.fromkeys(fields, VariantType() if strings_only else StringType()), _seal=StringType())
     # from_json stops reading after the first value. So the payload is parsed as the first element of an
     # array that ends with a seal, and the seal arrives intact only if nothing follows the object.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(schema_of(**dict.fromkeys([*fields, _SEAL], StringType()))), STRICT_JSON)
-    record = F.get("_values", 0)
-    intact = record.isNotNull() & (F.get("_values", 1)[_SEAL] == seal)
-
-    # Later filters are not pushed through a generator. Without these two, each would repeat the steps before it.
-    opened = messages.withColumn("_values", F.explode(F.array(parsed)))
-    checked = opened.withColumn("_record", F.explode(F.array(F.when(intact, record))))
-    status = F.when(F.isnull("_record"), DEAD).otherwise(LANDED).alias("status")
-    return checked.select(*messages.columns, status, *(f"_record.{field}" for field in fields))
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    opened = messages.withColumn("_values", computed_once(F.from_json(sealed, ArrayType(members), STRICT_JSON)))
+    record = F.when(F.get("_values", 1)["_seal"] == seal, F.get("_values", 0))
+    checked = opened.withColumn("_record", computed_once(record))
+
+    def text(field: str) -> Column:
+        member = F.col("_record")[field]
+        return F.when(F.schema_of_variant(member) == "STRING", member.cast("string")) if strings_only else member
+
+    status = F.when(F.isnull("_record"), DEAD).otherwise(LANDED)
+    return checked.select(*messages.columns, *named(status=status, **{field: text(field) for field in fields}))

@@ -1,6 +1,7 @@
 """A job's lasting record of the work it has finished."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -25,30 +26,37 @@ class Journal:
         self.folder = folder
 
     def __len__(self) -> int:
-        return len(self._names())
+        """Entries are numbered without gaps, so a few probes find the last one however long the journal is."""
+
+        def is_absent(index: int) -> bool:
+            return not storage.exists(self.spark, self._file(index))
+
+        bound = 1
+        while not is_absent(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_absent)
 
     def entries(self, skip: int = 0) -> list[Entry]:
-        return [self._read(name) for name in self._names()[skip:]]
+        return [self._read(index) for index in range(skip, len(self))]
 
     def latest(self) -> Entry | None:
-        names = self._names()
-        return self._read(names[-1]) if names else None
+        count = len(self)
+        return self._read(count - 1) if count else None
 
     def append(self, **entry: Any) -> Entry:
         """Add an entry and return it as it will be read. It appears whole or not at all."""
         text = json.dumps(entry, default=str)
         draft = storage.child(self.folder, f".{uuid4().hex}.draft")
         storage.write_text(self.spark, draft, text + "\n")
-        storage.move(self.spark, draft, storage.child(self.folder, f"{len(self) + 1:010d}.json"))
+        storage.move(self.spark, draft, self._file(len(self)))
         return json.loads(text)
 
     def as_table(self, schema: StructType) -> DataFrame:
         """All entries as rows, for reports on the job's own history."""
-        files = [storage.child(self.folder, name) for name in self._names()]
-        return self.spark.read.schema(schema).json(files) if files else empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).json(str(self.folder)) if len(self) else empty_table(self.spark, schema)
 
-    def _names(self) -> list[str]:
-        return [name for name in storage.list_names(self.spark, self.folder) if name.endswith(".json")]
+    def _file(self, index: int) -> str:
+        return storage.child(self.folder, f"{index + 1:010d}.json")
 
-    def _read(self, name: str) -> Entry:
-        return json.loads(storage.read_text(self.spark, storage.child(self.folder, name)))
+    def _read(self, index: int) -> Entry:
+        return json.loads(storage.read_text(self.spark, self._file(index)))

@@ -9,19 +9,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
 from tallylake.functions.columns import named
-from tallylake.schemas import DAY, TABLES, schema_of
+from tallylake.schemas import DAY, LAKE_TABLES, TABLES, schema_of
 from tallylake.sources.storage import child, exists, list_names
 
 LOAD = "load"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return child(data_dir, f"{name}.parquet")
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder: as ``<name>.parquet``, or as a layer if the folder is a built lake."""
+    path = child(data_dir, f"{name}.parquet")
+    return path if name not in LAKE_TABLES or exists(spark, path) else child(data_dir, LAKE_TABLES[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -53,7 +53,7 @@ def start_large_transfer_alerts(job: StreamJob, limit: int = LARGE_TRANSFER_LIMI
 
     Redeliveries are removed after the filter, so only the ids of alerts are kept as state.
     """
-    messages = decode_messages(job.read(FEED), ["step", "type", "amount", "nameOrig", "nameDest"])
+    messages = decode_messages(job.read(FEED), ["step", "type", "amount", "nameOrig", "nameDest"], strings_only=True)
     typed = cleaning.with_event_time(cleaning.convert_types(messages)).withColumn("amount", cents("amount"))
     large = cleaning.rename_to_silver(typed.where(is_large_transfer("amount", limit)))
     alerts = once_each(large.select(*LARGE_TRANSFERS.fieldNames()), ["message_id"])
@@ -83,8 +83,8 @@ def start_drain_cashout_alerts(job: StreamJob) -> list[StreamingQuery]:
 
 def start_scoring(job: StreamJob, model_folder: str) -> list[StreamingQuery]:
     """Score each usable message once with a stored model. A restart loads the model and trains nothing."""
-    messages = decode_messages(once_each(job.read(FEED).select("message_id", "payload"), ["message_id"]))
-    silver = cleaning.as_silver(cleaning.usable_rows(messages), keep=["message_id"])
+    usable = cleaning.usable_rows(decode_messages(job.read(FEED)))
+    silver = once_each(cleaning.as_silver(usable, keep=["message_id"]), ["message_id"])
     scores = classifier.score(load_model(job.spark, model_folder), silver, keep=["message_id"])
     return [job.append_to(SCORE_TABLE, scores)]
 

@@ -22,15 +22,16 @@ _IS_JSON = r"""
     json_valid(payload)
     and not regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), 'nan|inf|,\s*[}\]]', 'i')
 """
-_MESSAGES = f"""(
-    select message_id, shard, received_at, deliveries, if(body is null, 'dead', 'landed') as status,
-        {each(RECORD_FIELDS, lambda name: f"json_extract_string(body, '$.{name}') as {name}")}
-    from (
-        select *, count(*) as deliveries,
-            case when {_IS_JSON} then if(json_type(payload) = 'OBJECT', payload, null) end as body
-        from txn_feed group by message_id, shard, received_at, payload
-    )
+_BODIES = f"""(
+    select *, count(*) as deliveries,
+        case when {_IS_JSON} then if(json_type(payload) = 'OBJECT', payload, null) end as body,
+        if(body is null, 'dead', 'landed') as status
+    from txn_feed group by message_id, shard, received_at, payload
 )"""
+_MEMBERS = each(RECORD_FIELDS, lambda name: f"(body ->> '$.{name}') as {name}")
+_STRINGS = each(RECORD_FIELDS, lambda name: f"if(json_type(body, '$.{name}') = 'VARCHAR', {name}, null) as {name}")
+_MESSAGES = f"(select *, {_MEMBERS} from {_BODIES})"
+_STRING_MEMBERS = f"(select * replace ({_STRINGS}) from {_MESSAGES})"
 
 LANDED_MESSAGES_SQL = f"select message_id, received_at, status, {FIELDS} from {_MESSAGES}"
 
@@ -77,7 +78,7 @@ FEED_HEALTH_SQL = f"""
 select shard, date_trunc('hour', received_at) as hour_start, sum(deliveries)::bigint as deliveries,
     count(*) as messages, count(*) filter (delay is null) as untimed, count(*) filter (delay > 3600000000) as late,
     max((delay - (delay % 1000000 + 1000000) % 1000000) // 1000000) as max_delay_seconds
-from (select *, epoch_us(received_at) - epoch_us({RECORD_TIME}) as delay from {_MESSAGES}) group by 1, 2
+from (select *, epoch_us(received_at) - epoch_us({RECORD_TIME}) as delay from {_STRING_MEMBERS}) group by 1, 2
 """
 
 LARGE_TRANSFER_ALERTS_SQL = f"""
@@ -85,7 +86,7 @@ select * exclude (kind)
 from (
     select message_id, received_at, {RECORD_TIME} as txn_ts, nameOrig as name_orig, nameDest as name_dest,
         {cents(value("amount"))} as amount, {canonical()} as kind
-    from {_MESSAGES}
+    from {_STRING_MEMBERS}
 )
 where kind = 'TRANSFER' and amount > 200000
 """

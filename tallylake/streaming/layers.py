@@ -57,7 +57,7 @@ def start_bounded_silver(job: StreamJob) -> list[StreamingQuery]:
     """
     raw = job.read_raw()
     # Deciding on the step alone leaves the other fields of a row to be checked by one branch only.
-    on_time = within_a_day_after("arrived_at", record_time())
+    on_time = within_a_day_after("arrived_at", record_time()).eqNullSafe(True)
     # Watermarks refuse zone-less timestamps, so the wall clock is read as UTC.
     punctual = raw.where(on_time).withColumn("clock", F.timestamp_micros(micros("arrived_at")))
     thinned = thin_copies(cleaning.silver_with_digest(punctual, keep=["clock"]), [DIGEST])

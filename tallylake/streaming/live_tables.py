@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
 from tallylake.functions.clock import HOUR_MICROS, SECOND_MICROS, hour_start, micros
-from tallylake.functions.columns import named
+from tallylake.functions.columns import computed_once, named
 from tallylake.functions.measures import count_where, measures
 from tallylake.functions.money import cents, total
-from tallylake.functions.records import DIGEST, is_complete, is_well_formed, malformed_fields, record_time
-from tallylake.functions.text import canonical_type
+from tallylake.functions.records import DIGEST, is_complete, malformed_fields, record_time
+from tallylake.functions.text import canonical_type, is_filled
 from tallylake.models.features import in_both_roles
 from tallylake.plans import cleaning
 from tallylake.schemas import FEED, FLAG_COLUMNS, MONEY, MONEY_TOTAL, SILVER, schema_of
@@ -106,7 +106,8 @@ def start_feed_health(job: StreamJob) -> list[StreamingQuery]:
     feed = job.read(FEED).withColumn("hour_start", hour_start("received_at"))
     cell = ["shard", "hour_start"]
     delay = (micros("received_at") - micros(record_time())).alias("delay")
-    messages = once_each(decode_messages(feed, ["step"]).select("message_id", *cell, delay), ["message_id"])
+    delays = decode_messages(feed, ["step"], strings_only=True).select("message_id", *cell, delay)
+    messages = once_each(delays, ["message_id"])
 
     longest = F.max("delay")
     figures = named(
@@ -123,5 +124,6 @@ def start_feed_health(job: StreamJob) -> list[StreamingQuery]:
 
 def _unusable(messages: DataFrame) -> DataFrame:
     is_dead = F.col("status") == DEAD
-    causes = named(reason=F.when(is_dead, DEAD).otherwise("malformed"), bad_fields=F.when(~is_dead, malformed_fields()))
-    return messages.where(is_dead | (is_complete() & ~is_well_formed())).select(*FEED.fieldNames(), *causes)
+    judged = messages.withColumn("bad_fields", computed_once(F.when(is_complete(), malformed_fields())))
+    reason = F.when(is_dead, DEAD).otherwise("malformed").alias("reason")
+    return judged.where(is_dead | is_filled("bad_fields")).select(*FEED.fieldNames(), reason, "bad_fields")

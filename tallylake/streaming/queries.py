@@ -10,10 +10,10 @@ from tallylake.models.store import save_model
 from tallylake.schemas import FEED, SILVER, SILVER_COLUMNS
 from tallylake.sources.feed import DEAD, LANDED
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.tables import read_table
+from tallylake.sources.tables import read_table, table_path
 from tallylake.streaming import alerts, layers, live_tables
 from tallylake.streaming.job import Start, StreamJob
-from tallylake.streaming.replay import replay
+from tallylake.streaming.replay import replay, replay_in_order
 
 # The column that tells when a row of each table came in.
 _ARRIVAL_TIMES = {"txn_feed": "received_at", "bronze_txns": "arrived_at", "silver_txns": "txn_ts"}
@@ -34,7 +34,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning with bounded state sent to Silver, and those it diverted."""
-    job = _replay(spark, data_dir, "bronze_txns", layers.start_bounded_silver)
+    job = _replay_with_bounded_state(spark, data_dir)
     silver, diverted = (
         job.result(route, SILVER).withColumn("route", F.lit(route))
         for route in (layers.SILVER_TABLE, layers.DIVERTED_TABLE)
@@ -44,7 +44,7 @@ def stream_silver_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cleaning with bounded state only ever diverted, which complete its Silver table."""
-    job = _replay(spark, data_dir, "bronze_txns", layers.start_bounded_silver)
+    job = _replay_with_bounded_state(spark, data_dir)
     return layers.repair_diverted(spark, job.output).select(*SILVER_COLUMNS)
 
 
@@ -85,4 +85,8 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, start: Start) -> StreamJob:
-    return replay(read_table(spark, data_dir, table), _ARRIVAL_TIMES[table], start)
+    return replay(spark, table_path(spark, data_dir, table), _ARRIVAL_TIMES[table], start)
+
+
+def _replay_with_bounded_state(spark: SparkSession, data_dir: str) -> StreamJob:
+    return replay_in_order(read_table(spark, data_dir, "bronze_txns"), "arrived_at", layers.start_bounded_silver)

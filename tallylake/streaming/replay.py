@@ -1,6 +1,11 @@
-"""Playing a stored table through a streaming job, to rebuild its output or to rehearse it."""
+"""Playing a stored table through a streaming job, to rebuild its output or to rehearse it.
 
-from pyspark.sql import DataFrame
+The job runs in a new scratch folder and is returned once it has stopped, so that its results can be read.
+"""
+
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import instant
@@ -8,27 +13,40 @@ from tallylake.sources import storage
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
 from tallylake.sources.tables import write_table
-from tallylake.streaming.job import Start, StreamJob
+from tallylake.streaming.job import Start, StreamJob, wait_for
 
-_DELIVERY = "delivery"
+BATCHES = 3
+_BATCH = "batch"
 
 
-def replay(rows: DataFrame, time: str, start: Start, deliveries: int = 3) -> StreamJob:
-    """Run a job in a new scratch folder while all rows, unchanged, arrive in order of the column ``time``.
+def replay(spark: SparkSession, location: str, time: str, start: Start, batches: int = BATCHES) -> StreamJob:
+    """Stream the files of a table from where they lie, in any order.
 
-    The rows are cut into ``deliveries`` of about equal size, with those that have no time in the last. Each is
-    worked off before the next arrives. Returns the stopped job, whose results can then be read.
+    A table with too few files for that many batches is cut up by its column ``time`` instead.
+    """
+    rows = spark.read.parquet(str(location))
+    files = len(rows.inputFiles())
+    if files < batches:
+        return replay_in_order(rows, time, start, batches)
+    job = _job(spark, location, files_per_batch=ceil(files / batches))
+    wait_for(start(job))
+    return job
+
+
+def replay_in_order(rows: DataFrame, time: str, start: Start, batches: int = BATCHES) -> StreamJob:
+    """Let all rows, unchanged, arrive in order of the column ``time``, those that have none last.
+
+    They are written as batches of about equal size, and each is worked off before the next arrives.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting = child(folder, "waiting")
-    job = StreamJob(spark, *(child(folder, name) for name in ("source", "output", "progress")), every_seconds=0)
-    write_table(_in_deliveries(rows, time, deliveries), waiting, partition_by=[_DELIVERY])
+    waiting = scratch_folder(spark, "waiting")
+    write_table(_in_batches(rows, time, batches), waiting, partition_by=[_BATCH])
 
+    job = _job(spark, scratch_folder(spark, "arrived"), every_seconds=0)
     storage.make_folder(spark, job.source)
     queries = start(job)
     try:
-        for name in (f"{_DELIVERY}={number}" for number in range(deliveries)):
+        for name in (f"{_BATCH}={number}" for number in range(batches)):
             if storage.exists(spark, child(waiting, name)):
                 storage.move(spark, child(waiting, name), child(job.source, name))
                 for query in queries:
@@ -39,8 +57,13 @@ def replay(rows: DataFrame, time: str, start: Start, deliveries: int = 3) -> Str
     return job
 
 
-def _in_deliveries(rows: DataFrame, time: str, deliveries: int) -> DataFrame:
-    fractions = [number / deliveries for number in range(1, deliveries + 1)]
+def _job(spark: SparkSession, source: str, **pace: int) -> StreamJob:
+    folder = scratch_folder(spark, "replay")
+    return StreamJob(spark, source, child(folder, "output"), child(folder, "progress"), **pace)
+
+
+def _in_batches(rows: DataFrame, time: str, batches: int) -> DataFrame:
+    fractions = [number / batches for number in range(1, batches + 1)]
     ends = rows.agg(F.percentile_approx(time, fractions)).first()[0] or []
     ends_passed = sum(((F.col(time) > instant(end)).cast("int") for end in ends[:-1]), F.lit(0))
-    return rows.withColumn(_DELIVERY, F.coalesce(ends_passed, F.lit(deliveries - 1)))
+    return rows.withColumn(_BATCH, F.coalesce(ends_passed, F.lit(batches - 1)))

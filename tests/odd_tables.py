@@ -145,6 +145,7 @@ def _feed(dice: _Dice) -> list[Values]:
     good = json.dumps(record(amount="300000"))
     unusual = [None, "", " ", "null", "7", '"text"', "{}", f"[{good}]", f" {good}\n", good[:-1], good[:30]]
     unusual += [good + good, f"{good},{good}", good + "]", good + " x", good.replace('"', "'"), '{"step": NaN}']
+    unusual += [json.dumps(record(amount=300000)), json.dumps(record(amount="300000", step=1))]
     messages = [
         {
             "message_id": 1000 + 7 * number,

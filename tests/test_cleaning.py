@@ -82,6 +82,14 @@ def test_a_csv_file_is_cleaned_counted_and_quarantined(spark, csv_file, tmp_path
     assert rows_of(set_aside) == [("12,480.50", "malformed", "amount,isFraud")]
 
 
+def test_a_run_without_malformed_rows_empties_the_quarantine(spark, csv_file, tmp_path):
+    silver, quarantine, tidy = (str(tmp_path / name) for name in ("silver", "quarantine", "tidy"))
+    build_silver(spark, csv_file, silver, quarantine)
+    frame(spark, RECORDS[:-1], RECORD).write.parquet(tidy)
+    assert build_silver(spark, tidy, silver, quarantine)["rows_valid"] == 3
+    assert spark.read.parquet(quarantine).count() == 0
+
+
 def test_silver_can_hold_floats_and_the_log_amount(spark, csv_file, tmp_path):
     build_silver(spark, csv_file, str(tmp_path / "silver"), str(tmp_path / "bad"), money_type="float", amount_log=True)
     largest = max(rows_of(spark.read.parquet(str(tmp_path / "silver")).select("amount", "amount_log")))

@@ -34,7 +34,8 @@ def test_clean_model_and_report(run, rows_in):
     assert run("load-gold @silver @warehouse --start-from @gold")["transaction"] == 0
     assert run("publish @warehouse @handover")["rows"]["published/transaction"] == 2
     assert run("snapshot @gold @snapshot --cut-off 2025-01-02")["accounts"] == 2
-    run("indicators @warehouse @indicators")
+    run("merge-keys @warehouse @merged")
+    run("indicators @merged @indicators")
     run("statements @gold @statements")
     assert (rows_in("indicators"), rows_in("statements")) == (2, 4)
 
@@ -56,12 +57,19 @@ def test_stream_and_repair(run, rows_in):
     assert (rows_in("live/diverted"), rows_in("live/repaired")) == (3, 2)
 
 
-def test_train_and_score(run, rows_in, sample_dir):
-    run(f"train {table_path(sample_dir, 'silver_txns')} @models")
+def test_train_and_score(spark, run, rows_in, sample_dir):
+    run(f"train {table_path(spark, sample_dir, 'silver_txns')} @models")
     run("score @landed @models @scoring")
     assert rows_in("scoring/scores") == 2
 
 
+def test_queries_run_on_a_built_lake(run, rows_in):
+    assert run("build-lake @landed @lake")["gold"]["transaction"] == 2
+    for name, rows in {"file_load_audit": 1, "class_distribution": 2, "fraud_indicators": 2}.items():
+        run(f"query {name} @lake --output @result")
+        assert rows_in("result") == rows
+
+
 def test_queries_are_run_by_name(run, rows_in, sample_dir):
     run(f"query fraud_by_hour_of_week {sample_dir} --output @hours")
     assert rows_in("hours") == 168

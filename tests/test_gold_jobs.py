@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.hash_ids import HashIds
 from tallylake.plans import expected_sql, gold, publish, queries
 from tallylake.plans.flows import GrowingLake, build_all_layers
+from tallylake.plans.key_merge import merge_keys
 from tallylake.plans.star import Star, read_warehouse
 from tallylake.plans.warehouse import Warehouse
 from tallylake.quality.readback import schema_differences
@@ -69,8 +70,8 @@ def test_a_star_is_sound_even_if_most_account_hashes_collide(spark, odd_dir):
 
 
 def test_a_rebuild_replaces_all_three_tables(spark, sample_dir, odd_dir, tmp_path):
-    gold.build_gold(spark, table_path(sample_dir, "silver_txns"), str(tmp_path))
-    counts = gold.build_gold(spark, table_path(odd_dir, "silver_txns"), str(tmp_path), stable_keys=True)
+    gold.build_gold(spark, table_path(spark, sample_dir, "silver_txns"), str(tmp_path))
+    counts = gold.build_gold(spark, table_path(spark, odd_dir, "silver_txns"), str(tmp_path), stable_keys=True)
     for name, schema in gold.GOLD_SCHEMAS.items():
         stored = spark.read.parquet(str(tmp_path / name))
         assert (schema_differences(stored, schema), stored.count()) == ([], counts[name])
@@ -97,10 +98,10 @@ def test_upserted_accounts_avoid_every_id_in_use(spark, data_dir):
     accounts = queries.account_dimension_upsert(spark, data_dir)
     assert_matches_sql(accounts.drop("account_id"), data_dir, expected_sql.UPSERTED_ACCOUNTS_WITHOUT_IDS_SQL)
     previous = dict(rows_of(accounts.select("account_id", "previous_id")))
-    references = rows_of(read_warehouse(spark, data_dir).facts.select("orig_account_id", "dest_account_id"))
+    foreign_keys = rows_of(read_warehouse(spark, data_dir).facts.select("orig_account_id", "dest_account_id"))
     assert len(previous) == accounts.count()
     assert all(before in (id_, None) for id_, before in previous.items())
-    assert all(previous.get(id_, id_) == id_ for pair in references for id_ in pair)
+    assert all(previous.get(id_, id_) == id_ for pair in foreign_keys for id_ in pair)
 
 
 def test_a_stopped_load_adds_nothing_twice(spark, small_star, tmp_path):
@@ -127,6 +128,13 @@ def test_a_load_survives_failed_tasks(spark, tmp_path):
     assert all(row.passed for row in integrity_checks(warehouse.read()).collect())
 
 
+def test_merged_keys_leave_no_text_twice_and_no_new_dangling_key(spark, odd_dir):
+    star = read_warehouse(spark, odd_dir)
+    before, after = (dict(rows_of(integrity_checks(tables).drop("passed"))) for tables in (star, merge_keys(star)))
+    assert before["account_code_unique"] > 0
+    assert after == before | {"account_code_unique": 0}
+
+
 def test_a_set_is_ready_only_when_complete(spark, small_star, tmp_path):
     folder = str(tmp_path)
     publish.publish_star(small_star._replace(facts=frame(spark, [fact(1, 1, 2)], WAREHOUSE_FACTS)), folder)

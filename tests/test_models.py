@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.models import classifier, evaluation, expected_sql, queries, segments
 from tallylake.models.classifier import BOOSTED_TREES, RANDOM_FOREST, Ensemble
+from tallylake.models.drift import feature_drift
 from tallylake.models.evaluation import Fold
 from tallylake.models.examples import count_examples
 from tallylake.models.scoring import score_deliveries
@@ -124,6 +125,23 @@ def test_importances_are_ranked_shares_that_point_to_emptied_accounts(spark, sam
     assert emptied.importance_rank <= 5 and emptied.fraud_mean > emptied.other_mean
 
 
+def test_drift_shows_in_the_features_that_moved_and_no_others(spark):
+    """The first day has 30 rows at night and 10 at noon. The second has none at night, and lacks labels."""
+    rows = [silver_row(1)] * 30 + [silver_row(12)] * 10 + [silver_row(36, is_fraud=None)] * 20 + [silver_row(None)]
+    drift = {name: tuple(rest) for name, *rest in rows_of(feature_drift(frame(spark, rows, SILVER), Fold(at(24))))}
+    before, after = np.array([30.5, 10.5]) / 41, np.array([0.5, 20.5]) / 21
+    index = ((after - before) * np.log(after / before)).sum()
+    assert drift.pop("hour_of_day") == (40, 20, pytest.approx(index), 0.0, True)
+    assert {(index, has_drifted) for _, _, index, _, has_drifted in drift.values()} == {(0.0, False)}
+
+
+def test_drift_counts_every_timed_row(spark, data_dir):
+    timed = read_table(spark, data_dir, "silver_txns").dropna(subset=["txn_ts"]).count()
+    drift = queries.fraud_feature_drift(spark, data_dir).collect()
+    assert {row.training_rows + row.recent_rows for row in drift} == {timed}
+    assert all(0 <= row.stability_index < np.inf for row in drift)
+
+
 def test_accounts_lie_nearest_to_the_mean_of_their_own_segment(spark, data_dir):
     accounts = queries.account_segments(spark, data_dir)
     assert_matches_sql(accounts.drop("segment"), data_dir, expected_sql.ACCOUNT_VOLUMES_SQL)

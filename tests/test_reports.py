@@ -72,7 +72,7 @@ def test_active_accounts_are_estimated_within_five_percent(spark, data_dir):
 
 
 def test_the_report_summarises_all_raw_rows(spark, odd_dir, tmp_path):
-    exploration.write_report(spark, table_path(odd_dir, "bronze_txns"), str(tmp_path))
+    exploration.write_report(spark, table_path(spark, odd_dir, "bronze_txns"), str(tmp_path))
     statements = {
         "numeric_summary": expected_sql.DESCRIBE_NUMERIC_SQL,
         "text_summary": expected_sql.DESCRIBE_TEXT_SQL,

@@ -5,12 +5,12 @@ from unittest.mock import patch
 
 import pytest
 
-from tallylake.plans import cleaning, silver_repairs
-from tallylake.plans.silver import build_silver_in_slices, read_silver
+from tallylake.plans import cleaning, silver_merge
+from tallylake.plans.silver import backfill_days, build_silver_in_slices, read_silver
 from tallylake.plans.silver_loads import IncrementalSilver
-from tallylake.plans.silver_repairs import SilverMerger, backfill_days
+from tallylake.plans.silver_merge import SilverMerger
 from tallylake.schemas import BRONZE, SILVER, SILVER_COLUMNS
-from tallylake.sources.tables import write_days, write_table
+from tallylake.sources.tables import replace_days, write_days, write_table
 from tests.compare import assert_same_frames, rows_of
 from tests.support import data_files, frame, raw_file, record, silver_row, stopped_before_journaling
 
@@ -81,8 +81,7 @@ def test_a_merge_that_lost_a_day_while_replacing_it_is_completed(spark, tmp_path
         replace_days(rows.limit(1), folder)
         raise InterruptedError
 
-    replace_days = silver_repairs.replace_days
-    with patch.object(silver_repairs, "replace_days", replace_a_part), pytest.raises(InterruptedError):
+    with patch.object(silver_merge, "replace_days", replace_a_part), pytest.raises(InterruptedError):
         SilverMerger(spark, silver, progress).merge(raw)
 
     report = SilverMerger(spark, silver, progress).merge(raw)

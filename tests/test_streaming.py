@@ -11,7 +11,7 @@ import pytest
 
 from tallylake.plans import cleaning
 from tallylake.schemas import BRONZE, FEED, SILVER, SILVER_COLUMNS
-from tallylake.sources.tables import read_table
+from tallylake.sources.tables import table_path
 from tallylake.streaming import alerts, expected_sql, layers, live_tables
 from tallylake.streaming.duplicates import thin_copies
 from tallylake.streaming.job import StreamJob, wait_for
@@ -94,7 +94,7 @@ def test_each_message_is_scored_once_whatever_its_batch(job, model_folder):
 
 def test_streamed_scores_find_fraud(spark, sample_dir, model_folder):
     start = partial(alerts.start_scoring, model_folder=model_folder)
-    job = replay(read_table(spark, sample_dir, "txn_feed"), "received_at", start)
+    job = replay(spark, table_path(spark, sample_dir, "txn_feed"), "received_at", start)
     scores = job.result(alerts.SCORE_TABLE, alerts.SCORED_MESSAGES)
     assert_matches_sql(scores.drop("score", "predicted_fraud"), sample_dir, expected_sql.USABLE_MESSAGES_SQL)
     assert roc_area(scores) > 0.85
