@@ -11,7 +11,7 @@ from datetime import date, datetime
 from types import NoneType
 from typing import Any, Literal, get_args, get_origin
 
-from tallylake.commands import COMMANDS
+from tallylake.commands import COMMANDS, Location
 from tallylake.session import build_session
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -19,9 +19,14 @@ _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its report, if it has one, as JSON."""
-    arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
-    report = command(build_session(arguments.pop("master")), **arguments)
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    command, master = arguments.pop("command"), arguments.pop("master")
+    kinds = inspect.get_annotations(command)
+    locations = [value.rstrip("/") for name, value in arguments.items() if kinds[name] is Location]
+    if len(set(locations)) < len(locations):
+        parser.error("one location is given twice, so the job would write over its own data")
+    report = command(build_session(master), **arguments)
     if report is not None:
         print(json.dumps(report, indent=2, default=str))
 

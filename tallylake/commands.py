@@ -1,17 +1,17 @@
 """Every job as a function of storage locations, for the command line and for schedulers.
 
-Each takes the session first and returns a report that can be printed as JSON, or None.
+Each takes the session first and returns a report that can be printed as JSON, or None. The locations given
+to one command must differ.
 """
 
 from datetime import date, datetime
 from functools import partial
-from importlib import import_module
-from inspect import getmembers, isfunction
-from typing import Literal
+from typing import Literal, NewType
 
 from pyspark.sql import SparkSession
 
 from tallylake.accounts.statements import write_statements
+from tallylake.catalog import all_queries
 from tallylake.dashboards.indicators import write_daily_indicators
 from tallylake.dashboards.snapshot import AccountSnapshot
 from tallylake.models import classifier, evaluation, segments
@@ -33,10 +33,10 @@ from tallylake.sources.tables import LOAD, write_table
 from tallylake.streaming import alerts, layers, live_tables
 from tallylake.streaming.job import StreamJob, wait_for
 
+Location = NewType("Location", str)
 RawFormat = Literal["parquet", "csv"]
 ModelKind = Literal["random_forest", "boosted_trees"]
 
-QUERY_PACKAGES = ("plans", "profiling", "quality", "dashboards", "accounts", "fraud", "models", "streaming")
 STREAMS = {
     "bronze": layers.start_feed_to_bronze,
     "silver": layers.start_silver,
@@ -50,16 +50,16 @@ STREAMS = {
 }
 
 
-def land(spark: SparkSession, landed: str, bronze: str, quarantine: str) -> Entry:
+def land(spark: SparkSession, landed: Location, bronze: Location, quarantine: Location) -> Entry:
     """Store a folder of CSV files as Bronze, setting bad files and lines aside."""
     return land_files(read_lines(spark, landed), bronze, quarantine)
 
 
 def clean(
     spark: SparkSession,
-    raw: str,
-    silver: str,
-    quarantine: str,
+    raw: Location,
+    silver: Location,
+    quarantine: Location,
     *,
     raw_format: RawFormat | None = None,
     money_type: Literal["double", "float"] = "double",
@@ -70,38 +70,38 @@ def clean(
 
 
 def clean_in_slices(
-    spark: SparkSession, raw: str, silver: str, quarantine: str, progress: str, *, days: int = 7
+    spark: SparkSession, raw: Location, silver: Location, quarantine: Location, progress: Location, *, days: int = 7
 ) -> list[Entry]:
     """Clean a long raw history a few days at a time into a Silver table with a folder per day."""
     return build_silver_in_slices(read_raw(spark, raw), silver, quarantine, progress, days)
 
 
-def list_rejects(spark: SparkSession, bronze: str, quarantine: str) -> None:
+def list_rejects(spark: SparkSession, bronze: Location, quarantine: Location) -> None:
     """Write every Bronze row that does not reach Silver, one folder per reason."""
     quarantine_rejects(spark.read.parquet(bronze), quarantine)
 
 
-def load_silver(spark: SparkSession, bronze: str, silver: str) -> Entry | None:
+def load_silver(spark: SparkSession, bronze: Location, silver: Location) -> Entry | None:
     """Add the files of Bronze that have not been processed to a growing Silver table."""
     return IncrementalSilver(spark, silver).load(spark.read.parquet(bronze))
 
 
-def merge(spark: SparkSession, bronze: str, silver: str, progress: str) -> Entry:
+def merge(spark: SparkSession, bronze: Location, silver: Location, progress: Location) -> Entry:
     """Upsert redelivered records into a Silver table with a folder per day."""
     return SilverMerger(spark, silver, progress).merge(spark.read.parquet(bronze))
 
 
-def backfill(spark: SparkSession, raw: str, silver: str, first_day: date, last_day: date) -> list[date]:
+def backfill(spark: SparkSession, raw: Location, silver: Location, first_day: date, last_day: date) -> list[date]:
     """Rebuild some days of a Silver table with a folder per day."""
     return backfill_days(read_raw(spark, raw), silver, first_day, last_day)
 
 
-def model(spark: SparkSession, silver: str, gold: str, *, stable_keys: bool = False) -> Entry:
+def model(spark: SparkSession, silver: Location, gold: Location, *, stable_keys: bool = False) -> Entry:
     """Build the Gold star schema from Silver, replacing it."""
     return build_gold(spark, silver, gold, stable_keys)
 
 
-def load_gold(spark: SparkSession, silver: str, gold: str, *, start_from: str | None = None) -> Entry:
+def load_gold(spark: SparkSession, silver: Location, gold: Location, *, start_from: Location | None = None) -> Entry:
     """Add the new transactions of Silver to a growing star, which may start as a copy of another."""
     warehouse = Warehouse(spark, gold)
     if start_from:
@@ -109,66 +109,68 @@ def load_gold(spark: SparkSession, silver: str, gold: str, *, start_from: str |
     return warehouse.load(spark.read.parquet(silver))
 
 
-def merge_keys(spark: SparkSession, gold: str, output: str) -> None:
+def merge_keys(spark: SparkSession, gold: Location, output: Location) -> None:
     """Start a growing star from a copy of another, with a single id for each account code and each type."""
     Warehouse(spark, output).adopt(key_merge.merge_keys(_open_star(spark, gold)))
 
 
-def build_lake(spark: SparkSession, landed: str, lake: str) -> Entry:
+def build_lake(spark: SparkSession, landed: Location, lake: Location) -> Entry:
     """Take a folder of CSV files through Bronze and Silver to Gold, going on where an earlier run stopped."""
     return flows.build_all_layers(spark, landed, lake)
 
 
-def refresh(spark: SparkSession, bronze: str, lake: str, cut_off: datetime) -> list[Entry]:
+def refresh(spark: SparkSession, bronze: Location, lake: Location, cut_off: datetime) -> list[Entry]:
     """The periodic run: take what arrived before the cut-off through a growing Silver into a growing Gold."""
     return flows.GrowingLake(spark, lake).refresh(spark.read.parquet(bronze), cut_off)
 
 
-def publish(spark: SparkSession, gold: str, output: str) -> Entry:
+def publish(spark: SparkSession, gold: Location, output: Location) -> Entry:
     """Hand over the rows of a star that a warehouse will accept, and quarantine the others."""
     return publish_star(_open_star(spark, gold), output)
 
 
-def profile(spark: SparkSession, raw: str, output: str, *, raw_format: RawFormat | None = None) -> list[str]:
+def profile(spark: SparkSession, raw: Location, output: Location, *, raw_format: RawFormat | None = None) -> list[str]:
     """Write the exploratory report on raw records, one small table per section."""
     return list(write_report(spark, raw, output, raw_format))
 
 
-def indicators(spark: SparkSession, gold: str, output: str) -> None:
+def indicators(spark: SparkSession, gold: Location, output: Location) -> None:
     """Replace the dashboards' table of volume and fraud by day and type."""
     write_daily_indicators(_open_star(spark, gold), output)
 
 
-def snapshot(spark: SparkSession, gold: str, output: str, *, cut_off: datetime | None = None) -> Entry:
+def snapshot(spark: SparkSession, gold: Location, output: Location, *, cut_off: datetime | None = None) -> Entry:
     """Merge the newer facts into the dashboards' totals per account."""
     return AccountSnapshot(spark, output).refresh(_open_star(spark, gold).facts, cut_off)
 
 
-def statements(spark: SparkSession, gold: str, output: str) -> None:
+def statements(spark: SparkSession, gold: Location, output: Location) -> None:
     """Write the statements of all accounts."""
     write_statements(_open_star(spark, gold), output)
 
 
-def train(spark: SparkSession, silver: str, models: str, *, kind: ModelKind = "random_forest") -> None:
+def train(spark: SparkSession, silver: Location, models: Location, *, kind: ModelKind = "random_forest") -> None:
     """Train a fraud model on all labelled Silver rows and store it as the newest version."""
     save_model(spark, classifier.train(spark.read.parquet(silver), classifier.DEFAULTS[kind]), models)
 
 
 def validate(
-    spark: SparkSession, silver: str, output: str, held_out_from: datetime, *, kind: ModelKind = "random_forest"
+    spark: SparkSession, silver: Location, output: Location, cut_off: datetime, *, kind: ModelKind = "random_forest"
 ) -> Entry:
-    """Train a fraud model on the earlier part of Silver and report how it does on the rest."""
-    fold = evaluation.Fold(held_out_from)
+    """Train a fraud model on the Silver rows before the cut-off and report how it does on the rest."""
+    fold = evaluation.Fold(cut_off)
     _, report = evaluation.train_and_validate(spark.read.parquet(silver), classifier.DEFAULTS[kind], fold, output)
     return report
 
 
-def score(spark: SparkSession, raw: str, models: str, output: str) -> None:
+def score(spark: SparkSession, raw: Location, models: Location, output: Location) -> None:
     """Clean raw records and score them with the newest stored model."""
     score_deliveries(read_raw(spark, raw), models, output)
 
 
-def segment(spark: SparkSession, silver: str, models: str, output: str, *, count: int = segments.SEGMENTS) -> None:
+def segment(
+    spark: SparkSession, silver: Location, models: Location, output: Location, *, count: int = segments.SEGMENTS
+) -> None:
     """Group the accounts of Silver by their behaviour, and store the centres."""
     accounts = segments.account_activity(spark.read.parquet(silver))
     write_table(segments.segment_accounts(accounts, models, count), output)
@@ -177,36 +179,32 @@ def segment(spark: SparkSession, silver: str, models: str, output: str, *, count
 def stream(
     spark: SparkSession,
     job: Literal[*STREAMS],
-    source: str,
-    output: str,
-    progress: str,
+    source: Location,
+    output: Location,
+    progress: Location,
     *,
     every_seconds: float | None = None,
     files_per_batch: int | None = None,
     raw_format: RawFormat = "parquet",
-    models: str | None = None,
+    state_partitions: int | None = None,
+    models: Location | None = None,
 ) -> None:
     """Run a streaming job over the files that have arrived, or without end if it is given an interval."""
     if (job == "scores") != (models is not None):
         raise ValueError("the job 'scores', and no other, needs a folder of models")
     start = partial(STREAMS[job], model_folder=models) if models else STREAMS[job]
-    wait_for(start(StreamJob(spark, source, output, progress, every_seconds, files_per_batch, raw_format)))
+    options = every_seconds, files_per_batch, raw_format, state_partitions
+    wait_for(start(StreamJob(spark, source, output, progress, *options)))
 
 
-def repair(spark: SparkSession, stream_output: str) -> None:
+def repair(spark: SparkSession, stream_output: Location) -> None:
     """Complete the output of the bounded-silver stream with the records that it only diverted."""
     layers.repair_diverted(spark, stream_output)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, data_dir: Location, *, output: Location | None = None) -> None:
     """Run a named query on the tables of a data folder, and write its result or show the first rows."""
-    modules = [import_module(f"tallylake.{package}.queries") for package in QUERY_PACKAGES]
-    queries = {
-        member: function
-        for module in modules
-        for member, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not member.startswith("_")
-    }
+    queries = all_queries()
     if name not in queries:
         raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
     result = queries[name](spark, data_dir)

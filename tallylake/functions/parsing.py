@@ -12,20 +12,18 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import MONEY_LIMIT
 from tallylake.schemas import FLAG_FIELDS, TEXT_FIELDS
 
-# Possessive quantifiers keep the match linear on long texts.
-NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-INTEGER_PATTERN = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
+# Of the texts made of these characters, a cast takes exactly the plain decimal numbers with outer spaces.
+NUMBER_CHARACTERS = r"\A[0123456789.eE+ -]*\z"
 # The accepted spellings of true and of false, outer spaces and ASCII case aside.
 FLAG_PATTERN = r"(?i)\A *+(?:1|t|true|y|yes|0|f|false|n|no) *+\z"
 STEP_LIMIT = 1e6
 
 
 def is_valid_sql(field: str) -> str:
-    """Whether a step, money or flag field holds a value of its format; null if the field is null."""
+    """Whether a step, money or flag field holds a value of its format; never null unless the field is."""
     if field in FLAG_FIELDS:
         return f"({field} = '0' or {field} rlike r'{FLAG_PATTERN}')"
-    limit = STEP_LIMIT if field == "step" else MONEY_LIMIT
-    return f"({field} rlike r'{NUMBER_PATTERN}' and abs(try_cast({field} as double)) < {limit:e})"
+    return f"({field} rlike r'{NUMBER_CHARACTERS}' and (abs(try_cast({field} as double)) < {_limit(field)}) is true)"
 
 
 def parse_field(field: str, validated: bool = False) -> Column:
@@ -36,7 +34,13 @@ def parse_field(field: str, validated: bool = False) -> Column:
     if field in TEXT_FIELDS:
         return F.col(field)
     if field in FLAG_FIELDS:
-        value = f"{field} <> '0' and try_cast({field} as boolean)"
+        value, is_valid = f"{field} <> '0' and try_cast({field} as boolean)", is_valid_sql(field)
     else:
-        value = f"try_cast({field} as double)"
-    return F.expr(value if validated else f"if({is_valid_sql(field)}, {value}, null)")
+        value, limit = f"try_cast({field} as double)", _limit(field)
+        # Spark computes what a condition names twice only once, and then reuses it for the result.
+        is_valid = f"{value} > -{limit} and {value} < {limit} and {field} rlike r'{NUMBER_CHARACTERS}'"
+    return F.expr(value if validated else f"if({is_valid}, {value}, null)")
+
+
+def _limit(field: str) -> str:
+    return f"{STEP_LIMIT if field == 'step' else MONEY_LIMIT:e}"

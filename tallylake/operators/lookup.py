@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.skew import count_salts, partition_salt
+from tallylake.session import broadcast_threshold, estimated_bytes
 
 # A table of at most this size is broadcast even where Spark's own broadcasts are turned off.
 TINY_TABLE_BYTES_SETTING = "spark.tallylake.tinyTableBytes"
@@ -40,11 +41,10 @@ def lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, which for stored tables follows from their files, allows a broadcast."""
+    """Spark does not count on filters or joins to shrink a table, so its size errs on the large side."""
     spark = table.sparkSession
     tiny = int(spark.conf.get(TINY_TABLE_BYTES_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max(limit, tiny)
+    return estimated_bytes(table) <= max(broadcast_threshold(spark), tiny)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column | None, how: str) -> DataFrame:

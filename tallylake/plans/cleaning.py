@@ -22,6 +22,7 @@ from tallylake.functions.records import (
 )
 from tallylake.functions.text import UNKNOWN, canonical_type, is_filled, is_known_type
 from tallylake.operators.histories import Histories, sum_before
+from tallylake.operators.lookup import lookup
 from tallylake.schemas import (
     ARRIVAL_ORDER,
     DAY,
@@ -33,6 +34,7 @@ from tallylake.schemas import (
     SILVER_NAMES,
     TEXT_FIELDS,
 )
+from tallylake.sources.scratch import materialize
 
 
 def drop_incomplete(records: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -127,19 +129,33 @@ def malformed_rows(raw: DataFrame) -> DataFrame:
     return judged.where(is_filled("bad_fields")).withColumn("reason", F.lit("malformed"))
 
 
+def mark_possible_copies(raw: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, true for every row that has a copy and for hardly any other.
+
+    Finding them shuffles only eight bytes per row, so the exact and costlier comparison can be kept to these few.
+    """
+    hashed = raw.withColumn("hash", F.xxhash64(*RECORD_FIELDS))
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1"), "repeated")
+    return lookup(hashed, {"hash": repeated}).select(*raw.columns, F.isnotnull("count").alias("may_repeat"))
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that does not reach Silver, with the first ``reason`` that applies and its ``bad_fields``.
 
     The reasons are, in order: ``incomplete``, ``duplicate`` (an equal row arrived earlier), ``malformed``.
     """
-    # The hash in front lets the sort tell nearly all records apart without comparing their texts.
-    hashed = raw.withColumn("hash", F.xxhash64(*RECORD_FIELDS))
-    copies = Histories(hashed, ["hash", *RECORD_FIELDS], ARRIVAL_ORDER).accumulate(hashed, earlier=sum_before(F.lit(1)))
-    incomplete, duplicate = ~is_complete(), F.col("earlier").isNotNull()
-    bad_fields = F.when(incomplete, missing_fields()).when(~duplicate, malformed_fields())
-    rejected = copies.withColumn("bad_fields", computed_once(bad_fields)).where(duplicate | is_filled("bad_fields"))
-    reason = F.when(incomplete, "incomplete").when(duplicate, "duplicate").otherwise("malformed")
-    return rejected.select("source_file", "line_no", reason.alias("reason"), "bad_fields", *RECORD_FIELDS)
+    faults = F.when(is_complete(), malformed_fields()).otherwise(missing_fields())
+    judged = mark_possible_copies(raw).withColumn("faults", computed_once(faults))
+    suspects = materialize(judged.where(F.col("may_repeat") | is_filled("faults")), "suspects")
+    copies = Histories(suspects, RECORD_FIELDS, ARRIVAL_ORDER).accumulate(suspects, earlier=sum_before(F.lit(1)))
+    reason = (
+        F.when(~is_complete(), "incomplete")
+        .when(F.col("earlier") > 0, "duplicate")
+        .when(is_filled("faults"), "malformed")
+    )
+    rejected = copies.withColumn("reason", reason).dropna(subset=["reason"])
+    bad_fields = F.when(F.col("reason") != "duplicate", F.col("faults")).alias("bad_fields")
+    return rejected.select("source_file", "line_no", "reason", bad_fields, *RECORD_FIELDS)
 
 
 def row_funnel(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.columns import computed_once
 from tallylake.functions.records import is_complete, is_well_formed, record_day
 from tallylake.plans import cleaning
 from tallylake.schemas import DAY, RECORD, RECORD_FIELDS, SILVER
@@ -15,8 +16,6 @@ from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
 from tallylake.sources.tables import read_if_present, replace_days, store, write_table
 
-_MALFORMED = "malformed"
-
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve Silver columns of a stored table, flat or divided by day."""
@@ -99,10 +98,10 @@ def backfill_days(raw: DataFrame, silver_folder: str, first_day: date, last_day:
     return sorted(replace_days(rows, silver_folder, days=F.collect_set(DAY))["days"])
 
 
-def _stage_by_day(raw: DataFrame, staging: str, quarantine_folder: str) -> list[str]:
-    """Malformed rows get a folder of their own in the same pass, so the raw history is read just once."""
-    day = F.when(is_well_formed(), record_day().cast("string")).otherwise(_MALFORMED)
-    staged = write_table(raw.where(is_complete()).withColumn("day", day), staging, ["day"], days=F.collect_set("day"))
-    malformed = read_if_present(raw.sparkSession, child(staging, f"day={_MALFORMED}"), raw.schema)
-    write_table(cleaning.malformed_rows(malformed), quarantine_folder)
-    return sorted(set(staged["days"]) - {_MALFORMED})
+def _stage_by_day(raw: DataFrame, staging: str, quarantine_folder: str) -> list[date]:
+    """Malformed rows are staged too, without a day, so that the raw history is read just once."""
+    dated = raw.where(is_complete()).withColumn("day", computed_once(F.when(is_well_formed(), record_day())))
+    staged = write_table(dated, staging, partition_by=["day"], days=F.collect_set("day"))
+    undated = read_if_present(raw.sparkSession, staging, dated.schema).where(F.isnull("day")).drop("day")
+    write_table(cleaning.malformed_rows(undated), quarantine_folder)
+    return sorted(staged["days"])

@@ -5,9 +5,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import named, rows_of
+from tallylake.functions.columns import ColumnOrName, named
 from tallylake.functions.measures import add_counts, count_where
-from tallylake.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
 from tallylake.functions.records import record_digest
 from tallylake.functions.text import is_filled
 from tallylake.operators.quantiles import SKETCH_ACCURACY, distribution
@@ -15,6 +14,9 @@ from tallylake.schemas import FIELD_WIDTHS, RECORD_FIELDS
 
 SUMMARY_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 LIKELY_TYPE_PERCENT = 99
+# Possessive quantifiers keep the match linear on long texts.
+NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+INTEGER_PATTERN = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
 
 
 def per_column(rows: DataFrame, columns: Iterable[str], figures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
@@ -58,24 +60,22 @@ def gaps_by_stage(raw: DataFrame) -> DataFrame:
 
 def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of finite numbers; booleans count as 1 and 0."""
-    values = _stacked(rows, {name: F.col(name).cast("double") for name in columns})
-    summary = distribution(values, "value", ["column_name"], SUMMARY_QUANTILES)
-    return _for_all(columns, summary, "value_count").select(
-        "column_name", "value_count", "mean", "stddev", "min", *SUMMARY_QUANTILES, "max"
-    )
+    values = _stacked(rows, [F.col(name).cast("double") for name in columns])
+    summary = _by_name(columns, distribution(values, "value", ["place"], SUMMARY_QUANTILES), "value_count")
+    return summary.select("column_name", "value_count", "mean", "stddev", "min", *SUMMARY_QUANTILES, "max")
 
 
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, exact distinct count and most frequent of the filled texts; a tie goes to the smallest."""
-    values = _stacked(rows, {name: F.col(name) for name in columns}).where(is_filled("value"))
-    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    values = _stacked(rows, columns).where(is_filled("value"))
+    counts = values.groupBy("place", "value").agg(F.count("*").alias("rows"))
     figures = named(
         value_count=F.sum("rows"),
         distinct_count=F.count("*"),
         top_value=F.min(F.struct(-F.col("rows"), "value"))["value"],
         top_count=F.max("rows"),
     )
-    return _for_all(columns, counts.groupBy("column_name").agg(*figures), "value_count", "distinct_count", "top_count")
+    return _by_name(columns, counts.groupBy("place").agg(*figures), "value_count", "distinct_count", "top_count")
 
 
 def text_widths(rows: DataFrame, widths: Mapping[str, int] = FIELD_WIDTHS) -> DataFrame:
@@ -131,11 +131,13 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Seq
     return sketched.select("column_name", "percent", "value_count", F.get("estimates", "at").alias("estimate"))
 
 
-def _stacked(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    return rows.select(rows_of(*({"column_name": F.lit(name), "value": value} for name, value in values.items())))
+def _stacked(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
+    """Each ``value`` of these columns as a row, with the ``place`` of its column among them."""
+    return rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
 
 
-def _for_all(columns: Sequence[str], summary: DataFrame, *counts: str) -> DataFrame:
-    """The summary with a row also for each column that has no values, its ``counts`` being 0."""
-    names = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return names.join(summary, "column_name", "left").fillna(0, subset=list(counts))
+def _by_name(columns: Sequence[str], summary: DataFrame, *counts: str) -> DataFrame:
+    """A summary of stacked columns under their names. A column without values gets ``counts`` of 0."""
+    one_row = summary.sparkSession.range(1, numPartitions=1)
+    names = one_row.select(F.posexplode(F.lit(list(columns))).alias("place", "column_name"))
+    return names.join(summary, "place", "left").drop("place").fillna(0, subset=list(counts))

@@ -12,6 +12,7 @@ from tallylake.functions.money import cents
 from tallylake.functions.parsing import parse_field
 from tallylake.functions.records import arrival, has_malformed, is_complete, is_well_formed, record_digest, record_time
 from tallylake.functions.text import canonical_type, is_filled, is_known_type, is_merchant
+from tallylake.plans.cleaning import mark_possible_copies
 from tallylake.schemas import FIELD_WIDTHS, FLAG_FIELDS, LAST_STEP, MONEY_FIELDS, TYPED_FIELDS
 
 LATENESS_LIMITS = (1, 3, 6, 12, 24, 48, 96, 168, 336)
@@ -71,7 +72,8 @@ def lateness(raw: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFra
 
 def repeated_records(raw: DataFrame) -> DataFrame:
     """One row per record that came more than once: its first row, its ``copies`` and how many ``files`` held it."""
-    per_file = raw.groupBy(record_digest().alias("digest"), "source_file").agg(
+    suspects = mark_possible_copies(raw).where("may_repeat")
+    per_file = suspects.groupBy(record_digest().alias("digest"), "source_file").agg(
         *named(first=F.min(arrival()), last=F.max("arrived_at"), copies=F.count("*"))
     )
     records = per_file.groupBy("digest").agg(

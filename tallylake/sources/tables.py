@@ -10,9 +10,12 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tallylake.functions.columns import named
 from tallylake.schemas import DAY, LAKE_TABLES, TABLES, schema_of
+from tallylake.session import shuffle_partitions
 from tallylake.sources.storage import child, exists, list_names
 
 LOAD = "load"
+# Enough for most days of a month to start in a partition of their own, from which Spark forms even tasks.
+MIN_DAY_PARTITIONS = 256
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -57,18 +60,15 @@ def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Da
 
 
 def replace_days(frame: DataFrame, folder: str, **figures: Column) -> dict[str, Any]:
-    """Replace the folders of the days that occur in ``frame`` and leave all other days as they are.
-
-    Rebalancing merges the pieces of a quiet day into one file and spreads a busy day over many tasks.
-    """
+    """Replace the folders of the days that occur in ``frame`` and leave all other days as they are."""
     if any(name.startswith("part-") for name in list_names(frame.sparkSession, folder)):
         raise ValueError(f"the table in {folder} is not divided by day")
-    return _write(frame.hint("rebalance", DAY), folder, [DAY], "dynamic", figures)
+    return _write(_by_day(frame), folder, [DAY], "dynamic", figures)
 
 
-def write_days(frame: DataFrame, folder: str, **figures: Column) -> dict[str, Any]:
+def write_days(frame: DataFrame, folder: str) -> None:
     """Replace the whole table in ``folder`` by one with a folder per day."""
-    return write_table(frame.hint("rebalance", DAY), folder, [DAY], **figures)
+    write_table(_by_day(frame), folder, [DAY])
 
 
 def load_folder(folder: str, load: int) -> str:
@@ -88,6 +88,11 @@ def read_loads(spark: SparkSession, folder: str, schema: StructType, first: int,
     return spark.read.schema(schema).option("basePath", str(folder)).parquet(*folders)
 
 
+def _by_day(frame: DataFrame) -> DataFrame:
+    """Rebalancing merges the pieces of a quiet day into one file and spreads a busy day over many tasks."""
+    return frame.hint("rebalance", max(shuffle_partitions(frame.sparkSession), MIN_DAY_PARTITIONS), DAY)
+
+
 def _write(
     frame: DataFrame, folder: str, partition_by: Sequence[str], overwrite_mode: str, figures: dict[str, Column]
 ) -> dict[str, Any]:

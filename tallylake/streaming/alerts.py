@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
 
 from tallylake.functions.clock import day_of, within_a_day_after
-from tallylake.functions.columns import named
+from tallylake.functions.columns import computed_once, named
 from tallylake.functions.money import cents, is_money
-from tallylake.functions.patterns import CASH_OUT, TRANSFER, empties_origin, is_large_transfer
+from tallylake.functions.parsing import parse_field
+from tallylake.functions.patterns import CASH_OUT, TRANSFER, empties_origin
 from tallylake.functions.text import canonical_type
 from tallylake.models import classifier
 from tallylake.models.store import load_model
@@ -54,8 +55,9 @@ def start_large_transfer_alerts(job: StreamJob, limit: int = LARGE_TRANSFER_LIMI
     Redeliveries are removed after the filter, so only the ids of alerts are kept as state.
     """
     messages = decode_messages(job.read(FEED), ["step", "type", "amount", "nameOrig", "nameDest"], strings_only=True)
-    typed = cleaning.with_event_time(cleaning.convert_types(messages)).withColumn("amount", cents("amount"))
-    large = cleaning.rename_to_silver(typed.where(is_large_transfer("amount", limit)))
+    transfers = messages.where(canonical_type() == TRANSFER).withColumn("amount", computed_once(parse_field("amount")))
+    large = transfers.withColumn("amount", cents("amount")).where(F.col("amount") > limit)
+    large = cleaning.rename_to_silver(cleaning.with_event_time(large))
     alerts = once_each(large.select(*LARGE_TRANSFERS.fieldNames()), ["message_id"])
     return [job.append_to(LARGE_TRANSFER_TABLE, alerts)]
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.functions.columns import named
 from tallylake.schemas import BRONZE, RECORD, RECORD_FIELDS
-from tallylake.session import default_settings
+from tallylake.session import session_settings
 from tallylake.sources.csv_files import file_arrival
 from tallylake.sources.storage import child
 from tallylake.sources.tables import read_if_present
@@ -33,6 +33,9 @@ class StreamJob:
     By default a job works off what has arrived and then ends. With ``every_seconds`` it keeps running.
     ``files_per_batch`` bounds the size of a batch after a long pause. The files are Parquet, but raw
     records may also come as header CSV files (``raw_format="csv"``).
+
+    Every batch saves every partition of the state, however small it is. ``state_partitions`` sets their number
+    at the first start, in place of the session's number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -42,6 +45,7 @@ class StreamJob:
     every_seconds: float | None = None
     files_per_batch: int | None = None
     raw_format: str = "parquet"
+    state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         return self._reader(schema).parquet(str(self.source))
@@ -83,7 +87,10 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.every_seconds * 1000)} milliseconds")
-        with default_settings(self.spark, STREAM_SETTINGS):
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in STREAM_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", child(self.progress, name)).start()
 
 

@@ -15,9 +15,6 @@ from tallylake.streaming import alerts, layers, live_tables
 from tallylake.streaming.job import Start, StreamJob
 from tallylake.streaming.replay import replay, replay_in_order
 
-# The column that tells when a row of each table came in.
-_ARRIVAL_TIMES = {"txn_feed": "received_at", "bronze_txns": "arrived_at", "silver_txns": "txn_ts"}
-
 
 def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker message once, as landed in Bronze or set aside as dead."""
@@ -29,12 +26,12 @@ def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table that continuous cleaning builds from the raw rows."""
-    return _replay(spark, data_dir, "bronze_txns", layers.start_silver).result(layers.SILVER_TABLE, SILVER)
+    return _replay_arrivals(spark, data_dir, layers.start_silver).result(layers.SILVER_TABLE, SILVER)
 
 
 def stream_silver_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning with bounded state sent to Silver, and those it diverted."""
-    job = _replay_with_bounded_state(spark, data_dir)
+    job = _replay_arrivals(spark, data_dir, layers.start_bounded_silver)
     silver, diverted = (
         job.result(route, SILVER).withColumn("route", F.lit(route))
         for route in (layers.SILVER_TABLE, layers.DIVERTED_TABLE)
@@ -44,7 +41,7 @@ def stream_silver_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cleaning with bounded state only ever diverted, which complete its Silver table."""
-    job = _replay_with_bounded_state(spark, data_dir)
+    job = _replay_arrivals(spark, data_dir, layers.start_bounded_silver)
     return layers.repair_diverted(spark, job.output).select(*SILVER_COLUMNS)
 
 
@@ -85,8 +82,8 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, start: Start) -> StreamJob:
-    return replay(spark, table_path(spark, data_dir, table), _ARRIVAL_TIMES[table], start)
+    return replay(spark, table_path(spark, data_dir, table), start)
 
 
-def _replay_with_bounded_state(spark: SparkSession, data_dir: str) -> StreamJob:
-    return replay_in_order(read_table(spark, data_dir, "bronze_txns"), "arrived_at", layers.start_bounded_silver)
+def _replay_arrivals(spark: SparkSession, data_dir: str, start: Start) -> StreamJob:
+    return replay_in_order(read_table(spark, data_dir, "bronze_txns"), "arrived_at", start)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import instant
+from tallylake.session import estimated_bytes, shuffle_partitions
 from tallylake.sources import storage
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
@@ -16,19 +17,14 @@ from tallylake.sources.tables import write_table
 from tallylake.streaming.job import Start, StreamJob, wait_for
 
 BATCHES = 3
+BYTES_PER_STATE_PARTITION = 32 << 20
 _BATCH = "batch"
 
 
-def replay(spark: SparkSession, location: str, time: str, start: Start, batches: int = BATCHES) -> StreamJob:
-    """Stream the files of a table from where they lie, in any order.
-
-    A table with too few files for that many batches is cut up by its column ``time`` instead.
-    """
+def replay(spark: SparkSession, location: str, start: Start, batches: int = BATCHES) -> StreamJob:
+    """Stream the files of a table from where they lie, in any order and in at most so many batches."""
     rows = spark.read.parquet(str(location))
-    files = len(rows.inputFiles())
-    if files < batches:
-        return replay_in_order(rows, time, start, batches)
-    job = _job(spark, location, files_per_batch=ceil(files / batches))
+    job = _job(rows, location, files_per_batch=ceil(len(rows.inputFiles()) / batches))
     wait_for(start(job))
     return job
 
@@ -42,7 +38,7 @@ def replay_in_order(rows: DataFrame, time: str, start: Start, batches: int = BAT
     waiting = scratch_folder(spark, "waiting")
     write_table(_in_batches(rows, time, batches), waiting, partition_by=[_BATCH])
 
-    job = _job(spark, scratch_folder(spark, "arrived"), every_seconds=0)
+    job = _job(rows, scratch_folder(spark, "arrived"), every_seconds=0)
     storage.make_folder(spark, job.source)
     queries = start(job)
     try:
@@ -57,9 +53,11 @@ def replay_in_order(rows: DataFrame, time: str, start: Start, batches: int = BAT
     return job
 
 
-def _job(spark: SparkSession, source: str, **pace: int) -> StreamJob:
-    folder = scratch_folder(spark, "replay")
-    return StreamJob(spark, source, child(folder, "output"), child(folder, "progress"), **pace)
+def _job(rows: DataFrame, source: str, **pace: int) -> StreamJob:
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_STATE_PARTITION)
+    output, progress = scratch_folder(spark, "stream-output"), scratch_folder(spark, "stream-progress")
+    return StreamJob(spark, source, output, progress, state_partitions=min(wanted, shuffle_partitions(spark)), **pace)
 
 
 def _in_batches(rows: DataFrame, time: str, batches: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small frames of every layer, and ways to put a job under strain."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -133,21 +133,6 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(fail_at_the_end, rows.schema)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_before_journaling(matches: Callable[[Entry], bool]) -> Iterator[None]:
     """Stop the job in the ``with`` block at its worst moment: the data is written, the matching entry is not."""

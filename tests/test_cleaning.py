@@ -8,6 +8,7 @@ import pytest
 from tallylake.plans import cleaning
 from tallylake.plans.silver import build_silver, quarantine_rejects, read_silver
 from tallylake.schemas import BRONZE, FLAG_FIELDS, MONEY_FIELDS, RECORD, RECORD_FIELDS, SILVER, TEXT_FIELDS
+from tallylake.sources.tables import read_table
 from tests.compare import assert_same_frames, rows_of
 from tests.support import at, frame, raw_file, record, silver_row
 
@@ -82,6 +83,12 @@ def test_a_csv_file_is_cleaned_counted_and_quarantined(spark, csv_file, tmp_path
     assert rows_of(set_aside) == [("12,480.50", "malformed", "amount,isFraud")]
 
 
+def test_every_complete_row_is_either_usable_or_quarantined(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "bronze_txns")
+    accounted_for = cleaning.usable_rows(raw).union(cleaning.malformed_rows(raw).select(*raw.columns))
+    assert_same_frames(accounted_for, cleaning.drop_incomplete(raw))
+
+
 def test_a_run_without_malformed_rows_empties_the_quarantine(spark, csv_file, tmp_path):
     silver, quarantine, tidy = (str(tmp_path / name) for name in ("silver", "quarantine", "tidy"))
     build_silver(spark, csv_file, silver, quarantine)

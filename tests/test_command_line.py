@@ -1,9 +1,12 @@
 """The commands, chained the way an operator would run them."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from tallylake.catalog import all_queries
 from tallylake.cli import main
 from tallylake.sources.tables import table_path
 from tests.support import csv_text, record
@@ -77,6 +80,14 @@ def test_queries_are_run_by_name(run, rows_in, sample_dir):
         run(f"query read_table {sample_dir}")
 
 
-def test_wrong_arguments_are_refused_before_any_work(run):
+@pytest.mark.parametrize("line", ["backfill @landed @silver yesterday today", "clean @bronze @bronze @quarantine"])
+def test_wrong_arguments_are_refused_before_any_work(run, line):
     with pytest.raises(SystemExit):
-        run("backfill @landed @silver yesterday today")
+        run(line)
+
+
+def test_the_guide_describes_every_query_as_its_function_does():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert dict(re.findall(r"^- `(\w+)`: (.*)$", guide, re.MULTILINE)) == {
+        name: query.__doc__ for name, query in all_queries().items()
+    }

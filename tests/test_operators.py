@@ -13,9 +13,10 @@ from tallylake.operators.histories import Histories, max_before, min_after, sum_
 from tallylake.operators.lookup import lookup
 from tallylake.operators.numbering import number_rows
 from tallylake.operators.quantiles import distribution
+from tallylake.session import session_settings
 from tallylake.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
-from tests.support import frame, plan_of, session_settings
+from tests.support import frame, plan_of
 
 TASKS = 16
 

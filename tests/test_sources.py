@@ -9,11 +9,12 @@ import pytest
 
 from tallylake.plans.bronze import land_files
 from tallylake.schemas import RECORD_FIELDS
+from tallylake.session import session_settings
 from tallylake.sources.csv_files import BYTE_ORDER_MARK, read_lines, read_raw
 from tallylake.sources.journal import Journal
 from tallylake.sources.scratch import materialize, scratch_folder
 from tests.compare import rows_of
-from tests.support import csv_text, record, session_settings
+from tests.support import csv_text, record
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):

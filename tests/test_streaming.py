@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from uuid import uuid4
@@ -94,7 +95,7 @@ def test_each_message_is_scored_once_whatever_its_batch(job, model_folder):
 
 def test_streamed_scores_find_fraud(spark, sample_dir, model_folder):
     start = partial(alerts.start_scoring, model_folder=model_folder)
-    job = replay(spark, table_path(spark, sample_dir, "txn_feed"), "received_at", start)
+    job = replay(spark, table_path(spark, sample_dir, "txn_feed"), start)
     scores = job.result(alerts.SCORE_TABLE, alerts.SCORED_MESSAGES)
     assert_matches_sql(scores.drop("score", "predicted_fraud"), sample_dir, expected_sql.USABLE_MESSAGES_SQL)
     assert roc_area(scores) > 0.85
@@ -119,7 +120,7 @@ def test_a_late_row_counts_but_does_not_replace_a_newer_balance(job):
 
 
 def test_arriving_csv_files_are_cleaned_like_a_batch(job):
-    job = StreamJob(job.spark, job.source, job.output, job.progress, files_per_batch=1, raw_format="csv")
+    job = replace(job, files_per_batch=1, raw_format="csv")
     Path(job.source, "a.csv").write_text(csv_text(record(), record(step="x")))
     wait_for(layers.start_silver(job))
     assert job.result(layers.SILVER_TABLE, SILVER).count() == 1
@@ -155,6 +156,14 @@ def test_bounded_state_forgets_old_records_and_the_repair_completes_them(job):
     assert_same_frames(silver.union(repaired), cleaning.clean(frame(job.spark, sum(files, []), BRONZE)))
 
 
+def test_state_lies_in_rocksdb_partitions_and_the_session_is_left_as_it_was(spark, job):
+    before = spark.conf.getAll
+    (query,) = deliver(replace(job, state_partitions=2), alerts.start_large_transfer_alerts, FIRST_MESSAGES, FEED)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
     storm = spark.range(40_000, numPartitions=2).selectExpr("if(id < 10, id, null) as key")
     thinned = [key for (key,) in rows_of(thin_copies(storm, ["key"]))]

@@ -14,12 +14,13 @@ from tallylake.functions import clock
 from tallylake.functions.money import cents, is_money
 from tallylake.functions.parsing import parse_field
 from tallylake.functions.patterns import empties_origin
-from tallylake.functions.records import record_digest
+from tallylake.functions.records import has_malformed, record_digest
 from tallylake.functions.text import canonical_type
 from tallylake.schemas import RECORD
+from tallylake.session import session_settings
 from tests import odd_tables
 from tests.compare import rows_of
-from tests.support import at, frame, record, session_settings
+from tests.support import at, frame, record
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -42,11 +43,13 @@ def rounded_to_cents(value):
 
 @pytest.mark.parametrize(("field", "limit"), [("amount", 1e16), ("step", 1e6)])
 def test_only_plain_numbers_below_the_limit_are_parsed(spark, in_any_mode, field, limit):
-    short_texts = ["".join(letters) for length in range(5) for letters in product("07.e-+ dx\t", repeat=length)]
+    short_texts = ["".join(letters) for length in range(6) for letters in product("7.e-+ dx\t", repeat=length)]
     texts = [*short_texts, *odd_tables.ODD_STEPS, *odd_tables.ODD_MONEY_TEXTS, *odd_tables.MALFORMED_MONEY, None]
     texts += ["9999999999999999", "9999999999999998", "0" * 5000 + "1", "1" * 5000 + "x"]
-    parsed = frame(spark, [(text,) for text in texts], f"{field} string").select(field, parse_field(field))
-    assert dict(rows_of(parsed)) == {text: number(text, limit) for text in texts}
+    rows = frame(spark, [(text,) for text in texts], f"{field} string")
+    assert dict(rows_of(rows.select(field, parse_field(field)))) == {text: number(text, limit) for text in texts}
+    malformed = {text: bool(text) and number(text, limit) is None for text in texts}
+    assert dict(rows_of(rows.select(field, has_malformed([field])))) == malformed
 
 
 def test_flags_ignore_only_outer_spaces_and_ascii_case(spark, in_any_mode):
