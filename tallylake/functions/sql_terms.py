@@ -37,7 +37,7 @@ def canonical(label: str = "type") -> str:
 def value(field: str) -> str:
     """The typed value of a record field, null if missing or malformed."""
     if field in TEXT_FIELDS:
-        return field
+        return f"nullif({field}, '')"
     if field in FLAG_FIELDS:
         word = canonical(field)
         return (

@@ -17,6 +17,7 @@ from tallylake.functions.columns import ColumnOrName, as_column
 from tallylake.operators.skew import SAMPLES_PER_PIECE, hash_among, key_hash, partition_salt, sample_by_piece
 
 _POINT, _PIECE, _SALT, _PLACE, _CARRIED = "_point", "_piece", "_salt", "_place", "_carried"
+_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,7 @@ class Histories:
         nth = F.row_number().over(Window.partitionBy(owner).orderBy(_POINT))
         cuts = points.withColumn("nth", nth).where(F.col("nth") % SAMPLES_PER_PIECE == 0)
         # One cut per piece at the most. As a literal in the plan they are the same for every task and retry.
-        text, hashes = cuts.agg(F.to_json(F.collect_set(_POINT)), F.collect_list(owner)).first()
+        text, hashes = cuts.agg(F.to_json(F.collect_set(_POINT), _WITH_MICROSECONDS), F.collect_list(owner)).first()
         if not hashes:
             return None
         array = F.sort_array(F.from_json(F.lit(text), ArrayType(points.schema[_POINT].dataType)))

@@ -48,7 +48,8 @@ def fill_with_median(rows: DataFrame, column: str) -> DataFrame:
 def working_table(raw: DataFrame) -> DataFrame:
     """All records typed and without duplicates, missing amounts filled, with log amount and time.
 
-    Unlike cleaning, this drops nothing but duplicates, and judges those on values instead of texts.
+    Whatever is missing or malformed becomes null, an empty type or code too. Unlike cleaning, this drops
+    nothing but duplicates, and judges those on values instead of texts.
     """
     filled = fill_with_median(materialize(_typed_once(raw), "working-table"), "amount")
     return cleaning.with_amount_log(filled).withColumn("txn_ts", step_time("step"))
@@ -90,4 +91,5 @@ def write_report(
 
 
 def _typed_once(raw: DataFrame) -> DataFrame:
-    return cleaning.distinct_records(cleaning.convert_types(raw))
+    texts = {field: F.nullif(field, F.lit("")) for field in TEXT_FIELDS}
+    return cleaning.distinct_records(cleaning.convert_types(raw).withColumns(texts))

@@ -1,10 +1,9 @@
 """Small frames of every layer, and ways to put a job under strain."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -110,9 +109,8 @@ def data_files(folder: Path) -> set[Path]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing the print would mix up the plans of concurrent tests."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def roc_area(scores: DataFrame) -> float:

@@ -89,7 +89,6 @@ def test_histories_see_exactly_the_strictly_earlier_or_later_rows(spark, at_any_
 
 
 def test_histories_follow_an_order_of_several_columns_with_nulls_first(spark, at_any_size):
-    """The times differ only in their microseconds, which the cuts must not lose."""
     table = spark.range(900).selectExpr(
         "id", "if(id % 3 = 0, null, timestamp_ntz'2025-03-09 02:30:00' + interval '0.000001' second * (id % 7)) as time"
     )
@@ -103,6 +102,12 @@ def test_histories_spread_a_hot_key_and_its_ties(skewed, in_many_tasks):
     assert largest_task_share(result) < 0.2
 
 
+def test_histories_spread_the_rows_of_a_single_microsecond(skewed, in_many_tasks):
+    rows = skewed.withColumn("time", F.expr("timestamp_ntz'2025-03-09 02:30:00.000007'"))
+    result = Histories(rows, ["key"], ["time", "id"]).accumulate(rows, before=sum_before("id"))
+    assert largest_task_share(result) < 0.2
+
+
 def test_rows_are_numbered_without_gaps_however_they_are_spread(skewed, in_many_tasks):
     numbered = number_rows(skewed.select("key", "time"), ["key", F.desc("time")], "number", first=10)
     in_order = sorted(rows_of(skewed.select("key", "time")), key=lambda row: (row[0], -row[1]))

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallylake.profiling.queries import approx_amount_boxplot, approx_money_quan
 from tallylake.quality.readback import check_tables, schema_differences
 from tallylake.schemas import ACCOUNTS, RECORD
 from tallylake.sources.tables import read_table, table_path
-from tests.compare import assert_matches_sql, assert_same_frames, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows, rows_of, run_sql
 from tests.support import at, frame, record, stopped_before_journaling
 
 
@@ -71,6 +72,16 @@ def test_active_accounts_are_estimated_within_five_percent(spark, data_dir):
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
+def test_the_working_table_makes_nulls_of_all_that_is_missing_or_malformed(spark):
+    gaps = [record(type="", amount="x"), record(type=None, amount="")]
+    records = [*gaps, record(type=" ", amount="5"), record(type=" ", amount="5.00"), record(amount="-1")]
+    table = exploration.working_table(frame(spark, records, RECORD))
+    assert_same_rows(
+        rows_of(table.select("type", "amount", "amount_was_missing", "amount_log")),
+        [(None, 2.0, True, log(3)), (" ", 5.0, False, log(6)), ("TRANSFER", -1.0, False, None)],
+    )
+
+
 def test_the_report_summarises_all_raw_rows(spark, odd_dir, tmp_path):
     exploration.write_report(spark, table_path(spark, odd_dir, "bronze_txns"), str(tmp_path))
     statements = {
