@@ -3,11 +3,11 @@
 In each pass every task finds the components of its own share of the edges, and every node merges into the
 node with the smallest hash that any task connected it to. That removes at least a fixed share of the nodes
 whatever the shape of the graph, so even a long chain needs only logarithmically many passes, each over a
-smaller graph than the one before.
+smaller graph than the one before. The last pass is the one whose edges fit a single share.
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +20,22 @@ from tallylake.operators.lookup import lookup
 from tallylake.schemas import schema_of
 from tallylake.sources.scratch import materialize, materialize_counted
 
-# A task works on this many Arrow batches of edges at a time, which bounds its memory.
-BATCHES_PER_SHARE = 100
+# A task works on about this many edges at a time, which bounds its memory.
+SHARE_EDGES_SETTING = "spark.tallylake.shareEdges"
+DEFAULT_SHARE_EDGES = 1_000_000
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per linked ``node`` with its ``component``, which is named after an arbitrary member."""
-    edges = materialize(_distinct_edges(links, one_end, other_end), "edges")
+    share_edges = int(links.sparkSession.conf.get(SHARE_EDGES_SETTING, str(DEFAULT_SHARE_EDGES)))
+    edges, edge_count = materialize_counted(_distinct_edges(links, one_end, other_end), "edges")
     merges: list[DataFrame] = []
     while True:
-        merges.append(materialize(_choose_merges(edges, seed=len(merges)), "merges"))
-        edges, edge_count = materialize_counted(_contract(edges, merges[-1]), "edges")
-        if edge_count == 0:
+        shares = max(ceil(edge_count / share_edges), 1)
+        merges.append(materialize(_choose_merges(edges.coalesce(shares), share_edges, seed=len(merges)), "merges"))
+        if shares == 1:
             break
+        edges, edge_count = materialize_counted(_contract(edges, merges[-1]), "edges")
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -45,10 +48,21 @@ def _distinct_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame
     return links.select(*named(low=F.least(one_end, other_end), high=F.greatest(one_end, other_end))).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+def _shares(batches: Iterator[pa.RecordBatch], share_edges: int) -> Iterator[pa.Table]:
+    share: list[pa.RecordBatch] = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= share_edges:
+            yield pa.Table.from_batches(share)
+            share = []
+    if share:
+        yield pa.Table.from_batches(share)
+
+
+def _choose_merges(edges: DataFrame, share_edges: int, seed: int) -> DataFrame:
     def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each node of a share of the edges, the node with the smallest hash that the share connects it to."""
-        for share in map(pa.Table.from_batches, batched(batches, BATCHES_PER_SHARE)):
+        for share in _shares(batches, share_edges):
             ends = pa.chunked_array(share["low"].chunks + share["high"].chunks).combine_chunks().dictionary_encode()
             hashes = np.empty(len(ends.dictionary), np.int64)
             hashes[ends.indices] = np.concatenate([share["low_hash"], share["high_hash"]])

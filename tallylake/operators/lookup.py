@@ -4,13 +4,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallylake.operators.skew import count_salts, partition_salt
 from tallylake.session import broadcast_threshold, estimated_bytes
+from tallylake.sources.scratch import materialize_counted
 
 # A table of at most this size is broadcast even where Spark's own broadcasts are turned off.
 TINY_TABLE_BYTES_SETTING = "spark.tallylake.tinyTableBytes"
 DEFAULT_TINY_TABLE_BYTES = 8192
+# A table of integers is broadcast while it holds at most this many of them.
+BROADCAST_NUMBERS_SETTING = "spark.tallylake.broadcastNumbers"
+DEFAULT_BROADCAST_NUMBERS = 3_000_000
 
 _SALT = "_salt"
 
@@ -47,6 +52,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= max(broadcast_threshold(spark), tiny)
 
 
+def counted_side(numbers: DataFrame) -> DataFrame:
+    """Store a table of integers, such as ids, as the small side of a join with wide rows.
+
+    Its rows have a fixed width, so counting them proves its size. Within the bound it is marked for a broadcast,
+    which spares the wide rows a shuffle. Beyond the bound Spark shuffles both sides.
+    """
+    if not all(isinstance(field.dataType, IntegralType) for field in numbers.schema):
+        raise TypeError(f"a row count does not bound the size of {numbers.dtypes}")
+    bound = int(numbers.sparkSession.conf.get(BROADCAST_NUMBERS_SETTING, str(DEFAULT_BROADCAST_NUMBERS)))
+    stored, rows = materialize_counted(numbers, "side")
+    return F.broadcast(stored) if rows * len(numbers.columns) <= bound else stored
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column | None, how: str) -> DataFrame:
     """The shuffled form of ``lookup``, for callers that have taken ``count_salts`` of some of the keys themselves."""
     if salts is None:

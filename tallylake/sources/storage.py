@@ -12,6 +12,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    file_system, path = _open(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _open(spark, folder)
     file_system.mkdirs(path)
@@ -57,11 +62,15 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a new small file. An existing one is never replaced."""
     file_system, path = _open(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

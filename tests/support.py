@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallylake.operators.lookup import TINY_TABLE_BYTES_SETTING
+from tallylake.operators.lookup import BROADCAST_NUMBERS_SETTING, TINY_TABLE_BYTES_SETTING
 from tallylake.operators.skew import MIN_PIECE_ROWS_SETTING
 from tallylake.schemas import RECORD_FIELDS
 from tallylake.sources.journal import Entry, Journal
@@ -24,7 +24,12 @@ Values = dict[str, Any]
 
 # With these, a few hundred rows take the paths of a large table: nothing is small enough to be
 # broadcast by size, and busy keys are split.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TINY_TABLE_BYTES_SETTING: "0", MIN_PIECE_ROWS_SETTING: "1"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    TINY_TABLE_BYTES_SETTING: "0",
+    BROADCAST_NUMBERS_SETTING: "0",
+    MIN_PIECE_ROWS_SETTING: "1",
+}
 
 
 def at(hours: float) -> datetime:

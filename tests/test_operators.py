@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators.components import connected_components
+from tallylake.operators.components import SHARE_EDGES_SETTING, connected_components
 from tallylake.operators.hash_ids import HashIds
 from tallylake.operators.histories import Histories, max_before, min_after, sum_before
 from tallylake.operators.lookup import lookup
@@ -138,7 +138,7 @@ def test_components_are_found_across_tasks(spark, as_if_large):
     chain = [(f"chain {number}", f"chain {number + 1}") for number in range(300)]
     hub = [("hub 0", f"hub {number}") for number in range(1, 300)]
     links = [*chain, *hub, ("alone 0", "alone 0"), ("pair 0", "pair 1"), ("pair 1", "pair 0"), ("pair 0", "pair 1")]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", SHARE_EDGES_SETTING: "50"}):
         found = rows_of(connected_components(frame(spark, links, "one string, other string"), "one", "other"))
     members = defaultdict(list)
     for node, component in found:
