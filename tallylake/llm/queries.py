@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import named
-from tallylake.llm import language, mixing, secret_scan, sharding, token_store, warc_reader, warc_writer
+from tallylake.llm import (
+    decontamination,
+    html_extraction,
+    language,
+    mixing,
+    near_duplicates,
+    secret_scan,
+    sharding,
+    token_store,
+    warc_reader,
+    warc_writer,
+)
 from tallylake.llm.tables import read_corpus_table
 from tallylake.sources.scratch import materialize, scratch_folder
 
@@ -50,6 +61,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("row.doc_id", "size", "source_size", "target", taken, "copies", "row.source")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id."""
+    return near_duplicates.duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.default_extractor(spark))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, and which ones where."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_leaks(docs.select("doc_id", "text"), benchmark)
+    return found.select("doc_id", *named(contaminated=F.size("matches") > 0, n_matches=F.size("matches")), "matches")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials. The result names places only, never the secrets themselves."""
 
