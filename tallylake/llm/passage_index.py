@@ -117,7 +117,7 @@ def _verified(group: _SizeGroup, words: Words, candidates: Iterator[tuple[int, i
         first_text, last_text = np.searchsorted(words.offsets[:-1], [window, window + group.size - 1], "right") - 1
         for text in range(first_text, last_text + 1):
             low = max(window - group.size, matched_to.get((text, passage), words.offsets[text]))
-            high = min(window + 2 * group.size, words.offsets[text + 1])
+            high = min(window + 3 * group.size, words.offsets[text + 1])
             if high - low < group.size - group.edits or low > window + group.size // 2 and (text, passage) in matched_to:
                 continue
             edits, start, end = cgk.closest_match(group.passages[passage].tolist(), words.hashes[low:high].tolist())

@@ -45,28 +45,28 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[dict[str, Any]]:
     A block may hold such marks itself, so it is put together again by its declared length. Bytes that are no record,
     or a record that is cut short, give a row of the type ``damaged``; reading goes on at the next header.
     """
-    pieces, was_damaged = iter(pieces), False
-    for piece in pieces:
-        if not piece.strip():
-            continue
+    rest, was_damaged = iter(pieces), False
+    piece = next(rest, None)
+    while piece is not None:
         fields = parse_fields(piece) if piece.lstrip().startswith(b"WARC/") else []
         declared = dict(fields).get("content-length", "")
-        block = _read_block(pieces, int(declared)) if re.fullmatch("[0-9]{1,18}", declared) else None
-        if block is not None:
-            yield _describe(fields, block)
-        elif fields or not was_damaged:
+        block = _read_block(rest, int(declared)) if re.fullmatch("[0-9]{1,18}", declared) else None
+        is_blank, piece = not piece.strip(), next(rest, None)
+        if block and (block[int(declared) :] + (b"" if piece is None else piece[:2] + RECORD_END)).startswith(RECORD_END):
+            yield _describe(fields, block[: int(declared)])
+            was_damaged = False
+        elif fields or not (was_damaged or is_blank):
             yield {"record_type": "damaged", "record_id": dict(fields).get("warc-record-id"), "concurrent_to": []}
-        was_damaged = block is None
+            was_damaged = True
 
 
-def _read_block(pieces: Iterator[bytes], length: int) -> bytes | None:
-    """A block that ends in CR LF runs into the closing mark, so the mark may be met up to two bytes early."""
-    block = bytearray()
-    for piece in pieces:
-        block += piece + RECORD_END
-        if len(block) >= length + 2:
-            return bytes(block[:length]) if len(block) <= length + len(RECORD_END) else None
-    return None
+def _read_block(pieces: Iterator[bytes], length: int) -> bytes:
+    """The block and at least half of its closing mark. One that ends in CR LF meets that mark two bytes early."""
+    parts, missing = [], length + 2
+    while missing > 0 and (piece := next(pieces, None)) is not None:
+        parts += piece, RECORD_END
+        missing -= len(piece) + len(RECORD_END)
+    return b"".join(parts)
 
 
 def _describe(fields: list[tuple[str, str]], block: bytes) -> dict[str, Any]:

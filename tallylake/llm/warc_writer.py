@@ -59,7 +59,7 @@ def write_archives(
 
 
 def _plan_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Responses with their ``payload``, and revisits with their ``original`` and a ``serial`` of their own.
+    """Responses with their ``payload`` and revisits with their ``original``. A ``serial`` tells repeated rows apart.
 
     Copies are found on digests alone, and the payload of a revisit is never shuffled to its original.
     """
@@ -71,7 +71,7 @@ def _plan_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     groups = listed.groupBy("digest").agg(*named(first=F.min(F.struct("page", "serial")), pages=F.count("*")))
     repeated = {"digest": materialize(groups.where("pages > 1").drop("pages"), "repeated")}
 
-    singles = lookup(keyed, repeated, "anti", listed)
+    singles = lookup(keyed, repeated, "anti", listed).withColumn("serial", F.monotonically_increasing_id())
     originals = lookup(keyed, repeated, "semi", listed).groupBy("digest", "payload").agg(F.min("page").alias("page"))
     copies = lookup(listed, repeated, "inner").where(F.col("serial") != F.col("first.serial"))
     revisits = copies.select("page", "digest", "serial", F.col("first.page").alias("original"))
