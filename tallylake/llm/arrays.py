@@ -44,6 +44,13 @@ def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
         start = end
 
 
+def row_chunks(batch: pa.RecordBatch, text_column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Whole rows, sliced as ``chunks`` slices their texts."""
+    for texts in chunks(batch[text_column], chunk_bytes):
+        yield batch[: len(texts)]
+        batch = batch[len(texts) :]
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, and at last where the final one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,15 +1,17 @@
 """Classes of near-duplicate documents, by banded DartMinHash signatures and exact verification.
 
 1. Equal texts are linked to one representative, and only that one goes on.
-2. Representatives whose signatures agree in a band form a bucket. Buckets with the same members count once.
-3. Buckets are cut into blocks of bounded size. A task compares the texts of a block, and the bucket's first member,
-   exactly, and returns a spanning forest instead of pairs. That settles small buckets and joins most of a large one.
-4. In a large bucket, members outside its main class are compared with all members, tile by tile, unless too little
+2. Representatives whose signatures agree in a band form a bucket. Buckets with the same first member, their pivot,
+   mostly hold the same documents and are merged into a group.
+3. Groups are cut into blocks of bounded size. A task compares the texts of a block and the pivot exactly, and
+   returns a spanning forest instead of pairs. That settles small groups and joins most of a large one.
+4. In a large group, members outside its main class are compared with all members, tile by tile, unless too little
    of their weight occurs in other classes. That rules out documents that merely share a passage.
 
-No bucket is capped, so the classes are the connected components of all similar pairs that share a band.
+No bucket is capped, so every similar pair that shares a band ends in one class.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import named
-from tallylake.llm.arrays import CHUNK_BYTES, chunks, offsets_of, text_udf
+from tallylake.llm.arrays import CHUNK_BYTES, chunks, row_chunks, text_udf
 from tallylake.llm.dart_minhash import band_keys, signatures
-from tallylake.llm.shingles import TOLERANCE, WeightedSets, spanning_links, weighted_shingles
+from tallylake.llm.shingles import TOLERANCE, WeightedSets, shared_elements, spanning_links, weighted_shingles
 from tallylake.operators.components import connected_components
 from tallylake.operators.lookup import counted_side, lookup
 from tallylake.session import shuffle_partitions
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, materialize_counted
 
 _SIGNING_CHUNK_BYTES = 256 << 10
 
@@ -105,9 +107,7 @@ def _linked_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity
     marked = lookup(sketches, {"digest": copied})
     copies = marked.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
 
-    representatives = marked.where(F.coalesce("other", "doc_id") == F.col("doc_id")).drop("digest", "other")
-    numbered = materialize(representatives.withColumn("serial", F.monotonically_increasing_id()), "representatives")
-    members = _bucket_members(numbered, similarity)
+    members = _group_members(marked.where(F.coalesce("other", "doc_id") == F.col("doc_id")), similarity)
     suspects = _restrict(_texts(docs), counted_side(members.select("doc_id").distinct()), "semi")
     texts = materialize(suspects.distinct(), "suspects")
     links = materialize(_verify(_blocks(members), texts, similarity).union(copies), "links")
@@ -118,70 +118,72 @@ def _linked_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity
         return classes
     crowded = lookup(crowded, {"doc_id": classes}).withColumn("class_id", F.coalesce("class_id", "doc_id"))
     tiles = _tiles(_rivals(materialize(crowded, "crowded"), texts, similarity), similarity)
-    further = materialize(_verify(tiles, texts, similarity), "links")
-    return classes if further.isEmpty() else _classes(links.union(further))
-
-
-def _bucket_members(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per member of each distinct bucket with several members, with that bucket's figures."""
-    entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id", "load", "weight", "serial")
-    figures = named(
-        pivot=F.min("doc_id"),
-        last=F.max("doc_id"),
-        members_hash=F.bit_xor(F.xxhash64("serial")),
-        blocks=_pieces(F.sum("load"), F.count("*"), similarity),
-        lightest=F.min("weight"),
-    )
-    shared = entries.groupBy("bucket").agg(*figures).where(F.col("pivot") != F.col("last"))
-    distinct = shared.groupBy(*shared.drop("bucket").columns).agg(F.min("bucket").alias("bucket"))
-    buckets = materialize(distinct.drop("last", "members_hash"), "buckets")
-    chosen = entries.drop("serial").join(counted_side(buckets.select("bucket")), "bucket", "semi")
-    return materialize(lookup(chosen, {"bucket": buckets}, "inner", entries), "members")
+    further, found = materialize_counted(_verify(tiles, texts, similarity), "links")
+    return _classes(links.union(further)) if found else classes
+
+
+def _group_members(representatives: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per ``pivot`` and member, with the group's number of ``blocks`` and its ``lightest`` weight."""
+    entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id", "load", "weight")
+    buckets = entries.groupBy("bucket").agg(*named(pivot=F.min("doc_id"), members=F.count("*")))
+    shared = counted_side(buckets.where("members > 1").drop("members"))
+    members = materialize(lookup(entries, {"bucket": shared}, "inner").drop("bucket").distinct(), "members")
+    figures = named(blocks=_pieces(F.sum("load"), F.count("*"), similarity), lightest=F.min("weight"))
+    return lookup(members, {"pivot": materialize(members.groupBy("pivot").agg(*figures), "groups")}, "inner")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     blocks = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(F.array(_own_piece("blocks")))
-    return members.select("bucket", F.explode(blocks).alias("tile"), "doc_id", F.col("doc_id").alias("class_id"))
+    return members.select("pivot", F.explode(blocks).alias("tile"), "doc_id", F.col("doc_id").alias("class_id"))
 
 
 def _rivals(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough weight with other classes to be similar to any member of their bucket."""
-
-    def shingles_of(chunk: pa.Array) -> pa.Array:
-        sets = weighted_shingles(chunk.to_pylist(), similarity.shingle_words)
-        pairs = pa.StructArray.from_arrays([sets.elements.view(np.int64), sets.weights], ["shingle", "weight"])
-        return pa.ListArray.from_arrays(offsets_of(sets.sizes), pairs)
-
-    shingles = text_udf(texts.sparkSession, shingles_of, "array<struct<shingle: long, weight: double>>")("text")
-    owners = crowded.select("doc_id", "class_id").distinct()
-    held = materialize(texts.join(owners, "doc_id").select("doc_id", "class_id", shingles.alias("shingles")), "shingles")
-    entries = held.select("doc_id", "class_id", F.inline("shingles"))
-    spans_classes = (F.min("class_id") != F.max("class_id")).alias("spans_classes")
-    common = counted_side(entries.groupBy("shingle").agg(spans_classes).where("spans_classes").select("shingle"))
-    shared = entries.join(common, "shingle", "semi").groupBy("doc_id").agg(F.sum("weight").alias("shared"))
-
-    best_case = F.col("shared") / (F.col("weight") + F.greatest(F.col("lightest") - F.col("shared"), F.lit(0)))
-    return materialize(crowded.join(shared, "doc_id").where(best_case >= similarity.threshold - TOLERANCE), "rivals")
+    """The members that may share enough weight with other classes to be similar to any member of their group."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shingle of a chunk once, with its holders unless they are of several classes."""
+        for chunk in (chunk for batch in batches for chunk in row_chunks(batch, "text", CHUNK_BYTES)):
+            sets = weighted_shingles(chunk["text"].to_pylist(), similarity.shingle_words)
+            distinct, columns, is_shared = shared_elements(sets, chunk["class_id"].to_numpy())
+            own = np.flatnonzero(~is_shared[columns])
+            own = own[np.argsort(columns[own])]
+            doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sets.sizes)
+            holdings = pa.StructArray.from_arrays([doc_ids[own], sets.weights[own]], ["doc_id", "weight"])
+            holders = pa.ListArray.from_arrays(np.searchsorted(columns[own], np.arange(len(distinct) + 1)), holdings)
+            yield pa.record_batch({"shingle": distinct.view(np.int64), "holders": holders})
+
+    # Ranges bring a small class into one chunk and still split a large one. A shingle of several chunks may be shared.
+    owned = materialize(texts.join(crowded.select("doc_id", "class_id").distinct(), "doc_id"), "owned")
+    by_class = owned.repartitionByRange("class_id", "doc_id").sortWithinPartitions("class_id", "doc_id")
+    listed = by_class.mapInArrow(list_shingles, "shingle long, holders array<struct<doc_id: long, weight: double>>")
+    unshared = listed.groupBy("shingle").agg(*named(chunks=F.count("*"), holders=F.first("holders"))).where("chunks = 1")
+    private = unshared.select(F.inline("holders")).groupBy("doc_id").agg(F.sum("weight").alias("private"))
+    single = owned.groupBy("doc_id").count().where("count = 1")
+
+    shared = F.col("weight") - F.zeroifnull("private")
+    best_case = shared / (F.col("weight") + F.greatest(F.col("lightest") - shared, F.lit(0)))
+    bounded = crowded.join(private.join(single, "doc_id", "semi"), "doc_id", "left")
+    return materialize(bounded.where(best_case >= similarity.threshold - TOLERANCE), "rivals")
 
 
 def _tiles(rivals: DataFrame, similarity: Similarity) -> DataFrame:
-    """A grid per bucket. Its rows divide the members outside the main class, and its columns divide all members."""
-    by_class = rivals.groupBy("bucket", "class_id").agg(*named(load=F.sum("load"), members=F.count("*")))
+    """A grid per group. Its rows divide the members outside the main class, and its columns divide all members."""
+    by_class = rivals.groupBy("pivot", "class_id").agg(*named(load=F.sum("load"), members=F.count("*")))
     main = F.max(F.struct("load", "members", "class_id"))
     grid = named(
         main_class=main["class_id"],
         rows=_pieces(F.sum("load") - main["load"], F.sum("members") - main["members"], similarity),
         columns=_pieces(F.sum("load"), F.sum("members"), similarity),
     )
-    grids = materialize(by_class.groupBy("bucket").agg(*grid).where("rows > 0"), "grids")
+    grids = materialize(by_class.groupBy("pivot").agg(*grid).where("rows > 0"), "grids")
 
     columns, row_start = F.col("columns"), _own_piece("rows") * F.col("columns")
     own_column = F.sequence(_own_piece("columns"), F.col("rows") * columns - 1, columns)
     with_own_row = F.array_union(own_column, F.sequence(row_start, row_start + columns - 1))
     tiles = F.when(F.col("class_id") == F.col("main_class"), own_column).otherwise(with_own_row)
-    placed = lookup(rivals, {"bucket": grids}, "inner")
-    return placed.select("bucket", F.explode(tiles).alias("tile"), "doc_id", "class_id")
+    placed = lookup(rivals, {"pivot": grids}, "inner")
+    return placed.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "class_id")
 
 
 def _pieces(load: Column, members: Column, similarity: Similarity) -> Column:
@@ -205,8 +207,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         return pa.table({"doc_id": ends[:, 0], "other": ends[:, 1]})
 
     # The work per byte is high, so the partitions are not left to be merged by size.
-    dealt = tiles.join(texts, "doc_id").repartition(shuffle_partitions(texts.sparkSession), "bucket", "tile")
-    return dealt.groupBy("bucket", "tile").applyInArrow(link_tile, "doc_id long, other long")
+    dealt = tiles.join(texts, "doc_id").repartition(shuffle_partitions(texts.sparkSession), "pivot", "tile")
+    return dealt.groupBy("pivot", "tile").applyInArrow(link_tile, "doc_id long, other long")
 
 
 def _classes(links: DataFrame) -> DataFrame:

@@ -47,6 +47,16 @@ def weighted_shingles(texts: list[str], shingle_words: int) -> WeightedSets:
     return WeightedSets(elements[runs[:-1]], 1 + np.log(np.diff(runs)), np.diff(np.searchsorted(runs, offsets)))
 
 
+def shared_elements(sets: WeightedSets, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct elements, the place among them of each entry, and which of them sets of several classes hold."""
+    distinct, columns = np.unique(sets.elements, return_inverse=True)
+    holders = np.repeat(classes, sets.sizes)
+    some_holder, is_shared = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    some_holder[columns] = holders
+    is_shared[columns[some_holder[columns] != holders]] = True
+    return distinct, columns, is_shared
+
+
 def spanning_links(sets: WeightedSets, classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Just enough pairs of similar sets to join all ``classes`` that any similar pair would join.
 
@@ -55,10 +65,7 @@ def spanning_links(sets: WeightedSets, classes: np.ndarray, threshold: float) ->
     """
     owners, totals = owners_of(sets.sizes), sets.totals()
     classes = np.unique(classes, return_inverse=True)[1]
-    distinct, columns = np.unique(sets.elements, return_inverse=True)
-    some_class, is_shared = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
-    some_class[columns] = classes[owners]
-    is_shared[columns[some_class[columns] != classes[owners]]] = True
+    distinct, columns, is_shared = shared_elements(sets, classes)
     waiting = np.bincount(owners, sets.weights * is_shared[columns]) >= (threshold - TOLERANCE) * totals
 
     needed = is_shared[columns] & waiting[owners]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import chunks, offsets_of
+from tallylake.llm.arrays import offsets_of, row_chunks
 from tallylake.llm.tokenizing import encoder_of
 from tallylake.session import shuffle_partitions
 from tallylake.sources.shipping import ship_package
@@ -58,15 +58,13 @@ def write_tokens(
         # Spark gives a task one core, so the library is not to start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         part, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
-        for batch in batches:
-            doc_ids = batch["doc_id"]
-            for texts in chunks(batch["text"], _CHUNK_BYTES):
-                ids = encoder_of(definition.value).encode(texts, end_id)
-                lengths = pc.list_value_length(ids).cast(pa.int64())
-                offsets = written + offsets_of(lengths.to_numpy())
-                columns = [doc_ids[: len(ids)], pa.repeat(part, len(ids)), pa.array(offsets[:-1]), lengths, ids]
-                yield pa.record_batch(columns, ["doc_id", "part", "offset", "n_tokens", "ids"])
-                doc_ids, written = doc_ids[len(ids) :], offsets[-1]
+        for chunk in (chunk for batch in batches for chunk in row_chunks(batch, "text", _CHUNK_BYTES)):
+            ids = encoder_of(definition.value).encode(chunk["text"], end_id)
+            lengths = pc.list_value_length(ids).cast(pa.int64())
+            offsets = written + offsets_of(lengths.to_numpy())
+            columns = [chunk["doc_id"], pa.repeat(part, len(ids)), pa.array(offsets[:-1]), lengths, ids]
+            yield pa.record_batch(columns, ["doc_id", "part", "offset", "n_tokens", "ids"])
+            written = offsets[-1]
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     order = ["doc_id", F.xxhash64("text")]
