@@ -23,7 +23,7 @@ _WALKS_AT_ONCE = 1 << 15
 def lsh_keys(windows: np.ndarray, repetitions: range) -> np.ndarray:
     """For rows of word hashes, all of one length, a key per repetition. Each has a walk and samples of its own."""
     batch = max(_WALKS_AT_ONCE // len(repetitions), 1)
-    return np.concatenate([_walk(windows[start : start + batch], repetitions) for start in range(0, len(windows), batch)])
+    return np.concatenate([_walk(windows[at : at + batch], repetitions) for at in range(0, len(windows), batch)])
 
 
 @cache

@@ -47,7 +47,10 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     return scramble(signature_rows).reshape(len(signature_rows), bands, -1).sum(axis=2).view(np.int64)
 
 
-def _throw(earliest: np.ndarray, regions: np.ndarray, layer: np.ndarray, covered: np.ndarray, owners: np.ndarray) -> None:
+def _throw(
+    earliest: np.ndarray, regions: np.ndarray, layer: np.ndarray, covered: np.ndarray, owners: np.ndarray
+) -> None:
+    """Lower ``earliest`` by the darts of these unit squares: first every square's first dart, then its second."""
     coordinates = earliest.shape[1]
     held = np.flatnonzero(regions >= _MORE_DARTS[0])
     for number, more in enumerate(_MORE_DARTS[1:]):

@@ -85,7 +85,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if self.open[-1][1] is not None:
-            self.run.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            self.run.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self.link_chars += len(self.run[-1]) if self.link_depth else 0
 
     def end_text(self) -> None:

@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 def train_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 40, depth: int = 6) -> Extractor:
     """Learn from ``html`` and its main ``text``, written as ``extract_main_text`` writes it.
 
-    The sample is bounded by ``max_pages``, chosen by hash. Rows with a null teach nothing, and having no other is an error.
+    The sample is bounded by ``max_pages``, chosen by hash. Rows with a null teach nothing; without others, it fails.
     """
     ship_package(labelled.sparkSession)
     columns = [F.make_valid_utf8(name).alias(name) for name in ("html", "text")]
@@ -85,7 +85,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 40,
             features = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
             yield pa.record_batch({"features": features, "label": labels})
 
-    examples = sample.mapInArrow(feature_rows, "features array<float>, label double").coalesce(_FIT_PARTITIONS).persist()
+    examples = sample.mapInArrow(feature_rows, "features array<float>, label double")
+    examples = examples.coalesce(_FIT_PARTITIONS).persist()
     try:
         return Extractor(leanings, fit_trees(examples, trees, depth))
     finally:
@@ -104,7 +105,8 @@ def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Forest, np.n
         for start in range(0, len(batch), 64):
             pages = batch.slice(start, 64).to_pydict()
             forest = Forest(pages["html"])
-            wanted = dict(zip(forest.offsets.tolist(), (set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["text"])))
+            blocks = (set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["text"])
+            wanted = dict(zip(forest.offsets.tolist(), blocks))
             is_main = [node.text in wanted[root] for node, root in zip(forest.nodes, forest.root.tolist())]
             holds_main = forest.over_subtree(is_main) > 0
             has_text = forest.over_subtree([len(node.text) for node in forest.nodes]) > 0

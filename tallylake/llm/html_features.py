@@ -52,7 +52,7 @@ class Forest:
         return np.cumsum(values - np.bincount(self.end, values, len(values) + 1)[:-1])
 
     def features(self, leanings: Mapping[str, float]) -> np.ndarray:
-        """A row per node. ``leanings`` says, from -1 to 1, how far each token and each ``<tag>`` points to main text."""
+        """A row per node. ``leanings`` says, from -1 to 1, how far each token and ``<tag>`` points to main text."""
         kinds = self._kinds()
         chars = self.over_subtree([len(node.text) for node in self.nodes])
         prose = chars - self.over_subtree([node.link_chars for node in self.nodes])

@@ -79,7 +79,8 @@ class _Composer:
         )
         body = "".join(self.box("body", part) if self.chance(0.05) else part for part in parts)
         body = self.box("body", body) if self.chance(0.4) else body
-        whole = title + body + self.some(self.random.choice([0, 0.3]), "sharing", "byline", "menu", "comments", "comment")
+        ending = self.some(self.random.choice([0, 0.3]), "sharing", "byline", "menu", "comments", "comment")
+        whole = title + body + ending
         return self.box("article", whole) if self.chance(0.85) else whole
 
     def block(self) -> str:
@@ -110,7 +111,8 @@ class _Composer:
 
     def furniture(self, part: str) -> str:
         def line(longest: int) -> str:
-            return self.random.choice(["{}", "{}", "<p>{}</p>", "{} <a href=x>more</a>"]).format(self.text(longest) + "!")
+            shape = self.random.choice(["{}", "{}", "<p>{}</p>", "{} <a href=x>more</a>"])
+            return shape.format(self.text(longest) + "!")
 
         heading = f"<h3>{self.text(3)}!</h3>" if self.chance(0.5) else ""
         logo = self.random.choice(["<h1><a href=x>{}!</a></h1>", "<h1>{}!</h1>", "<a href=x>{}!</a>", "<p>{}!</p>"])

@@ -40,7 +40,7 @@ def plan_mix(
     block_units: int = 512,
     carry: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Per row of ``docs``: its ``carry`` columns as ``row``, ``size`` in words, ``source_size``, ``target``, ``copies``.
+    """Per document: its ``carry`` columns as ``row``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     The sources divide ``share`` of all words by the ``weight`` that ``weights`` gives each ``source``. No target
     exceeds ``max_repeats`` times its source; the excess goes to the others by weight. Each source misses its target

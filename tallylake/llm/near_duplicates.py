@@ -157,7 +157,8 @@ def _rivals(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     owned = materialize(texts.join(crowded.select("doc_id", "class_id").distinct(), "doc_id"), "owned")
     by_class = owned.repartitionByRange("class_id", "doc_id").sortWithinPartitions("class_id", "doc_id")
     listed = by_class.mapInArrow(list_shingles, "shingle long, holders array<struct<doc_id: long, weight: double>>")
-    unshared = listed.groupBy("shingle").agg(*named(chunks=F.count("*"), holders=F.first("holders"))).where("chunks = 1")
+    counted = listed.groupBy("shingle").agg(*named(chunks=F.count("*"), holders=F.first("holders")))
+    unshared = counted.where("chunks = 1")
     private = unshared.select(F.inline("holders")).groupBy("doc_id").agg(F.sum("weight").alias("private"))
     single = owned.groupBy("doc_id").count().where("count = 1")
 

@@ -50,8 +50,9 @@ class _SizeGroup:
         lasts = pair_places[needed - 1 :]
         firsts = pair_places[: len(lasts)]
         dense = lasts - firsts <= reach
-        earliest = np.maximum(lasts[dense] - reach, 0)
-        return np.unique(ranges(earliest, firsts[dense] - earliest + 1))
+        latest = firsts[dense]
+        earliest = np.maximum(lasts[dense] - reach, np.r_[0, latest + 1][:-1])
+        return ranges(earliest, latest - earliest + 1)
 
     def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a window's start and a passage that share a key. Equal windows are embedded once."""
@@ -118,7 +119,8 @@ def _verified(group: _SizeGroup, words: Words, candidates: Iterator[tuple[int, i
         for text in range(first_text, last_text + 1):
             low = max(window - group.size, matched_to.get((text, passage), words.offsets[text]))
             high = min(window + 3 * group.size, words.offsets[text + 1])
-            if high - low < group.size - group.edits or low > window + group.size // 2 and (text, passage) in matched_to:
+            is_reported = matched_to.get((text, passage), 0) > window + group.size // 2
+            if is_reported or high - low < group.size - group.edits:
                 continue
             edits, start, end = cgk.closest_match(group.passages[passage].tolist(), words.hashes[low:high].tolist())
             if edits <= group.edits:

@@ -30,7 +30,7 @@ def format_fields(fields: dict[str, Any]) -> bytes:
 
 
 def format_record(header: dict[str, Any], block: bytes) -> bytes:
-    return b"".join([b"WARC/1.1\r\n", format_fields(header | {"Content-Length": len(block)}), b"\r\n", block, RECORD_END])
+    return b"WARC/1.1\r\n" + format_fields(header | {"Content-Length": len(block)}) + b"\r\n" + block + RECORD_END
 
 
 def parse_fields(lines: bytes) -> list[tuple[str, str]]:
@@ -50,10 +50,12 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[dict[str, Any]]:
     while piece is not None:
         fields = parse_fields(piece) if piece.lstrip().startswith(b"WARC/") else []
         declared = dict(fields).get("content-length", "")
-        block = _read_block(rest, int(declared)) if re.fullmatch("[0-9]{1,18}", declared) else None
+        length = int(declared) if re.fullmatch("[0-9]{1,18}", declared) else None
+        block = b"" if length is None else _read_block(rest, length)
         is_blank, piece = not piece.strip(), next(rest, None)
-        if block and (block[int(declared) :] + (b"" if piece is None else piece[:2] + RECORD_END)).startswith(RECORD_END):
-            yield _describe(fields, block[: int(declared)])
+        following = b"" if piece is None else piece[:2] + RECORD_END
+        if block and (block[length:] + following).startswith(RECORD_END):
+            yield _describe(fields, block[:length])
             was_damaged = False
         elif fields or not (was_damaged or is_blank):
             yield {"record_type": "damaged", "record_id": dict(fields).get("warc-record-id"), "concurrent_to": []}

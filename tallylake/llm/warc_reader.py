@@ -81,9 +81,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     payload = (F.coalesce(F.col("stored")[name], name).alias(name) for name in _PAYLOAD)
     response = F.struct("first_line", "fields", *payload).alias("response")
-    return resolved.select(
-        "capture_id", "record_type", "target_uri", "date", _or_empty("requests"), response, _or_empty("metadata"), "original"
-    )
+    transaction = _or_empty("requests"), response, _or_empty("metadata")
+    return resolved.select("capture_id", "record_type", "target_uri", "date", *transaction, "original")
 
 
 def archived_pages(captures: DataFrame) -> DataFrame:
@@ -110,15 +109,16 @@ def _companions(records: DataFrame, captured: DataFrame) -> DataFrame:
     def links(own_id: str) -> Column:
         return F.explode(F.array_append("concurrent_to", F.col(own_id))).alias("link")
 
+    def listed(is_wanted: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.collect_list(F.when(is_wanted, F.col("content")))))
+
     is_request = F.col("record_type") == "request"
     named_by_requests = records.where(is_request).select(F.explode("concurrent_to"), "record_id")
     identifiers = captured.select("capture_id", links("capture_id")).union(named_by_requests)
     content = F.struct("record_id", "first_line", "fields", "payload").alias("content")
     others = records.where(F.col("record_type").isin("request", "metadata"))
     linked = others.select("record_type", content, links("record_id")).join(identifiers, "link")
-    kinds = {"requests": is_request, "metadata": ~is_request}
-    lists = {name: F.sort_array(F.array_distinct(F.collect_list(F.when(kind, F.col("content"))))) for name, kind in kinds.items()}
-    return linked.groupBy("capture_id").agg(*named(**lists))
+    return linked.groupBy("capture_id").agg(*named(requests=listed(is_request), metadata=listed(~is_request)))
 
 
 def _or_empty(name: str) -> Column:

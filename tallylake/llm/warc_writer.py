@@ -38,7 +38,7 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is the response and
     the others revisit it. Null ids come last, ties go to the smaller URL, and of repeated rows just one is the
     response. Null html is the empty payload, and a null URL is archived as ``about:blank``. Other columns are
-    ignored. ``folder`` must be new; it gets ``.warc.gz`` files with a gzip member per record, none if there are no rows.
+    ignored. ``folder`` must be new. It gets ``.warc.gz`` files with a gzip member per record; no rows give none.
     """
     spark = pages.sparkSession
     ship_package(spark)

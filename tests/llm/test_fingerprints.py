@@ -24,7 +24,8 @@ def compared(spark, pairs):
 
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     dice = Random(0)
-    pairs = [tuple(lines(dice.choices(range(most), k=dice.randrange(most))) for _ in "ab") for most in [5, 30, 200] * 25]
+    sizes = [5, 30, 200] * 25
+    pairs = [tuple(lines(dice.choices(range(most), k=dice.randrange(most))) for _ in range(2)) for most in sizes]
     pairs += [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS[:4]]
     pairs += [(lines(range(20_000)), lines(range(3, 20_002))), (lines(range(3000)), None)]
     rows = compared(spark, pairs)
@@ -46,7 +47,8 @@ def test_stored_fingerprints_alone_show_a_small_edit_of_a_long_text(spark):
 
 def test_fingerprints_of_other_widths_or_none_cannot_be_compared(spark):
     narrow, wide = (fingerprint(paragraph_digests(F.lit("text")), width) for width in (4, 8))
-    assert spark.range(1).select(compare(narrow, wide), compare(narrow, F.lit(None).cast("string"))).first() == (None, None)
+    outcomes = compare(narrow, wide), compare(narrow, F.lit(None).cast("string"))
+    assert spark.range(1).select(*outcomes).first() == (None, None)
 
 
 def test_no_rows(spark):

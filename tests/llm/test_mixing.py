@@ -66,7 +66,8 @@ def test_a_hot_source_lands_after_several_flights_however_it_is_partitioned(spar
 
 
 def test_the_mix_repeats_and_drops_whole_rows(spark):
-    rows = [(1, "one two", "up")] * 50_000 + [(None, None, "up"), (2, "w " * 100_000, "unweighted"), (3, "", "wordless")]
+    rows = [(None, None, "up"), (2, "w " * 100_000, "unweighted"), (3, "", "wordless")]
+    rows += [(1, "one two", "up")] * 50_000
     docs = with_clashing_columns(frame(spark, rows, DOCS), "unit row size copies col")
     mixed = mix_sources(docs, frame(spark, [("up", 1.0), ("wordless", 1.0), ("absent", 1.0)], WEIGHTS), share=0.75)
     counts = Counter(dict(rows_of(mixed.groupBy("doc_id").count())))

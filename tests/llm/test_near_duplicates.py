@@ -56,9 +56,10 @@ def tangled_corpus(dice: Random) -> list[str | None]:
 @pytest.mark.parametrize("size", [1, 3, 40, 3000])
 def test_coordinates_agree_as_often_as_the_weighted_similarity_says(size):
     one, other = np.random.default_rng(size).uniform(0.2, 4, (2, size))
-    sets = WeightedSets(np.tile(np.arange(size, dtype=np.uint64), 2), np.concatenate([one, other]), np.array([size] * 2))
+    sets = WeightedSets(np.tile(np.arange(size, dtype=np.uint64), 2), np.r_[one, other], np.array([size] * 2))
     first, second = signatures(sets, 4000)
-    assert (first == second).mean() == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert (first == second).mean() == pytest.approx(similarity, abs=0.03)
 
 
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_chunk():
@@ -83,7 +84,7 @@ def test_classes_equal_those_of_all_pairs_when_buckets_are_cut_into_many_blocks(
 def test_one_row_of_each_class_stays_whatever_the_rows_are_like(spark):
     dice = Random(3)
     long, tail, short = prose(dice, 200_000), prose(dice, 200_000), prose(dice, 30)
-    kept = [(1, long), (3, f"{long} {tail}"), (4, None), (6, short), (7, "one"), (7, "two"), (None, short), (None, short)]
+    kept = [(1, long), (3, f"{long} {tail}"), (4, None), (6, short), (7, "one"), (7, "two"), *[(None, short)] * 2]
     dropped = [(2, edited(dice, long, 100)), (5, ""), (6, short), (8, "two")]
     docs = with_clashing_columns(frame(spark, kept + dropped, "doc_id long, text string"), "class_id count bucket")
     result = drop_near_duplicates(docs)

@@ -1,5 +1,6 @@
 """Balance, numbering and the edits of the slot map."""
 
+import re
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -11,6 +12,7 @@ from tallylake.llm.sharding import assign_shards, load_slot_map, number_within_s
 from tallylake.llm.tables import read_corpus_table
 from tests.compare import rows_of
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.support import plan_of
 
 ROUTING = {"key": "id", "group": "content"}
 
@@ -21,7 +23,8 @@ def records(spark):
 
 
 def shard_bytes(records, slot_map) -> list[int]:
-    return [size for _, size in sorted(rows_of(assign_shards(records, slot_map, **ROUTING).groupBy("shard").sum("size")))]
+    sizes = assign_shards(records, slot_map, **ROUTING).groupBy("shard").sum("size")
+    return [size for _, size in sorted(rows_of(sizes))]
 
 
 def test_documents_fill_even_shards_without_gaps_or_python(spark, sample_dir):
@@ -37,7 +40,7 @@ def test_documents_fill_even_shards_without_gaps_or_python(spark, sample_dir):
     assert not texts and set(sizes) == set(range(40)) and max(sizes.values()) < 1.01 * min(sizes.values())
     assert all(sorted(taken) == list(range(len(taken))) for taken in places.values())
     assert all(len(shards) == 1 for shards in shards_of_text.values())
-    assert not any(word in result._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "RDD"))
+    assert not re.search("Python|Arrow|ExistingRDD", plan_of(result))
 
 
 @pytest.mark.parametrize(("shards", "most_moved"), [(10, 0.01), (11, 0.1), (8, 0.21)])
@@ -62,7 +65,8 @@ def test_a_group_that_outweighs_a_shard_is_spread(records, tmp_path):
 
 def test_odd_and_repeated_rows_are_all_placed(spark, tmp_path):
     docs = documents(spark, [*ODD_TEXTS, "x" * 3_000_000]).selectExpr("nullif(doc_id, 0) as id", "text as content")
-    rows = with_clashing_columns(docs.union(docs), "shard lane row place count").withColumn("size", record_bytes("content"))
+    sized = docs.union(docs).withColumn("size", record_bytes("content"))
+    rows = with_clashing_columns(sized, "shard lane row place count")
     sharded = assign_shards(rows, rebalance(rows, str(tmp_path), 3, size="size", **ROUTING), **ROUTING)
     numbered = number_within_shards(sharded, 3, ["id"], "place")
     places = sorted(rows_of(numbered.select("shard", "place")))
@@ -76,4 +80,5 @@ def test_a_map_of_no_records_spreads_later_ones_evenly(spark, records, tmp_path)
         load_slot_map(spark, str(tmp_path))
     slot_map = rebalance(records.limit(0), str(tmp_path), 4, size="size", **ROUTING)
     assert set(Counter(slot_map.shard_of_slot).values()) == {2048}
-    assert number_within_shards(assign_shards(records.limit(0), slot_map, **ROUTING), 4, ["id"], "place").collect() == []
+    nothing = assign_shards(records.limit(0), slot_map, **ROUTING)
+    assert number_within_shards(nothing, 4, ["id"], "place").collect() == []

@@ -20,7 +20,8 @@ from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import frame
 
 TOKENIZER = tokenizer_path(queries.TOKENIZER)
-FRAGMENTS = [*"  \n\t\r.,!'-_(1aZé×÷ß\x00\x1f\x85\xa0 　日\U0001f600", "'s", "'ll", "the", " of", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r.,!'-_(1aZé×÷ß\x00\x1f\x85\xa0\u2003\u3000日\U0001f600"]
+FRAGMENTS += ["'s", "'ll", "the", " of", "<|endoftext|>"]
 
 
 def encoded(texts, path: str = TOKENIZER) -> list[list[int]]:
@@ -34,7 +35,8 @@ def test_encoding_by_pieces_equals_encoding_whole_texts_while_the_memo_turns_ove
     dice, encoder = Random(0), tokenizing.Encoder(Path(tokenizer_path(name)).read_text("utf-8"))
     chunks = [["".join(dice.choices(FRAGMENTS, k=dice.randrange(30))) for _ in range(1500)] for _ in range(3)]
     for texts in [[""], *chunks, ["", ""]]:
-        assert encoder.encode(pa.array(["sliced off", *texts])[1:], 0).to_pylist() == encoded(texts, tokenizer_path(name))
+        sliced = pa.array(["sliced off", *texts])[1:]
+        assert encoder.encode(sliced, 0).to_pylist() == encoded(texts, tokenizer_path(name))
 
 
 def test_the_sample_becomes_one_stream_in_order_of_its_ids(spark, sample_dir):
@@ -66,7 +68,8 @@ def test_stripes_are_read_in_parallel_and_indexes_prune_a_search(spark, tmp_path
     def rows_scanned(doc_id):
         found = read_tokens(spark, str(tmp_path)).where(f"doc_id = {doc_id}")
         assert len(found.collect()) == (doc_id % 2 == 0)
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "8k"}):
         tasks_with_rows = read_tokens(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct().count()

@@ -50,13 +50,15 @@ def test_odd_pages_come_back_exactly(spark, at_any_size, tmp_path):
     responses = [
         (1, "https://example.org/a?b#c", "same"),
         (2, None, None),
-        (3, "http://é.example/ x\r\nWARC-Type: x", f"﻿\x00\r\n\r\n{nested}\U0001f600\r\n"),
+        (3, "http://é.example/ x\r\nWARC-Type: x", f"\ufeff\x00\r\n\r\n{nested}\U0001f600\r\n"),
         (4, "", "long " * 500_000),
         (None, "u", "without an id"),
     ]
-    revisits = [(*responses[0], 1), (None, "v", "same", 1), (5, "w", "", 2), *((n, "x", "same", 1) for n in range(6, 99))]
+    revisits = [(*responses[0], 1), (None, "v", "same", 1), (5, "w", "", 2)]
+    revisits += [(page_id, "x", "same", 1) for page_id in range(6, 99)]
     pages = with_clashing_columns(frame(spark, responses + [row[:3] for row in revisits], PAGES), "page digest serial")
-    expected = [expected_page(*row) for row in responses] + [expected_page(*row[:3], "revisit", row[3]) for row in revisits]
+    expected = [expected_page(*row) for row in responses]
+    expected += [expected_page(*page, "revisit", original) for *page, original in revisits]
     assert_same_rows(round_trip(spark, pages.repartition(3), tmp_path / "archives", captures_per_file=20), expected)
 
 
