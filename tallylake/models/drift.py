@@ -1,17 +1,20 @@
 """Whether recent transactions still look like those a model was trained on. This needs no fraud labels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import named
 from tallylake.functions.measures import add_counts
 from tallylake.models.evaluation import TRAINING, VALIDATION, Fold
-from tallylake.models.examples import TRANSACTION_FEATURES, each_feature, feature_column, feature_preparation
+from tallylake.models.examples import MISSING, TRANSACTION_FEATURES, each_feature, feature_column, feature_preparation
 
 # The customary limit from which a population stability index calls for a closer look.
 DRIFT_LIMIT = 0.1
 # Rows added to both sides of every band, so that a band that is empty on one side has a finite effect.
 SMOOTHING = 0.5
+# The index compares histograms: money in half decades, these features in steps, and flags as they are.
+MONEY_FEATURES = ("amount", "dest_balance_before")
+BAND_WIDTHS = {"hour_of_day": 3, "share_of_orig_balance": 0.25, "share_of_dest_balance": 0.25}
 
 
 def feature_drift(silver: DataFrame, fold: Fold) -> DataFrame:
@@ -20,7 +23,7 @@ def feature_drift(silver: DataFrame, fold: Fold) -> DataFrame:
     ``most_shifted_band`` is the lower edge of the band that adds most to the index, -1 for missing values.
     """
     prepared = feature_preparation().transform(silver.withColumn("side", fold.side()).dropna(subset=["side"]))
-    alike = prepared.groupBy("side", *map(feature_column, TRANSACTION_FEATURES)).count()
+    alike = prepared.groupBy("side", *map(_band, TRANSACTION_FEATURES)).count()
     bands = alike.select("side", "count", each_feature(TRANSACTION_FEATURES)).groupBy("feature", "value")
     bands = bands.agg(*(add_counts("count", F.col("side") == side).alias(side) for side in (TRAINING, VALIDATION)))
 
@@ -34,3 +37,12 @@ def feature_drift(silver: DataFrame, fold: Fold) -> DataFrame:
         has_drifted=F.sum("shift") >= DRIFT_LIMIT,
     )
     return bands.withColumn("shift", (after - before) * F.log(after / before)).groupBy("feature").agg(*figures)
+
+
+def _band(feature: str) -> Column:
+    edge = value = F.col(feature_column(feature))
+    if feature in MONEY_FEATURES:
+        edge = F.when(value < 1, 0).otherwise(F.pow(10, F.floor(F.log10(value) * 2) / 2))
+    elif feature in BAND_WIDTHS:
+        edge = value - value % BAND_WIDTHS[feature]
+    return F.when(value == MISSING, -1).otherwise(edge).alias(feature_column(feature))

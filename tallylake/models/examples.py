@@ -1,8 +1,7 @@
 """What the fraud models see of a transaction.
 
-Trees only ever ask which side of a limit a value lies on, so every feature is rounded down to the edge of a
-coarse band. Rows with the same bands and label are then one example with a count. The number of examples
-levels off however many rows there are: every row counts, but training reads the table only once.
+Features keep their real values; Spark ML chooses the limits at which trees may split them. Rows that are equal in
+all features and the label are stored as one example with a count, so a record that fills the table takes no room.
 """
 
 from collections.abc import Mapping
@@ -17,24 +16,19 @@ from tallylake.functions.text import MERCHANT_PREFIX, canonical_type_sql
 from tallylake.schemas import KNOWN_TYPES
 from tallylake.sources.scratch import materialize
 
-# Stands for a missing feature. It lies below every band, so a single split sets such rows apart.
-MISSING = -1.0
+# Stands for a missing feature. It lies below every difference of money, so a single split sets such rows apart.
+MISSING = -10 * MONEY_LIMIT
 
 
-def magnitude(value: str, bands_per_decade: int = 1) -> str:
-    """SQL for the lower edge of a logarithmic band; 0 for everything below 1."""
-    return f"if({value} < 1, 0, pow(10, floor(log10({value}) * {bands_per_decade}) / {bands_per_decade}))"
-
-
-def share(part: str, whole: str, bands: int = 5) -> str:
-    """SQL for a share from 0 to 1, rounded down to one of equal bands."""
-    return f"if({part} >= {whole}, 1, if({part} <= 0, 0, floor({part} / {whole} * {bands}) / {bands}))"
+def share(part: str, whole: str) -> str:
+    """SQL for a share from 0 to 1. A part of a whole that is empty or smaller takes all of it."""
+    return f"if({part} >= {whole}, 1, if({part} <= 0, 0, {part} / {whole}))"
 
 
 # Cleaned inputs, and the features as SQL over them. Neither fraud flag is among the inputs.
 _INPUTS = {
     "_type": canonical_type_sql("type"),
-    "_amount": f"if(abs(amount) < {MONEY_LIMIT}, amount, null)",
+    "_amount": f"if(abs(amount) < {MONEY_LIMIT}, double(amount), null)",
     "_orig_before": f"if(abs(old_balance_orig) < {MONEY_LIMIT}, old_balance_orig, null)",
     "_orig_after": f"if(abs(new_balance_orig) < {MONEY_LIMIT}, new_balance_orig, null)",
     "_dest_before": f"if(abs(old_balance_dest) < {MONEY_LIMIT}, old_balance_dest, null)",
@@ -43,14 +37,14 @@ _INPUTS = {
 TRANSACTION_FEATURES = {
     **{f"is_{known.lower()}": f"_type = '{known}'" for known in KNOWN_TYPES},
     "moves_money_out": "_type in ('TRANSFER', 'CASH_OUT')",
-    "amount": magnitude("_amount", bands_per_decade=2),
+    "amount": "_amount",
     "amount_in_whole_thousands": "rint(_amount / 1000) * 1000 = _amount",
-    "hour_of_day": "hour(txn_ts) div 3 * 3",
+    "hour_of_day": "hour(txn_ts)",
     "share_of_orig_balance": share("_amount", "_orig_before"),
     "takes_whole_balance": f"abs(_amount - _orig_before) < {HALF_CENT}",
     "orig_balance_mismatch": f"abs(abs(_orig_after - _orig_before) - _amount) >= {HALF_CENT}",
     "dest_is_merchant": f"startswith(name_dest, '{MERCHANT_PREFIX}')",
-    "dest_balance_before": magnitude("_dest_before"),
+    "dest_balance_before": "_dest_before",
     "share_of_dest_balance": share("_amount", "_dest_after"),
     "dest_balance_mismatch": f"abs(abs(_dest_after - _dest_before) - _amount) >= {HALF_CENT}",
 }

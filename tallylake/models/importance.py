@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from tallylake.functions.columns import named
 from tallylake.functions.measures import ratio
 from tallylake.models import classifier
-from tallylake.models.examples import MISSING, TRANSACTION_FEATURES, count_examples, each_feature, magnitude, share
+from tallylake.models.examples import MISSING, TRANSACTION_FEATURES, count_examples, each_feature, share
 from tallylake.models.segments import account_activity
 from tallylake.operators.lookup import lookup
 from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import small_table
 
-# Banded once per account, as SQL over its activity.
+# SQL over an account's activity.
 ACCOUNT_FEATURES = {
-    "sent_count": magnitude("sent_count"),
-    "received_count": magnitude("received_count"),
-    "cash_out_share": share("cash_out_count", "nullif(sent_count, 0)", bands=2),
+    "sent_count": "sent_count",
+    "received_count": "received_count",
+    "cash_out_share": share("cash_out_count", "nullif(sent_count, 0)"),
 }
 FEATURES_BY_SUBJECT = {
     "transaction": TRANSACTION_FEATURES,
@@ -49,8 +49,8 @@ def feature_importance(silver: DataFrame) -> DataFrame:
 
 
 def _with_account_behaviour(silver: DataFrame) -> DataFrame:
-    bands = F.struct(*(F.expr(sql).alias(name) for name, sql in ACCOUNT_FEATURES.items()))
-    behaviour = materialize(account_activity(silver).select("account_code", bands.alias("bands")), "behaviour")
+    figures = F.struct(*(F.expr(sql).alias(name) for name, sql in ACCOUNT_FEATURES.items()))
+    behaviour = materialize(account_activity(silver).select("account_code", figures.alias("figures")), "behaviour")
     sides = {"name_orig": behaviour.toDF("name_orig", "sender"), "name_dest": behaviour.toDF("name_dest", "receiver")}
     return lookup(silver, sides)
 
