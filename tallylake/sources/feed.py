@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, VariantType
+from pyspark.sql.types import ArrayType, StringType
 
 from tallylake.functions.columns import computed_once, named
 from tallylake.schemas import RECORD_FIELDS, schema_of
 
 LANDED, DEAD = "landed", "dead"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser gives up on deep nesting and long values, which would let a padded message evade its alert.
+NO_JSON_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
+_STRING_TOKEN = r'''(?s)"((?:[^"\\]++|\\.)*+"?)'''
 
 
 def decode_messages(
@@ -21,18 +25,22 @@ def decode_messages(
     A message has landed if its payload is exactly one well-formed JSON object. Otherwise it is dead and
     all its fields are null. A member that is not a string keeps its JSON text, or is null with ``strings_only``.
     """
-    members = schema_of(**dict.fromkeys(fields, VariantType() if strings_only else StringType()), _seal=StringType())
+    # With ``strings_only``, every string and name gets a first letter with which no other JSON value begins.
+    mark = "s" if strings_only else ""
+    payload = F.regexp_replace("payload", _STRING_TOKEN, f'"{mark}$1') if strings_only else F.col("payload")
+    members = schema_of(**{mark + field: StringType() for field in fields}, _seal=StringType())
     # from_json stops reading after the first value. So the payload is parsed as the first element of an
     # array that ends with a seal, and the seal arrives intact only if nothing follows the object.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    opened = messages.withColumn("_values", computed_once(F.from_json(sealed, ArrayType(members), STRICT_JSON)))
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(sealed, ArrayType(members), STRICT_JSON | NO_JSON_LIMITS)
+    opened = messages.withColumn("_values", computed_once(values))
     record = F.when(F.get("_values", 1)["_seal"] == seal, F.get("_values", 0))
     checked = opened.withColumn("_record", computed_once(record))
 
     def text(field: str) -> Column:
-        member = F.col("_record")[field]
-        return F.when(F.schema_of_variant(member) == "STRING", member.cast("string")) if strings_only else member
+        member = F.col("_record")[mark + field]
+        return F.when(member.startswith(mark), F.substr(member, F.lit(2))) if strings_only else member
 
     status = F.when(F.isnull("_record"), DEAD).otherwise(LANDED)
     return checked.select(*messages.columns, *named(status=status, **{field: text(field) for field in fields}))
