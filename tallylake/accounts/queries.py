@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.accounts.balances import daily_balances
 from tallylake.accounts.statements import write_statements
-from tallylake.plans.star import read_warehouse
+from tallylake.lake import read_warehouse
 from tallylake.sources.scratch import scratch_folder
 
 MONTH = date(2025, 1, 1), date(2025, 1, 31)

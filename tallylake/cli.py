@@ -55,6 +55,8 @@ def _reading(annotation: Any) -> dict[str, Any]:
         return _reading(get_args(annotation)[0])
     if get_origin(annotation) is Literal:
         return {"choices": get_args(annotation)}
+    if get_origin(annotation) is list:
+        return {"nargs": "+"}
     if annotation is bool:
         return {"action": "store_true"}
     return {"type": _CONVERTERS.get(annotation, annotation)}

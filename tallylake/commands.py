@@ -9,27 +9,31 @@ from functools import partial
 from typing import Literal, NewType
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.accounts.statements import write_statements
 from tallylake.catalog import all_queries
 from tallylake.dashboards.indicators import write_daily_indicators
 from tallylake.dashboards.snapshot import AccountSnapshot
-from tallylake.models import classifier, evaluation, segments
+from tallylake.lake import facts_between, open_facts, open_star
+from tallylake.models import classifier, evaluation, history_model, segments
 from tallylake.models.scoring import score_deliveries
 from tallylake.models.store import save_model
-from tallylake.plans import flows, key_merge
+from tallylake.plans import flows, key_merge, label_sync, withdrawal
 from tallylake.plans.bronze import land_files
-from tallylake.plans.gold import build_gold, read_gold
+from tallylake.plans.gold import build_gold
+from tallylake.plans.multi_source import Source, build_silver_from_sources
 from tallylake.plans.publish import publish_star
 from tallylake.plans.silver import backfill_days, build_silver, build_silver_in_slices, quarantine_rejects
-from tallylake.plans.silver_loads import IncrementalSilver
+from tallylake.plans.silver_loads import IncrementalSilver, open_silver
 from tallylake.plans.silver_merge import SilverMerger
-from tallylake.plans.star import Star
 from tallylake.plans.warehouse import Warehouse
 from tallylake.profiling.exploration import write_report
+from tallylake.sources.changes import Changes
 from tallylake.sources.csv_files import read_lines, read_raw
+from tallylake.sources.inputs import identity_of, stored_files
 from tallylake.sources.journal import Entry
-from tallylake.sources.tables import LOAD, write_table
+from tallylake.sources.tables import write_table
 from tallylake.streaming import alerts, layers, live_tables
 from tallylake.streaming.job import StreamJob, wait_for
 
@@ -73,7 +77,16 @@ def clean_in_slices(
     spark: SparkSession, raw: Location, silver: Location, quarantine: Location, progress: Location, *, days: int = 7
 ) -> list[Entry]:
     """Clean a long raw history a few days at a time into a Silver table with a folder per day."""
-    return build_silver_in_slices(read_raw(spark, raw), silver, quarantine, progress, days)
+    identity = identity_of(stored_files(spark, raw))
+    return build_silver_in_slices(read_raw(spark, raw), silver, quarantine, progress, days, identity)
+
+
+def clean_sources(spark: SparkSession, silver: Location, quarantine: Location, sources: list[str]) -> Entry:
+    """Clean sources, each given as name:format:location (parquet, csv, lines or messages), into one Silver table."""
+    parsed = [Source(*source.split(":", 2)) for source in sources]
+    if {silver.rstrip("/"), quarantine.rstrip("/")} & {source.location.rstrip("/") for source in parsed}:
+        raise ValueError("a source is also an output, so the job would write over its own data")
+    return build_silver_from_sources(spark, parsed, silver, quarantine)
 
 
 def list_rejects(spark: SparkSession, bronze: Location, quarantine: Location) -> None:
@@ -83,7 +96,13 @@ def list_rejects(spark: SparkSession, bronze: Location, quarantine: Location) ->
 
 def load_silver(spark: SparkSession, bronze: Location, silver: Location) -> Entry | None:
     """Add the files of Bronze that have not been processed to a growing Silver table."""
-    return IncrementalSilver(spark, silver).load(spark.read.parquet(bronze))
+    return IncrementalSilver(spark, silver).load(bronze)
+
+
+def withdraw(spark: SparkSession, bronze: Location, silver: Location, deliveries: Location) -> Entry:
+    """Take deliveries, listed in a table of source_file and arrived_at, back out of a growing Silver table."""
+    raw, faulty = spark.read.parquet(bronze), spark.read.parquet(deliveries)
+    return withdrawal.withdraw(IncrementalSilver(spark, silver), raw, faulty)
 
 
 def merge(spark: SparkSession, bronze: Location, silver: Location, progress: Location) -> Entry:
@@ -105,13 +124,23 @@ def load_gold(spark: SparkSession, silver: Location, gold: Location, *, start_fr
     """Add the new transactions of Silver to a growing star, which may start as a copy of another."""
     warehouse = Warehouse(spark, gold)
     if start_from:
-        warehouse.adopt(_open_star(spark, start_from))
-    return warehouse.load(spark.read.parquet(silver))
+        warehouse.adopt(open_star(spark, start_from))
+    return warehouse.load(open_silver(spark, silver))
+
+
+def sync_labels(spark: SparkSession, silver: Location, gold: Location) -> Entry:
+    """Carry fraud labels that were revised in Silver into the facts of a growing star."""
+    return label_sync.sync_labels(Warehouse(spark, gold), open_silver(spark, silver))
+
+
+def export_days(spark: SparkSession, gold: Location, output: Location, first_day: date, last_day: date) -> Entry:
+    """Write the facts from the first to the last day, opening no others."""
+    return write_table(facts_between(spark, gold, first_day, last_day), output, facts=F.count("*"))
 
 
 def merge_keys(spark: SparkSession, gold: Location, output: Location) -> None:
     """Start a growing star from a copy of another, with a single id for each account code and each type."""
-    Warehouse(spark, output).adopt(key_merge.merge_keys(_open_star(spark, gold)))
+    Warehouse(spark, output).adopt(key_merge.merge_keys(open_star(spark, gold)))
 
 
 def build_lake(spark: SparkSession, landed: Location, lake: Location) -> Entry:
@@ -121,12 +150,12 @@ def build_lake(spark: SparkSession, landed: Location, lake: Location) -> Entry:
 
 def refresh(spark: SparkSession, bronze: Location, lake: Location, cut_off: datetime) -> list[Entry]:
     """The periodic run: take what arrived before the cut-off through a growing Silver into a growing Gold."""
-    return flows.GrowingLake(spark, lake).refresh(spark.read.parquet(bronze), cut_off)
+    return flows.GrowingLake(spark, lake).refresh(bronze, cut_off)
 
 
 def publish(spark: SparkSession, gold: Location, output: Location) -> Entry:
     """Hand over the rows of a star that a warehouse will accept, and quarantine the others."""
-    return publish_star(_open_star(spark, gold), output)
+    return publish_star(open_star(spark, gold), output)
 
 
 def profile(spark: SparkSession, raw: Location, output: Location, *, raw_format: RawFormat | None = None) -> list[str]:
@@ -136,30 +165,36 @@ def profile(spark: SparkSession, raw: Location, output: Location, *, raw_format:
 
 def indicators(spark: SparkSession, gold: Location, output: Location) -> None:
     """Replace the dashboards' table of volume and fraud by day and type."""
-    write_daily_indicators(_open_star(spark, gold), output)
+    write_daily_indicators(open_star(spark, gold), output)
 
 
 def snapshot(spark: SparkSession, gold: Location, output: Location, *, cut_off: datetime | None = None) -> Entry:
     """Merge the newer facts into the dashboards' totals per account."""
-    return AccountSnapshot(spark, output).refresh(_open_star(spark, gold).facts, cut_off)
+    return AccountSnapshot(spark, output).refresh(open_facts(spark, gold), cut_off, Changes(spark, gold).finished())
 
 
 def statements(spark: SparkSession, gold: Location, output: Location) -> None:
     """Write the statements of all accounts."""
-    write_statements(_open_star(spark, gold), output)
+    write_statements(open_star(spark, gold), output)
 
 
 def train(spark: SparkSession, silver: Location, models: Location, *, kind: ModelKind = "random_forest") -> None:
-    """Train a fraud model on all labelled Silver rows and store it as the newest version."""
-    save_model(spark, classifier.train(spark.read.parquet(silver), classifier.DEFAULTS[kind]), models)
+    """Train a fraud model on the labelled Silver rows and store it as the newest version."""
+    save_model(spark, classifier.train(open_silver(spark, silver), classifier.DEFAULTS[kind]), models)
 
 
 def validate(
-    spark: SparkSession, silver: Location, output: Location, cut_off: datetime, *, kind: ModelKind = "random_forest"
+    spark: SparkSession,
+    silver: Location,
+    output: Location,
+    cut_off: datetime,
+    *,
+    kind: ModelKind = "random_forest",
+    histories: bool = False,
 ) -> Entry:
-    """Train a fraud model on the Silver rows before the cut-off and report how it does on the rest."""
-    fold = evaluation.Fold(cut_off)
-    _, report = evaluation.train_and_validate(spark.read.parquet(silver), classifier.DEFAULTS[kind], fold, output)
+    """Train a fraud model, with or without account histories, before the cut-off and report how it does after it."""
+    job = history_model.train_and_score if histories else evaluation.train_and_validate
+    _, report = job(open_silver(spark, silver), classifier.DEFAULTS[kind], evaluation.Fold(cut_off), output)
     return report
 
 
@@ -172,7 +207,7 @@ def segment(
     spark: SparkSession, silver: Location, models: Location, output: Location, *, count: int = segments.SEGMENTS
 ) -> None:
     """Group the accounts of Silver by their behaviour, and store the centres."""
-    accounts = segments.account_activity(spark.read.parquet(silver))
+    accounts = segments.account_activity(open_silver(spark, silver))
     write_table(segments.segment_accounts(accounts, models, count), output)
 
 
@@ -214,23 +249,20 @@ def query(spark: SparkSession, name: str, data_dir: Location, *, output: Locatio
         result.show()
 
 
-def _open_star(spark: SparkSession, folder: str) -> Star:
-    warehouse = Warehouse(spark, folder)
-    if warehouse.is_started():
-        return Star(*(table.drop(LOAD) for table in warehouse.read()))
-    return read_gold(spark, folder)
-
-
 COMMANDS = (
     land,
     clean,
     clean_in_slices,
+    clean_sources,
     list_rejects,
     load_silver,
+    withdraw,
     merge,
     backfill,
     model,
     load_gold,
+    sync_labels,
+    export_days,
     merge_keys,
     build_lake,
     refresh,

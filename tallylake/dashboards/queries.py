@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.dashboards import indicators, rankings
 from tallylake.dashboards.snapshot import AccountSnapshot
-from tallylake.plans.star import read_warehouse
+from tallylake.lake import read_table, read_warehouse
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.tables import read_table
 
 FIRST_SNAPSHOT_CUT_OFF = datetime(2025, 1, 25)
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
@@ -11,11 +11,12 @@ from tallylake.functions.clock import instant
 from tallylake.functions.columns import named
 from tallylake.functions.measures import add_counts
 from tallylake.functions.money import total
-from tallylake.schemas import MONEY_TOTAL, schema_of
+from tallylake.schemas import DAY, MONEY_TOTAL, schema_of
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
-from tallylake.sources.tables import empty_table, write_table
+from tallylake.sources.tables import LOAD, empty_table, write_table
 
+_TIME = "transaction_date_time"
 SNAPSHOT = schema_of(
     account_id=LongType(),
     sent_count=LongType(),
@@ -39,27 +40,32 @@ class AccountSnapshot:
     def read(self) -> DataFrame:
         return self._version(self._journal.latest())
 
-    def refresh(self, facts: DataFrame, cut_off: datetime | None = None) -> Entry:
-        """Write a new version: the last one that has a cut-off, plus the facts from that cut-off on.
+    def refresh(self, facts: DataFrame, cut_off: datetime | None = None, facts_version: int = 0) -> Entry:
+        """Write a new version: the last one that has a cut-off, plus the facts that it does not cover.
 
-        With ``cut_off`` the version covers the times before it and becomes the base of later refreshes.
-        Without, it takes all newer facts and those that have no time, and is never built upon. Either way
-        repeating a refresh counts nothing twice.
+        With ``cut_off`` the version covers the facts so far with a time before it, and becomes the base of later
+        refreshes. Without, it takes all facts and is never built upon. A fact that comes late is known by its
+        ``load``, or where there is none by its ``transaction_id``, which must then grow as facts are added. So the
+        figures equal those of a rebuild, and repeating a refresh counts nothing twice. Give another
+        ``facts_version`` after stored facts were changed or renumbered, and the snapshot starts over.
         """
-        versions = self._journal.entries()
-        base = next((version for version in reversed(versions) if version["cut_off"]), None)
-        time = F.col("transaction_date_time")
+        latest = self._journal.latest() or {"version": 0, "base": None}
+        base = latest["base"] if latest["base"] and latest["base"]["facts_version"] == facts_version else None
+        turn = F.col(LOAD if LOAD in facts.columns else "transaction_id")
         if base:
             since = datetime.fromisoformat(base["cut_off"])
             if cut_off and cut_off < since:
                 raise ValueError(f"the snapshot already covers the times before {since}")
-            facts = facts.where(time.isNull() | (time >= instant(since)))
+            facts = _not_covered(facts, since, F.lit(True) if base["turn"] is None else turn > base["turn"])
         if cut_off:
-            facts = facts.where(time < instant(cut_off))
+            facts = facts.where(F.col(_TIME) < instant(cut_off))
 
-        number = len(versions) + 1
+        number = latest["version"] + 1
         written = write_table(_merged(self._version(base), facts), self._folder_of(number), accounts=F.count("*"))
-        return self._journal.append(version=number, cut_off=cut_off, **written)
+        if cut_off:
+            last_turn = facts.agg(F.greatest(F.max(turn), F.lit(base and base["turn"]))).first()[0]
+            base = {"version": number, "cut_off": cut_off, "turn": last_turn, "facts_version": facts_version}
+        return self._journal.append(version=number, cut_off=cut_off, base=base, **written)
 
     def _version(self, entry: Entry | None) -> DataFrame:
         if entry is None:
@@ -70,6 +76,13 @@ class AccountSnapshot:
         return child(self.folder, f"version-{version}")
 
 
+def _not_covered(facts: DataFrame, since: datetime, is_late: Column) -> DataFrame:
+    if DAY in facts.columns:
+        # This coarser filter lets the scan skip the folders of covered days.
+        facts = facts.where(is_late | F.isnull(DAY) | (F.col(DAY) >= since.date()))
+    return facts.where(is_late | F.isnull(_TIME) | (F.col(_TIME) >= instant(since)))
+
+
 def _merged(base: DataFrame, facts: DataFrame) -> DataFrame:
     """Old totals and new entries meet in a single aggregation."""
     received = F.col("is_receipt")
@@ -82,7 +95,7 @@ def _merged(base: DataFrame, facts: DataFrame) -> DataFrame:
             received_count=received.cast("long"),
             received_amount=F.when(received, F.col("amount")),
             fraud_count=(F.col("is_fraud") & ~(received & to_oneself)).cast("long"),
-            last_ts="transaction_date_time",
+            last_ts=_TIME,
             is_fresh=F.lit(True),
         ),
     )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.fraud import network, patterns
 from tallylake.fraud.trails import money_trails
-from tallylake.plans.star import read_warehouse
-from tallylake.sources.tables import read_table
+from tallylake.lake import read_table, read_warehouse
 
 
 def account_drains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ reached by the arrivals earlier in its own day and by those later in the day bef
 minima over the same rows.
 """
 
+from datetime import date, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from tallylake.fraud.patterns import money_moves
 from tallylake.functions.clock import DAY_MICROS, day_of
 from tallylake.functions.columns import named
-from tallylake.functions.measures import count_where
 from tallylake.functions.patterns import TRANSFER
 from tallylake.operators.histories import Histories, min_after, min_before
 from tallylake.operators.lookup import lookup
 from tallylake.plans.star import Star
-from tallylake.sources.scratch import materialize, scratch_folder
-from tallylake.sources.tables import LOAD, load_folder, read_loads, write_table
+from tallylake.sources import day_index
+from tallylake.sources.scratch import scratch_folder
+from tallylake.sources.tables import LOAD, load_folder, read_loads, store, write_table
 
 _DETAILS = ("type", "orig_account_id", "dest_account_id", "amount", "is_fraud")
 
@@ -31,24 +32,31 @@ def money_trails(star: Star) -> DataFrame:
 
     ``hops`` is the fewest moves from such a transfer, and ``source_id`` the smallest id among those that
     reach it in that many. The search is breadth first, and each level is written before the next begins.
+    The moves are stored by day, and a hop reads only the days on which money has just arrived and those after them.
     """
     clock = named(day=day_of("transaction_date_time"), position=F.pmod("time", DAY_MICROS))
-    moves = materialize(money_moves(star).select("transaction_id", *_DETAILS, *clock), "moves")
+    spark, timed = star.facts.sparkSession, money_moves(star).select("transaction_id", *_DETAILS, *clock)
+    moves = store(timed, scratch_folder(spark, "moves"), partition_by=["day"])
     is_transfer = F.col("type") == TRANSFER
     is_start = is_transfer & F.col("is_fraud").eqNullSafe(True)
     as_sources = moves.withColumn("source_id", F.col("transaction_id"))
     departures = moves.where(~is_start).selectExpr("*", "struct(orig_account_id as account, day) as slot")
     histories = Histories(_timeline(departures, _arrivals(as_sources)), ["slot"], ["position"])
 
-    spark, folder = moves.sparkSession, scratch_folder(moves.sparkSession, "trails")
-    level = as_sources.where(is_start)
+    folder, level, levels_by_day = scratch_folder(spark, "trails"), as_sources.where(is_start), {}
+    figures = {"days": F.collect_set("day"), "arrival_days": F.collect_set(F.when(is_transfer, F.col("day")))}
     for hops in count():
-        written = write_table(level, load_folder(folder, hops), transfers=count_where(is_transfer))
-        reached = read_loads(spark, folder, as_sources.schema, 0, hops)
-        if written["transfers"] == 0:
+        written = write_table(level, load_folder(folder, hops), **figures)
+        if not written["arrival_days"]:
+            reached = read_loads(spark, folder, as_sources.schema, range(hops + 1))
             return reached.select("transaction_id", F.col(LOAD).alias("hops"), "source_id", *_DETAILS)
-        onward = _onward(histories, departures, _arrivals(reached.where(f"{LOAD} = {hops}")))
-        level = onward.join(reached, "transaction_id", "anti").select(*as_sources.columns)
+        levels_by_day = day_index.with_load(levels_by_day, hops, written["days"])
+        days = {*written["arrival_days"], *(day + timedelta(1) for day in written["arrival_days"] if day < date.max)}
+        is_near = F.col("day").isin(sorted(days))
+        frontier = read_loads(spark, folder, as_sources.schema, [hops])
+        known = read_loads(spark, folder, as_sources.schema, day_index.loads_with(levels_by_day, days)).where(is_near)
+        onward = _onward(histories, departures.where(is_near), _arrivals(frontier))
+        level = onward.join(known, "transaction_id", "anti").select(*as_sources.columns)
 
 
 def _arrivals(level: DataFrame) -> DataFrame:

@@ -63,3 +63,14 @@ select type, name_orig, name_dest, amount, txn_ts, is_fraud from {SILVER_IN_CENT
 DELIVERED_ROWS_SQL = f"""
 select type, name_orig, name_dest, {cents("amount")} as amount, txn_ts, is_fraud from {cleaned("bronze_txns")}
 """
+
+HELD_OUT_HISTORIES_SQL = f"""
+select type, name_orig, name_dest, txn_ts, amount, count_24h, amount_24h, hours_since_previous, new_receiver,
+    prior_count, coalesce(known_frauds, 0) as prior_fraud_count, prior_senders, prior_mean_amount, is_fraud
+from ({HELD_OUT_ROWS_SQL})
+join (select distinct * exclude (amount) from ({SENDER_VELOCITY_FEATURES_SQL})) using (name_orig, name_dest, txn_ts)
+join (select distinct * exclude (amount) from ({RECEIVER_HISTORY_FEATURES_SQL})) using (name_orig, name_dest, txn_ts)
+left join (
+    select name_dest, count(*) as known_frauds from silver_txns where is_fraud and txn_ts < '2025-01-25' group by all
+) using (name_dest)
+"""

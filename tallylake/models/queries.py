@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.models import classifier, evaluation, features, segments
+from tallylake.lake import read_table
+from tallylake.models import classifier, evaluation, features, history_model, segments
 from tallylake.models.classifier import BOOSTED_TREES, RANDOM_FOREST, Ensemble
 from tallylake.models.drift import feature_drift
 from tallylake.models.evaluation import Fold
@@ -13,7 +14,6 @@ from tallylake.models.importance import feature_importance
 from tallylake.models.scoring import score_deliveries
 from tallylake.models.store import save_model
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +52,14 @@ def fraud_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_last_week(spark, data_dir, classifier.BOOSTED)
 
 
+def fraud_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last week, scored by a random forest that also sees the history of sender and receiver."""
+    folder = scratch_folder(spark, "history-model")
+    scores, report = history_model.train_and_score(_silver(spark, data_dir), classifier.FOREST, LAST_WEEK, folder)
+    logger.info("held-out results in %s: %s", folder, report)
+    return scores
+
+
 def fraud_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records, cleaned and scored by a stored model that was trained on Silver."""
     model_folder = scratch_folder(spark, "fraud-model")

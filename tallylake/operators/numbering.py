@@ -18,10 +18,13 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, firs
 
     The rows are sorted into ranges and numbered within each. They are stored at that point, because Spark
     draws new range limits at every evaluation. Each range is then shifted by the rows of those before it.
+    Without an order the rows are numbered where they lie, and nothing is shuffled.
     """
-    ranges = frame.withColumn(_SALT, partition_salt()).repartitionByRange(*order, _SALT).drop(_SALT)
+    if order:
+        ranges = frame.withColumn(_SALT, partition_salt()).repartitionByRange(*order, _SALT)
+        frame = ranges.drop(_SALT).sortWithinPartitions(*order)
     serials = {_BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
-    blocks = materialize(ranges.sortWithinPartitions(*order).withColumns(serials), "numbered")
+    blocks = materialize(frame.withColumns(serials), "numbered")
     shifts = F.from_json(F.lit(json.dumps(_block_shifts(blocks, first))), "array<bigint>")
     return blocks.withColumn(name, F.col(_SERIAL) + F.get(shifts, _BLOCK)).drop(_BLOCK, _SERIAL)
 

@@ -25,6 +25,7 @@ from tallylake.operators.histories import Histories, sum_before
 from tallylake.operators.lookup import lookup
 from tallylake.schemas import (
     ARRIVAL_ORDER,
+    BROKEN_LINE,
     DAY,
     FLAG_FIELDS,
     MONEY_FIELDS,
@@ -123,10 +124,24 @@ def first_copies(raw: DataFrame) -> DataFrame:
     return copies.agg(F.min(F.struct(*ARRIVAL_ORDER, *values)).alias("first")).select(DIGEST, "first.*", DAY)
 
 
+def is_broken_line(raw: DataFrame) -> Column:
+    """Whether a row stands for a CSV line that has not the fields of its header. Its record fields are all null."""
+    return F.isnotnull(BROKEN_LINE) if BROKEN_LINE in raw.columns else F.lit(False)
+
+
+def as_reject(raw: DataFrame) -> Column:
+    """A struct of the row, ``bad_fields`` and ``reason``, if it is a broken line or is complete but cannot be typed."""
+
+    def reject(bad_fields: Column, reason: str) -> Column:
+        return F.struct(*raw.columns, *named(bad_fields=bad_fields, reason=F.lit(reason)))
+
+    broken = F.when(is_broken_line(raw), reject(F.lit(None).cast("string"), "broken_line"))
+    return broken.when(is_complete() & ~is_well_formed(), reject(malformed_fields(), "malformed"))
+
+
 def malformed_rows(raw: DataFrame) -> DataFrame:
-    """The complete rows that cannot be typed, as they came, with ``reason`` and ``bad_fields``."""
-    judged = raw.where(is_complete()).withColumn("bad_fields", computed_once(malformed_fields()))
-    return judged.where(is_filled("bad_fields")).withColumn("reason", F.lit("malformed"))
+    """Broken lines and complete rows that cannot be typed, as they came, with ``reason`` and ``bad_fields``."""
+    return raw.select(computed_once(as_reject(raw)).alias("reject")).dropna().select("reject.*")
 
 
 def mark_possible_copies(raw: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tallylake.functions.sql_terms import (
 )
 from tallylake.plans.star import IDENTITY_COLUMNS
 from tallylake.schemas import RECORD_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS, TYPED_FIELDS
+from tallylake.streaming.expected_sql import LANDED_MESSAGES_SQL
 
 _CSV_FIELD = '("[^"]*"|[^",]*)'
 _FIRST_COPIES = f"""(
@@ -240,3 +241,56 @@ select *,
     (select count(*) from facts where week_start <= runs.week_start) as facts_total
 from runs
 """
+
+SILVER_HANDOVER_SQL = f"""
+select load_run, type as transaction_type, count(*) as silver_rows, {FRAUDS} as fraud_rows, count(*) as fact_rows,
+    {total(cents("amount"))} as amount_total, list_unique(list(name_orig) || list(name_dest))::bigint as accounts
+from {_FIRST_COPIES} join (values (1), (2)) runs(load_run) on load_run = 2 or arrived_at < '2025-01-16'
+group by load_run, type
+"""
+
+DELIVERY_WITHDRAWAL_SQL = f"""
+select source_file, line_no,
+    case when withdrawn then 'removed' when turn = 1 then 'kept' else 'reassigned' end as action,
+    {AS_SILVER}
+from (
+    select *, arrived_at::date = '2025-01-15' as withdrawn,
+        row_number() over (partition by {FIELDS} order by {ARRIVAL}) as turn
+    from bronze_txns where {COMPLETE} and {WELL_FORMED}
+    qualify row_number() over (partition by {FIELDS} order by withdrawn, {ARRIVAL}) = 1
+)
+"""
+
+_SOURCES = ("gateway", "branch", "feed")
+MULTI_SOURCE_SILVER_SQL = f"""
+with delivered as (
+    select 'gateway' as source, {FIELDS} from bronze_txns
+    union all select 'branch', {FIELDS} from ({LANDING_TO_BRONZE_SQL})
+    union all select 'feed', {FIELDS} from ({LANDED_MESSAGES_SQL})
+), records as (
+    select {FIELDS}, {each(_SOURCES, lambda name: f"count(*) filter (source = '{name}') as {name}_copies")}
+    from (select source, {each(RECORD_FIELDS, lambda name: f"nullif({name}, '') as {name}")} from delivered)
+    where {COMPLETE} and {WELL_FORMED} group by {FIELDS}
+)
+select {AS_SILVER}, {each(_SOURCES, lambda name: f"{name}_copies")} from records
+"""
+
+FACTS_BY_DAY_SQL = """
+select *, transaction_date_time::date as datetime,
+    coalesce(transaction_date_time::date between '2025-01-10' and '2025-01-16', false) as in_period
+from dwh_txns
+"""
+
+SYNCED_LABELS_SQL = f"""
+with labels as (
+    select transaction_id, min(s.is_fraud) as low, max(s.is_fraud) as high
+    from {FACTS_WITH_TEXTS} f
+    join {SILVER_AS_FACTS} s
+        on {each(IDENTITY_COLUMNS, lambda name: f"f.{name} is not distinct from s.{name}", " and ")}
+    group by transaction_id
+)
+select f.* replace (if(low = high, low, f.is_fraud) as is_fraud), f.is_fraud as previous_is_fraud,
+    case when low is null then 'unmatched' when low <> high then 'disputed'
+        when low = f.is_fraud then 'confirmed' else 'revised' end as status
+from dwh_txns f left join labels using (transaction_id)
+"""

@@ -3,17 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
-from tallylake.functions.clock import instant
 from tallylake.plans.bronze import land_files
 from tallylake.plans.gold import build_gold
 from tallylake.plans.silver import build_silver
-from tallylake.plans.silver_loads import IncrementalSilver
+from tallylake.plans.silver_loads import IncrementalSilver, load_figures
 from tallylake.plans.warehouse import Warehouse
 from tallylake.schemas import MONEY_TOTAL, schema_of
 from tallylake.sources.csv_files import read_lines
+from tallylake.sources.inputs import identity_of, stored_files
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
 
@@ -34,7 +33,7 @@ def build_all_layers(spark: SparkSession, landed: str | DataFrame, lake_folder:
     """Take landed CSV files (a folder, or their lines) through ``bronze`` and ``silver`` to ``gold``.
 
     Each layer is built from the written one before it and then journaled, so a restart goes on with the
-    first unfinished layer. Returns the row counts of every layer.
+    first unfinished layer. If the input has changed since, all layers are built again. Returns their row counts.
     """
     bronze, silver, gold = (child(lake_folder, layer) for layer in (BRONZE, SILVER, GOLD))
     quarantine = child(lake_folder, "quarantine")
@@ -48,11 +47,14 @@ def build_all_layers(spark: SparkSession, landed: str | DataFrame, lake_folder:
         GOLD: lambda: build_gold(spark, silver, gold),
     }
     journal = Journal(spark, child(lake_folder, "journal"))
-    counts = {entry["layer"]: entry["counts"] for entry in journal.entries()}
+    identity = identity_of(landed if isinstance(landed, DataFrame) else stored_files(spark, landed))
+    state = journal.latest()
+    if state is None or state["input"] != identity:
+        state = journal.append(input=identity, layer=None, counts={})
     for layer, build in steps.items():
-        if layer not in counts:
-            counts[layer] = journal.append(layer=layer, counts=build())["counts"]
-    return counts
+        if layer not in state["counts"]:
+            state = journal.append(input=identity, layer=layer, counts=state["counts"] | {layer: build()})
+    return state["counts"]
 
 
 class GrowingLake:
@@ -63,24 +65,24 @@ class GrowingLake:
         self.gold = Warehouse(spark, child(folder, GOLD))
         self._log = Journal(spark, child(folder, "run_log"))
 
-    def refresh(self, raw: DataFrame, cut_off: datetime) -> list[Entry]:
+    def refresh(self, bronze: str | DataFrame, cut_off: datetime) -> list[Entry]:
         """Take the unprocessed files that arrived before ``cut_off`` through Silver into Gold.
 
         Gold follows Silver's journal, so a load that a stopped run left in Silver is caught up first.
         Returns the new entries of the run log, one per load.
         """
-        self.silver.load(raw.where(F.col("arrived_at") < instant(cut_off)))
+        self.silver.load(bronze, cut_off)
         return [self._model(load) for load in self.silver.journal.entries(skip=len(self._log))]
 
     def run_log(self) -> DataFrame:
         return self._log.as_table(RUN_LOG)
 
     def _model(self, load: Entry) -> Entry:
-        self.gold.append(self.silver.read(load["load"]), silver_load=load["load"])
+        self.gold.append(self.silver.read([load["load"]]), silver_load=load["load"])
         # Growth is measured against the previous entry, which also counts what a stopped attempt added.
         previous = self._log.latest() or {}
         figures = {}
         for table in _GROWING:
             rows = getattr(self.gold, table).state()["rows"]
             figures |= {f"{table}_total": rows, f"{table}_added": rows - previous.get(f"{table}_total", 0)}
-        return self._log.append(**load, **figures)
+        return self._log.append(**load_figures(load), **figures)

@@ -2,15 +2,17 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DateType, IntegerType
 
 from tallylake.functions.measures import count_where
 from tallylake.operators.hash_ids import HashIds
 from tallylake.operators.lookup import lookup
 from tallylake.plans import star
+from tallylake.plans.silver_loads import open_silver
 from tallylake.plans.star import ACCOUNT_TABLE, FACT_TABLE, TYPE_TABLE, Star
-from tallylake.schemas import ACCOUNTS, FACT_COLUMNS, fact_schema, type_dimension_schema
+from tallylake.schemas import ACCOUNTS, DAY, FACT_COLUMNS, fact_schema, schema_of, type_dimension_schema
 from tallylake.session import run_together
+from tallylake.sources.changes import Changes
 from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import child
 from tallylake.sources.tables import write_table
@@ -18,37 +20,42 @@ from tallylake.sources.tables import write_table
 GOLD_SCHEMAS = {
     TYPE_TABLE: type_dimension_schema(IntegerType()),
     ACCOUNT_TABLE: ACCOUNTS,
-    FACT_TABLE: fact_schema(IntegerType()),
+    FACT_TABLE: schema_of(fact_schema(IntegerType()), **{DAY: DateType()}),
 }
 ACCOUNT_IDS = HashIds("account_code", "account_id")
 
 
 def read_gold(spark: SparkSession, gold_folder: str) -> Star:
+    """A star of ``build_gold``, its facts with their ``datetime``. Fails while a rebuild is unfinished."""
+    Changes(spark, gold_folder).require_ready()
     return Star(*(_read(spark, gold_folder, table) for table in GOLD_SCHEMAS))
 
 
 def build_gold(spark: SparkSession, silver_folder: str, gold_folder: str, stable_keys: bool = False) -> dict[str, int]:
     """Write ``transaction_type``, ``account`` and ``transaction``, replacing all three, and count their rows.
 
-    The facts take their ids from the dimensions as written, so the tables always agree. Account ids are
-    hashes of the codes and transaction ids are merely unique, so the facts are written without any shuffle.
-    ``stable_keys`` sorts both tables instead, to make the ids gapless and the same on every rebuild.
+    The facts take their ids from the dimensions as written, and the star is marked as not ready until all three
+    agree. Account ids are hashes of the codes and transaction ids are merely unique, so the facts reach their
+    folder per day without any shuffle. ``stable_keys`` sorts both tables instead, to make the ids gapless and the
+    same on every rebuild.
     """
-    silver = spark.read.parquet(str(silver_folder))
+    silver = open_silver(spark, silver_folder)
 
-    def write(table: str, rows: DataFrame, **figures: Column) -> dict[str, int]:
-        return write_table(rows, child(gold_folder, table), rows=F.count("*"), **figures)
+    def write(table: str, rows: DataFrame, *partition_by: str, **figures: Column) -> dict[str, int]:
+        return write_table(rows, child(gold_folder, table), partition_by, rows=F.count("*"), **figures)
 
     def write_accounts() -> dict[str, int]:
         rows = star.account_dimension(silver) if stable_keys else ACCOUNT_IDS.dimension(star.distinct_accounts(silver))
         return write(ACCOUNT_TABLE, rows, spares=count_where(ACCOUNT_IDS.is_spare()))
 
-    types, accounts = run_together(spark, lambda: write(TYPE_TABLE, star.type_dimension(silver)), write_accounts)
-    dimensions = _read(spark, gold_folder, TYPE_TABLE), _read(spark, gold_folder, ACCOUNT_TABLE)
-    if stable_keys:
-        facts = write(FACT_TABLE, star.stable_facts(silver, *dimensions))
-    else:
-        facts = write(FACT_TABLE, _facts_with_hash_ids(silver, *dimensions, any_spares=accounts["spares"] > 0))
+    with Changes(spark, gold_folder).applying():
+        types, accounts = run_together(spark, lambda: write(TYPE_TABLE, star.type_dimension(silver)), write_accounts)
+        dimensions = _read(spark, gold_folder, TYPE_TABLE), _read(spark, gold_folder, ACCOUNT_TABLE)
+        if stable_keys:
+            rows = star.stable_facts(silver, *dimensions)
+        else:
+            rows = _facts_with_hash_ids(silver, *dimensions, any_spares=accounts["spares"] > 0)
+        facts = write(FACT_TABLE, star.with_day(rows), DAY)
     return {TYPE_TABLE: types["rows"], ACCOUNT_TABLE: accounts["rows"], FACT_TABLE: facts["rows"]}
 
 

@@ -1,29 +1,33 @@
 """Tables that grow load by load and never change or reuse an id."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from datetime import date
+from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from tallylake.functions.clock import instant
-from tallylake.functions.columns import named
-from tallylake.functions.measures import count_where
+from tallylake.operators.numbering import number_rows
 from tallylake.plans.key_merge import smallest_ids
+from tallylake.plans.silver import on_days
+from tallylake.plans.star import with_day
+from tallylake.schemas import DAY, schema_of
+from tallylake.sources import day_index
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
 from tallylake.sources.tables import LOAD, load_folder, read_loads, write_table
 
 ADOPTED_LOAD = 0
-_TIME = "transaction_date_time"
+LARGEST_ID = 2**63 - 1
+# Free ids are sought among the 65,536 stretches that remain of a positive id without this many bits.
+_STRETCH_BITS = 47
 
 
 class KeyedTable:
     """A table of numbered loads whose first column is a surrogate key.
 
-    Its journal holds the number of the last finished load, the row count and the highest id in use, so a
+    Its journal holds the number of the last finished load, the row count and the range of free ids, so a
     load neither reads nor rewrites the earlier ones. A stopped load is invisible and is written again.
     """
 
@@ -38,43 +42,48 @@ class KeyedTable:
         return len(self._journal) > 0
 
     def state(self) -> Entry:
-        return self._journal.latest() or {"load": ADOPTED_LOAD, "rows": 0, "highest_id": 0, "adopted": False}
+        unstarted = {"load": ADOPTED_LOAD, "rows": 0, "next_id": 1, "last_free_id": LARGEST_ID, "adopted": False}
+        return self._journal.latest() or unstarted
 
     def read(self) -> DataFrame:
         """All finished loads, with their number in the column ``load``."""
         state = self.state()
-        first = ADOPTED_LOAD if state["adopted"] else ADOPTED_LOAD + 1
-        return read_loads(self.spark, self.folder, self.schema, first, state["load"])
+        return self._read(list(range(ADOPTED_LOAD if state["adopted"] else ADOPTED_LOAD + 1, state["load"] + 1)))
 
     def adopt(self, rows: DataFrame, foreign_keys: DataFrame | None = None) -> None:
         """Start from a copy of existing rows, unless the table has been started already.
 
         New ids will also avoid every value in ``foreign_keys``, so a dangling one never gains a meaning.
         """
-        if not self.is_started():
-            in_use = [] if foreign_keys is None else foreign_keys.agg(*map(F.max, foreign_keys.columns)).first()
-            self._commit(rows, ADOPTED_LOAD, self.state() | {"adopted": True}, in_use)
+        if self.is_started():
+            return
+        in_use = rows.select(F.col(self.key).cast("long").alias("id"))
+        if foreign_keys is not None:
+            in_use = in_use.union(foreign_keys.select(F.explode(F.array(*foreign_keys.columns))))
+        state = self.state() | {"adopted": True} | dict(zip(("next_id", "last_free_id"), _free_range(in_use)))
+        self._journal.append(**state | self._write(self._typed(rows), state))
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
-        """Add rows under fresh ids and return their number. ``notes`` are kept in the table's state."""
-        state = self.state()
-        fresh = F.try_add(F.lit(state["highest_id"]).cast("long"), F.monotonically_increasing_id() + 1)
-        checked = F.coalesce(fresh, F.raise_error(f"no {self.key} is left above the highest one in use"))
-        return self._commit(rows.withColumn(self.key, checked), state["load"] + 1, state | notes)
-
-    def _summary(self) -> dict[str, Column]:
-        """Further aggregates to journal for each load."""
-        return {}
-
-    def _commit(self, rows: DataFrame, load: int, state: Entry, ids_in_use: Sequence[int | None] = ()) -> int:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
-        figures = {"rows": F.count("*"), "highest_id": F.max(self.key), **self._summary()}
-        written = write_table(typed, load_folder(self.folder, load), **figures)
-        highest = max(id_ for id_ in (state["highest_id"], written["highest_id"], *ids_in_use) if id_ is not None)
-        grown = {"load": load, "rows": state["rows"] + written["rows"], "highest_id": highest}
+        """Add rows under the next free ids and return their number. ``notes`` are kept in the table's state."""
+        state = self.state() | notes
+        state["load"] += 1
+        written = self._write(self._typed(number_rows(rows, [], self.key, state["next_id"])), state)
+        grown = {name: state[name] + written["rows"] for name in ("rows", "next_id")}
+        if grown["next_id"] > state["last_free_id"] + 1:
+            raise OverflowError(f"the free range of {self.key} is used up")
         self._journal.append(**state | written | grown)
         return written["rows"]
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
+
+    def _read(self, loads: list[int]) -> DataFrame:
+        return read_loads(self.spark, self.folder, self.schema, loads)
+
+    def _write(self, rows: DataFrame, state: Entry) -> Entry:
+        """Write the load that ``state`` names. Returns its ``rows`` and whatever else is to be journaled."""
+        return write_table(rows, load_folder(self.folder, state["load"]), rows=F.count("*"))
+
 
 class Dimension(KeyedTable):
     """A keyed table of ids and texts. Adopted rows may give one text several ids."""
@@ -94,25 +103,29 @@ class Dimension(KeyedTable):
 
 
 class Facts(KeyedTable):
-    """A keyed table of transactions that knows the span of times in each of its loads."""
-
-    def in_period_of(self, transactions: DataFrame) -> DataFrame:
-        """The facts whose time one of these transactions could share. Loads of other periods are not opened."""
-        period = transactions.agg(*named(**self._summary())).first()
-
-        def overlaps(load: Entry) -> bool:
-            if period.untimed and load["untimed"]:
-                return True
-            if period.earliest is None or load["earliest"] is None:
-                return False
-            earliest, latest = (datetime.fromisoformat(load[end]) for end in ("earliest", "latest"))
-            return earliest <= period.latest and period.earliest <= latest
-
-        wanted = F.isnull(_TIME)
-        if period.earliest is not None:
-            wanted |= F.col(_TIME).between(instant(period.earliest), instant(period.latest))
-        loads = [load["load"] for load in self._journal.entries() if overlaps(load)]
-        return self.read().where(F.col(LOAD).isin(loads) & wanted)
-
-    def _summary(self) -> dict[str, Column]:
-        return {"earliest": F.min(_TIME), "latest": F.max(_TIME), "untimed": count_where(F.isnull(_TIME))}
+    """A keyed table of transactions. Each load has a folder per day, and the journal knows the loads of each day."""
+
+    def read_days(self, days: list[date | None]) -> DataFrame:
+        """The facts of these days; None stands for those without a time. Loads of other days are not listed."""
+        return self._read(day_index.loads_with(self.state().get("day_index", {}), days)).where(on_days(days))
+
+    def on_days_of(self, transactions: DataFrame) -> DataFrame:
+        """The facts whose time one of these transactions could share."""
+        return self.read_days(with_day(transactions).agg(day_index.distinct_days(F.col(DAY))).first()[0])
+
+    def _read(self, loads: list[int]) -> DataFrame:
+        return read_loads(self.spark, self.folder, schema_of(self.schema, **{DAY: DateType()}), loads)
+
+    def _write(self, rows: DataFrame, state: Entry) -> Entry:
+        figures = {"rows": F.count("*"), "days": day_index.distinct_days(F.col(DAY))}
+        written = write_table(with_day(rows), load_folder(self.folder, state["load"]), [DAY], **figures)
+        index = day_index.with_load(state.get("day_index", {}), state["load"], written["days"])
+        return {"rows": written["rows"], "day_index": index}
+
+
+def _free_range(in_use: DataFrame) -> tuple[int, int]:
+    """The first and last id of the widest range of positive ids, between occupied stretches, that none is in."""
+    stretches = in_use.where("id > 0").groupBy(F.shiftright("id", _STRETCH_BITS)).agg(F.min("id"), F.max("id"))
+    occupied = [(0, 0), *sorted(row[1:] for row in stretches.collect()), (LARGEST_ID + 1, None)]
+    gaps = ((highest + 1, lowest - 1) for (_, highest), (lowest, _) in pairwise(occupied))
+    return max(gaps, key=lambda gap: gap[1] - gap[0])

@@ -9,25 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.dashboards.indicators import activity_by_day_and_type
-from tallylake.functions.clock import day_of, instant
+from tallylake.functions.clock import day_of
 from tallylake.functions.columns import named
 from tallylake.functions.measures import measures
 from tallylake.functions.money import cents
-from tallylake.plans import cleaning, flows, gold, publish, silver, star
+from tallylake.functions.records import DIGEST
+from tallylake.lake import facts_between, open_facts, open_star, read_table, read_warehouse, table_path
+from tallylake.plans import cleaning, flows, gold, label_sync, publish, silver, star, withdrawal
 from tallylake.plans.bronze import LANDED_RECORDS, land_files
 from tallylake.plans.key_merge import merge_keys
 from tallylake.plans.keyed_tables import ADOPTED_LOAD
-from tallylake.plans.silver_loads import IncrementalSilver
+from tallylake.plans.multi_source import Source, build_silver_from_sources
+from tallylake.plans.silver_loads import IncrementalSilver, open_silver
 from tallylake.plans.silver_merge import SilverMerger
 from tallylake.plans.warehouse import Warehouse
-from tallylake.schemas import SILVER_COLUMNS
+from tallylake.quality.handover import layer_counts_by_type
+from tallylake.schemas import DAY, FACT_COLUMNS, SILVER_COLUMNS
 from tallylake.session import run_together
-from tallylake.sources.scratch import scratch_folder
+from tallylake.sources.scratch import materialize, scratch_folder
 from tallylake.sources.storage import child
-from tallylake.sources.tables import LOAD, read_if_present, read_table, table_path, write_days
+from tallylake.sources.tables import LOAD, read_if_present, write_days
 
 FIRST_LOAD_CUT_OFF = datetime(2025, 1, 16)
-BACKFILL_DAYS = date(2025, 1, 10), date(2025, 1, 16)
+BACKFILL_DAYS = REPORT_DAYS = date(2025, 1, 10), date(2025, 1, 16)
+WITHDRAWAL_DAY = date(2025, 1, 15)
 SLICE_DAYS = 14
 
 
@@ -86,12 +91,50 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after two loads, in the middle and at the end of the month, with the origin of each row."""
+    bronze = table_path(spark, data_dir, "bronze_txns")
+    table = IncrementalSilver(spark, scratch_folder(spark, "silver-loads"))
+    table.load(bronze, FIRST_LOAD_CUT_OFF)
+    run = F.when(F.col(LOAD) <= len(table.loads()), 1).otherwise(2)
+    table.load(bronze)
+    return table.read().select("source_file", "line_no", run.alias("load_run"), *SILVER_COLUMNS)
+
+
+def silver_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a report and the modelling job find in a growing Silver table after each of two loads, by type."""
+    silver_folder, gold_folder = scratch_folder(spark, "silver-loads"), scratch_folder(spark, "gold")
+
+    def load_and_hand_over(run: int, cut_off: datetime | None) -> DataFrame:
+        IncrementalSilver(spark, silver_folder).load(table_path(spark, data_dir, "bronze_txns"), cut_off)
+        gold.build_gold(spark, silver_folder, gold_folder)
+        figures = layer_counts_by_type(open_silver(spark, silver_folder), open_star(spark, gold_folder))
+        return materialize(figures.select(F.lit(run).alias("load_run"), "*"), "handover")
+
+    return load_and_hand_over(1, FIRST_LOAD_CUT_OFF).union(load_and_hand_over(2, None))
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happens to each row of a loaded Silver table when the deliveries of one day are withdrawn."""
     raw = read_table(spark, data_dir, "bronze_txns")
     table = IncrementalSilver(spark, scratch_folder(spark, "silver-loads"))
-    table.load(raw.where(F.col("arrived_at") < instant(FIRST_LOAD_CUT_OFF)))
-    run = F.when(F.col(LOAD) <= table.last_load(), 1).otherwise(2)
     table.load(raw)
-    return table.read().select("source_file", "line_no", run.alias("load_run"), *SILVER_COLUMNS)
+    withdrawal.withdraw(table, raw, table.processed_files().where(day_of("arrived_at") == WITHDRAWAL_DAY))
+    affected, action = withdrawal.affected_rows(table), F.col("action")
+    reassigned = affected.where(action == withdrawal.REASSIGNED).select(DIGEST, "action")
+    stored = table.read().join(reassigned, DIGEST, "left").fillna({"action": withdrawal.KEPT})
+    columns = ["source_file", "line_no", "action", *SILVER_COLUMNS]
+    return stored.select(*columns).union(affected.where(action == withdrawal.REMOVED).select(*columns))
+
+
+def multi_source_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Silver table of the gateway's records, the branches' files and the feed, with each record's copies."""
+    sources = [
+        Source("gateway", "parquet", table_path(spark, data_dir, "bronze_txns")),
+        Source("branch", "lines", table_path(spark, data_dir, "landing_lines")),
+        Source("feed", "messages", table_path(spark, data_dir, "txn_feed")),
+    ]
+    folder = scratch_folder(spark, "sources")
+    build_silver_from_sources(spark, sources, child(folder, "silver"), child(folder, "quarantine"))
+    return open_silver(spark, child(folder, "silver"))
 
 
 def silver_sliced_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +178,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a newly written star, with the texts that their ids have in its dimensions."""
     folder = scratch_folder(spark, "gold")
     gold.build_gold(spark, table_path(spark, data_dir, "silver_txns"), folder)
-    return gold.read_gold(spark, folder).facts_with_texts()
+    return open_star(spark, folder).facts_with_texts()
 
 
 def gold_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,15 +191,35 @@ def gold_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a copy of the warehouse after Silver was loaded into it."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.adopt(star.read_warehouse(spark, data_dir))
+    warehouse.adopt(read_warehouse(spark, data_dir))
     warehouse.load(read_table(spark, data_dir, "silver_txns"))
-    return warehouse.read().facts_with_texts().withColumn("is_new", F.col(LOAD) != ADOPTED_LOAD).drop(LOAD)
+    return warehouse.read().facts_with_texts().withColumn("is_new", F.col(LOAD) != ADOPTED_LOAD).drop(LOAD, DAY)
+
+
+def gold_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's facts as stored by day, marked where the dated read of one week delivers them."""
+    folder = scratch_folder(spark, "warehouse")
+    Warehouse(spark, folder).facts.adopt(read_table(spark, data_dir, "dwh_txns"))
+    in_period = facts_between(spark, folder, *REPORT_DAYS).withColumn("in_period", F.lit(True))
+    others = open_facts(spark, folder).where(F.isnull(DAY) | ~F.col(DAY).between(*REPORT_DAYS)).drop(LOAD)
+    return in_period.union(others.withColumn("in_period", F.lit(False)))
+
+
+def gold_label_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a copy of the warehouse after they took the revised labels of Silver, with each outcome."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.adopt(read_warehouse(spark, data_dir))
+    label_sync.sync_labels(warehouse, read_table(spark, data_dir, "silver_txns"))
+    facts = warehouse.facts.read().join(label_sync.label_log(warehouse), "transaction_id", "left")
+    previous = F.when(F.isnull("status"), F.col("is_fraud")).otherwise(F.col("previous_is_fraud"))
+    status = F.coalesce("status", F.lit(label_sync.UNMATCHED))
+    return facts.select(*FACT_COLUMNS, *named(previous_is_fraud=previous, status=status))
 
 
 def account_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the warehouse's accounts after the unseen codes of Silver were added."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.adopt_accounts(star.read_warehouse(spark, data_dir))
+    warehouse.adopt_accounts(read_warehouse(spark, data_dir))
     warehouse.accounts.upsert(star.distinct_accounts(read_table(spark, data_dir, "silver_txns")))
     previous_id = F.when(F.col(LOAD) == ADOPTED_LOAD, F.col("account_id"))
     return warehouse.accounts.read().select("account_code", "account_id", previous_id.alias("previous_id"))
@@ -165,14 +228,14 @@ def account_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a copy of the warehouse in which each account code and each type has a single id."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.adopt(merge_keys(star.read_warehouse(spark, data_dir)))
-    return warehouse.facts.read().drop(LOAD)
+    warehouse.adopt(merge_keys(read_warehouse(spark, data_dir)))
+    return warehouse.facts.read().drop(LOAD, DAY)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse fact, with whether it was published or why it was held back."""
     folder = scratch_folder(spark, "publish")
-    publish.publish_star(star.read_warehouse(spark, data_dir), folder)
+    publish.publish_star(read_warehouse(spark, data_dir), folder)
     published = publish.read_set(spark, folder).facts.withColumn("status", F.lit(publish.PUBLISHED))
     held_back = publish.read_set(spark, folder, publish.QUARANTINE).facts.withColumnRenamed("reason", "status")
     columns = ["transaction_id", "type_id", "orig_account_id", "dest_account_id", "amount", "status"]
@@ -183,16 +246,16 @@ def csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and fraud by day and type, from a star that was built all the way from the landed files."""
     folder = scratch_folder(spark, "lake")
     flows.build_all_layers(spark, read_table(spark, data_dir, "landing_lines"), folder)
-    return activity_by_day_and_type(gold.read_gold(spark, child(folder, flows.GOLD)))
+    return activity_by_day_and_type(open_star(spark, child(folder, flows.GOLD)))
 
 
 def scheduled_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a lake that was refreshed at the end of every week in which raw files arrived."""
-    raw = read_table(spark, data_dir, "bronze_txns")
+    raw, bronze = read_table(spark, data_dir, "bronze_txns"), table_path(spark, data_dir, "bronze_txns")
     lake = flows.GrowingLake(spark, scratch_folder(spark, "lake"))
     mondays = raw.agg(F.collect_set(F.trunc(day_of("arrived_at"), "week"))).first()[0]
     for monday in sorted(mondays):
-        lake.refresh(raw, cut_off=datetime.combine(monday + timedelta(weeks=1), time.min))
+        lake.refresh(bronze, cut_off=datetime.combine(monday + timedelta(weeks=1), time.min))
     names = lake.silver.processed_files().groupBy(LOAD).agg(F.count_distinct("source_file").alias("files"))
     figures = ["files", "rows_read", "facts_added", "amount_added", "accounts_added", "types_added", "facts_total"]
     runs = lake.run_log().drop("files").join(names, LOAD)

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.columns import computed_once
+from tallylake.functions.columns import computed_once, named
 from tallylake.functions.records import is_complete, is_well_formed, record_day
 from tallylake.plans import cleaning
 from tallylake.schemas import DAY, RECORD, RECORD_FIELDS, SILVER
 from tallylake.sources.csv_files import read_raw
+from tallylake.sources.inputs import identity_of
 from tallylake.sources.journal import Entry, Journal
 from tallylake.sources.storage import child
 from tallylake.sources.tables import read_if_present, replace_days, store, write_table
@@ -39,21 +41,22 @@ def build_silver(
 ) -> dict[str, int]:
     """Clean raw Parquet or header CSV records into Silver, replacing earlier output.
 
-    Returns how many records each stage left, as counted while Silver is written. The raw data is shuffled
-    once, and read a second time only if it has malformed rows, which go to the quarantine with the reason.
+    Returns how many records each stage left, as counted while Silver is written. The raw data is read and
+    shuffled once: a malformed row travels whole next to its record, and goes to the quarantine with the reason.
     """
     raw = read_raw(spark, raw_location, file_format)
-    funnel = Observation()
-    records = raw.groupBy(*RECORD_FIELDS).agg(F.count("*").alias("copies"))
-    judged = records.withColumns({"complete": is_complete(), "well_formed": is_well_formed()})
-    usable = judged.observe(funnel, *cleaning.funnel_counts()).where(F.col("complete") & F.col("well_formed"))
-    silver = cleaning.as_silver(usable, money_type=money_type)
-    write_table(cleaning.with_amount_log(silver) if amount_log else silver, silver_folder)
-
-    counts = funnel.get
-    suspects = raw if counts["rows_valid"] < counts["rows_distinct"] else raw.limit(0)
-    write_table(cleaning.malformed_rows(suspects), quarantine_folder)
-    return counts
+    judged = raw.select(*RECORD_FIELDS, *named(reject=computed_once(cleaning.as_reject(raw))))
+    records = judged.groupBy(*judged.columns).agg(F.count("*").alias("copies")).persist(StorageLevel.DISK_ONLY)
+    try:
+        funnel = Observation()
+        marked = records.withColumns({"complete": is_complete(), "well_formed": F.isnull("reject")})
+        usable = marked.observe(funnel, *cleaning.funnel_counts()).where(F.col("complete") & F.col("well_formed"))
+        silver = cleaning.as_silver(usable, money_type=money_type)
+        write_table(cleaning.with_amount_log(silver) if amount_log else silver, silver_folder)
+        write_table(records.dropna(subset=["reject"]).select("reject.*", "copies"), quarantine_folder)
+        return funnel.get
+    finally:
+        records.unpersist()
 
 
 def quarantine_rejects(raw: DataFrame, folder: str) -> DataFrame:
@@ -62,29 +65,38 @@ def quarantine_rejects(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def build_silver_in_slices(
-    raw: DataFrame, silver_folder: str, quarantine_folder: str, progress_folder: str, slice_days: int = 7
+    raw: DataFrame,
+    silver_folder: str,
+    quarantine_folder: str,
+    progress_folder: str,
+    slice_days: int = 7,
+    identity: str | None = None,
 ) -> list[Entry]:
     """Clean a raw history ``slice_days`` days at a time, so that no shuffle is larger than one slice.
 
     The usable records are first laid out by their own day, without a shuffle, so each slice reads only its
     share and copies of a record always meet. Finished days are journaled: a restart skips them, even with
     another slice length, and replaces what a stopped slice left. Returns the slices that this call did.
+
+    The job starts over when the ``identity`` of the input has changed. Without one, it is taken from the rows.
     """
     if slice_days < 1:
         raise ValueError("a slice must be at least one day long")
     spark = raw.sparkSession
     journal = Journal(spark, child(progress_folder, "journal"))
     staging = child(progress_folder, "records")
-    if journal.latest() is None:
-        journal.append(days=_stage_by_day(raw, staging, quarantine_folder))
+    identity, state = identity or identity_of(raw), journal.latest()
+    if state is None or state["input"] != identity:
+        # Staging replaces the records of the earlier input, so that one must not be resumed from here on.
+        journal.append(input=None, days=[], open_days=[])
+        state = journal.append(input=identity, days=[], open_days=_stage_by_day(raw, staging, quarantine_folder))
 
-    staged, *finished = journal.entries()
-    open_days = sorted(set(staged["days"]) - {day for entry in finished for day in entry["days"]})
     slices = []
-    for days in batched(open_days, slice_days):
+    for days in batched(state["open_days"], slice_days):
         records = spark.read.schema(RECORD).parquet(*(child(staging, f"day={day}") for day in days))
         written = replace_days(cleaning.as_silver(cleaning.distinct_records(records)), silver_folder, rows=F.count("*"))
-        slices.append(journal.append(days=days, **written))
+        state = journal.append(input=identity, days=days, open_days=state["open_days"][len(days) :], **written)
+        slices.append({"days": state["days"], **written})
     return slices
 
 
@@ -100,7 +112,8 @@ def backfill_days(raw: DataFrame, silver_folder: str, first_day: date, last_day:
 
 def _stage_by_day(raw: DataFrame, staging: str, quarantine_folder: str) -> list[date]:
     """Malformed rows are staged too, without a day, so that the raw history is read just once."""
-    dated = raw.where(is_complete()).withColumn("day", computed_once(F.when(is_well_formed(), record_day())))
+    day = computed_once(F.when(is_well_formed(), record_day()))
+    dated = raw.where(is_complete() | cleaning.is_broken_line(raw)).withColumn("day", day)
     staged = write_table(dated, staging, partition_by=["day"], days=F.collect_set("day"))
     undated = read_if_present(raw.sparkSession, staging, dated.schema).where(F.isnull("day")).drop("day")
     write_table(cleaning.malformed_rows(undated), quarantine_folder)

@@ -1,74 +1,130 @@
 """A Silver table that grows by the raw files that have arrived since the last run."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BinaryType, DateType, LongType, StringType, TimestampNTZType
 
 from tallylake.functions.clock import instant
+from tallylake.functions.columns import named
 from tallylake.functions.money import cents, total
 from tallylake.functions.records import DIGEST, record_day
 from tallylake.operators.lookup import lookup
 from tallylake.plans import cleaning
-from tallylake.schemas import DAY, LINE_POSITION, SILVER, schema_of
+from tallylake.schemas import BRONZE, DAY, SILVER, SILVER_COLUMNS, schema_of
 from tallylake.session import run_together
+from tallylake.sources import day_index
+from tallylake.sources.changes import Changes
+from tallylake.sources.inputs import STORED_FILES, read_files, stored_files
 from tallylake.sources.journal import Entry, Journal
-from tallylake.sources.storage import child
-from tallylake.sources.tables import LOAD, load_folder, read_loads, write_table
+from tallylake.sources.storage import child, exists
+from tallylake.sources.tables import load_folder, read_loads, small_table, write_table
 
-# A name that is used again at a later time is a new file.
+# A delivery. A name that is used again at a later time is a new one.
 FILES = schema_of(source_file=StringType(), arrived_at=TimestampNTZType())
-LOADED_ROWS = schema_of(schema_of(LINE_POSITION, **{DIGEST: BinaryType()}), SILVER)
+LOADED_ROWS = schema_of(schema_of(FILES, line_no=LongType(), **{DIGEST: BinaryType()}), SILVER)
+
+
+def open_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Any stored Silver table: flat, divided by day, or growing. Of a growing one only finished loads are read."""
+    growing = IncrementalSilver(spark, folder)
+    return growing.read().select(*SILVER_COLUMNS) if growing.is_started() else spark.read.parquet(str(folder))
+
+
+def of_deliveries(rows: DataFrame, deliveries: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that came with one of these deliveries, or with ``how="anti"`` the others."""
+    delivery = F.struct(*FILES.fieldNames()).alias("_delivery")
+    return lookup(rows.select("*", delivery), {"_delivery": deliveries.select(delivery)}, how).drop("_delivery")
 
 
 class IncrementalSilver:
-    """Silver rows by load, each with the file, line and digest of the record it came from.
+    """Silver rows by load, each with the delivery, line and digest of the record it came from.
 
-    The folder holds ``rows``, ``files`` (what was processed), ``quarantine`` and a ``journal``. A load counts
-    once it is in the journal; one that was stopped is invisible and is written again under the same number.
+    The folder holds ``rows``, ``files`` (the processed deliveries), ``inputs`` (the stored files that need not be
+    opened again), ``quarantine`` and a ``journal``. A load counts once it is in the journal; one that was stopped
+    is invisible and is written again under the same number.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.journal = Journal(spark, child(folder, "journal"))
+        self.withdrawals = Changes(spark, folder)
         self.quarantine_folder = child(folder, "quarantine")
-        self._rows_folder = child(folder, "rows")
+        self.rows_folder = child(folder, "rows")
+        self.withdrawn_folder = child(folder, "withdrawn_files")
         self._files_folder = child(folder, "files")
+        self._inputs_folder = child(folder, "inputs")
 
-    def last_load(self) -> int:
-        return len(self.journal)
+    def is_started(self) -> bool:
+        return exists(self.spark, self._files_folder)
 
-    def read(self, load: int | None = None) -> DataFrame:
-        """The rows of one load, or of all finished ones."""
-        return read_loads(self.spark, self._rows_folder, LOADED_ROWS, load or 1, load or self.last_load())
+    def loads(self) -> range:
+        return range(1, len(self.journal) + 1)
+
+    def read(self, loads: list[int] | None = None) -> DataFrame:
+        """The rows of some loads, or of all finished ones."""
+        self.withdrawals.require_ready()
+        return read_loads(self.spark, self.rows_folder, LOADED_ROWS, self.loads() if loads is None else loads)
+
+    def read_days(self, days: list[date]) -> DataFrame:
+        """Only the loads with these days are opened, and only their pages read."""
+        index = (self.journal.latest() or {}).get("day_index", {})
+        return self.read(day_index.loads_with(index, days)).where(F.col(DAY).isin(days))
 
     def processed_files(self) -> DataFrame:
-        """``source_file`` and ``arrived_at`` of every file taken so far, with the ``load`` that took it."""
-        return read_loads(self.spark, self._files_folder, FILES, 1, self.last_load())
+        """``source_file`` and ``arrived_at`` of every delivery so far, its records' ``days``, and its ``load``."""
+        return read_loads(self.spark, self._files_folder, schema_of(FILES, days=ArrayType(DateType())), self.loads())
+
+    def withdrawn_files(self) -> DataFrame:
+        return read_loads(self.spark, self.withdrawn_folder, FILES, range(1, self.withdrawals.finished() + 1))
 
-    def load(self, raw: DataFrame) -> Entry | None:
-        """Add the records of the unprocessed files in ``raw`` that no earlier load brought.
+    def load(self, bronze: str | DataFrame, cut_off: datetime | None = None) -> Entry | None:
+        """Add the records that no earlier load brought, from the new deliveries that arrived before ``cut_off``.
 
-        Returns the load's journal entry, or None if there are no new files.
+        Given the location of Bronze, a load opens only the stored files that earlier loads have not used up.
+        Returns the load's figures, or None if there are no new deliveries.
         """
-        earlier = self.journal.entries()
-        number = len(earlier) + 1
-        files = self._register_new_files(raw, number)
+        self.withdrawals.require_ready()
+        latest = self.journal.latest() or {"load": 0, "day_index": {}}
+        number = latest["load"] + 1
+        is_due = F.lit(True) if cut_off is None else F.col("arrived_at") < instant(cut_off)
+        raw, used_up = self._open(bronze, is_due)
+        files = self._register_new_files(raw.where(is_due), number)
         if files["files"] == 0:
             return None
-        arrivals = self._rows_of_new_files(raw, files, earlier)
-        added, _ = run_together(
+
+        # The span of names lets the scan skip pages: Spark hands Parquet no filter on zone-less times.
+        recent = raw.where(F.col("source_file").between(files["first_file"], files["last_file"]))
+        arrivals = of_deliveries(recent, read_loads(self.spark, self._files_folder, FILES, [number]))
+        stored = self.read_days(files.pop("days"))
+        added, *_ = run_together(
             self.spark,
-            lambda: self._write_new_records(arrivals, earlier),
+            lambda: self._write_new_records(arrivals, stored, number),
             lambda: write_table(cleaning.malformed_rows(arrivals), load_folder(self.quarantine_folder, number)),
+            lambda: write_table(used_up, load_folder(self._inputs_folder, number)),
         )
-        return self.journal.append(load=number, **files, **added)
+        index = day_index.with_load(latest["day_index"], number, added["days"])
+        return load_figures(self.journal.append(load=number, **files, **added, day_index=index))
+
+    def _open(self, bronze: str | DataFrame, is_due: Column) -> tuple[DataFrame, DataFrame]:
+        """The raw rows to look at, and the stored files that will have nothing left after this load."""
+        if isinstance(bronze, DataFrame):
+            return bronze, small_table(self.spark, [], STORED_FILES)
+        used = read_loads(self.spark, self._inputs_folder, STORED_FILES, self.loads())
+        unused = stored_files(self.spark, bronze).join(used, STORED_FILES.fieldNames(), "anti").collect()
+        if not unused:
+            return self._open(small_table(self.spark, [], BRONZE), is_due)
+        raw = read_files(self.spark, (file.path for file in unused), BRONZE)
+        waiting = raw.where(~is_due).select(F.col("_metadata.file_path").alias("uri")).distinct()
+        listed = small_table(self.spark, [file.asDict() for file in unused], STORED_FILES)
+        return raw, listed.join(waiting, "uri", "anti")
 
     def _register_new_files(self, raw: DataFrame, number: int) -> Entry:
-        files = raw.groupBy(*FILES.fieldNames()).agg(F.count("*").alias("row_count"))
+        files = raw.groupBy(*FILES.fieldNames()).agg(*named(row_count=F.count("*"), days=F.collect_set(record_day())))
         return write_table(
-            files.join(self.processed_files(), FILES.fieldNames(), "anti"),
+            files.join(self.processed_files().drop("days").union(self.withdrawn_files()), FILES.fieldNames(), "anti"),
             load_folder(self._files_folder, number),
             files=F.count("*"),
             rows_read=F.sum("row_count"),
@@ -76,37 +132,21 @@ class IncrementalSilver:
             last_file=F.max("source_file"),
             first_arrival=F.min("arrived_at"),
             last_arrival=F.max("arrived_at"),
+            days=F.array_distinct(F.flatten(F.collect_set(F.sort_array("days")))),
         )
 
-    def _rows_of_new_files(self, raw: DataFrame, files: Entry, earlier: list[Entry]) -> DataFrame:
-        """The span of arrivals picks the rows, unless an earlier load reaches into it.
-
-        The span of names is what lets the scan skip history: Spark hands Parquet no filter on zone-less times.
-        """
-        recent = raw.where(
-            F.col("source_file").between(files["first_file"], files["last_file"])
-            & F.col("arrived_at").between(instant(files["first_arrival"]), instant(files["last_arrival"]))
-        )
-        if all(datetime.fromisoformat(load["last_arrival"]) < files["first_arrival"] for load in earlier):
-            return recent
-        file = F.struct(*FILES.fieldNames()).alias("file")
-        return lookup(recent.select("*", file), {"file": self.processed_files().select(file)}, "anti").drop("file")
-
-    def _write_new_records(self, arrivals: DataFrame, earlier: list[Entry]) -> Entry:
+    def _write_new_records(self, arrivals: DataFrame, stored: DataFrame, number: int) -> Entry:
         """One shuffle both removes the copies among the arrivals and brings them to the stored digests."""
-        rows = cleaning.first_copies(arrivals)
-        if earlier:
-            rows = rows.join(self._possible_copies(arrivals, earlier), [DIGEST, DAY], "anti")
+        rows = cleaning.first_copies(arrivals).join(stored, [DIGEST, DAY], "anti")
         return write_table(
             rows.select(*LOADED_ROWS.fieldNames()).sortWithinPartitions(DAY),
-            load_folder(self._rows_folder, len(earlier) + 1),
+            load_folder(self.rows_folder, number),
             rows_added=F.count("*"),
             amount_added=total(cents("amount")),
             days=F.collect_set(DAY),
         )
 
-    def _possible_copies(self, arrivals: DataFrame, earlier: list[Entry]) -> DataFrame:
-        """Copies share their day, so only the loads with these days are opened, and only their pages read."""
-        days = arrivals.agg(F.collect_set(record_day())).first()[0]  # the range of valid steps bounds their number
-        loads = [load["load"] for load in earlier if set(load["days"]).intersection(map(str, days))]
-        return self.read().where(F.col(LOAD).isin(loads) & F.col(DAY).isin(days))
+
+def load_figures(entry: Entry) -> Entry:
+    """A journal entry without the state that it carries on to the next load."""
+    return {name: value for name, value in entry.items() if name != "day_index"}

@@ -67,8 +67,10 @@ class SilverMerger:
     def _prepare(self, raw: DataFrame, stored: DataFrame, number: int) -> Entry:
         incoming = cleaning.as_silver(cleaning.usable_rows(raw), keep=ARRIVAL_ORDER)
         delivered = raw.agg(F.collect_set(record_day())).first()[0]  # the range of valid steps bounds their number
+        # A stored row whose day was lost lies in the folder without a day.
+        concerned = stored.where(on_days([*delivered, None]) & day_of("txn_ts").isin(delivered))
         changes = write_table(
-            _changes(incoming, stored.where(day_of("txn_ts").isin(delivered))),
+            _changes(incoming, concerned),
             load_folder(self._changes_folder, number),
             inserted=count_where("is_new"),
             folders=F.array_distinct(F.flatten(F.collect_set("folders"))),

@@ -2,16 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.clock import day_of
 from tallylake.functions.columns import named
 from tallylake.functions.money import cents
 from tallylake.functions.text import canonical_type
 from tallylake.operators.lookup import lookup
 from tallylake.operators.numbering import number_rows
-from tallylake.schemas import FACT_COLUMNS, FLAG_COLUMNS, MONEY_COLUMNS
-from tallylake.sources.tables import read_table
+from tallylake.schemas import DAY, FACT_COLUMNS, FLAG_COLUMNS, MONEY_COLUMNS
 
 TYPE_TABLE, ACCOUNT_TABLE, FACT_TABLE = "transaction_type", "account", "transaction"
 ROLES = ("orig", "dest")
@@ -47,9 +47,9 @@ class Star(NamedTuple):
         return lookup(self.facts, {"type_id": wanted.where(F.col("type").isin(*types))}, "inner")
 
 
-def read_warehouse(spark: SparkSession, data_dir: str) -> Star:
-    """The warehouse tables of a data folder."""
-    return Star(*(read_table(spark, data_dir, name) for name in ("dwh_types", "dwh_accounts", "dwh_txns")))
+def with_day(facts: DataFrame) -> DataFrame:
+    """Add ``datetime``, by which stored facts are divided. It is null for facts without a time."""
+    return facts.withColumn(DAY, day_of("transaction_date_time"))
 
 
 def distinct_types(silver: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallylake.plans.keyed_tables import Dimension, Facts
 from tallylake.plans.star import ACCOUNT_TABLE, FACT_TABLE, TYPE_TABLE, Star
 from tallylake.schemas import ACCOUNTS, MONEY_COLUMNS, WAREHOUSE_FACTS, WAREHOUSE_TYPES
 from tallylake.session import run_together
+from tallylake.sources.changes import Changes
 from tallylake.sources.storage import child
 
 _FOREIGN_KEYS = ("orig_account_id", "dest_account_id", "type_id")
@@ -23,6 +24,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
+        self.changes = Changes(spark, folder)
         self.types = Dimension(spark, child(folder, TYPE_TABLE), WAREHOUSE_TYPES)
         self.accounts = Dimension(spark, child(folder, ACCOUNT_TABLE), ACCOUNTS)
         self.facts = Facts(spark, child(folder, FACT_TABLE), WAREHOUSE_FACTS)
@@ -31,7 +34,13 @@ class Warehouse:
         return self.facts.is_started()
 
     def read(self) -> Star:
-        return Star(self.types.read(), self.accounts.read(), self.facts.read())
+        """All tables with the ``load`` of each row, and the facts with their ``datetime``."""
+        return self.around(self.facts.read())
+
+    def around(self, facts: DataFrame) -> Star:
+        """Some of the facts with both dimensions."""
+        self.changes.require_ready()
+        return Star(self.types.read(), self.accounts.read(), facts)
 
     def adopt(self, existing: Star) -> None:
         """Start from a copy of an existing star."""
@@ -51,7 +60,7 @@ class Warehouse:
         added, stored, salts = run_together(
             self.spark,
             lambda: self._extend_dimensions(silver),
-            lambda: self._identities(self.facts.in_period_of(transactions)),
+            lambda: self._identities(self.facts.on_days_of(transactions)),
             lambda: count_salts(transactions.select(_figures()), [_FIGURES]),
         )
         unloaded = salted_join(self._with_ids(transactions).select("*", _figures()), stored, _IDENTITY, salts, "anti")
@@ -76,7 +85,7 @@ class Warehouse:
 
     def _identities(self, facts: DataFrame) -> DataFrame:
         """The distinct transactions among stored facts. Comparing by ids spares them a join for their texts."""
-        comparable = facts_with_smallest_ids(self.read()._replace(facts=facts))
+        comparable = facts_with_smallest_ids(self.around(facts))
         return comparable.select(*_FOREIGN_KEYS, _figures()).distinct()
 
 

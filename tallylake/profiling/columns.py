@@ -14,6 +14,7 @@ from tallylake.schemas import FIELD_WIDTHS, RECORD_FIELDS
 
 SUMMARY_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 LIKELY_TYPE_PERCENT = 99
+KIND_COUNTS = ("missing_count", "integer_count", "number_count", "text_count")
 # Possessive quantifiers keep the match linear on long texts.
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
@@ -96,18 +97,25 @@ def text_widths(rows: DataFrame, widths: Mapping[str, int] = FIELD_WIDTHS) -> Da
 
 def infer_types(rows: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """The type that fits all texts of a column (``inferred_type``) and over 99% of them (``likely_type``)."""
-    counts = ("missing_count", "integer_count", "number_count", "text_count")
-
-    def kind(name: str) -> str:
-        return f"""
-            case when coalesce(`{name}`, '') = '' then 0 when `{name}` rlike r'{INTEGER_PATTERN}' then 1
-                when `{name}` rlike r'{NUMBER_PATTERN}' then 2 else 3 end as `{name}`
-        """
 
     def figures(name: str) -> dict[str, Column]:
-        return {count: count_where(F.expr(f"`{name}` = {code}")) for code, count in enumerate(counts)}
+        return {count: count_where(F.expr(f"`{name}` = {kind}")) for kind, count in enumerate(KIND_COUNTS)}
+
+    kinds = rows.select(*(kind_of_text(name).alias(name) for name in columns))
+    return per_column(kinds, columns, figures).withColumns(fitting_types())
+
+
+def kind_of_text(name: str) -> Column:
+    """The place in ``KIND_COUNTS`` under which a text is counted."""
+    return F.expr(f"""
+        case when coalesce(`{name}`, '') = '' then 0 when `{name}` rlike r'{INTEGER_PATTERN}' then 1
+            when `{name}` rlike r'{NUMBER_PATTERN}' then 2 else 3 end
+    """)
+
 
-    _, integers, numbers, texts = map(F.col, counts)
+def fitting_types() -> dict[str, Column]:
+    """``inferred_type`` and ``likely_type`` from the columns ``KIND_COUNTS``."""
+    _, integers, numbers, texts = map(F.col, KIND_COUNTS)
     filled = integers + numbers + texts
     inferred = F.when((texts > 0) | (filled == 0), "string").when(numbers > 0, "double").otherwise("bigint")
     likely = (
@@ -115,8 +123,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> Data
         .when(100 * (integers + numbers) > LIKELY_TYPE_PERCENT * filled, "double")
         .otherwise("string")
     )
-    counted = per_column(rows.selectExpr(*map(kind, columns)), columns, figures)
-    return counted.withColumns({"inferred_type": inferred, "likely_type": likely})
+    return {"inferred_type": inferred, "likely_type": likely}
 
 
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:

@@ -168,3 +168,38 @@ select nameDest as name_dest, count(*) as estimated_count, sum(count(*)) over ()
 from bronze_txns where {filled("nameDest")} group by nameDest
 qualify 200 * estimated_count >= total_count
 """
+
+_CSV_FIELD = '("[^"]*"|[^",]*)'
+CSV_FIRST_LOOK_SQL = rf"""
+with trimmed as (
+    select source_file, line_no,
+        regexp_replace(if(line_no = 1, regexp_replace(line_text, '^\x{{FEFF}}', ''), line_text), '\r$', '') as line
+    from landing_lines
+), split as (
+    select *, case when regexp_full_match(line, '{_CSV_FIELD}(,{_CSV_FIELD})*')
+        then [replace(field, '"', '') for field in regexp_extract_all(line || ',', '{_CSV_FIELD},', 1)] end as fields
+    from trimmed
+), headers as (
+    select source_file, len(fields) as width, generate_subscripts(fields, 1)::int as ordinal,
+        unnest(fields) as column_name
+    from split where line_no = 1 and line <> ''
+), counted as (
+    select source_file, ordinal, column_name, count(v) as record_count, count(line_no) - count(v) as skipped_lines,
+        count(*) filter (v <> '') as filled_count, list(v order by line_no) filter (v is not null) as in_order,
+        count(*) filter (regexp_full_match(v, ' *[+-]?[0-9]{{1,18}} *')) as integers,
+        count(*) filter (regexp_full_match(v, {NUMBER})) as numbers
+    from (
+        select *, if(len(fields) = width, fields[ordinal], null) as v
+        from headers left join (select * from split where line_no > 1) using (source_file)
+    )
+    group by source_file, ordinal, column_name
+)
+select * exclude (in_order, integers, numbers),
+    case when filled_count = 0 or numbers < filled_count then 'string'
+        when integers < filled_count then 'double' else 'bigint' end as inferred_type,
+    case when integers > 0.99 * filled_count then 'bigint'
+        when numbers > 0.99 * filled_count then 'double' else 'string' end as likely_type,
+    list_aggregate(in_order[:5], 'string_agg', '|') as head_values,
+    list_aggregate(in_order[greatest(record_count - 4, 1):], 'string_agg', '|') as tail_values
+from counted
+"""

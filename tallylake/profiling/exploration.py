@@ -1,5 +1,6 @@
 """A first look at raw data: a preview, the analyst's working table and the written report."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.clock import step_time
 from tallylake.functions.columns import all_of, named
+from tallylake.functions.parsing import parse_field
 from tallylake.functions.records import record_time
 from tallylake.operators.quantiles import box_plot, distribution
 from tallylake.plans import cleaning
 from tallylake.profiling import columns, frequencies
+from tallylake.profiling.first_look import first_look, unreadable_files
 from tallylake.schemas import ARRIVAL_ORDER, LINE_POSITION, RECORD_FIELDS, TEXT_FIELDS, TYPED_FIELDS
 from tallylake.session import run_together
-from tallylake.sources.csv_files import read_raw
+from tallylake.sources.csv_files import LandedFiles, raw_format, read_lines
 from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import child
 from tallylake.sources.tables import store
@@ -58,10 +61,23 @@ def working_table(raw: DataFrame) -> DataFrame:
 def write_report(
     spark: SparkSession, raw_location: str, report_folder: str, file_format: str | None = None
 ) -> dict[str, DataFrame]:
-    """Profile raw data and write each section of the report as a small table. Returns the written sections."""
-    raw = read_raw(spark, raw_location, file_format)
+    """Profile raw data and write each section of the report as a small table. Returns the written sections.
 
-    def write_sections(**sections) -> dict[str, DataFrame]:
+    The raw data is read and parsed once, into a table of its texts and values from which each section takes only
+    its columns. CSV files with any header get a ``first_look``; those with the record fields get all sections.
+    """
+    if raw_format(spark, raw_location, file_format) == "csv":
+        lines = read_lines(spark, raw_location)
+        parsed = _parse(LandedFiles(lines).records().select(*RECORD_FIELDS))
+        looks = {"first_look": partial(first_look, lines), "unreadable_files": partial(unreadable_files, lines)}
+    else:
+        parsed = _parse(spark.read.parquet(str(raw_location)))
+        looks = {"column_types": partial(columns.infer_types, parsed)}
+        if set(ARRIVAL_ORDER) <= set(parsed.columns):
+            looks["preview"] = partial(preview, parsed)
+    typed = parsed.select(*(F.nullif(field, F.lit("")).alias(field) for field in TEXT_FIELDS), "values.*")
+
+    def write_sections(**sections: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         def write(name: str) -> DataFrame:
             return store(sections[name](), child(report_folder, name))
 
@@ -69,14 +85,15 @@ def write_report(
 
     def on_raw_rows() -> dict[str, DataFrame]:
         return write_sections(
-            overview=lambda: columns.gaps_by_stage(raw),
-            numeric_summary=lambda: columns.describe_numeric(cleaning.convert_types(raw), TYPED_FIELDS),
-            text_summary=lambda: columns.describe_text(raw, TEXT_FIELDS),
-            text_widths=lambda: columns.text_widths(raw),
+            overview=lambda: columns.gaps_by_stage(parsed),
+            numeric_summary=lambda: columns.describe_numeric(typed, TYPED_FIELDS),
+            text_summary=lambda: columns.describe_text(parsed, TEXT_FIELDS),
+            text_widths=lambda: columns.text_widths(parsed),
+            **looks,
         )
 
     def without_duplicates() -> dict[str, DataFrame]:
-        rows = materialize(cleaning.rename_to_silver(_typed_once(raw)).select("type", "amount", "is_fraud"))
+        rows = materialize(cleaning.rename_to_silver(typed.distinct()).select("type", "amount", "is_fraud"))
         return write_sections(
             class_shares=lambda: frequencies.class_shares(rows),
             type_frequencies=lambda: frequencies.type_frequencies(rows),
@@ -90,6 +107,12 @@ def write_report(
     return before | after
 
 
+def _parse(raw: DataFrame) -> DataFrame:
+    values = F.struct(*(parse_field(field).alias(field) for field in TYPED_FIELDS))
+    kept = [name for name in (*ARRIVAL_ORDER, *RECORD_FIELDS) if name in raw.columns]
+    return materialize(raw.select(*kept, values.alias("values")), "parsed")
+
+
 def _typed_once(raw: DataFrame) -> DataFrame:
     texts = {field: F.nullif(field, F.lit("")) for field in TEXT_FIELDS}
     return cleaning.distinct_records(cleaning.convert_types(raw).withColumns(texts))

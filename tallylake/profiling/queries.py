@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.money import usable_money
 from tallylake.functions.text import canonical_type
+from tallylake.lake import read_table, table_path
 from tallylake.operators.quantiles import box_plot
 from tallylake.plans import cleaning
 from tallylake.profiling import categories, columns, exploration, frequencies
+from tallylake.profiling.first_look import first_look
 from tallylake.schemas import MONEY_COLUMNS, TEXT_FIELDS, TYPED_FIELDS
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.tables import read_table, table_path
 
 PROFILE_PERCENTS = (1, 25, 50, 75, 99)
 
@@ -30,6 +31,11 @@ def head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.preview(read_table(spark, data_dir, "bronze_txns"))
 
 
+def csv_first_look(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, column types, and first and last values of each landed CSV file, whatever its header."""
+    return first_look(read_table(spark, data_dir, "landing_lines"))
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the valid steps, money values and flags in the raw records."""
     return columns.describe_numeric(cleaning.convert_types(read_table(spark, data_dir, "bronze_txns")), TYPED_FIELDS)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans.star import read_warehouse
+from tallylake.lake import read_stored, read_table, read_warehouse
 from tallylake.quality import raw_checks, readback, silver_checks, warehouse_checks
 from tallylake.schemas import TABLES
-from tallylake.sources.tables import read_table, table_path
 
 
 def bronze_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +65,5 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_readback_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and fill of every column of Silver and the warehouse, as the files themselves have them."""
     names = ("silver_txns", "dwh_txns", "dwh_accounts", "dwh_types")
-    tables = {name: spark.read.parquet(table_path(spark, data_dir, name)) for name in names}
+    tables = {name: read_stored(spark, data_dir, name) for name in names}
     return readback.check_tables(tables, TABLES)

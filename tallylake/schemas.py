@@ -92,6 +92,8 @@ SILVER = schema_of(
     datetime=DateType(),
 )
 SILVER_COLUMNS = tuple(SILVER.fieldNames())
+# The column in which raw rows from CSV keep a line that has not the fields of its header.
+BROKEN_LINE = "broken_line"
 # The Silver column that holds the day, by which stored tables are divided.
 DAY = "datetime"
 

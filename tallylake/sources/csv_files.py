@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallylake.functions.clock import utc_wall_clock
 from tallylake.functions.columns import named
 from tallylake.operators.lookup import lookup
-from tallylake.schemas import RECORD_FIELDS
+from tallylake.schemas import BROKEN_LINE, RECORD_FIELDS, schema_of
 from tallylake.sources.scratch import materialize
 from tallylake.sources.storage import first_file_name
 
@@ -15,25 +16,38 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 FIELD_PATTERN = r'"[^"]*+"|[^",]*+'
 LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN})){{{len(RECORD_FIELDS) - 1}}}\z"
 QUOTED_FIELD_PATTERN = r'(?<![^,])"[^"]*+"(?![^,])'
+# Spark notices a wrong number of fields only if it parses them all.
+CSV_OPTIONS = {"header": True, "enforceSchema": False, "columnNameOfCorruptRecord": BROKEN_LINE, "columnPruning": False}
 
 
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     """Trusted files that share one header, all fields as text. A file with another header fails the job.
 
-    For files from outside, use ``read_lines`` and ``LandedFiles``, which set bad input aside.
+    A line with too many or too few fields is kept whole in ``broken_line``, and its record fields are null.
+    For files from outside, use ``read_lines`` and ``LandedFiles``, which also check quotes and each header.
     """
-    return spark.read.csv(str(location), header=True, enforceSchema=False).select(*RECORD_FIELDS)
+    header = spark.read.csv(str(location), header=True).columns
+    schema = schema_of(**dict.fromkeys([*header, BROKEN_LINE], StringType()))
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(str(location)).select(*checked_fields())
+
+
+def checked_fields() -> list[Column]:
+    """The record fields and ``broken_line`` of rows that were read with ``CSV_OPTIONS``."""
+    fields = {field: F.when(F.isnull(BROKEN_LINE), F.col(field)) for field in RECORD_FIELDS}
+    return [*named(**fields), F.col(BROKEN_LINE)]
+
+
+def raw_format(spark: SparkSession, location: str, file_format: str | None = None) -> str:
+    """``parquet`` or ``csv``. Without a given format, the name of the first file decides."""
+    if file_format not in (None, "csv", "parquet"):
+        raise ValueError(f"unknown file format: {file_format}")
+    return file_format or ("csv" if "csv" in first_file_name(spark, location).lower().split(".")[-2:] else "parquet")
 
 
 def read_raw(spark: SparkSession, location: str, file_format: str | None = None) -> DataFrame:
-    """Raw records from ``parquet`` or ``csv``. Without a format, the name of the first file decides."""
-    if file_format is None:
-        file_format = "csv" if "csv" in first_file_name(spark, location).lower().split(".")[-2:] else "parquet"
-    if file_format == "csv":
-        return read_csv_records(spark, location)
-    if file_format == "parquet":
-        return spark.read.parquet(str(location))
-    raise ValueError(f"unknown file format: {file_format}")
+    """Raw records in either ``raw_format``."""
+    is_csv = raw_format(spark, location, file_format) == "csv"
+    return read_csv_records(spark, location) if is_csv else spark.read.parquet(str(location))
 
 
 def file_arrival() -> Column:
@@ -68,8 +82,7 @@ class LandedFiles:
 
     def __init__(self, lines: DataFrame):
         self._origin = [name for name in lines.columns if name != "line_text"]
-        text = F.col("line_text")
-        lines = lines.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+        lines = lines.withColumn("text", bare_line())
         self._lines = lookup(lines, {"source_file": materialize(_valid_headers(lines), "headers")})
 
     def records(self) -> DataFrame:
@@ -96,11 +109,28 @@ class LandedFiles:
         return bad.select(*self._origin, "line_text", reason.alias("reason"))
 
 
+def bare_line() -> Column:
+    """``line_text`` without a closing carriage return, and line 1 without a byte-order mark."""
+    text = F.col("line_text")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")).otherwise(text)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether a line is made of fields, however many."""
+    return ~line.contains('"') | line.rlike(rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z")
+
+
+def line_values(line: Column) -> Column:
+    """The fields of a well-quoted line, without their quotes."""
+    unquoted = F.transform(_fields(line), lambda field: F.btrim(field, F.lit('"')))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
 def _valid_headers(lines: DataFrame) -> DataFrame:
     """For each file with a valid header, the ``positions`` of the record fields in its lines."""
-    header = F.regexp_replace("text", rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.transform(_fields(header), lambda name: F.btrim(name, F.lit('"')))
-    headers = lines.where((F.col("line_no") == 1) & _is_good(header)).select("source_file", names.alias("names"))
+    first_lines = lines.where((F.col("line_no") == 1) & _is_good(F.col("text")))
+    headers = first_lines.select("source_file", line_values(F.col("text")).alias("names"))
     positions = [(F.array_position("names", field) - 1).cast("int").alias(field) for field in RECORD_FIELDS]
     complete = headers.where(F.sort_array("names") == F.lit(sorted(RECORD_FIELDS)))
     return complete.select("source_file", F.struct(*positions).alias("positions"))

@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.storage import write_bytes
+from tallylake.sources.storage import full_uri, write_bytes
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -28,5 +28,5 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     location = scratch_folder(spark, "tallylake") + ".zip"
     write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    spark.sparkContext.addPyFile(full_uri(spark, location))
     _supplied.add(spark.sparkContext)

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and host that Spark takes it to have."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def size(spark: SparkSession, location: str) -> int:
     file_system, path = _open(spark, location)
     return file_system.getFileStatus(path).getLen()

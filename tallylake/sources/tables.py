@@ -1,6 +1,7 @@
 """Parquet tables: whole, divided by day, or grown by numbered loads."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
 from tallylake.functions.columns import named
-from tallylake.schemas import DAY, LAKE_TABLES, TABLES, schema_of
+from tallylake.schemas import DAY, schema_of
 from tallylake.session import shuffle_partitions
 from tallylake.sources.storage import child, exists, list_names
 
@@ -18,17 +19,6 @@ LOAD = "load"
 MIN_DAY_PARTITIONS = 256
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder: as ``<name>.parquet``, or as a layer if the folder is a built lake."""
-    path = child(data_dir, f"{name}.parquet")
-    return path if name not in LAKE_TABLES or exists(spark, path) else child(data_dir, LAKE_TABLES[name])
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of a data folder, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(spark, data_dir, name))
-
-
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The declared columns of the table in ``folder``, or no rows while nothing has been written there."""
     if exists(spark, folder):
@@ -42,9 +32,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def small_table(spark: SparkSession, rows: Sequence[dict[str, Any]], ddl: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: StructType | str) -> DataFrame:
     """A few rows of results as a frame. Going through Arrow keeps them in the plan instead of in a Python task."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
@@ -59,11 +49,13 @@ def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Da
     return frame.sparkSession.read.schema(frame.schema).parquet(str(folder)).select(*frame.columns)
 
 
-def replace_days(frame: DataFrame, folder: str, **figures: Column) -> dict[str, Any]:
+def replace_days(
+    frame: DataFrame, folder: str, partition_by: Sequence[str] = (DAY,), **figures: Column
+) -> dict[str, Any]:
     """Replace the folders of the days that occur in ``frame`` and leave all other days as they are."""
     if any(name.startswith("part-") for name in list_names(frame.sparkSession, folder)):
         raise ValueError(f"the table in {folder} is not divided by day")
-    return _write(_by_day(frame), folder, [DAY], "dynamic", figures)
+    return _write(_by_day(frame), folder, partition_by, "dynamic", figures)
 
 
 def write_days(frame: DataFrame, folder: str) -> None:
@@ -71,21 +63,34 @@ def write_days(frame: DataFrame, folder: str) -> None:
     write_table(_by_day(frame), folder, [DAY])
 
 
+def day_folder(folder: str, day: date | str) -> str:
+    return child(folder, f"{DAY}={day}")
+
+
+def read_days(spark: SparkSession, folder: str, schema: StructType, days: Iterable[date | str]) -> DataFrame:
+    """Some days of a table with a folder per day. The files of other days are not even listed."""
+    present = {child(folder, name) for name in list_names(spark, folder)}
+    return _read_folders(spark, folder, schema, sorted(present.intersection(day_folder(folder, day) for day in days)))
+
+
 def load_folder(folder: str, load: int) -> str:
     """Where one load of a growing table lies. Writing a load again replaces it, so retries add nothing."""
     return child(folder, f"{LOAD}={load}")
 
 
-def read_loads(spark: SparkSession, folder: str, schema: StructType, first: int, last: int) -> DataFrame:
-    """The loads ``first`` to ``last`` of a growing table, with their number in the column ``load``.
+def read_loads(spark: SparkSession, folder: str, schema: StructType, loads: Iterable[int]) -> DataFrame:
+    """Some loads of a growing table, with their number in the column ``load``.
 
-    Only their folders are listed, so older loads cost nothing and one that is being written does no harm.
+    Only their folders are listed, so other loads cost nothing and one that is being written does no harm.
     """
-    schema = schema_of(schema, **{LOAD: IntegerType()})
-    folders = [load_folder(folder, load) for load in range(first, last + 1)]
+    folders = [load_folder(folder, load) for load in loads]
+    return _read_folders(spark, folder, schema_of(schema, **{LOAD: IntegerType()}), folders)
+
+
+def _read_folders(spark: SparkSession, table_folder: str, schema: StructType, folders: list[str]) -> DataFrame:
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", str(folder)).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", str(table_folder)).parquet(*folders).select(*schema.names)
 
 
 def _by_day(frame: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallylake.functions.columns import named
-from tallylake.schemas import BRONZE, RECORD, RECORD_FIELDS
+from tallylake.schemas import BROKEN_LINE, BRONZE, RECORD, schema_of
 from tallylake.session import session_settings
-from tallylake.sources.csv_files import file_arrival
+from tallylake.sources.csv_files import CSV_OPTIONS, checked_fields, file_arrival
 from tallylake.sources.storage import child
 from tallylake.sources.tables import read_if_present
 
@@ -56,9 +56,10 @@ class StreamJob:
             return self.read(BRONZE)
         if self.raw_format != "csv":
             raise ValueError(f"unknown file format: {self.raw_format}")
-        records = self._reader(RECORD).csv(str(self.source), header=True, enforceSchema=False)
+        schema = schema_of(RECORD, **{BROKEN_LINE: StringType()})
+        records = self._reader(schema).options(**CSV_OPTIONS).csv(str(self.source))
         origin = named(source_file="_metadata.file_path", line_no=F.lit(None).cast("long"), arrived_at=file_arrival())
-        return records.select(*origin, *RECORD_FIELDS)
+        return records.select(*origin, *checked_fields())
 
     def folder(self, table: str) -> str:
         return child(self.output, table)

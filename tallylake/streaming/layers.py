@@ -1,17 +1,30 @@
 """Keeping Bronze and Silver current while records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, TimestampNTZType
 
-from tallylake.functions.clock import micros, within_a_day_after
+from tallylake.functions.clock import DAY_MICROS, micros, within_a_day_after
 from tallylake.functions.records import DIGEST, record_time
 from tallylake.plans import cleaning
 from tallylake.schemas import ARRIVAL_ORDER, DAY, FEED, RECORD, SILVER, schema_of
+from tallylake.session import run_together
 from tallylake.sources.feed import DEAD, LANDED, decode_messages
-from tallylake.sources.storage import child
-from tallylake.sources.tables import load_folder, read_if_present, store, write_table
+from tallylake.sources.journal import Journal
+from tallylake.sources.storage import child, exists
+from tallylake.sources.tables import (
+    LOAD,
+    day_folder,
+    load_folder,
+    read_days,
+    read_if_present,
+    replace_days,
+    write_table,
+)
 from tallylake.streaming.duplicates import once_each, thin_copies
 from tallylake.streaming.job import StreamJob
 
@@ -20,6 +33,8 @@ SILVER_TABLE, DIVERTED_TABLE, REPAIRED_TABLE, QUARANTINE_TABLE = "silver", "dive
 DIGESTED_SILVER = schema_of(SILVER, **{DIGEST: BinaryType()})
 LANDED_MESSAGES = schema_of(schema_of(message_id=LongType(), received_at=TimestampNTZType()), RECORD)
 
+_BATCHES, _REPAIRS = "batches", "repairs"
+
 
 def start_feed_to_bronze(job: StreamJob) -> list[StreamingQuery]:
     """Land each broker message once: decoded in ``bronze``, or with its payload in ``dead_messages``."""
@@ -51,33 +66,74 @@ def start_silver(job: StreamJob) -> list[StreamingQuery]:
 def start_bounded_silver(job: StreamJob) -> list[StreamingQuery]:
     """Clean with bounded state: rows that come 0 to 24 hours after their time go to ``silver`` once each.
 
-    All other rows go to ``diverted``, with their file and line, for ``repair_diverted``. Files must be read
-    in order of arrival. The watermark follows the arrival time, which a wrongly dated record cannot push
-    ahead. On-time copies arrive within 24 hours of each other, so after that a record can be forgotten.
+    All other rows go to ``diverted``, with their file and line, for ``repair_diverted``. The watermark follows
+    the arrival time, which a wrongly dated record cannot push ahead. On-time copies arrive within 24 hours of each
+    other, so after that a record can be forgotten. The rows of a file that is read a day or more out of order are
+    diverted too, since their copies may be forgotten already. Both tables have a folder per day and batch.
     """
     raw = job.read_raw()
-    # Deciding on the step alone leaves the other fields of a row to be checked by one branch only.
-    on_time = within_a_day_after("arrived_at", record_time()).eqNullSafe(True)
     # Watermarks refuse zone-less timestamps, so the wall clock is read as UTC.
-    punctual = raw.where(on_time).withColumn("clock", F.timestamp_micros(micros("arrived_at")))
+    punctual = raw.where(_is_on_time()).withColumn("clock", F.timestamp_micros(micros("arrived_at")))
     thinned = thin_copies(cleaning.silver_with_digest(punctual, keep=["clock"]), [DIGEST])
     silver = thinned.withWatermark("clock", "24 hours").dropDuplicatesWithinWatermark([DIGEST]).drop("clock")
-    return [
-        job.append_to(SILVER_TABLE, silver),
-        job.append_to(DIVERTED_TABLE, cleaning.silver_with_digest(raw.where(~on_time), keep=ARRIVAL_ORDER)),
-        job.append_to(QUARANTINE_TABLE, cleaning.malformed_rows(raw)),
-    ]
+    # One query carries both, so that the raw rows are judged by the batch whose watermark may have dropped them.
+    both = silver.select(F.struct("*").alias("silver")).unionByName(raw.select(F.struct("*").alias("raw")), True)
+    return [job.for_each_batch(SILVER_TABLE, both, partial(_write_routes, job))]
 
 
 def repair_diverted(spark: SparkSession, output: str) -> DataFrame:
-    """In a stream's ``output``, write each diverted record that ``silver`` lacks to ``repaired``, and return those.
+    """In a stream's ``output``, keep each diverted record that ``silver`` lacks in ``repaired``, and return that table.
 
-    Together the two tables then equal the batch job's result. Run it as often as needed, also beside the
-    stream: each run replaces the one before, so a record whose on-time copy has come since is not kept twice.
+    Together the two tables then equal the batch job's result. Run it as often as needed, also beside the stream.
+    It redoes only the days that batches have touched since its last run, so a record whose on-time copy has come
+    since is not kept twice.
     """
+    repairs, folder = Journal(spark, child(output, _REPAIRS)), child(output, REPAIRED_TABLE)
+    done = (repairs.latest() or {"batches": 0})["batches"]
+    batches = Journal(spark, child(output, _BATCHES)).entries(skip=done)
+    days = {day for batch in batches for day in batch["days"]}
     silver, diverted = (
-        read_if_present(spark, child(output, table), DIGESTED_SILVER) for table in (SILVER_TABLE, DIVERTED_TABLE)
+        read_days(spark, child(output, table), DIGESTED_SILVER, days) for table in (SILVER_TABLE, DIVERTED_TABLE)
     )
-    days = diverted.agg(F.collect_set(DAY)).first()[0]  # the range of valid steps bounds their number
-    lacking = diverted.dropDuplicates([DIGEST]).join(silver.where(F.col(DAY).isin(days)), DIGEST, "anti")
-    return store(lacking, child(output, REPAIRED_TABLE))
+    lacking = diverted.dropDuplicates([DIGEST]).join(silver, DIGEST, "anti")
+    filled_days = set(map(str, replace_days(lacking, folder, days=F.collect_set(DAY))["days"]))
+    for day in days - filled_days:
+        if exists(spark, day_folder(folder, day)):
+            write_table(lacking.drop(DAY).limit(0), day_folder(folder, day))
+    repairs.append(batches=done + len(batches))
+    return read_if_present(spark, folder, DIGESTED_SILVER)
+
+
+def _is_on_time() -> Column:
+    """Deciding on the step alone leaves the other fields of a row to be checked by one route only."""
+    return within_a_day_after("arrived_at", record_time()).eqNullSafe(True)
+
+
+def _write_routes(job: StreamJob, batch: DataFrame, number: int) -> None:
+    """Each batch journals its days and the latest on-time arrival so far, a day before which the watermark stands."""
+    journal = Journal(job.spark, job.folder(_BATCHES))
+    journaled = len(journal)
+    if journaled not in (number, number + 1):
+        raise ValueError(f"the output in {job.output} does not belong to the progress in {job.progress}")
+    latest = journal.entries(skip=number - 1)[0]["latest_arrival"] if number else DAY_MICROS
+
+    def write(table: str, rows: DataFrame) -> list[date]:
+        numbered = rows.withColumn(LOAD, F.lit(number))
+        return replace_days(numbered, job.folder(table), [DAY, LOAD], days=F.collect_set(DAY))["days"]
+
+    batch.persist()
+    try:
+        silver, raw = (batch.dropna(subset=[name]).select(f"{name}.*") for name in ("silver", "raw"))
+        on_time_arrival = F.when(_is_on_time(), micros("arrived_at"))
+        new_latest = raw.agg(F.greatest(F.max(on_time_arrival), F.lit(latest))).first()[0]
+        unplaced = raw.where(F.coalesce(on_time_arrival <= latest - DAY_MICROS, F.lit(True)))
+        silver_days, diverted_days, _ = run_together(
+            batch.sparkSession,
+            lambda: write(SILVER_TABLE, silver),
+            lambda: write(DIVERTED_TABLE, cleaning.silver_with_digest(unplaced, keep=ARRIVAL_ORDER)),
+            lambda: write_table(cleaning.malformed_rows(raw), load_folder(job.folder(QUARANTINE_TABLE), number)),
+        )
+    finally:
+        batch.unpersist()
+    if journaled == number:
+        journal.append(latest_arrival=new_latest, days=sorted({*silver_days, *diverted_days}))

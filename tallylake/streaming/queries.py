@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.lake import read_table, table_path
 from tallylake.models import classifier
 from tallylake.models.store import save_model
 from tallylake.schemas import FEED, SILVER, SILVER_COLUMNS
 from tallylake.sources.feed import DEAD, LANDED
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.tables import read_table, table_path
 from tallylake.streaming import alerts, layers, live_tables
 from tallylake.streaming.job import Start, StreamJob
 from tallylake.streaming.replay import replay, replay_in_order

@@ -50,8 +50,8 @@ class UpsertTable:
         self._journal.append(batch=batch, base=base)
 
     def _as_of(self, batch: int, base: int) -> DataFrame:
-        versions = read_loads(self.spark, self._bases, self.schema, max(base, 0), base).unionByName(
-            read_loads(self.spark, self._changes, self.schema, base + 1, batch)
+        versions = read_loads(self.spark, self._bases, self.schema, [base] if base >= 0 else []).unionByName(
+            read_loads(self.spark, self._changes, self.schema, range(base + 1, batch + 1))
         )
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", LOAD)

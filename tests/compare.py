@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame
 
 from tallylake.schemas import TABLES
 
+# The types that Spark names differently.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the tables of a data folder."""
+
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names with their types, and the rows, of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"create view {name} as select * from read_parquet('{files}')")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = [SPARK_TYPES.get(name, name.lower()) for name in map(str, result.types)]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -28,7 +32,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
+    assert frame.dtypes == columns, set(frame.dtypes) ^ set(columns)
     assert_same_rows(rows_of(frame), expected)
 
 

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallylake.lake import read_table
 from tallylake.models import classifier
 from tallylake.models.store import save_model
 from tallylake.session import build_session, session_settings
-from tallylake.sources.tables import read_table
 from tests.odd_tables import write_odd_tables, write_tables
 from tests.support import AS_IF_LARGE
 

@@ -5,10 +5,10 @@ from datetime import date, datetime
 
 import pytest
 
+from tallylake.lake import read_table
 from tallylake.plans import cleaning
 from tallylake.plans.silver import build_silver, quarantine_rejects, read_silver
 from tallylake.schemas import BRONZE, FLAG_FIELDS, MONEY_FIELDS, RECORD, RECORD_FIELDS, SILVER, TEXT_FIELDS
-from tallylake.sources.tables import read_table
 from tests.compare import assert_same_frames, rows_of
 from tests.support import at, frame, raw_file, record, silver_row
 

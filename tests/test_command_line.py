@@ -8,8 +8,8 @@ import pytest
 
 from tallylake.catalog import all_queries
 from tallylake.cli import main
-from tallylake.sources.tables import table_path
-from tests.support import csv_text, record
+from tallylake.lake import table_path
+from tests.support import csv_text, record, stopped_before_journaling
 
 
 @pytest.fixture
@@ -45,8 +45,6 @@ def test_clean_model_and_report(run, rows_in):
 
 def test_land_and_keep_current(run, rows_in):
     assert run("land @landed @bronze @bad-lines")["records"] == 4
-    assert run("refresh @bronze @lake 2999-01-01T00:00")[0]["facts_total"] == 2
-    assert run("load-silver @bronze @lake/silver") is None
     assert len(run("clean-in-slices @bronze @silver @quarantine @slices --days 1")) == 2
     assert run("backfill @landed @silver 2025-01-02 2025-01-09") == ["2025-01-02"]
     assert run("merge @bronze @silver @merges")["unchanged"] == 2
@@ -54,6 +52,27 @@ def test_land_and_keep_current(run, rows_in):
     assert rows_in("rejects") == 2
 
 
+def test_every_job_reads_a_growing_lake_by_its_location(run, rows_in, tmp_path):
+    run("land @landed @bronze/delivery=1 @bad-lines")
+    assert run("refresh @bronze @lake 2999-01-01T00:00")[0]["facts_total"] == 2
+    assert run("load-silver @bronze @lake/silver") is None
+    (tmp_path / "later.csv").write_text(csv_text(record(step="5")))
+    run("land @later.csv @bronze/delivery=2 @bad-lines")
+    with stopped_before_journaling(lambda entry: True):
+        run("load-silver @bronze @lake/silver")
+
+    assert run("load-gold @lake/silver @warehouse")["transaction"] == 2
+    assert run("model @lake/silver @gold")["transaction"] == 2
+    assert run("sync-labels @lake/silver @warehouse")["confirmed"] == 2
+    assert run("export-days @lake/gold @days 2025-01-02 2025-01-09") == {"facts": 1}
+    run("train @lake/silver @models")
+    for name in ("class_distribution", "fraud_indicators"):
+        run(f"query {name} @lake --output @result")
+        assert rows_in("result") == 2
+    assert run("withdraw @bronze @lake/silver @bronze/delivery=1") == {"reassigned": 0, "removed": 2}
+    assert run(f"clean-sources @all @bad-records all:parquet:{tmp_path}/bronze")["all"]["read"] == 5
+
+
 def test_stream_and_repair(run, rows_in):
     run("stream bounded-silver @landed @live @progress --raw-format csv")
     run("repair @live")

@@ -5,16 +5,18 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.dashboards.snapshot import AccountSnapshot
+from tallylake.lake import open_facts, open_star, read_warehouse, table_path
 from tallylake.operators.hash_ids import HashIds
-from tallylake.plans import expected_sql, gold, publish, queries
+from tallylake.plans import expected_sql, gold, label_sync, publish, queries
 from tallylake.plans.flows import GrowingLake, build_all_layers
 from tallylake.plans.key_merge import merge_keys
-from tallylake.plans.star import Star, read_warehouse
+from tallylake.plans.star import Star
 from tallylake.plans.warehouse import Warehouse
 from tallylake.quality.readback import schema_differences
 from tallylake.quality.warehouse_checks import integrity_checks
 from tallylake.schemas import ACCOUNTS, BRONZE, SILVER, WAREHOUSE_FACTS, WAREHOUSE_TYPES
-from tallylake.sources.tables import table_path
+from tallylake.sources.tables import replace_days
 from tests.compare import assert_matches_sql, assert_same_frames, rows_of
 from tests.support import (
     at,
@@ -75,7 +77,7 @@ def test_a_rebuild_replaces_all_three_tables(spark, sample_dir, odd_dir, tmp_pat
     for name, schema in gold.GOLD_SCHEMAS.items():
         stored = spark.read.parquet(str(tmp_path / name))
         assert (schema_differences(stored, schema), stored.count()) == ([], counts[name])
-    assert_matches_sql(gold.read_gold(spark, str(tmp_path)).facts, odd_dir, expected_sql.GOLD_STABLE_KEYS_SQL)
+    assert_matches_sql(open_star(spark, str(tmp_path)).facts, odd_dir, expected_sql.GOLD_STABLE_KEYS_SQL)
 
 
 def test_a_load_keeps_old_facts_and_gives_new_ones_unused_ids(spark, data_dir):
@@ -109,7 +111,7 @@ def test_a_stopped_load_adds_nothing_twice(spark, small_star, tmp_path):
     silver = frame(spark, rows, SILVER)
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.adopt(small_star)
-    with stopped_before_journaling(lambda entry: "earliest" in entry):
+    with stopped_before_journaling(lambda entry: "day_index" in entry):
         warehouse.load(silver)
     accounts = rows_of(warehouse.accounts.read())
     assert warehouse.facts.read().count() == 3
@@ -166,6 +168,9 @@ def test_the_whole_flow_does_not_redo_finished_layers(spark, tmp_path):
     }
     assert data_files(lake / "bronze") == bronze
 
+    (tmp_path / "landed" / "b.csv").write_text(csv_text(record(step="2")))
+    assert build_all_layers(spark, landed, str(lake))["gold"]["transaction"] == 3
+
 
 @pytest.mark.parametrize("last_step", ["silver_load", "facts_total"], ids=["before the facts", "before the log"])
 def test_a_periodic_run_catches_up_after_a_stop(spark, tmp_path, last_step):
@@ -180,3 +185,63 @@ def test_a_periodic_run_catches_up_after_a_stop(spark, tmp_path, last_step):
     assert lake.refresh(raw, at(300)) == []
     assert lake.gold.facts.read().count() == 4
     assert_sound_ids(lake.gold.read().facts_with_texts())
+
+
+def test_a_rebuild_that_stopped_between_dimensions_and_facts_cannot_be_read(spark, tmp_path):
+    silver, folder = str(tmp_path / "silver"), str(tmp_path / "gold")
+    frame(spark, [silver_row()], SILVER).write.parquet(silver)
+    gold.build_gold(spark, silver, folder)
+    frame(spark, [silver_row(type="CASH_IN")], SILVER).write.mode("append").parquet(silver)
+    with patch.object(gold, "_facts_with_hash_ids", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        gold.build_gold(spark, silver, folder)
+    for read in (lambda: open_star(spark, folder), lambda: read_warehouse(spark, str(tmp_path))):
+        with pytest.raises(RuntimeError, match="not ready"):
+            read()
+
+    gold.build_gold(spark, silver, folder)
+    assert read_warehouse(spark, str(tmp_path)).facts_of_types("TRANSFER").count() == 1
+
+
+@pytest.mark.parametrize(("dangling", "first_new"), [(9, 10), (2**63 - 1, 5), (2**62 - 2, 2**62 - 1)])
+def test_new_ids_are_dense_and_come_from_the_widest_free_range(spark, small_star, tmp_path, dangling, first_new):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.adopt_accounts(small_star._replace(facts=frame(spark, [fact(1, 1, dangling)], WAREHOUSE_FACTS)))
+    for codes in (10, 20):
+        warehouse.accounts.upsert(spark.range(codes, numPartitions=4).selectExpr("concat('M', id) as account_code"))
+    ids = sorted(row.account_id for row in warehouse.accounts.read().collect())
+    assert ids == [1, 2, 3, 4, *range(first_new, first_new + 20)]
+
+
+def test_a_snapshot_counts_a_late_fact_even_if_its_id_is_lower(spark, small_star, tmp_path):
+    folder = str(tmp_path / "gold")
+    Warehouse(spark, folder).adopt(small_star._replace(facts=frame(spark, [fact(2**63 - 1, 1, 2)], WAREHOUSE_FACTS)))
+    snapshot = AccountSnapshot(spark, str(tmp_path / "snapshot"))
+    snapshot.refresh(open_facts(spark, folder), at(100))
+    Warehouse(spark, folder).load(frame(spark, [silver_row(2), silver_row(150)], SILVER))
+    for cut_off in (at(200), None):
+        snapshot.refresh(open_facts(spark, folder), cut_off)
+        assert dict(rows_of(snapshot.read().select("account_id", "sent_count"))) == {1: 3, 2: 0}
+
+
+def test_a_label_sync_that_lost_a_day_while_replacing_it_is_completed(spark, small_star, tmp_path):
+    facts = [fact(1, 3, 2), fact(2, 1, 2, hours=2), fact(3, 1, 2, hours=None, is_fraud=None), fact(4, 1, 2, hours=50)]
+    labels = [silver_row(is_fraud=True), silver_row(2), silver_row(2, is_fraud=True), silver_row(None), silver_row(50)]
+    silver, warehouse = frame(spark, labels, SILVER), Warehouse(spark, str(tmp_path))
+    warehouse.adopt(small_star._replace(facts=frame(spark, facts, WAREHOUSE_FACTS)))
+    untouched = data_files(tmp_path / "transaction" / "load=0" / "datetime=2025-01-03")
+
+    def replace_a_part(rows, folder, partition_by):
+        replace_days(rows.where("transaction_id = 1"), folder, partition_by)
+        raise InterruptedError
+
+    with patch.object(label_sync, "replace_days", replace_a_part), pytest.raises(InterruptedError):
+        label_sync.sync_labels(warehouse, silver)
+    with pytest.raises(RuntimeError, match="not ready"):
+        open_star(spark, str(tmp_path))
+
+    assert label_sync.sync_labels(warehouse, silver) == {"confirmed": 3, "revised": 0, "disputed": 1}
+    stored = open_star(spark, str(tmp_path)).facts.select("transaction_id", "is_fraud")
+    assert sorted(rows_of(stored)) == [(1, True), (2, False), (3, False), (4, False)]
+    revised = label_sync.label_log(warehouse).where("status = 'revised'").drop("datetime", "status")
+    assert sorted(rows_of(revised)) == [(1, False, True, 1), (3, None, False, 1)]
+    assert untouched and untouched < data_files(tmp_path)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.lake import read_table
 from tallylake.models import classifier, evaluation, expected_sql, queries, segments
 from tallylake.models.classifier import BOOSTED_TREES, RANDOM_FOREST, Ensemble
 from tallylake.models.drift import feature_drift
@@ -14,7 +15,6 @@ from tallylake.models.examples import count_examples
 from tallylake.models.scoring import score_deliveries
 from tallylake.models.store import load_model, save_model
 from tallylake.schemas import SILVER
-from tallylake.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_frames, rows_of
 from tests.support import at, frame, roc_area, silver_row, stopped_before_journaling
 
@@ -34,6 +34,28 @@ def test_models_find_fraud_in_a_week_that_they_have_not_seen(spark, large_dir, e
     assert scores.where("is_fraud").agg(F.avg(F.col("predicted_fraud").cast("int"))).first()[0] > 0.75
 
 
+def test_histories_reach_a_model_that_finds_fraud_in_the_last_week(spark, large_dir):
+    assert roc_area(queries.fraud_history_model(spark, large_dir)) > 0.9
+
+
+def test_histories_know_no_fraud_of_the_held_out_week(spark, data_dir):
+    scores = queries.fraud_history_model(spark, data_dir)
+    assert_matches_sql(scores.drop("score", "predicted_fraud"), data_dir, expected_sql.HELD_OUT_HISTORIES_SQL)
+
+
+@pytest.mark.parametrize("ensemble", [classifier.FOREST, Ensemble(max_rows_per_class=1000)], ids=["all", "sampled"])
+def test_a_model_sees_a_limit_between_close_amounts(spark, ensemble):
+    amounts = [101_000.0 + 26 * step for step in range(8000)]
+    rows = frame(spark, [silver_row(amount=amount, is_fraud=amount > 200_000) for amount in amounts], SILVER)
+    model = classifier.train(rows.where("amount % 4 = 0"), ensemble)
+    assert roc_area(classifier.score(model, rows.where("amount % 4 != 0"))) > 0.95
+
+
+def test_the_chosen_model_is_a_good_one(spark, large_dir):
+    chosen = queries.fraud_model_selection(spark, large_dir).where("chosen")
+    assert chosen.agg(F.avg("roc_area")).first()[0] >= 0.9
+
+
 def test_every_row_gets_a_score_that_ignores_its_flags(spark, odd_dir, model_folder):
     rows = read_table(spark, odd_dir, "silver_txns")
     flipped = rows.withColumns({"is_fraud": ~F.col("is_fraud"), "is_flagged_fraud": F.lit(True)})
@@ -115,7 +137,7 @@ def test_selection_stores_the_best_candidate_and_skips_folds_without_fraud(spark
     assert type(load_model(spark, str(tmp_path)).stages[-1]).__name__ == "GBTClassificationModel"
 
 
-def test_importances_are_ranked_shares_that_point_to_emptied_accounts(spark, sample_dir):
+def test_importances_are_ranked_shares_that_point_to_emptied_accounts(spark, sample_dir, silver):
     ranking = sorted(queries.fraud_feature_importance(spark, sample_dir).collect())
     shares = [row.importance for row in ranking]
     assert [row.importance_rank for row in ranking] == list(range(1, len(ranking) + 1))
@@ -123,6 +145,8 @@ def test_importances_are_ranked_shares_that_point_to_emptied_accounts(spark, sam
     assert {row.subject for row in ranking} == {"transaction", "sender", "receiver"}
     (emptied,) = (row for row in ranking if row.feature == "share_of_orig_balance")
     assert emptied.importance_rank <= 5 and emptied.fraud_mean > emptied.other_mean
+    (amount,) = (row for row in ranking if row.feature == "amount")
+    assert amount.fraud_mean == pytest.approx(silver.where("is_fraud and abs(amount) < 1e16").toPandas().amount.mean())
 
 
 def test_drift_shows_in_the_features_that_moved_and_no_others(spark):

@@ -4,7 +4,8 @@ from collections import defaultdict
 from datetime import timedelta
 
 from tallylake.fraud.trails import money_trails
-from tallylake.plans.star import Star, read_warehouse
+from tallylake.lake import read_warehouse
+from tallylake.plans.star import Star
 from tallylake.schemas import ACCOUNTS, WAREHOUSE_FACTS, WAREHOUSE_TYPES
 from tests.compare import assert_same_rows, rows_of
 from tests.support import fact, frame

@@ -1,21 +1,36 @@
 """What the jobs must not read or shuffle, since a small table would never show the cost."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
+import pytest
+from pyspark.sql import DataFrameReader
+
+from tallylake import commands
+from tallylake.fraud import trails
 from tallylake.fraud.patterns import drained_accounts
-from tallylake.plans import gold, silver, silver_loads
-from tallylake.schemas import BRONZE
+from tallylake.lake import facts_between, read_table, table_path
+from tallylake.plans import gold, silver, silver_loads, silver_merge
+from tallylake.plans.star import Star
+from tallylake.profiling.exploration import write_report
+from tallylake.schemas import ACCOUNTS, BRONZE, SILVER, WAREHOUSE_FACTS, WAREHOUSE_TYPES
 from tallylake.session import session_settings
-from tallylake.sources.tables import read_table, table_path, write_table
-from tests.support import frame, plan_of, raw_file, record
+from tallylake.sources.tables import write_days, write_table
+from tests.support import fact, frame, plan_of, raw_file, record, silver_row
 
 
 def plans_written_by(module, job):
     """Run a job, and return the plan of each table that the module writes, by its location."""
-    with patch.object(module, "write_table", wraps=write_table) as writes:
+    plans = {}
+
+    def noting_plan(rows, folder, /, *arguments, **figures):
+        plans[folder] = plan_of(rows)
+        return write_table(rows, folder, *arguments, **figures)
+
+    with patch.object(module, "write_table", noting_plan):
         job()
-    return {call.args[1]: plan_of(call.args[0]) for call in writes.call_args_list}
+    return plans
 
 
 def shuffles(plan):
@@ -26,10 +41,41 @@ def pushed_filters(plan):
     return " ".join(re.findall(r"^PushedFilters: .*", plan, re.MULTILINE))
 
 
+def partition_filters(plan):
+    return " ".join(re.findall(r"^PartitionFilters: .*", plan, re.MULTILINE))
+
+
+def rows_read_by(spark, raw_location, job):
+    """Run a job, and count the rows that it takes from the Parquet table at this location, over all its scans."""
+    rows, read_parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def count(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    def counted_read(reader, *paths):
+        table = read_parquet(reader, *paths)
+        return table.mapInArrow(count, table.schema) if paths == (raw_location,) else table
+
+    with patch.object(DataFrameReader, "parquet", counted_read):
+        job()
+    return rows.value
+
+
+def test_cleaning_and_profiling_read_the_raw_data_once(spark, odd_dir, tmp_path):
+    raw = table_path(spark, odd_dir, "bronze_txns")
+    cleaned = rows_read_by(spark, raw, lambda: silver.build_silver(spark, raw, f"{tmp_path}/silver", f"{tmp_path}/bad"))
+    profiled = rows_read_by(spark, raw, lambda: write_report(spark, raw, f"{tmp_path}/report"))
+    assert cleaned == profiled == spark.read.parquet(raw).count()
+
+
 def test_cleaning_shuffles_the_records_once(spark, sample_dir, tmp_path):
     raw, output, quarantine = table_path(spark, sample_dir, "bronze_txns"), f"{tmp_path}/silver", f"{tmp_path}/bad"
-    plans = plans_written_by(silver, lambda: silver.build_silver(spark, raw, output, quarantine))
-    assert {location: shuffles(plan) for location, plan in plans.items()} == {output: 1, quarantine: 0}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = plans_written_by(silver, lambda: silver.build_silver(spark, raw, output, quarantine))
+    assert set(plans) == {output, quarantine}
+    assert all(shuffles(plan) == 1 and "InMemoryRelation" in plan for plan in plans.values())
 
 
 def test_the_facts_of_a_new_star_are_not_shuffled_however_large_the_accounts(spark, sample_dir, tmp_path):
@@ -40,11 +86,12 @@ def test_the_facts_of_a_new_star_are_not_shuffled_however_large_the_accounts(spa
     assert f"{tmp_path}/account" not in plans[f"{tmp_path}/transaction"]
 
 
-def test_a_later_load_skips_old_files_and_shuffles_each_side_once(spark, as_if_large, tmp_path):
+def test_a_later_load_skips_old_files_and_shuffles_each_side_once(spark, tmp_path):
     table = silver_loads.IncrementalSilver(spark, f"{tmp_path}/silver")
     for name, hours in (("day-1.csv", 2), ("day-2.csv", 26)):
         frame(spark, raw_file(name, hours, record()), BRONZE).write.mode("append").parquet(f"{tmp_path}/raw")
-        plans = plans_written_by(silver_loads, lambda: table.load(spark.read.parquet(f"{tmp_path}/raw")))
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans = plans_written_by(silver_loads, lambda: table.load(spark.read.parquet(f"{tmp_path}/raw")))
     plan = plans[f"{tmp_path}/silver/rows/load=2"]
     assert shuffles(plan) == 2
     assert "GreaterThanOrEqual(source_file,day-2.csv)" in pushed_filters(plan)
@@ -55,3 +102,27 @@ def test_the_search_for_emptied_accounts_filters_in_the_scan(spark, sample_dir):
     plan = plan_of(drained_accounts(read_table(spark, sample_dir, "silver_txns")))
     assert "LessThan(new_balance_orig,0.005)" in pushed_filters(plan)
     assert "balance_dest" not in plan
+
+
+def test_a_merge_compares_only_the_delivered_days(spark, tmp_path):
+    write_days(frame(spark, [silver_row(), silver_row(99)], SILVER), f"{tmp_path}/silver")
+    merger = silver_merge.SilverMerger(spark, f"{tmp_path}/silver", str(tmp_path))
+    plans = plans_written_by(silver_merge, lambda: merger.merge(frame(spark, raw_file("a.csv", 2, record()), BRONZE)))
+    assert re.findall(r"2025-\d+-\d+", partition_filters(plans[f"{tmp_path}/changes/load=1"])) == ["2025-01-01"]
+
+
+@pytest.mark.parametrize("write_gold", [commands.model, commands.load_gold])
+def test_a_dated_read_of_gold_opens_only_its_days(spark, tmp_path, write_gold):
+    rows = [silver_row(hours) for hours in (None, 23, 24, 71, 72)]
+    frame(spark, rows, SILVER).write.parquet(f"{tmp_path}/silver")
+    write_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold")
+    facts = facts_between(spark, f"{tmp_path}/gold", date(2025, 1, 2), date(2025, 1, 3))
+    assert re.findall(r"2025-\d+-\d+", partition_filters(plan_of(facts))) == ["2025-01-02", "2025-01-03"]
+    assert sorted(row.transaction_date_time for row in facts.collect()) == [row["txn_ts"] for row in rows[2:4]]
+
+
+def test_a_hop_of_a_money_trail_reads_only_the_days_of_its_frontier(spark):
+    facts = frame(spark, [fact(1, 1, 2, 30, is_fraud=True), fact(2, 2, 3, 50), fact(3, 3, 4, 500)], WAREHOUSE_FACTS)
+    star = Star(frame(spark, [(1, "TRANSFER")], WAREHOUSE_TYPES), frame(spark, [], ACCOUNTS), facts)
+    _, *hops = plans_written_by(trails, lambda: trails.money_trails(star)).values()
+    assert [set(re.findall(r"2025-01-(\d+)", partition_filters(plan))) for plan in hops] == [{"02", "03"}, {"03", "04"}]

@@ -12,14 +12,13 @@ from tallylake.accounts.statements import read_statement, write_statements
 from tallylake.dashboards.queries import approx_active_accounts
 from tallylake.dashboards.snapshot import AccountSnapshot
 from tallylake.functions.sql_terms import canonical
-from tallylake.plans.star import read_warehouse
+from tallylake.lake import read_table, read_warehouse, table_path
 from tallylake.profiling import categories, expected_sql, exploration
 from tallylake.profiling.queries import approx_amount_boxplot, approx_money_quantiles
 from tallylake.quality.readback import check_tables, schema_differences
 from tallylake.schemas import ACCOUNTS, RECORD
-from tallylake.sources.tables import read_table, table_path
 from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows, rows_of, run_sql
-from tests.support import at, frame, record, stopped_before_journaling
+from tests.support import at, csv_text, frame, record, stopped_before_journaling
 
 
 def assert_near_rank(estimate, values, fraction):
@@ -88,6 +87,8 @@ def test_the_report_summarises_all_raw_rows(spark, odd_dir, tmp_path):
         "numeric_summary": expected_sql.DESCRIBE_NUMERIC_SQL,
         "text_summary": expected_sql.DESCRIBE_TEXT_SQL,
         "text_widths": expected_sql.TEXT_WIDTH_CHECK_SQL,
+        "column_types": expected_sql.INFER_COLUMN_TYPES_SQL,
+        "preview": expected_sql.HEAD_AND_TAIL_SQL,
     }
     for section, sql in statements.items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / section)), odd_dir, sql)
@@ -105,6 +106,31 @@ def test_the_report_counts_classes_without_duplicates_and_plots_filled_amounts(s
     assert sorted(rows_of(boxes)) == [(False, 3, 3.0), (True, 1, 5.5)]
 
 
+def test_the_report_takes_a_first_look_at_csv_files_with_any_header(spark, tmp_path):
+    # The file with the unclosed quote is broken on purpose.
+    files = {"other.csv": 'id,"a,b"\n1,x\n2\n3.5,\n', "broken.csv": '"open\n1\n', "records.csv": csv_text(record())}
+    (tmp_path / "raw").mkdir()
+    for name, text in files.items():
+        (tmp_path / "raw" / name).write_text(text)
+    report = exploration.write_report(spark, str(tmp_path / "raw"), str(tmp_path / "report"))
+    assert sorted(rows_of(report["first_look"].where("source_file like '%other.csv'").drop("source_file"))) == [
+        (1, "id", 2, 1, 2, "double", "double", "1|3.5", "1|3.5"),
+        (2, "a,b", 2, 1, 1, "string", "string", "x|", "x|"),
+    ]
+    ((name, reason),) = rows_of(report["unreadable_files"])
+    assert name.endswith("broken.csv") and reason == "bad_quoting"
+    assert rows_of(report["class_shares"]) == [(False, 1, 1.0)]
+
+
+def test_a_snapshot_with_late_facts_equals_a_rebuild(spark, odd_dir, tmp_path):
+    facts = read_table(spark, odd_dir, "dwh_txns")
+    snapshot, rebuilt = (AccountSnapshot(spark, str(tmp_path / name)) for name in ("kept", "rebuilt"))
+    snapshot.refresh(facts.orderBy("transaction_id").limit(facts.count() // 2), at(500))
+    snapshot.refresh(facts)
+    rebuilt.refresh(facts)
+    assert_same_frames(snapshot.read().drop("refresh_status"), rebuilt.read().drop("refresh_status"))
+
+
 def test_stored_dictionaries_encode_later_rows(spark, tmp_path):
     first = frame(spark, [("b",), ("a",), ("b",), ("",), (None,)], "type string")
     categories.write_dictionaries(first, ["type"], str(tmp_path))

@@ -1,18 +1,21 @@
 """The jobs that grow and repair Silver: repeated, stopped and restarted."""
 
+import json
+import os
 from datetime import date
 from unittest.mock import patch
 
 import pytest
 
-from tallylake.plans import cleaning, silver_merge
-from tallylake.plans.silver import backfill_days, build_silver_in_slices, read_silver
-from tallylake.plans.silver_loads import IncrementalSilver
+from tallylake.plans import cleaning, silver_merge, withdrawal
+from tallylake.plans.multi_source import Source, build_silver_from_sources
+from tallylake.plans.silver import backfill_days, build_silver, build_silver_in_slices, read_silver
+from tallylake.plans.silver_loads import IncrementalSilver, open_silver
 from tallylake.plans.silver_merge import SilverMerger
-from tallylake.schemas import BRONZE, SILVER, SILVER_COLUMNS
+from tallylake.schemas import BRONZE, FEED, SILVER, SILVER_COLUMNS
 from tallylake.sources.tables import replace_days, write_days, write_table
 from tests.compare import assert_same_frames, rows_of
-from tests.support import data_files, frame, raw_file, record, silver_row, stopped_before_journaling
+from tests.support import at, csv_text, data_files, frame, raw_file, record, silver_row, stopped_before_journaling
 
 MONDAY = raw_file("monday.csv", 30, record(), record(step="25"), record(step="x"))
 TUESDAY = raw_file("tuesday.csv", 60, record(), record(step="2"), record(step="49"), record(step="49"))
@@ -26,7 +29,7 @@ def test_loads_take_each_file_and_each_record_once(spark, at_any_size, tmp_path)
 
     with stopped_before_journaling(lambda entry: entry["load"] == 2):
         table.load(frame(spark, MONDAY + TUESDAY, BRONZE))
-    assert table.read().count() == 2
+    assert open_silver(spark, str(tmp_path)).count() == 2
 
     everything = frame(spark, MONDAY + TUESDAY + OVERLOOKED, BRONZE)
     second = IncrementalSilver(spark, str(tmp_path)).load(everything)
@@ -51,6 +54,10 @@ def test_a_sliced_run_goes_on_after_its_last_finished_slice(spark, tmp_path):
     assert rows_of(spark.read.parquet(quarantine).select("line_no", "bad_fields")) == [(4, "step")]
     assert build_silver_in_slices(raw, silver, quarantine, progress) == []
 
+    more = raw.union(frame(spark, raw_file("late.csv", 99, record(step="7")), BRONZE))
+    assert build_silver_in_slices(more, silver, quarantine, progress) != []
+    assert_same_frames(read_silver(spark, silver), cleaning.clean(more))
+
 
 def test_a_backfill_replaces_only_days_that_get_new_rows(spark, tmp_path):
     kept = [silver_row(1, amount=1.0), silver_row(75), silver_row(None)]
@@ -98,3 +105,70 @@ def test_a_merge_reports_what_it_did(spark, tmp_path):
     report = merger.merge(frame(spark, MONDAY, BRONZE))
     assert (report["inserted"], report["updated"], report["unchanged"]) == (1, 1, 2)
     assert spark.read.parquet(merger.quarantine_folder).count() == 1
+
+
+def test_a_load_opens_no_file_that_earlier_loads_used_up(spark, tmp_path):
+    bronze, table = tmp_path / "bronze", IncrementalSilver(spark, str(tmp_path / "silver"))
+    frame(spark, MONDAY, BRONZE).write.parquet(str(bronze / "delivery=1"))
+    frame(spark, OVERLOOKED + TUESDAY, BRONZE).coalesce(1).write.parquet(str(bronze / "delivery=2 [a]"))
+    assert table.load(str(bronze), cut_off=at(40))["files"] == 2
+
+    # Corrupted on purpose, so that opening one of these files would fail the load.
+    for file in data_files(bronze / "delivery=1"):
+        listed = file.stat()
+        file.write_bytes(bytes(listed.st_size))
+        os.utime(file, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    assert table.load(str(bronze))["files"] == 1
+    assert table.load(str(bronze)) is None
+    everything = frame(spark, MONDAY + TUESDAY + OVERLOOKED, BRONZE)
+    assert_same_frames(open_silver(spark, table.folder), cleaning.clean(everything))
+
+
+def test_a_stopped_withdrawal_is_completed_and_later_loads_respect_it(spark, tmp_path):
+    table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY, BRONZE)
+    table.load(raw, cut_off=at(40))
+    table.load(raw)
+    untouched, faulty = data_files(tmp_path / "rows" / "load=2"), frame(spark, MONDAY + OVERLOOKED, BRONZE)
+    with stopped_before_journaling(lambda entry: entry["plan"] is None):
+        withdrawal.withdraw(table, raw, faulty)
+    with pytest.raises(RuntimeError, match="not ready"):
+        open_silver(spark, str(tmp_path))
+
+    assert withdrawal.withdraw(table, raw, faulty) == {"reassigned": 0, "removed": 0}
+    assert sorted(rows_of(withdrawal.affected_rows(table).select("action", "source_file", "line_no"))) == [
+        ("reassigned", "tuesday.csv", 2),
+        ("removed", "monday.csv", 3),
+    ]
+    assert untouched < data_files(tmp_path / "rows")
+
+    resent = raw_file("monday.csv", 90, record(step="25"))
+    assert table.load(frame(spark, MONDAY + TUESDAY + OVERLOOKED + resent, BRONZE))["files"] == 1
+    assert_same_frames(open_silver(spark, str(tmp_path)), cleaning.clean(frame(spark, TUESDAY + resent, BRONZE)))
+
+
+def test_broken_csv_lines_go_to_the_quarantine(spark, tmp_path):
+    line = csv_text(record(step="2")).splitlines()[1]
+    broken = [line + ",1", line.rpartition(",")[0]]
+    (tmp_path / "raw.csv").write_text(csv_text(record(), record(step="x"), record(step="x")) + "\n".join(broken))
+    raw, silver, quarantine = (str(tmp_path / name) for name in ("raw.csv", "silver", "quarantine"))
+    assert list(build_silver(spark, raw, silver, quarantine).values()) == [5, 3, 2, 1]
+    assert_same_frames(read_silver(spark, silver), frame(spark, [silver_row()], SILVER))
+    set_aside = spark.read.parquet(quarantine).select("reason", "broken_line", "copies")
+    assert set(rows_of(set_aside)) == {("malformed", None, 2), *(("broken_line", text, 1) for text in broken)}
+
+
+def test_each_source_reports_and_quarantines_what_it_brought(spark, tmp_path):
+    frame(spark, raw_file("a", 1, record(isFlaggedFraud=""), record(type="")), BRONZE).write.parquet(f"{tmp_path}/a")
+    (tmp_path / "b").write_text(csv_text(record(isFlaggedFraud=None), record(step="x")) + "1,2\n")
+    messages = [(7, 0, at(1), json.dumps(record(isFlaggedFraud=None)))] * 2 + [(8, 0, at(1), "not JSON")]
+    frame(spark, messages, FEED).write.parquet(f"{tmp_path}/c")
+    sources = [Source(name, form, f"{tmp_path}/{name}") for name, form in zip("abc", ("parquet", "csv", "messages"))]
+
+    assert build_silver_from_sources(spark, sources, f"{tmp_path}/silver", f"{tmp_path}/bad") == {
+        "a": {"read": 2, "incomplete": 1, "set_aside": 0},
+        "b": {"read": 2, "incomplete": 0, "set_aside": 2},
+        "c": {"read": 1, "incomplete": 0, "set_aside": 1},
+    }
+    assert [row[-3:] for row in rows_of(open_silver(spark, f"{tmp_path}/silver"))] == [(1, 1, 1)]
+    set_aside = spark.read.parquet(f"{tmp_path}/bad").selectExpr("source", "right(place, 1)", "reason")
+    assert sorted(rows_of(set_aside)) == [("b", "3", "malformed"), ("b", "4", "wrong_field_count"), ("c", "8", "dead")]

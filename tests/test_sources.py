@@ -30,6 +30,7 @@ def test_a_folder_is_landed_file_by_file(spark, tmp_path):
     (landed / "branch").mkdir(parents=True)
     (landed / "plain.csv").write_text(csv_text(record(nameOrig="plain")) + '\n1,2\n"open,1\n')
     reordered = csv_text(record(nameOrig='"with, comma"'), order=RECORD_FIELDS[::-1])
+    reordered = reordered.replace(RECORD_FIELDS[-1], f'"{RECORD_FIELDS[-1]}"')
     (landed / "branch" / "windows.csv").write_text(BYTE_ORDER_MARK + reordered, encoding="utf-8", newline="\r\n")
     (landed / "packed.csv.gz").write_bytes(gzip.compress(csv_text(record(nameOrig="packed")).encode()))
     (landed / "other.csv").write_text("id,name\n1,x\n")
@@ -52,7 +53,7 @@ def test_a_folder_is_landed_file_by_file(spark, tmp_path):
 
 def test_trusted_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text(record()))
-    assert rows_of(read_raw(spark, str(tmp_path / "*.csv"))) == [tuple(record().values())]
+    assert rows_of(read_raw(spark, str(tmp_path / "*.csv"))) == [(*record().values(), None)]
     (tmp_path / "b.csv").write_text(csv_text(record(), order=RECORD_FIELDS[::-1]))
     with pytest.raises(Exception, match="header"):
         read_raw(spark, str(tmp_path)).collect()

@@ -5,21 +5,23 @@ import os
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallylake.lake import table_path
 from tallylake.plans import cleaning
 from tallylake.schemas import BRONZE, FEED, SILVER, SILVER_COLUMNS
-from tallylake.sources.tables import table_path
+from tallylake.sources.feed import decode_messages
 from tallylake.streaming import alerts, expected_sql, layers, live_tables
 from tallylake.streaming.duplicates import thin_copies
 from tallylake.streaming.job import StreamJob, wait_for
 from tallylake.streaming.replay import replay
 from tallylake.streaming.upserts import UpsertTable
 from tests.compare import assert_matches_sql, assert_same_frames, rows_of
-from tests.support import arrow_table, at, csv_text, frame, raw_file, record, roc_area, silver_row
+from tests.support import arrow_table, at, csv_text, data_files, frame, raw_file, record, roc_area, silver_row
 
 
 @pytest.fixture
@@ -156,6 +158,31 @@ def test_bounded_state_forgets_old_records_and_the_repair_completes_them(job):
     assert_same_frames(silver.union(repaired), cleaning.clean(frame(job.spark, sum(files, []), BRONZE)))
 
 
+def test_a_file_that_is_read_out_of_order_is_diverted_and_only_its_days_are_repaired(job):
+    files = [raw_file(f"{hour}.csv", hour, record(step=str(hour))) for hour in (100, 101, 10)]
+    files[0] += raw_file("late.csv", 100, record(step="30"))
+    deliver_with_stop(job, layers.start_bounded_silver, *files[:2], BRONZE)
+    assert layers.repair_diverted(job.spark, job.output).count() == 1
+    repaired_before = data_files(Path(job.folder(layers.REPAIRED_TABLE)))
+
+    deliver(job, layers.start_bounded_silver, files[2], BRONZE)
+    with patch.object(layers, "replace_days", wraps=layers.replace_days) as writes:
+        repaired = layers.repair_diverted(job.spark, job.output).select(*SILVER_COLUMNS)
+    everything = job.result(layers.SILVER_TABLE, SILVER).union(repaired)
+    assert_same_frames(everything, cleaning.clean(frame(job.spark, sum(files, []), BRONZE)))
+    assert {Path(file).parts[-3] for file in writes.call_args.args[0].inputFiles()} == {"datetime=2025-01-01"}
+    assert repaired_before < data_files(Path(job.folder(layers.REPAIRED_TABLE)))
+
+
+@pytest.mark.parametrize("padding", ["[" * 50_000 + "]" * 50_000, "7" * 1500], ids=["deep", "long number"])
+def test_an_extra_member_does_not_let_a_message_evade_its_alert(job, padding):
+    # The padded payload is made up for the test.
+    padded = message(1, payload=f'{{"extra": {padding}, {json.dumps(record(amount="300000"))[1:]}')
+    for strings_only in (False, True):
+        decoded = decode_messages(frame(job.spark, [padded], FEED), strings_only=strings_only).first()
+        assert (decoded.status, decoded.amount) == ("landed", "300000")
+
+
 def test_state_lies_in_rocksdb_partitions_and_the_session_is_left_as_it_was(spark, job):
     before = spark.conf.getAll
     (query,) = deliver(replace(job, state_partitions=2), alerts.start_large_transfer_alerts, FIRST_MESSAGES, FEED)
