@@ -81,14 +81,16 @@ class Histories:
     Any other order must be unique within a key. Without ``keys`` the whole table is one history.
 
     The cuts are sampled once from ``outline``. It needs only the key and order columns, spread about like
-    those of the rows to come, so it can be a much cheaper frame than they are.
+    those of the rows to come, so it can be a much cheaper frame than they are. Several histories of one table
+    can share a ``stored_sample`` of it, given as an outline that ``is_sample``.
     """
 
-    def __init__(self, outline: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, outline: DataFrame, keys: Sequence[str], order: Sequence[str], is_sample: bool = False):
         self._keys = list(keys)
         self._order = list(order)
         self._may_tie = len(order) == 1 and isinstance(outline.schema[order[0]].dataType, IntegralType)
-        self._cuts = self._sample_cuts(outline.select(*self._keys, *self._order))
+        sample = outline if is_sample else sample_by_piece(outline.select(*self._keys, *self._order))
+        self._cuts = None if sample is None else self._cuts_in(sample)
 
     def accumulate(self, rows: DataFrame, outline: DataFrame | None = None, **aggregates: Running) -> DataFrame:
         """Add one column per aggregate to ``rows``.
@@ -138,10 +140,7 @@ class Histories:
         pointed = rows.withColumn(_POINT, F.when(self._cuts.is_hot, self._point()))
         return pointed.withColumn(_PIECE, F.when(point.isNotNull(), piece)).drop(_POINT)
 
-    def _sample_cuts(self, outline: DataFrame) -> _Cuts | None:
-        sample = sample_by_piece(outline)
-        if sample is None:
-            return None
+    def _cuts_in(self, sample: DataFrame) -> _Cuts | None:
         points = sample.select(self._point().alias(_POINT))
         owner = F.col(_POINT)["_hash"]
         nth = F.row_number().over(Window.partitionBy(owner).orderBy(_POINT))

@@ -25,10 +25,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each table on the column named by its key, which has the same type on both sides.
 
-    A table is broadcast if Spark's size for it is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, and the rows of hot keys are spread over many tasks, each of which
-    gets a copy of the table's row for that key. Hot keys are sampled from the rows, or from a cheaper
-    ``outline`` of them.
+    A table is broadcast if Spark's size for it is within ``spark.sql.autoBroadcastJoinThreshold``, or if
+    ``counted_side`` has marked it. Otherwise both sides are shuffled, and the rows of hot keys are spread over
+    many tasks, each of which gets a copy of the table's row for that key. Hot keys are sampled from the rows, or
+    from a cheaper ``outline`` of them.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; for the last two a table may repeat its keys.
     To match on several columns with nulls equal, make the key a struct.
@@ -49,7 +49,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Spark does not count on filters or joins to shrink a table, so its size errs on the large side."""
     spark = table.sparkSession
     tiny = int(spark.conf.get(TINY_TABLE_BYTES_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
-    return estimated_bytes(table) <= max(broadcast_threshold(spark), tiny)
+    is_counted_side = table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+    return is_counted_side or estimated_bytes(table) <= max(broadcast_threshold(spark), tiny)
 
 
 def counted_side(numbers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.session import shuffle_partitions
+from tallylake.sources.scratch import materialize
 
 # A group of at most this many rows is never split.
 MIN_PIECE_ROWS_SETTING = "spark.tallylake.minPieceRows"
@@ -38,6 +39,12 @@ def sample_by_piece(frame: DataFrame) -> DataFrame | None:
     return frame.sample(fraction=SAMPLES_PER_PIECE / piece_rows, seed=SAMPLE_SEED)
 
 
+def stored_sample(frame: DataFrame) -> DataFrame:
+    """``sample_by_piece``, drawn once for several uses. It has no rows if nothing needs to be split."""
+    sample = sample_by_piece(frame)
+    return frame.limit(0) if sample is None else materialize(sample, "sample")
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """Keys of any type and length as one number. A collision merely splits a key that did not need it."""
     return F.expr(_key_hash_sql(keys))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import instant
 from tallylake.session import estimated_bytes, shuffle_partitions
 from tallylake.sources import storage
+from tallylake.sources.inputs import stored_files
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
 from tallylake.sources.tables import write_table
@@ -24,7 +25,7 @@ _BATCH = "batch"
 def replay(spark: SparkSession, location: str, start: Start, batches: int = BATCHES) -> StreamJob:
     """Stream the files of a table from where they lie, in any order and in at most so many batches."""
     rows = spark.read.parquet(str(location))
-    job = _job(rows, location, files_per_batch=ceil(len(rows.inputFiles()) / batches))
+    job = _job(rows, location, files_per_batch=ceil(stored_files(spark, location).count() / batches))
     wait_for(start(job))
     return job
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.components import SHARE_EDGES_SETTING, connected_components
 from tallylake.operators.hash_ids import HashIds
 from tallylake.operators.histories import Histories, max_before, min_after, sum_before
-from tallylake.operators.lookup import lookup
+from tallylake.operators.lookup import BROADCAST_NUMBERS_SETTING, counted_side, fits_broadcast, lookup
 from tallylake.operators.numbering import number_rows
 from tallylake.operators.quantiles import distribution
 from tallylake.session import session_settings
@@ -134,6 +134,15 @@ def test_distribution_equals_numpy(spark, at_any_size):
     assert_same_rows(rows_of(result), [expected(name, values) for name, values in groups.items()])
 
 
+def test_a_counted_side_is_broadcast_only_within_its_bound(spark, as_if_large):
+    pairs = spark.range(100).selectExpr("id", "id as other")
+    for bound, is_broadcast in ((200, True), (199, False)):
+        with session_settings(spark, {BROADCAST_NUMBERS_SETTING: str(bound)}):
+            assert fits_broadcast(counted_side(pairs)) == is_broadcast
+    with pytest.raises(TypeError):
+        counted_side(pairs.selectExpr("string(id)"))
+
+
 def test_components_are_found_across_tasks(spark, as_if_large):
     chain = [(f"chain {number}", f"chain {number + 1}") for number in range(300)]
     hub = [("hub 0", f"hub {number}") for number in range(1, 300)]
