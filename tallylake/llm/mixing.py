@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import named
@@ -53,6 +53,7 @@ def plan_mix(
     if block_units < 8:
         raise ValueError("a block needs room for the open units of several others")
     ship_package(docs.sparkSession)
+    # Repeated rows form one unit, of which only the last copy is left to chance.
     unit = F.struct("source", "doc_id", F.xxhash64("text").alias("hash"))
     sized = docs.groupBy(*named(unit=unit, size=word_count("text"))).agg(F.count("*").alias("rows"))
     units = materialize(sized, "units").withColumn("stratum", F.struct(F.col("unit.source")))
@@ -62,10 +63,14 @@ def plan_mix(
     chances = {"whole": F.floor(expected), "chance": expected - F.floor(expected)}
     drawn = _draw(lookup(units, {"stratum": targets}, "inner").withColumns(chances), most_units, seed, block_units)
 
-    turn = F.row_number().over(Window.partitionBy("unit").orderBy(F.lit(0))) - 1
-    copies = F.floor((F.col("whole") + F.col("chance") + turn) / F.col("rows")).cast("int")
     rows = docs.select(*named(unit=unit, row=F.struct(*carry)))
-    return rows.join(drawn, "unit").select("row", "size", "source_size", "target", copies.alias("copies"))
+    if units.where("rows > 1").isEmpty():
+        planned = rows.join(drawn, "unit").withColumn("turn", F.lit(0))
+    else:
+        # The rows of a unit take consecutive turns, also when they are too many for one task.
+        planned = number_rows(lookup(rows, {"unit": drawn}, "inner"), ["unit"], "turn")
+    copies = F.floor((F.col("whole") + F.col("chance") + F.col("turn") % F.col("rows")) / F.col("rows"))
+    return planned.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options: float) -> DataFrame:

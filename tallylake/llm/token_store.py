@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, row_chunks
 from tallylake.llm.tokenizing import encoder_of
+from tallylake.operators.skew import partition_salt
 from tallylake.session import shuffle_partitions
 from tallylake.sources.shipping import ship_package
 from tallylake.sources.storage import child
@@ -68,8 +69,9 @@ def write_tokens(
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), text)
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    # The salt lets a row that is repeated very often fill several parts.
+    texts = docs.select(F.col("doc_id").cast("long"), text, partition_salt().alias("salt"))
+    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order, "salt").sortWithinPartitions(*order)
     options = {
         "compression": "zstd",
         "orc.compression.zstd.level": "1",

@@ -14,7 +14,7 @@ from tallylake.llm.warc_reader import archived_pages, assemble_captures, read_re
 from tallylake.llm.warc_writer import write_archives
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.support import with_clashing_columns
-from tests.support import frame
+from tests.support import failing_once, frame
 
 PAGES = CORPUS_TABLES["pages"]
 
@@ -62,6 +62,12 @@ def test_odd_pages_come_back_exactly(spark, at_any_size, tmp_path):
     assert_same_rows(round_trip(spark, pages.repartition(3), tmp_path / "archives", captures_per_file=20), expected)
 
 
+def test_failed_tasks_leave_no_record_twice(spark, tmp_path):
+    rows = [(page_id, "u", f"page {page_id}") for page_id in range(20)]
+    read_back = round_trip(spark, failing_once(frame(spark, rows, PAGES).coalesce(2)), tmp_path / "archives")
+    assert_same_rows(read_back, [expected_page(*row) for row in rows])
+
+
 def test_files_are_gzip_members_of_one_record_each_and_small_payloads_stay_responses(spark, tmp_path):
     pages = frame(spark, [(1, "a", "tiny"), (1, "a", "tiny"), (2, "b", "tiny"), (3, "c", "x" * (17 << 20))], PAGES)
     write_archives(pages, str(tmp_path / "archives"), min_revisit_bytes=5)
