@@ -51,6 +51,7 @@ class _Composer:
         self.main_text: list[str] = []
         # Sites differ in how often they use the proper tags, and in whether their names say anything.
         self.semantic, self.telling = self.random.choice([0, 0.5, 1, 1]), self.random.choice([0.1, 0.9, 1, 1, 1])
+        self.paragraph_tag = "p" if self.chance(0.85) else "div"
 
     def page(self) -> tuple[str, str]:
         body = self.article() if self.chance(0.96) else ""
@@ -72,9 +73,9 @@ class _Composer:
         title = self.kept(self.random.choice(["h1", "h1", "h1", "h2"]), 14) if self.chance(0.85) else ""
         if title and self.chance(0.3):
             title = self.box("title", title + self.some(0.5, "byline"))
-        interruptions = self.random.choice([0, 0, 0.1])
+        interruptions, variety = self.random.choice([0, 0, 0.1]), self.random.choice([0, 0.25, 0.5])
         parts = (
-            self.block() + self.some(interruptions, "advert", "sidebar", "form", "notice")
+            self.block(variety) + self.some(interruptions, "advert", "sidebar", "form", "notice")
             for _ in range(self.length(40))
         )
         body = "".join(self.box("body", part) if self.chance(0.05) else part for part in parts)
@@ -83,7 +84,7 @@ class _Composer:
         whole = title + body + ending
         return self.box("article", whole) if self.chance(0.85) else whole
 
-    def block(self) -> str:
+    def block(self, variety: float) -> str:
         def several(tag: str, longest: int) -> str:
             return "".join(self.kept(tag, longest) for _ in range(self.random.randint(2, 4)))
 
@@ -99,11 +100,13 @@ class _Composer:
             lambda: self.kept("span", 200) + "<hr>",
             lambda: self.kept("div", 300),
         ]
-        return self.kept("p", 400) if self.chance(0.75) else self.random.choice(kinds)()
+        return self.random.choice(kinds)() if self.chance(variety) else self.kept(self.paragraph_tag, 400)
 
     def kept(self, tag: str, longest: int) -> str:
         words = self.text(longest).split()
         self.main_text.append(" ".join(words))
+        if len(words) < 15 and tag in ("p", "h1", "h2", "h3", "td") and self.chance(0.08):
+            return f"<{tag}><a href=x>{self.main_text[-1]}</a></{tag}>"
         for _ in range(self.random.choice([0, 0, 1, 3]) if len(words) > 2 else 0):
             place = self.random.randrange(len(words))
             words[place] = self.random.choice(["<a href=x>{}</a>", "<b>{}</b>", "{}<br>"]).format(words[place])

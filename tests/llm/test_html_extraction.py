@@ -28,6 +28,11 @@ LAYOUTS = {
         <div class="wrapper with-sidebar"><div class="post"><h2>{0}</h2><div class="entry-content"><p>{1}</p>
         <ul><li>{2}<li>{3}</ul></div><div class="comments"><div class="comment"><p>{other} {other}</p></div></div></div>
         <div class="sidebar"><p>{other}</p></div></div><form><p>{other}</p><button>Send</button></form>""",
+    "boxes for paragraphs": """<div id="header">Site</div><div class="cookie-notice">{other}</div>
+        <div id="content"><h1>{0}</h1><div>{1}</div><div>{2}</div><div>{3}</div></div>
+        <div id="comments"><p>{other}</p><p>{other}</p></div><div id="footer">Imprint</div>""",
+    "a link as paragraph": """<nav><a href="/">Home</a></nav>
+        <article><h1>{0}</h1><p>{1}</p><p><a href="/x">{2}</a></p><p class="lead">{3}</p></article>""",
     "nameless boxes": """<div><a href="/a">One</a> | <a href="/b">Two</a> | <a href="/c">Three</a></div>
         <div><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div><div>&copy; Site <a href="/d">Imprint</a></div>""",
 }
