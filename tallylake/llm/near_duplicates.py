@@ -85,7 +85,7 @@ def _restrict(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row its text's ``digest``, the ``load`` that it puts on a block, its ``weight`` and its ``buckets``."""
+    """Per row a ``serial``, its text's ``digest``, its ``load`` on a block, its ``weight`` and its ``buckets``."""
 
     def sign(texts: pa.Array) -> pa.Array:
         sets = weighted_shingles(texts.to_pylist(), similarity.shingle_words)
@@ -96,29 +96,32 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = text_udf(docs.sparkSession, sign, "weight double, buckets array<long>", _SIGNING_CHUNK_BYTES)("text")
     load = F.greatest(F.octet_length("text"), F.lit(similarity.block_bytes // similarity.block_docs))
     columns = named(digest=F.unhex(F.sha2("text", 256)), load=load, weight=signed["weight"], buckets=signed["buckets"])
-    return materialize(_texts(docs).select("doc_id", *columns), "sketches")
+    sketches = _texts(docs).select("doc_id", *columns).withColumn("serial", F.monotonically_increasing_id())
+    return materialize(sketches, "sketches")
 
 
 def _linked_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and ``class_id`` of the documents that have a link."""
     sketches = sketches.where(F.col("doc_id").isNotNull())
-    equal = sketches.groupBy("digest").agg(F.min("doc_id").alias("other"), F.count("*").alias("rows"))
-    copied = materialize(equal.where("rows > 1").drop("rows"), "copied")
-    marked = lookup(sketches, {"digest": copied})
-    copies = marked.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
+    texts_of = sketches.select("digest", F.struct("doc_id", "serial").alias("row"))
+    equal = texts_of.groupBy("digest").agg(*named(first=F.min("row"), rows=F.count("*")))
+    copied = lookup(texts_of, {"digest": materialize(equal.where("rows > 1"), "copied")}, "inner")
+    copies = materialize(copied.where("row != first").select("row.*", F.col("first.doc_id").alias("other")), "copies")
 
-    members = _group_members(marked.where(F.coalesce("other", "doc_id") == F.col("doc_id")), similarity)
+    members = _group_members(sketches.join(counted_side(copies.select("serial")), "serial", "anti"), similarity)
     suspects = _restrict(_texts(docs), counted_side(members.select("doc_id").distinct()), "semi")
     texts = materialize(suspects.distinct(), "suspects")
-    links = materialize(_verify(_blocks(members), texts, similarity).union(copies), "links")
+    links = materialize(_verify(_blocks(members), texts, similarity).union(copies.drop("serial")), "links")
     classes = _classes(links)
 
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return classes
     crowded = lookup(crowded, {"doc_id": classes}).withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    tiles = _tiles(_rivals(materialize(crowded, "crowded"), texts, similarity), similarity)
-    further, found = materialize_counted(_verify(tiles, texts, similarity), "links")
+    crowded = materialize(crowded, "crowded")
+    owned = materialize(texts.join(counted_side(crowded.select("doc_id", "class_id").distinct()), "doc_id"), "owned")
+    tiles = _tiles(_rivals(crowded, owned, similarity), similarity)
+    further, found = materialize_counted(_verify(tiles, owned.drop("class_id"), similarity), "links")
     return _classes(links.union(further)) if found else classes
 
 
@@ -138,8 +141,11 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("pivot", F.explode(blocks).alias("tile"), "doc_id", F.col("doc_id").alias("class_id"))
 
 
-def _rivals(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may share enough weight with other classes to be similar to any member of their group."""
+def _rivals(crowded: DataFrame, owned: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may share enough weight with other classes to be similar to any member of their group.
+
+    ``owned`` has their texts, each with its class.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shingle of a chunk once, with its holders unless they are of several classes."""
@@ -154,7 +160,6 @@ def _rivals(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             yield pa.record_batch({"shingle": distinct.view(np.int64), "holders": holders})
 
     # Ranges bring a small class into one chunk and still split a large one. A shingle of several chunks may be shared.
-    owned = materialize(texts.join(crowded.select("doc_id", "class_id").distinct(), "doc_id"), "owned")
     by_class = owned.repartitionByRange("class_id", "doc_id").sortWithinPartitions("class_id", "doc_id")
     listed = by_class.mapInArrow(list_shingles, "shingle long, holders array<struct<doc_id: long, weight: double>>")
     counted = listed.groupBy("shingle").agg(*named(chunks=F.count("*"), holders=F.first("holders")))
