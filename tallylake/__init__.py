@@ -1,3 +1,3 @@
 """Tallylake: a Bronze, Silver and Gold lake for mobile-money transactions, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

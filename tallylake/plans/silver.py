@@ -12,6 +12,7 @@ from tallylake.functions.columns import computed_once, named
 from tallylake.functions.records import is_complete, is_well_formed, record_day
 from tallylake.plans import cleaning
 from tallylake.schemas import DAY, RECORD, RECORD_FIELDS, SILVER
+from tallylake.session import run_together
 from tallylake.sources.csv_files import read_raw
 from tallylake.sources.inputs import identity_of
 from tallylake.sources.journal import Entry, Journal
@@ -53,8 +54,11 @@ def build_silver(
         usable = marked.observe(funnel, *cleaning.funnel_counts()).where(F.col("complete") & F.col("well_formed"))
         silver = cleaning.as_silver(usable, money_type=money_type)
         write_table(cleaning.with_amount_log(silver) if amount_log else silver, silver_folder)
-        write_table(records.dropna(subset=["reject"]).select("reject.*", "copies"), quarantine_folder)
-        return funnel.get
+        rejects = records.dropna(subset=["reject"]).select("reject.*", "copies")
+        # Copies of a malformed record differ in where they came from, so they have not been merged yet.
+        malformed = cleaning.distinct_records(rejects.where(is_complete()))
+        _, malformed_records = run_together(spark, lambda: write_table(rejects, quarantine_folder), malformed.count)
+        return funnel.get | {"rows_distinct": funnel.get["rows_valid"] + malformed_records}
     finally:
         records.unpersist()
 

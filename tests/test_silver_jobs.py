@@ -157,6 +157,12 @@ def test_broken_csv_lines_go_to_the_quarantine(spark, tmp_path):
     assert set(rows_of(set_aside)) == {("malformed", None, 2), *(("broken_line", text, 1) for text in broken)}
 
 
+def test_copies_of_a_malformed_record_count_once_but_are_all_set_aside(spark, tmp_path):
+    frame(spark, raw_file("a.csv", 1, record(), *[record(step="x")] * 3), BRONZE).write.parquet(f"{tmp_path}/raw")
+    counts = build_silver(spark, f"{tmp_path}/raw", f"{tmp_path}/silver", f"{tmp_path}/bad")
+    assert list(counts.values()) == [4, 4, 2, 1] and spark.read.parquet(f"{tmp_path}/bad").count() == 3
+
+
 def test_each_source_reports_and_quarantines_what_it_brought(spark, tmp_path):
     frame(spark, raw_file("a", 1, record(isFlaggedFraud=""), record(type="")), BRONZE).write.parquet(f"{tmp_path}/a")
     (tmp_path / "b").write_text(csv_text(record(isFlaggedFraud=None), record(step="x")) + "1,2\n")
