@@ -1,6 +1,11 @@
 """From raw documents to a token stream for training.
 
-Each stage takes the documents that the one before it kept. All but the last return rows of ``documents``.
+Each stage takes the documents that the one before it kept. All but the last return rows of ``documents``
+unchanged, with any extra columns, and all work on whole texts.
+
+Null and empty texts have no language and go at the first stage, as do all texts if no row has a language to learn
+from. A null language, source or id does not drop a row. Repeated rows are kept once by the second stage, and only
+the mix repeats rows again. No documents give an empty stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession
