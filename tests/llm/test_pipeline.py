@@ -3,10 +3,12 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tallylake.llm.tables import CORPUS_TABLES, read_corpus_table
 from tallylake.sources.scratch import materialize
-from tests.llm.support import edited
+from tests.llm.support import edited, prose, with_clashing_columns
 from tests.support import frame
 
 NO_LANGUAGE, NO_TEXT, EXACT_COPY, NEAR_COPY, LEAK, UNLABELLED = range(10**6, 10**6 + 6)
@@ -40,6 +42,16 @@ def test_planted_documents_go_at_their_stage_and_the_rest_become_tokens(spark, s
     assert kept["token_output"] == kept["mixing"]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, sample_dir, name, stage):
+    text = prose(Random(1), 50)
+    rows = [(1, text, "aa", "s", 0)] * 2 + [(None, f"{text} " * 2000, None, None, None), (2, None, "aa", "s", None)]
+    docs = with_clashing_columns(frame(spark, [*rows, (3, "", None, None, 0)], CORPUS_TABLES["documents"]), "row score")
+    result = stage(spark, docs, sample_dir)
+    expected = {"language_id": 3, "near_dedup": 3, "decontamination": 5, "mixing": 11, "token_output": 5}
+    assert len(result.collect()) == expected[name] and (name == "token_output" or result.columns == docs.columns)
+
+
 def test_empty_tables_give_an_empty_stream(spark, tmp_path):
     for name, schema in CORPUS_TABLES.items():
         frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
