@@ -9,50 +9,56 @@ from tallylake.llm.arrays import owners_of
 # Texts are parsed in lanes of this length side by side, so a long text takes no more steps than a short one.
 # A phrase ends with its lane, which adds at most one phrase per lane under every sample alike.
 LANE_BYTES = 512
-_PADDING, _UNSEEN = 0, 1
+# Two bytes that UTF-8 never uses. One fills lanes up; the other marks a slot without an edge.
+_PADDING, _NO_EDGE = b"\xff", 0xFE
 
 
 class Automaton(NamedTuple):
-    """The suffix automaton of a sample, completed so that a byte which extends no match starts a new phrase.
+    """The suffix automaton of a sample of UTF-8, with the edges of all states interleaved in one array.
 
-    ``symbols`` translates bytes to columns of the flat table ``steps``. An entry there is the first index of the
-    next state's row times two, plus one if a phrase starts. Row 0 is the state in which nothing can be extended.
+    A state is an offset, and its edge for a byte lies at that offset plus the byte. An edge holds its target in
+    the upper bits and its byte in the lowest eight, which tells it from the edges of other states. The state 0 has
+    no edges. ``after_first`` is the state that each byte leads to as the first of a phrase.
     """
 
-    symbols: bytes
-    steps: np.ndarray
+    edges: np.ndarray
+    after_first: np.ndarray
 
 
 def build_automaton(sample: bytes) -> Automaton:
-    """The sample must not hold the byte 0, which pads lanes."""
-    alphabet = sorted(set(sample))
-    symbols = np.full(256, _UNSEEN, np.uint8)
-    symbols[0], symbols[alphabet] = _PADDING, np.arange(len(alphabet)) + 2
-    edges = _suffix_automaton(sample.translate(symbols.tobytes()))
+    states = _suffix_automaton(sample)
+    offsets, taken, offset = [], set(), 0
+    for leaving in states:
+        offset += 1
+        while not taken.isdisjoint(slots := [offset + byte for byte in leaving]):
+            offset += 1
+        taken.update(slots)
+        offsets.append(offset)
 
-    width = len(alphabet) + 2
-    targets = np.zeros((len(edges) + 1, width), np.int32)
-    for state, leaving in enumerate(edges, start=1):
-        for symbol, target in leaving.items():
-            targets[state, symbol] = (target + 1) * width * 2
-    steps = np.where(targets > 0, targets, targets[1] + 1)
-    steps[:, _PADDING] = 0
-    return Automaton(symbols.tobytes(), steps.ravel())
+    edges, after_first = np.full(offset + 256, _NO_EDGE, np.int64), np.zeros(256, np.int64)
+    for offset, leaving in zip(offsets, states):
+        for byte, target in leaving.items():
+            edges[offset + byte] = offsets[target] << 8 | byte
+    after_first[list(states[0])] = [offsets[target] for target in states[0].values()]
+    return Automaton(edges, after_first)
 
 
 def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
     """How many phrases each text (row) needs under each automaton (column). An unseen byte is a phrase of its own."""
-    lane_counts = np.array([-(-len(text) // LANE_BYTES) for text in texts], np.int64)
-    padded = b"".join(text.ljust(lanes * LANE_BYTES, b"\0") for text, lanes in zip(texts, lane_counts.tolist()))
-    owners = owners_of(lane_counts)
+    lengths = np.array([len(text) for text in texts], np.int64)
+    paddings = -lengths % LANE_BYTES
+    padded = b"".join(text + _PADDING * padding for text, padding in zip(texts, paddings.tolist()))
+    steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T)
+    owners = owners_of((lengths + paddings) // LANE_BYTES)
     phrases = np.zeros((len(texts), len(automata)))
-    for column, (symbols, steps) in enumerate(automata):
-        lanes = np.frombuffer(padded.translate(symbols), np.uint8).reshape(-1, LANE_BYTES)
-        entries, started = np.zeros((2, len(lanes)), np.int32)
-        for next_symbols in np.ascontiguousarray(lanes.T):
-            entries = steps.take((entries >> 1) + next_symbols)
-            started += entries & 1
-        phrases[:, column] = np.bincount(owners, started, len(texts))
+    for column, (edges, after_first) in enumerate(automata):
+        states, started = np.zeros((2, len(owners)), np.int64)
+        for next_bytes in map(np.int64, steps):
+            followed = edges.take(states + next_bytes)
+            is_new = followed & 0xFF != next_bytes
+            states = np.where(is_new, after_first.take(next_bytes), followed >> 8)
+            started += is_new
+        phrases[:, column] = np.bincount(owners, started, len(texts)) - paddings
     return phrases
 
 

@@ -26,6 +26,7 @@ EXCERPT_CHARS = 128
 # The model goes to the driver and to every executor, so its size is measured first.
 MAX_MODEL_BYTES = 512 << 20
 
+_BUILT = "lang string, size long, edges binary, after_first binary"
 _LETTER = r"\p{L}"
 # A phrase is a position in the sample or one of these literal bytes.
 _LITERALS = 256
@@ -63,13 +64,13 @@ def train_language_model(labelled: DataFrame, excerpts_per_language: int = 512)
     not depend on partitioning or on repeated rows. With no usable row, the model knows no language.
     """
     ship_package(labelled.sparkSession)
-    built = _excerpts(labelled, excerpts_per_language).groupBy("lang")
-    stored = materialize(built.applyInArrow(_build, "lang string, size long, symbols binary, steps binary"), "automata")
-    model_bytes = stored.agg(F.sum(F.length("steps"))).first()[0] or 0
+    by_language = _excerpts(labelled, excerpts_per_language).groupBy("lang")
+    stored = materialize(by_language.applyInArrow(_build, _BUILT), "automata")
+    model_bytes = stored.agg(F.sum(F.length("edges"))).first()[0] or 0
     if model_bytes > MAX_MODEL_BYTES:
         raise ValueError(f"the automata take {model_bytes} bytes; use fewer excerpts per language")
-    rows = sorted(stored.toLocalIterator(), key=lambda row: row.lang)
-    automata = [Automaton(bytes(row.symbols), np.frombuffer(row.steps, np.int32)) for row in rows]
+    rows = sorted(stored.collect())
+    automata = [Automaton(np.frombuffer(row.edges, np.int64), np.frombuffer(row.after_first, np.int64)) for row in rows]
     return LanguageModel([row.lang for row in rows], automata, np.log2([row.size + _LITERALS for row in rows]))
 
 
@@ -111,6 +112,5 @@ def _excerpts(labelled: DataFrame, wanted: int) -> DataFrame:
 
 def _build(excerpts: pa.Table) -> pa.Table:
     sample = b" " + b"".join(spaced_words(excerpts.sort_by("place")["excerpt"].to_pylist()))
-    symbols, steps = build_automaton(sample)
-    row = {"lang": excerpts["lang"][0].as_py(), "size": len(sample), "symbols": symbols, "steps": steps.tobytes()}
-    return pa.Table.from_pylist([row])
+    arrays = {name: array.tobytes() for name, array in build_automaton(sample)._asdict().items()}
+    return pa.Table.from_pylist([{"lang": excerpts["lang"][0].as_py(), "size": len(sample), **arrays}])

@@ -72,7 +72,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert len(rows) == 2 * len(ODD_TEXTS)
     for row in rows:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and row.score > 0) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert (row.lang_pred in SYLLABLES) == (row.lang_pred != "und") == (row.score > 0) == has_letter
 
 
 def test_only_clearly_identified_rows_are_kept(spark, model):
@@ -83,7 +83,7 @@ def test_only_clearly_identified_rows_are_kept(spark, model):
 def test_a_model_ignores_partitioning_and_repeated_rows(labelled, model):
     hot = labelled.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("col")
     again = language.train_language_model(labelled.union(hot).repartition(7), excerpts_per_language=16)
-    assert [each.steps.tolist() for each in again.automata] == [each.steps.tolist() for each in model.automata]
+    assert [each.edges.tolist() for each in again.automata] == [each.edges.tolist() for each in model.automata]
 
 
 def test_empty_tables_teach_and_give_nothing(spark, model):
