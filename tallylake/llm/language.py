@@ -23,7 +23,7 @@ from tallylake.sources.shipping import ship_package
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
 EXCERPT_CHARS = 128
-# The model goes to the driver and to every executor, so its size is measured first.
+# The model is collected and sent to every executor, so its size is measured first.
 MAX_MODEL_BYTES = 512 << 20
 
 _BUILT = "lang string, size long, edges binary, after_first binary"

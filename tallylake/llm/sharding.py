@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.sources.journal import Journal
 
-# These bound what is fetched to the driver and what is broadcast.
+# These bound what is collected and what is broadcast.
 MAX_SLOTS = 1 << 20
 NUMBERING_CELLS = 1 << 14
 

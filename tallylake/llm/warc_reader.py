@@ -110,11 +110,11 @@ def _companions(records: DataFrame, captured: DataFrame) -> DataFrame:
         return F.explode(F.array_append("concurrent_to", F.col(own_id))).alias("link")
 
     def listed(is_wanted: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.collect_list(F.when(is_wanted, F.col("content")))))
+        return F.sort_array(F.collect_set(F.when(is_wanted, F.col("content"))))
 
     is_request = F.col("record_type") == "request"
     named_by_requests = records.where(is_request).select(F.explode("concurrent_to"), "record_id")
-    identifiers = captured.select("capture_id", links("capture_id")).union(named_by_requests)
+    identifiers = captured.select("capture_id", links("capture_id")).union(named_by_requests).distinct()
     content = F.struct("record_id", "first_line", "fields", "payload").alias("content")
     others = records.where(F.col("record_type").isin("request", "metadata"))
     linked = others.select("record_type", content, links("record_id")).join(identifiers, "link")

@@ -75,7 +75,7 @@ def _plan_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     originals = lookup(keyed, repeated, "semi", listed).groupBy("digest", "payload").agg(F.min("page").alias("page"))
     copies = lookup(listed, repeated, "inner").where(F.col("serial") != F.col("first.serial"))
     revisits = copies.select("page", "digest", "serial", F.col("first.page").alias("original"))
-    return singles.unionByName(originals).unionByName(revisits, allowMissingColumns=True)
+    return singles.unionByName(originals, allowMissingColumns=True).unionByName(revisits, allowMissingColumns=True)
 
 
 def _records(capture: dict[str, Any], date: str) -> list[bytes]:
