@@ -23,12 +23,14 @@ TAG_KINDS = {
 }
 
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" says what lies in or next to an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(has|with|without|no)[-_]\S*")
 
 
 @lru_cache(maxsize=4096)
 def name_tokens(names: str) -> frozenset[str]:
     """``"postBody ad-slot_2"`` has the tokens post, body, ad and slot."""
-    return frozenset(token.lower() for token in _TOKEN.findall(names))
+    return frozenset(token.lower() for token in _TOKEN.findall(_MODIFIER.sub(r"\1", names)))
 
 
 class Forest:

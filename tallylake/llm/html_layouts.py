@@ -52,6 +52,8 @@ class _Composer:
         # Sites differ in how often they use the proper tags, and in whether their names say anything.
         self.semantic, self.telling = self.random.choice([0, 0.5, 1, 1]), self.random.choice([0.1, 0.9, 1, 1, 1])
         self.paragraph_tag = "p" if self.chance(0.85) else "div"
+        # A brief note is often shorter than the furniture around it.
+        self.is_brief = self.chance(0.12)
 
     def page(self) -> tuple[str, str]:
         body = self.article() if self.chance(0.96) else ""
@@ -76,7 +78,7 @@ class _Composer:
         interruptions, variety = self.random.choice([0, 0, 0.1]), self.random.choice([0, 0.25, 0.5])
         parts = (
             self.block(variety) + self.some(interruptions, "advert", "sidebar", "form", "notice")
-            for _ in range(self.length(40))
+            for _ in range(self.length(2 if self.is_brief else 40))
         )
         body = "".join(self.box("body", part) if self.chance(0.05) else part for part in parts)
         body = self.box("body", body) if self.chance(0.4) else body
@@ -103,7 +105,7 @@ class _Composer:
         return self.random.choice(kinds)() if self.chance(variety) else self.kept(self.paragraph_tag, 400)
 
     def kept(self, tag: str, longest: int) -> str:
-        words = self.text(longest).split()
+        words = self.text(5 if self.is_brief else longest).split()
         self.main_text.append(" ".join(words))
         if len(words) < 15 and tag in ("p", "h1", "h2", "h3", "td") and self.chance(0.08):
             return f"<{tag}><a href=x>{self.main_text[-1]}</a></{tag}>"
@@ -117,13 +119,16 @@ class _Composer:
             shape = self.random.choice(["{}", "{}", "<p>{}</p>", "{} <a href=x>more</a>"])
             return shape.format(self.text(longest) + "!")
 
+        def prose() -> str:
+            return "".join(f"<p>{self.text(120)}!</p>" for _ in range(self.random.randrange(4))) or line(120)
+
         heading = f"<h3>{self.text(3)}!</h3>" if self.chance(0.5) else ""
         logo = self.random.choice(["<h1><a href=x>{}!</a></h1>", "<h1>{}!</h1>", "<a href=x>{}!</a>", "<p>{}!</p>"])
         contents = {
             "header": lambda: logo.format(self.text(6)) + self.some(0.4, "menu", "form"),
             "menu": self.links,
             "sharing": self.links,
-            "sidebar": lambda: heading + (self.links() if self.chance(0.6) else line(120)) + self.some(0.2, "advert"),
+            "sidebar": lambda: heading + (self.links() if self.chance(0.5) else prose()) + self.some(0.2, "advert"),
             "footer": lambda: line(40) + self.some(0.3, "menu"),
             "notice": lambda: line(50) + ("<button>ok!</button>" if self.chance(0.6) else ""),
             "form": lambda: f"{heading}{line(20)}<label>{self.text(3)}!</label><input><button>go!</button>",
