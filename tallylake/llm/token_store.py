@@ -29,7 +29,7 @@ from tallylake.sources.tables import small_table
 STORED = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 PARTS = "part int, part_start long, documents long, tokens long"
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -66,6 +66,8 @@ def write_tokens(
             columns = [chunk["doc_id"], pa.repeat(part, len(ids)), pa.array(offsets[:-1]), lengths, ids]
             yield pa.record_batch(columns, ["doc_id", "part", "offset", "n_tokens", "ids"])
             written = offsets[-1]
+        # The worker lives on into other jobs, and Arrow would keep the pages that the memo has outgrown.
+        pa.default_memory_pool().release_unused()
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     order = ["doc_id", F.xxhash64("text")]

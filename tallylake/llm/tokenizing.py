@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tallylake.llm.arrays import offsets_of
 
 # What one Python worker may spend on remembered pieces and their ids.
-MEMO_BYTES = 40 << 20
+MEMO_BYTES = 16 << 20
 
 _IDS = pa.list_(pa.int32())
 _PIECES_PER_CALL = 256
