@@ -62,12 +62,13 @@ def start_large_transfer_alerts(job: StreamJob, limit: int = LARGE_TRANSFER_LIMI
     return [job.append_to(LARGE_TRANSFER_TABLE, alerts)]
 
 
-def start_drain_cashout_alerts(job: StreamJob) -> list[StreamingQuery]:
+def start_drain_cashout_alerts(job: StreamJob, lanes: int = 16) -> list[StreamingQuery]:
     """Alert when a transfer has emptied an account and its receiver cashes out the same amount within 24 hours.
 
     Either side may arrive first and arbitrarily late, so both are kept as state, each distinct row once.
     The join key holds the amount and the day next to the account, which spreads a busy account over many
-    tasks and keeps its transactions of other days from being compared.
+    tasks and keeps its transactions of other days from being compared. The cash-outs of one such key are
+    dealt to ``lanes`` more, each of which gets a copy of the far rarer drains. Keep that number across restarts.
     """
     rows = job.read(SILVER).where(F.col("txn_ts").isNotNull() & is_money("amount"))
     drains = rows.where((canonical_type() == TRANSFER) & empties_origin())
@@ -76,9 +77,10 @@ def start_drain_cashout_alerts(job: StreamJob) -> list[StreamingQuery]:
     cashouts = _distinct(cashouts, mule="name_orig", agent="name_dest", cashout_ts="txn_ts")
 
     possible_days = F.array(day_of("transfer_ts"), F.date_add(day_of("transfer_ts"), 1))
-    near = drains.withColumn("day", F.explode(possible_days)).join(
-        cashouts.withColumn("day", day_of("cashout_ts")), ["mule", "amount", "day"]
-    )
+    every_lane, own_lane = F.lit(list(range(lanes))), F.pmod(F.hash("agent", "cashout_ts"), F.lit(lanes))
+    copied = drains.withColumn("day", F.explode(possible_days)).withColumn("lane", F.explode(every_lane))
+    dealt = cashouts.withColumns({"day": day_of("cashout_ts"), "lane": own_lane})
+    near = copied.join(dealt, ["mule", "amount", "day", "lane"])
     alerts = near.where(within_a_day_after("cashout_ts", "transfer_ts")).select(*DRAIN_CASHOUTS.fieldNames())
     return [job.append_to(CASHOUT_TABLE, alerts)]
 

@@ -4,6 +4,7 @@ import json
 import os
 from dataclasses import replace
 from functools import partial
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 from uuid import uuid4
@@ -112,6 +113,17 @@ def test_a_drain_finds_a_cash_out_that_came_long_before_it(job):
     assert rows_of(raised) == [("victim", "mule", "agent", 10, at(23), at(47))]
 
 
+def test_the_alerts_of_one_mule_amount_and_day_come_once_each_from_several_tasks(job):
+    victims, agents = [f"victim {number}" for number in range(3)], [f"agent {number}" for number in range(400)]
+    drains = [silver_row(23, name_orig=victim, name_dest="mule", new_balance_orig=0.0) for victim in victims]
+    cashouts = [silver_row(30, type="CASH_OUT", name_orig="mule", name_dest=agent) for agent in agents]
+    deliver(replace(job, state_partitions=8), alerts.start_drain_cashout_alerts, drains + cashouts, SILVER)
+    raised = job.result(alerts.CASHOUT_TABLE, alerts.DRAIN_CASHOUTS)
+    assert sorted(rows_of(raised.select("victim", "agent"))) == sorted(product(victims, agents))
+    per_task = raised.groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in per_task.collect()) < len(victims) * len(agents) / 2
+
+
 def test_a_late_row_counts_but_does_not_replace_a_newer_balance(job):
     newer, older = silver_row(50, new_balance_orig=7.0), silver_row(1, name_dest="C1", new_balance_orig=3.0)
     deliver_with_stop(job, live_tables.start_account_state, [newer], [older], SILVER)
