@@ -14,10 +14,12 @@ from tallylake.sources.scratch import materialize
 # A group of at most this many rows is never split.
 MIN_PIECE_ROWS_SETTING = "spark.tallylake.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 50_000
+# A table is cut into at most this many pieces. That bounds the sample and the list of hot keys in a plan.
+MAX_PIECES_SETTING = "spark.tallylake.maxPieces"
+DEFAULT_MAX_PIECES = 20_000
 
 PREFERRED_MAX_PIECE_ROWS = 5_000_000
 PIECES_PER_PARTITION = 4
-MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 32
 SALTS_PER_PIECE = 8
 SAMPLE_SEED = 20250101
@@ -26,14 +28,15 @@ SAMPLE_SEED = 20250101
 def sample_by_piece(frame: DataFrame) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_PIECE`` rows stand for one piece, the most rows that a group should hold.
 
-    However large the frame, the sample stands for at most ``MAX_PIECES`` pieces. Returns None if the
-    whole frame is no more than one piece.
+    However large the frame, the sample stands for no more pieces than ``MAX_PIECES_SETTING`` allows.
+    Returns None if the whole frame is no more than one piece.
     """
     spark = frame.sparkSession
     rows = frame.count()
     wanted = max(PIECES_PER_PARTITION * shuffle_partitions(spark), rows // PREFERRED_MAX_PIECE_ROWS)
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    piece_rows = max(rows / min(wanted, MAX_PIECES), smallest, SAMPLES_PER_PIECE)
+    most_pieces = int(spark.conf.get(MAX_PIECES_SETTING, str(DEFAULT_MAX_PIECES)))
+    piece_rows = max(rows / min(wanted, most_pieces), smallest, SAMPLES_PER_PIECE)
     if rows <= piece_rows:
         return None
     return frame.sample(fraction=SAMPLES_PER_PIECE / piece_rows, seed=SAMPLE_SEED)
@@ -64,7 +67,7 @@ def count_salts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     sizes = sample.groupBy(key_hash(keys).alias("hash")).agg((F.count("*") / SAMPLES_PER_PIECE).alias("pieces"))
     salts = F.expr(f"int({SALTS_PER_PIECE} * pow(4, ceil(log(4, pieces))))")
-    # A handful of rows with about MAX_PIECES numbers between them at the most.
+    # A handful of rows with about one number per piece between them at the most.
     tiers = sizes.where("pieces >= 1").groupBy(salts).agg(F.collect_list("hash")).collect()
     if not tiers:
         return None

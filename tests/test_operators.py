@@ -13,6 +13,7 @@ from tallylake.operators.histories import Histories, max_before, min_after, sum_
 from tallylake.operators.lookup import BROADCAST_NUMBERS_SETTING, counted_side, fits_broadcast, lookup
 from tallylake.operators.numbering import number_rows
 from tallylake.operators.quantiles import distribution
+from tallylake.operators.skew import MAX_PIECES_SETTING, MIN_PIECE_ROWS_SETTING, SAMPLES_PER_PIECE, sample_by_piece
 from tallylake.session import session_settings
 from tallylake.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
@@ -164,3 +165,11 @@ def test_hash_ids_stay_unique_when_hashes_collide(spark, at_any_size):
 
     assigned = ids.assign(rows, "holder", "holder_id", dimension.where(ids.is_spare()))
     assert_same_rows(rows_of(assigned), list(by_code.items()) * 3)
+
+
+@pytest.mark.parametrize("most_pieces", [10, 100])
+def test_the_sample_follows_the_pieces_that_are_allowed(spark, most_pieces):
+    bounds = {MIN_PIECE_ROWS_SETTING: "1", MAX_PIECES_SETTING: str(most_pieces)}
+    with session_settings(spark, bounds | {"spark.sql.shuffle.partitions": "1000"}):
+        sample = sample_by_piece(spark.range(100_000))
+    assert sample.count() == pytest.approx(most_pieces * SAMPLES_PER_PIECE, rel=0.25)
