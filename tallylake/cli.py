@@ -6,7 +6,7 @@ A function's positional parameters become arguments and its keyword-only ones be
 import inspect
 import json
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType
 from typing import Any, Literal, get_args, get_origin
@@ -18,8 +18,11 @@ _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    run(build_parser("tallylake", "Jobs of a lake of mobile-money transactions.", COMMANDS), argv)
+
+
+def run(parser: ArgumentParser, argv: Sequence[str] | None) -> None:
     """Run one command and print its report, if it has one, as JSON."""
-    parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
     kinds = inspect.get_annotations(command)
@@ -31,11 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(report, indent=2, default=str))
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tallylake", description="Jobs of a lake of mobile-money transactions.")
+def build_parser(program: str, description: str, commands: Sequence[Callable[..., Any]]) -> ArgumentParser:
+    parser = ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         name, text = command.__name__.replace("_", "-"), inspect.getdoc(command)
         subparser = subparsers.add_parser(name, help=text, description=text)
         subparser.set_defaults(command=command)

@@ -59,10 +59,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     file_system, path = _open(spark, location)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
