@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.commands import Location
 from tallylake.functions.columns import named
 from tallylake.llm import (
+    corpus_changes,
     decontamination,
     fingerprints,
     html_extraction,
@@ -97,6 +98,12 @@ def fingerprint(
     return _write(spark.read.parquet(docs).select("doc_id", printed.alias("fingerprint")), prints)
 
 
+def diff(spark: SparkSession, old: Location, new: Location, changes: Location) -> Entry:
+    """List per document the digests of the paragraphs that a new version of the corpus has removed and added."""
+    found = corpus_changes.changes_between(spark.read.parquet(old), spark.read.parquet(new))
+    return _write(found, changes, changed=F.count_if(F.col("likeness") < 1))
+
+
 def mix(
     spark: SparkSession,
     docs: Location,
@@ -144,6 +151,7 @@ COMMANDS = (
     decontaminate,
     scan_secrets,
     fingerprint,
+    diff,
     mix,
     shard,
     tokenize,

@@ -49,6 +49,7 @@ def test_one_more_shard_moves_about_its_share(spark, run, tmp_path):
     assert (first["version"], second["version"], sorted(sizes)) == (1, 2, [0, 1, 2, 3, 4])
     assert second["moved_bytes"] == pytest.approx(sum(sizes.values()) / 5, rel=0.2)
     assert run("fingerprint %documents @prints")["rows"] == first["rows"] == second["rows"]
+    assert run("diff %documents @shards @changes") == {"rows": first["rows"], "changed": 0}
 
 
 def test_findings_are_those_of_the_query(spark, run, sample_dir):
