@@ -4,9 +4,13 @@ Every element owns a plane of weight and rank, on which hashing places the same
 unit of area on average. A dart hits a set if it lies within the element's weight there. Each dart belongs to one
 coordinate, and a signature keeps the hit of lowest rank per coordinate. A set needs about k ln k darts to fill k
 coordinates, so the cost follows its total weight plus k ln k, not their product.
+
+The darts within each element's first unit of weight are those of the same set with its weights capped at 1, so one
+throw gives that signature too.
 """
 
 from math import exp, factorial, log
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,26 +24,35 @@ _NO_DART = np.iinfo(np.uint64).max
 _MORE_DARTS = (np.cumsum([exp(-1) / factorial(n) for n in range(14)]) * 2.0**64).astype(np.uint64)
 
 
-def signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
-    """One row per set. Ranks are searched in ever higher layers until every coordinate has a dart."""
+class Signatures(NamedTuple):
+    """One row per set in each. The two are equal for a set in which no weight exceeds 1."""
+
+    weighted: np.ndarray
+    capped: np.ndarray
+
+
+def signatures(sets: WeightedSets, coordinates: int) -> Signatures:
+    """Ranks are searched in ever higher layers until every coordinate has a dart."""
     # The plane is cut into unit squares. A strip is those of one unit of weight; the set covers part of the last.
     strip_counts = np.ceil(sets.weights).astype(np.int64)
     strip_numbers = ranges(0, strip_counts)
     strips = scramble(np.repeat(sets.elements, strip_counts) + strip_numbers.astype(np.uint64) * GOLDEN_STEP)
     covered = np.repeat(sets.weights, strip_counts) - strip_numbers
-    owners = np.repeat(owners_of(sets.sizes), strip_counts)
+    # A set has two boards: one for the darts of its first strips, and the next for all others.
+    boards = 2 * np.repeat(owners_of(sets.sizes), strip_counts) + (strip_numbers > 0)
 
-    earliest = np.full((len(sets.sizes), coordinates), _NO_DART)
-    layers = np.ceil(coordinates * (log(coordinates) + 2) / sets.totals()).astype(np.int64)
+    earliest = np.full((2 * len(sets.sizes), coordinates), _NO_DART)
+    capped, beyond = earliest[::2], earliest[1::2]
+    layers = np.ceil(coordinates * (log(coordinates) + 2) / sets.capped().totals()).astype(np.int64)
     searched = 0
-    while len(owners):
-        counts = layers[owners]
+    while len(boards):
+        counts = layers[boards >> 1]
         layer = ranges(searched * counts, counts).astype(np.uint64)
         regions = scramble(np.repeat(strips, counts) + layer * GOLDEN_STEP)
-        _throw(earliest, regions, layer, np.repeat(covered, counts), np.repeat(owners, counts))
-        unfilled = (earliest == _NO_DART).any(axis=1)[owners]
-        strips, covered, owners, searched = strips[unfilled], covered[unfilled], owners[unfilled], searched + 1
-    return earliest
+        _throw(earliest, regions, layer, np.repeat(covered, counts), np.repeat(boards, counts))
+        unfilled = (capped == _NO_DART).any(axis=1)[boards >> 1]
+        strips, covered, boards, searched = strips[unfilled], covered[unfilled], boards[unfilled], searched + 1
+    return Signatures(np.minimum(capped, beyond), capped)
 
 
 def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
@@ -48,7 +61,7 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _throw(
-    earliest: np.ndarray, regions: np.ndarray, layer: np.ndarray, covered: np.ndarray, owners: np.ndarray
+    earliest: np.ndarray, regions: np.ndarray, layer: np.ndarray, covered: np.ndarray, boards: np.ndarray
 ) -> None:
     """Lower ``earliest`` by the darts of these unit squares: first every square's first dart, then its second."""
     coordinates = earliest.shape[1]
@@ -59,5 +72,5 @@ def _throw(
         ranks = layer[held] << _RANK_BITS | darts >> (64 - _RANK_BITS)
         ranks[places.astype(np.uint32) >= covered[held] * 2.0**32] = _NO_DART
         coordinate = ((places >> 32) * np.uint64(coordinates) >> 32).view(np.int64)
-        np.minimum.at(earliest.ravel(), owners[held] * coordinates + coordinate, ranks)
+        np.minimum.at(earliest.ravel(), boards[held] * coordinates + coordinate, ranks)
         held = held[regions[held] >= more]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.columns import named
-from tallylake.llm.arrays import CHUNK_BYTES, chunks, row_chunks, text_udf
+from tallylake.llm.arrays import CHUNK_BYTES, chunks, offsets_of, row_chunks, text_udf
 from tallylake.llm.dart_minhash import band_keys, signatures
 from tallylake.llm.shingles import TOLERANCE, WeightedSets, shared_elements, spanning_links, weighted_shingles
 from tallylake.operators.components import connected_components
@@ -28,6 +28,7 @@ from tallylake.operators.lookup import counted_side, lookup
 from tallylake.session import shuffle_partitions
 from tallylake.sources.scratch import materialize, materialize_counted
 
+_SIGNED = "weight double, size long, buckets array<long>"
 _SIGNING_CHUNK_BYTES = 256 << 10
 
 
@@ -52,9 +53,12 @@ class Similarity:
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row ``doc_id`` and ``class_id``, the smallest id that a chain of similar texts connects it to.
 
-    Texts are similar if the weighted Jaccard similarity of their word shingles reaches the threshold. Null is the
-    empty text, and texts without words are similar only to equal ones. Rows with one id are one document, linked
-    through each of their texts. A row without an id joins no class and has a null class. Other columns are ignored.
+    Texts are similar if the Jaccard similarity of their word shingles reaches the threshold, weighted by repeats or
+    not. A copy that only repeats some of its lines therefore stays a copy.
+
+    Null is the empty text, and texts without words are similar only to equal ones. Rows with one id are one document,
+    linked through each of their texts. A row without an id joins no class and has a null class. Other columns are
+    ignored, and no rows give no rows.
     """
     sketches = _sketch(docs, similarity)
     classified = lookup(sketches.select("doc_id"), {"doc_id": _linked_classes(docs, sketches, similarity)})
@@ -85,18 +89,23 @@ def _restrict(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row a ``serial``, its text's ``digest``, its ``load`` on a block, its ``weight`` and its ``buckets``."""
+    """Per row a ``serial``, its ``load`` on a block, and its text's ``digest``, ``weight``, ``size`` and ``buckets``.
+
+    The size counts distinct shingles. A band has a second bucket only where repeats have changed its key.
+    """
 
     def sign(texts: pa.Array) -> pa.Array:
         sets = weighted_shingles(texts.to_pylist(), similarity.shingle_words)
-        keys = band_keys(signatures(sets, similarity.bands * similarity.rows_per_band), similarity.bands)
-        buckets = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.bands, keys.ravel())
-        return pa.StructArray.from_arrays([pa.array(sets.totals()), buckets], ["weight", "buckets"])
+        both = signatures(sets, similarity.bands * similarity.rows_per_band)
+        weighted, capped = (band_keys(rows, similarity.bands) for rows in both)
+        is_new = np.hstack([np.ones_like(weighted, bool), capped != weighted])
+        buckets = pa.ListArray.from_arrays(offsets_of(is_new.sum(axis=1)), np.hstack([weighted, capped])[is_new])
+        return pa.StructArray.from_arrays([sets.totals(), sets.sizes, buckets], ["weight", "size", "buckets"])
 
-    signed = text_udf(docs.sparkSession, sign, "weight double, buckets array<long>", _SIGNING_CHUNK_BYTES)("text")
+    signed = text_udf(docs.sparkSession, sign, _SIGNED, _SIGNING_CHUNK_BYTES)("text")
     load = F.greatest(F.octet_length("text"), F.lit(similarity.block_bytes // similarity.block_docs))
-    columns = named(digest=F.unhex(F.sha2("text", 256)), load=load, weight=signed["weight"], buckets=signed["buckets"])
-    sketches = _texts(docs).select("doc_id", *columns).withColumn("serial", F.monotonically_increasing_id())
+    measured = _texts(docs).select("doc_id", *named(digest=F.unhex(F.sha2("text", 256)), load=load, signed=signed))
+    sketches = measured.select("doc_id", "digest", "load", "signed.*", F.monotonically_increasing_id().alias("serial"))
     return materialize(sketches, "sketches")
 
 
@@ -126,12 +135,13 @@ def _linked_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity
 
 
 def _group_members(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per ``pivot`` and member, with the group's number of ``blocks`` and its ``lightest`` weight."""
-    entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id", "load", "weight")
+    """A row per ``pivot`` and member, with the group's ``blocks``, ``least_weight`` and ``least_size``."""
+    entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id", "load", "weight", "size")
     buckets = entries.groupBy("bucket").agg(*named(pivot=F.min("doc_id"), members=F.count("*")))
     shared = counted_side(buckets.where("members > 1").drop("members"))
     members = materialize(lookup(entries, {"bucket": shared}, "inner").drop("bucket").distinct(), "members")
-    figures = named(blocks=_pieces(F.sum("load"), F.count("*"), similarity), lightest=F.min("weight"))
+    blocks = _pieces(F.sum("load"), F.count("*"), similarity)
+    figures = named(blocks=blocks, least_weight=F.min("weight"), least_size=F.min("size"))
     return lookup(members, {"pivot": materialize(members.groupBy("pivot").agg(*figures), "groups")}, "inner")
 
 
@@ -142,7 +152,7 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 
 def _rivals(crowded: DataFrame, owned: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may share enough weight with other classes to be similar to any member of their group.
+    """The members that may share enough with other classes to be similar to any member of their group.
 
     ``owned`` has their texts, each with its class.
     """
@@ -164,13 +174,17 @@ def _rivals(crowded: DataFrame, owned: DataFrame, similarity: Similarity) -> Dat
     listed = by_class.mapInArrow(list_shingles, "shingle long, holders array<struct<doc_id: long, weight: double>>")
     counted = listed.groupBy("shingle").agg(*named(chunks=F.count("*"), holders=F.first("holders")))
     unshared = counted.where("chunks = 1")
-    private = unshared.select(F.inline("holders")).groupBy("doc_id").agg(F.sum("weight").alias("private"))
+    totals = named(private_weight=F.sum("weight"), private_size=F.count("*"))
+    private = unshared.select(F.inline("holders")).groupBy("doc_id").agg(*totals)
     single = owned.groupBy("doc_id").count().where("count = 1")
 
-    shared = F.col("weight") - F.zeroifnull("private")
-    best_case = shared / (F.col("weight") + F.greatest(F.col("lightest") - shared, F.lit(0)))
+    def may_be_similar(measure: str) -> Column:
+        shared = F.col(measure) - F.zeroifnull(f"private_{measure}")
+        best_case = shared / (F.col(measure) + F.greatest(F.col(f"least_{measure}") - shared, F.lit(0)))
+        return best_case >= similarity.threshold - TOLERANCE
+
     bounded = crowded.join(private.join(single, "doc_id", "semi"), "doc_id", "left")
-    return materialize(bounded.where(best_case >= similarity.threshold - TOLERANCE), "rivals")
+    return materialize(bounded.where(may_be_similar("weight") | may_be_similar("size")), "rivals")
 
 
 def _tiles(rivals: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Texts as weighted sets of word shingles, and their exact weighted Jaccard similarity."""
+"""Texts as weighted sets of word shingles, and their exact Jaccard similarity with and without the weights."""
 
 from hashlib import blake2b
 from typing import NamedTuple
@@ -22,6 +22,10 @@ class WeightedSets(NamedTuple):
     def totals(self) -> np.ndarray:
         return np.add.reduceat(self.weights, offsets_of(self.sizes)[:-1])
 
+    def capped(self) -> "WeightedSets":
+        """The same sets with no weight above 1. For shingles, that is to disregard their repeats."""
+        return self._replace(weights=np.minimum(self.weights, 1))
+
 
 def weighted_shingles(texts: list[str], shingle_words: int) -> WeightedSets:
     """A shingle that occurs n times weighs 1 + ln n, so repeats count without drowning the rest of the text.
@@ -60,11 +64,22 @@ def shared_elements(sets: WeightedSets, classes: np.ndarray) -> tuple[np.ndarray
 def spanning_links(sets: WeightedSets, classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Just enough pairs of similar sets to join all ``classes`` that any similar pair would join.
 
+    Sets are similar if they reach the threshold as they are, or once their weights are capped.
+    """
+    classes = np.unique(classes, return_inverse=True)[1]
+    links = _join_classes(sets, classes, threshold)
+    if np.ptp(classes) and sets.weights.max() > 1:
+        links += _join_classes(sets.capped(), classes, threshold)
+    return links
+
+
+def _join_classes(sets: WeightedSets, classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Merge ``classes`` in place by the weighted Jaccard similarity, and return a pair for each merge.
+
     A set is compared with all others at once. One whose weight lies mostly in elements that no other class has is
     similar to none and is set aside. Members of the largest class are never probed, as the others meet them anyway.
     """
     owners, totals = owners_of(sets.sizes), sets.totals()
-    classes = np.unique(classes, return_inverse=True)[1]
     distinct, columns, is_shared = shared_elements(sets, classes)
     waiting = np.bincount(owners, sets.weights * is_shared[columns]) >= (threshold - TOLERANCE) * totals
 

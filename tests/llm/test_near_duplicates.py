@@ -24,8 +24,10 @@ def weighted_set(text: str | None) -> dict:
 
 
 def jaccard(one: dict, other: dict) -> float:
-    overlap = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
-    return overlap / (sum(one.values()) + sum(other.values()) - overlap)
+    """The higher of the similarities with and without weights."""
+    common = one.keys() & other.keys()
+    overlap = sum(min(one[shingle], other[shingle]) for shingle in common)
+    return max(overlap / (sum(one.values()) + sum(other.values()) - overlap), len(common) / len(one | other))
 
 
 def smallest_linked(count: int, links) -> list[int]:
@@ -41,13 +43,19 @@ def classes_of_all_pairs(texts: list[str | None]) -> list[int]:
     return smallest_linked(len(texts), ((one, other) for one, other in pairs if jaccard(sets[one], sets[other]) >= 0.8))
 
 
+def stuttering(dice: Random, text: str) -> str:
+    return text + f" {' '.join(text.split()[: dice.randint(10, 60)])}" * dice.randint(2, 30)
+
+
 def tangled_corpus(dice: Random) -> list[str | None]:
-    """Copies on both sides of the threshold, a chain of versions, and texts that only share a long passage."""
+    """Copies on both sides of the threshold, a chain of versions, repeated lines, and a passage that many share."""
     original, passage, chain = prose(dice, 150), prose(dice, 120), [prose(dice, 100)]
     for _ in range(25):
         chain.append(edited(dice, chain[-1], 1))
     texts = [*chain, *[original] * 60, *(edited(dice, original, dice.randint(1, 5)) for _ in range(80))]
     texts += [f"{passage} {prose(dice, dice.randint(8, 60))}" for _ in range(60)]
+    texts += [stuttering(dice, text) for text in dice.sample(texts, 30)]
+    texts += [f"{passage[:300]} " * 40 + prose(dice, dice.randint(8, 30)) for _ in range(10)]
     texts += [prose(dice, dice.randint(1, 80)) for _ in range(30)] + ODD_TEXTS + [original.upper().replace(" ", ", ")]
     dice.shuffle(texts)
     return texts
@@ -57,15 +65,17 @@ def tangled_corpus(dice: Random) -> list[str | None]:
 def test_coordinates_agree_as_often_as_the_weighted_similarity_says(size):
     one, other = np.random.default_rng(size).uniform(0.2, 4, (2, size))
     sets = WeightedSets(np.tile(np.arange(size, dtype=np.uint64), 2), np.r_[one, other], np.array([size] * 2))
-    first, second = signatures(sets, 4000)
+    first, second = signatures(sets, 4000).weighted
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert (first == second).mean() == pytest.approx(similarity, abs=0.03)
+    assert signatures(sets, 125).capped.tolist() == signatures(sets.capped(), 125).weighted.tolist()
 
 
 def test_a_signature_does_not_depend_on_the_other_texts_of_its_chunk():
     texts = [prose(Random(size), size) for size in (0, 1, 4, 5, 6, 200, 5000)]
-    alone = [signatures(weighted_shingles([text], 5), 125)[0].tolist() for text in texts]
-    assert signatures(weighted_shingles(texts, 5), 125).tolist() == alone
+    texts += [stuttering(Random(0), text) for text in texts]
+    alone = [signatures(weighted_shingles([text], 5), 125) for text in texts]
+    assert np.array_equal(signatures(weighted_shingles(texts, 5), 125), np.concatenate(alone, axis=1))
 
 
 def test_a_block_gives_a_forest_that_spans_all_similar_pairs():
@@ -81,6 +91,12 @@ def test_classes_equal_those_of_all_pairs_when_buckets_are_cut_into_many_blocks(
     assert sorted(rows_of(classes)) == list(enumerate(classes_of_all_pairs(texts)))
 
 
+def test_a_copy_is_found_however_often_it_repeats_itself(spark):
+    originals = [prose(Random(seed), 100) for seed in range(40)]
+    docs = documents(spark, [*originals, *(f"{text}\n" * 200 for text in originals)])
+    assert sorted(rows_of(duplicate_classes(docs))) == [(doc_id, doc_id % 40) for doc_id in range(80)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_rows_are_like(spark):
     dice = Random(3)
     long, tail, short = prose(dice, 200_000), prose(dice, 200_000), prose(dice, 30)
