@@ -2,7 +2,8 @@
 
 Labelled text of each language becomes a suffix automaton. A text is cut into the longest phrases that occur in
 that sample; naming a phrase costs the logarithm of the sample's length. The language under which the whole text
-costs the fewest bits wins.
+costs the fewest bits wins. Its score also weighs it against the text's plain bytes, so a text that no sample helps
+to compress, such as one in an unknown script, scores near 0.
 """
 
 from dataclasses import dataclass
@@ -30,8 +31,11 @@ _BUILT = "lang string, size long, edges binary, after_first binary"
 _LETTER = r"\p{L}"
 # A phrase is a position in the sample or one of these literal bytes.
 _LITERALS = 256
+_PLAIN_BITS_PER_BYTE = 8
 # Phrase counts are noisy. A lead of this many bits makes a language twice as likely as another.
 _BITS_PER_DOUBLING = 4.0
+# The score 0 is kept for texts that were not judged at all.
+_LEAST_SCORE = 1e-12
 _CHUNK_BYTES = 2 << 20
 
 
@@ -48,10 +52,11 @@ class LanguageModel:
         if self.languages and judged.any():
             folded = [b" " + text for text in spaced_words(texts.filter(judged).to_pylist())]
             bits = count_phrases(folded, self.automata) * self.bits_per_phrase
-            fewest = bits.min(axis=1)
+            fewest, lengths = bits.min(axis=1), np.array([len(text) for text in folded])
+            leads = (fewest[:, None] - np.column_stack([bits, lengths * _PLAIN_BITS_PER_BYTE])) / _BITS_PER_DOUBLING
             names[judged] = np.array(self.languages, object)[bits.argmin(axis=1)]
-            scores[judged] = 1 / np.exp2((fewest[:, None] - bits) / _BITS_PER_DOUBLING).sum(axis=1)
-            entropies[judged] = fewest / [len(text) for text in folded]
+            scores[judged] = np.exp2(-np.logaddexp2.reduce(leads, axis=1)).clip(_LEAST_SCORE, 1)
+            entropies[judged] = fewest / lengths
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(entropies, from_pandas=True)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 

@@ -80,6 +80,13 @@ def test_only_clearly_identified_rows_are_kept(spark, model):
     assert rows_of(language.keep_identified(docs, model)) == rows_of(docs.where("doc_id = 0"))
 
 
+def test_texts_in_no_learned_language_are_rejected_however_long(spark, model):
+    dice = Random(4)
+    foreign = [prose(dice, count, list(letters)) for letters in ("日本語のテキスト", "bcdfghjlpq") for count in (5, 50_000)]
+    docs = documents(spark, [prose(dice, 50, SYLLABLES["aa"]) + " 日本語", *foreign])
+    assert [row.doc_id for row in language.keep_identified(docs, model).collect()] == [0]
+
+
 def test_a_model_ignores_partitioning_and_repeated_rows(labelled, model):
     hot = labelled.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("col")
     again = language.train_language_model(labelled.union(hot).repartition(7), excerpts_per_language=16)
