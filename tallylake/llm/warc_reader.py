@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallylake.functions.columns import named
 from tallylake.llm.warc_format import RECORD_END, parse_records
 from tallylake.operators.lookup import lookup
+from tallylake.session import session_settings
 from tallylake.sources.scratch import materialize
 from tallylake.sources.shipping import ship_package
 
@@ -27,6 +28,8 @@ CAPTURED_TYPES = ("response", "revisit", "resource")
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 _BATCH_BYTES = 4 << 20
 _RECORD_BYTES = 1024
+# Spark would cut a plain file in the middle of a record. Under these settings each file has one task.
+_UNSPLIT_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -34,7 +37,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     ``first_line`` and ``fields`` are the head of an HTTP message or the lines of a metadata block. The length and
     the base32 SHA-1 of the payload are taken from the bytes read, even if ``payloads`` is off and they are not kept.
-    Damage gives a row of the type ``damaged``. Compressed files are streamed; a plain file is read in one piece.
+    Damage gives a row of the type ``damaged``. Every file is streamed by one task, which holds a few records at a time.
+    The records of plain files are stored in scratch space during the call.
     """
     ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
@@ -51,10 +55,16 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                     records, held = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    columns = named(archive="_metadata.file_name", content=F.col("value").cast("binary"))
-    compressed = spark.read.text(folder, lineSep=RECORD_END.decode(), pathGlobFilter="*.warc.gz").select(*columns)
-    plain = spark.read.text(folder, wholetext=True, pathGlobFilter="*.warc").select(*columns)
-    return compressed.union(plain).mapInArrow(parse_archives, RECORDS)
+    def records_of(names: str) -> DataFrame:
+        pieces = spark.read.text(folder, lineSep=RECORD_END.decode(), pathGlobFilter=names)
+        columns = named(archive="_metadata.file_name", content=F.col("value").cast("binary"))
+        return pieces.select(*columns).mapInArrow(parse_archives, RECORDS)
+
+    compressed, plain = records_of("*.warc.gz"), records_of("*.warc")
+    if not plain.inputFiles():
+        return compressed
+    with session_settings(spark, _UNSPLIT_FILES):
+        return compressed.union(materialize(plain, "plain-records"))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

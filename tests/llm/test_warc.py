@@ -12,6 +12,7 @@ from tallylake.llm.tables import CORPUS_TABLES
 from tallylake.llm.warc_format import RECORD_END, format_record, parse_records
 from tallylake.llm.warc_reader import archived_pages, assemble_captures, read_records
 from tallylake.llm.warc_writer import write_archives
+from tallylake.session import session_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.support import with_clashing_columns
 from tests.support import failing_once, frame
@@ -114,6 +115,15 @@ def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_
     assert captures[0].metadata[0].fields == [("via", "a b")] and captures[2].original.capture_id == "<r1>"
 
 
+def test_plain_files_of_many_splits_lose_no_record(spark, tmp_path):
+    nested = record("response", "<inner>", body=b"\xff\x00" * 40) * 3
+    expected = [(f"<{file}{number}>", nested + b"%d" % number) for file in "ab" for number in range(300)]
+    for file, rows in (("a", expected[:300]), ("b", expected[300:])):
+        (tmp_path / f"{file}.warc").write_bytes(b"".join(record("response", name, body=body) for name, body in rows))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert_same_rows(rows_of(read_records(spark, str(tmp_path)).select("record_id", "payload")), expected)
+
+
 @pytest.mark.parametrize("cut", [6, 30])
 def test_damage_is_reported_and_reading_goes_on(cut):
     # Corrupted on purpose: stray bytes between two records, and a last record that is cut short.
