@@ -130,8 +130,8 @@ def shard(spark: SparkSession, docs: Location, slot_map: Location, sharded: Loca
 
 
 def tokenize(spark: SparkSession, docs: Location, store: Location, tokenizer_file: str, *, end_id: int = 0) -> Entry:
-    """Write the token ids of all documents as a new ORC store, in the order of their ids."""
-    token_store.write_tokens(spark.read.parquet(docs), store, tokenizer_file, end_id)
+    """Write the token ids of all documents as a new ORC store, by id. Special tokens in a text are plain text."""
+    token_store.write_tokens(spark.read.parquet(docs), store, tokenizer_file, end_id, specials_as_text=True)
     totals = named(rows=F.count("*"), tokens=F.zeroifnull(F.sum("n_tokens")))
     return token_store.read_tokens(spark, store).agg(*totals).first().asDict()
 

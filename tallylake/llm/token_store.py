@@ -44,12 +44,16 @@ def write_tokens(
     end_id: int = 0,
     stripe_bytes: int = 16 << 20,
     index_rows: int = 1000,
+    specials_as_text: bool = False,
 ) -> None:
     """Encode every whole ``text``, append ``end_id``, and write a new store in ascending order of ``doc_id``.
 
     A null text is empty and gives the end id alone. Null ids come first. Rows with the same id are all written,
     in the order of their text's hash. Other columns are ignored, and no rows give an empty store. A folder that
     holds a store already is refused.
+
+    A text that spells out a special token gets that token's id, as in the tokenizer library. With ``specials_as_text``
+    the spelling is ordinary text, so that no document can forge an end or a control token.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -60,7 +64,7 @@ def write_tokens(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         part, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
         for chunk in (chunk for batch in batches for chunk in row_chunks(batch, "text", _CHUNK_BYTES)):
-            ids = encoder_of(definition.value).encode(chunk["text"], end_id)
+            ids = encoder_of(definition.value, specials_as_text).encode(chunk["text"], end_id)
             lengths = pc.list_value_length(ids).cast(pa.int64())
             offsets = written + offsets_of(lengths.to_numpy())
             columns = [chunk["doc_id"], pa.repeat(part, len(ids)), pa.array(offsets[:-1]), lengths, ids]

@@ -26,8 +26,9 @@ _PIECES_PER_CALL = 256
 
 
 class Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = specials_as_text
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.starts_piece = _piece_starters(json.loads(definition))
@@ -87,9 +88,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_of(definition: str) -> Encoder:
+def encoder_of(definition: str, specials_as_text: bool) -> Encoder:
     """One encoder per process, so that its memo serves all tasks that Spark runs there."""
-    return Encoder(definition)
+    return Encoder(definition, specials_as_text)
 
 
 def _piece_starters(definition: dict) -> np.ndarray | None:

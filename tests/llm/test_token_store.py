@@ -59,6 +59,14 @@ def test_odd_and_repeated_rows_are_all_stored(spark, tmp_path):
     assert_same_rows(list(zip(doc_ids, ids)), list(zip((row[0] for row in rows), encoded(row[1] for row in rows))))
 
 
+def test_a_text_cannot_forge_the_end_of_a_document(spark, tmp_path):
+    text, tokenizer = "one <|endoftext|> two", Tokenizer.from_file(TOKENIZER)
+    docs, end_id = frame(spark, [(1, text)], "doc_id long, text string"), tokenizer.token_to_id("<|endoftext|>")
+    write_tokens(docs, str(tmp_path), TOKENIZER, end_id, specials_as_text=True)
+    *ids, last = read_tokens(spark, str(tmp_path)).first().ids
+    assert last == end_id and end_id not in ids and tokenizer.decode(ids) == text
+
+
 def test_stripes_are_read_in_parallel_and_indexes_prune_a_search(spark, tmp_path):
     docs = spark.range(40_000).selectExpr("id * 2 as doc_id", "concat('word ', id % 977, ' ', id % 1009) as text")
     write_tokens(docs, str(tmp_path), TOKENIZER, stripe_bytes=16 << 10)
