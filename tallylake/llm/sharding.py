@@ -82,6 +82,22 @@ def assign_shards(records: DataFrame, slot_map: SlotMap, *, key: str, group: str
     return records.withColumns({"virtual_slot": slot, "shard": F.get(shard_of_slot, slot)})
 
 
+def records_to_move(sharded: DataFrame, before: SlotMap, after: SlotMap, *, key: str, group: str) -> DataFrame:
+    """Of rows placed by ``before``, those that ``after`` puts elsewhere, with ``from_shard`` and their new place.
+
+    Which shards give up slots follows from the two maps, so of a table with a folder per shard no others are read.
+    Repeated rows all move, other columns stay, and equal maps move nothing.
+    """
+    places = enumerate(zip(before.shard_of_slot, after.shard_of_slot, strict=True))
+    newly_spread = set(after.spread_slots) - set(before.spread_slots)
+    givers = {old for slot, (old, new) in places if old != new or slot in newly_spread}
+    # Going back to an earlier version gathers a spread slot from every shard.
+    if set(before.spread_slots) <= set(after.spread_slots):
+        sharded = sharded.where(F.col("shard").isin(sorted(givers)))
+    placed = assign_shards(sharded.withColumn("from_shard", F.col("shard")), after, key=key, group=group)
+    return placed.where(F.col("shard") != F.col("from_shard"))
+
+
 def number_within_shards(sharded: DataFrame, shards: int, order: list[str], name: str) -> DataFrame:
     """Add or replace the column ``name``, which counts the rows of each shard from 0 without gaps.
 

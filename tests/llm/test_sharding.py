@@ -2,13 +2,21 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import queries
-from tallylake.llm.sharding import assign_shards, load_slot_map, number_within_shards, rebalance, record_bytes
+from tallylake.llm.sharding import (
+    assign_shards,
+    load_slot_map,
+    number_within_shards,
+    rebalance,
+    record_bytes,
+    records_to_move,
+)
 from tallylake.llm.tables import read_corpus_table
 from tests.compare import rows_of
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
@@ -63,6 +71,27 @@ def test_a_group_that_outweighs_a_shard_is_spread(records, tmp_path):
     assert len(slot_map.spread_slots) == 1 and max(sizes) < 1.01 * min(sizes)
 
 
+def test_the_records_to_move_are_those_whose_shard_differs_in_either_direction(records, tmp_path):
+    skewed = records.withColumn("content", F.expr("if(id % 3 = 0, null, id)"))
+    maps = [rebalance(rows, str(tmp_path), 10, size="size", slots=512, **ROUTING) for rows in (records, skewed)]
+    placed = [assign_shards(skewed, slot_map, **ROUTING) for slot_map in maps]
+    shards = [dict(rows_of(rows.select("id", "shard"))) for rows in placed]
+    for old, new in ((0, 1), (1, 0), (1, 1)):
+        moves = records_to_move(placed[old], maps[old], maps[new], **ROUTING).select("id", "from_shard", "shard")
+        expected = [(key, shard, shards[new][key]) for key, shard in shards[old].items() if shard != shards[new][key]]
+        assert sorted(rows_of(moves)) == sorted(expected) and bool(expected) == (old != new)
+
+
+def test_only_shards_that_give_up_a_slot_are_read(spark, records, tmp_path):
+    before = rebalance(records, str(tmp_path / "map"), 4, size="size", slots=64, **ROUTING)
+    after = replace(before, shards=3, shard_of_slot=[shard % 3 for shard in before.shard_of_slot])
+    assign_shards(records, before, **ROUTING).write.partitionBy("shard").parquet(str(tmp_path / "rows"))
+    moves = records_to_move(spark.read.parquet(str(tmp_path / "rows")), before, after, **ROUTING)
+    assert {(row.from_shard, row.shard) for row in moves.collect()} == {(3, 0)}
+    scan = moves._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1
+
+
 def test_odd_and_repeated_rows_are_all_placed(spark, tmp_path):
     docs = documents(spark, [*ODD_TEXTS, "x" * 3_000_000]).selectExpr("nullif(doc_id, 0) as id", "text as content")
     sized = docs.union(docs).withColumn("size", record_bytes("content"))
