@@ -222,13 +222,14 @@ def stream(
     files_per_batch: int | None = None,
     raw_format: RawFormat = "parquet",
     state_partitions: int | None = None,
+    file_memory_days: int | None = None,
     models: Location | None = None,
 ) -> None:
     """Run a streaming job over the files that have arrived, or without end if it is given an interval."""
     if (job == "scores") != (models is not None):
         raise ValueError("the job 'scores', and no other, needs a folder of models")
     start = partial(STREAMS[job], model_folder=models) if models else STREAMS[job]
-    options = every_seconds, files_per_batch, raw_format, state_partitions
+    options = every_seconds, files_per_batch, raw_format, state_partitions, file_memory_days
     wait_for(start(StreamJob(spark, source, output, progress, *options)))
 
 

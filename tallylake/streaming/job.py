@@ -24,6 +24,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_CENTURY_DAYS = 36_500
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,9 @@ class StreamJob:
 
     Every batch saves every partition of the state, however small it is. ``state_partitions`` sets their number
     at the first start, in place of the session's number of shuffle partitions.
+
+    A job holds the name of every file it has read in memory. ``file_memory_days`` bounds that for an endless stream,
+    at a price: a new file that was written so long before the newest one seen is not read.
     """
 
     spark: SparkSession
@@ -46,6 +50,7 @@ class StreamJob:
     files_per_batch: int | None = None
     raw_format: str = "parquet"
     state_partitions: int | None = None
+    file_memory_days: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         return self._reader(schema).parquet(str(self.source))
@@ -80,7 +85,8 @@ class StreamJob:
 
     def _reader(self, schema: StructType) -> DataStreamReader:
         # By default Spark passes over a file that was written a week before the newest one it has seen.
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        max_age = f"{self.file_memory_days or _CENTURY_DAYS}d"
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=max_age)
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:

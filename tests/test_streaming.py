@@ -150,6 +150,16 @@ def test_arriving_csv_files_are_cleaned_like_a_batch(job):
     assert set_aside.source_file.endswith("a.csv")
 
 
+def test_a_bounded_file_memory_reads_late_files_within_it_and_none_twice(job):
+    job = replace(job, raw_format="csv", file_memory_days=3)
+    for days in ([1, 10], [2, 8]):
+        for day in days:
+            Path(job.source, f"{day}.csv").write_text(csv_text(record(step=str(day))))
+            os.utime(Path(job.source, f"{day}.csv"), (0, day * 86_400))
+        wait_for([job.append_to("raw", job.read_raw())])
+    assert sorted(int(row.step) for row in job.result("raw", BRONZE).collect()) == [1, 8, 10]
+
+
 def test_bounded_state_forgets_old_records_and_the_repair_completes_them(job):
     late, ahead = record(step="2"), record(step="300")
     files = [
