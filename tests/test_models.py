@@ -1,6 +1,7 @@
 """Fraud models by their held-out accuracy, and segments by how well they fit."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -56,6 +57,31 @@ def test_the_chosen_model_is_a_good_one(spark, large_dir):
     assert chosen.agg(F.avg("roc_area")).first()[0] >= 0.9
 
 
+def test_a_fit_reads_its_examples_once_to_count_them_and_once_to_lay_them_out(spark, silver):
+    examples, seen = count_examples(silver), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    classifier.fit(examples.mapInArrow(counted, examples.schema), Ensemble(max_depth=1))
+    assert seen.value == 2 * examples.count()
+
+
+def test_candidates_share_their_training_rows_and_score_as_they_do_alone(spark, silver, tmp_path):
+    candidates = [Ensemble(max_depth=1), Ensemble(max_depth=2, max_rows_per_class=500), Ensemble(max_depth=3)]
+    with patch.object(classifier, "fit_rows", wraps=classifier.fit_rows) as fits:
+        report = evaluation.select_model(silver, candidates, [queries.LAST_WEEK], str(tmp_path)).collect()
+    rows = {call.args[1].max_depth: call.args[0] for call in fits.call_args_list[:-1]}
+    assert rows[1] is rows[3] and rows[1] is not rows[2]
+    assert not any(call.args[0].storageLevel.useDisk for call in fits.call_args_list)
+
+    training, validation = evaluation.split_examples(silver, queries.LAST_WEEK)
+    alone = (classifier.score_examples(classifier.fit(training, candidate), validation) for candidate in candidates)
+    assert [row.roc_area for row in report] == pytest.approx([evaluation.area_under(one, "ROC") for one in alone])
+
+
 def test_every_row_gets_a_score_that_ignores_its_flags(spark, odd_dir, model_folder):
     rows = read_table(spark, odd_dir, "silver_txns")
     flipped = rows.withColumns({"is_fraud": ~F.col("is_fraud"), "is_flagged_fraud": F.lit(True)})
