@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tallylake.plans import cleaning, silver_merge, withdrawal
+from tallylake.plans import cleaning, silver_loads, silver_merge, withdrawal
 from tallylake.plans.multi_source import Source, build_silver_from_sources
 from tallylake.plans.silver import backfill_days, build_silver, build_silver_in_slices, read_silver
 from tallylake.plans.silver_loads import IncrementalSilver, open_silver
@@ -124,6 +124,19 @@ def test_a_load_opens_no_file_that_earlier_loads_used_up(spark, tmp_path):
     assert_same_frames(open_silver(spark, table.folder), cleaning.clean(everything))
 
 
+def test_a_load_cleans_only_the_stored_files_with_rows_that_are_due(spark, tmp_path):
+    bronze, table = tmp_path / "bronze", IncrementalSilver(spark, str(tmp_path / "silver"))
+    for name, rows in {"due": MONDAY, "waiting": TUESDAY}.items():
+        frame(spark, rows, BRONZE).coalesce(1).write.parquet(str(bronze / name))
+    assert table.load(str(bronze), cut_off=at(1)) is None
+    with patch.object(silver_loads, "write_table", wraps=write_table) as writes:
+        assert table.load(str(bronze), cut_off=at(40))["rows_read"] == len(MONDAY)
+    folders = {file.split("/")[-2] for call in writes.call_args_list for file in call.args[0].inputFiles()}
+    assert folders & {"due", "waiting"} == {"due"}
+    assert table.load(str(bronze))["rows_read"] == len(TUESDAY)
+    assert_same_frames(open_silver(spark, table.folder), cleaning.clean(frame(spark, MONDAY + TUESDAY, BRONZE)))
+
+
 def test_a_stopped_withdrawal_is_completed_and_later_loads_respect_it(spark, tmp_path):
     table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY, BRONZE)
     table.load(raw, cut_off=at(40))
