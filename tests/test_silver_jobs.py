@@ -5,6 +5,7 @@ import os
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake.plans import cleaning, silver_loads, silver_merge, withdrawal
@@ -15,7 +16,17 @@ from tallylake.plans.silver_merge import SilverMerger
 from tallylake.schemas import BRONZE, FEED, SILVER, SILVER_COLUMNS
 from tallylake.sources.tables import replace_days, write_days, write_table
 from tests.compare import assert_same_frames, rows_of
-from tests.support import at, csv_text, data_files, frame, raw_file, record, silver_row, stopped_before_journaling
+from tests.support import (
+    arrow_table,
+    at,
+    csv_text,
+    data_files,
+    frame,
+    raw_file,
+    record,
+    silver_row,
+    stopped_before_journaling,
+)
 
 MONDAY = raw_file("monday.csv", 30, record(), record(step="25"), record(step="x"))
 TUESDAY = raw_file("tuesday.csv", 60, record(), record(step="2"), record(step="49"), record(step="49"))
@@ -137,6 +148,50 @@ def test_a_load_cleans_only_the_stored_files_with_rows_that_are_due(spark, tmp_p
     assert_same_frames(open_silver(spark, table.folder), cleaning.clean(frame(spark, MONDAY + TUESDAY, BRONZE)))
 
 
+def test_loads_that_work_off_a_backlog_do_not_open_a_waiting_file_again(spark, tmp_path):
+    bronze, table = tmp_path / "bronze", IncrementalSilver(spark, str(tmp_path / "silver"))
+    friday = raw_file("friday.csv", 130, record(step="120"))
+    for name, rows in {"monday": MONDAY, "tuesday": TUESDAY, "friday": friday}.items():
+        frame(spark, rows, BRONZE).coalesce(1).write.parquet(str(bronze / name))
+    table.load(str(bronze), cut_off=at(40))
+    with patch.object(silver_loads, "read_files", wraps=silver_loads.read_files) as reads:
+        assert table.load(str(bronze), cut_off=at(70))["rows_read"] == len(TUESDAY)
+    assert [file.split("/")[-2] for call in reads.call_args_list for file in call.args[1]] == ["tuesday"]
+
+
+def test_a_load_notices_waiting_files_that_were_added_changed_or_removed(spark, tmp_path):
+    bronze, table = tmp_path / "bronze", IncrementalSilver(spark, str(tmp_path / "silver"))
+    bronze.mkdir()
+
+    def land(hour, rows):
+        pq.write_table(arrow_table(raw_file("a.csv", hour, *[record()] * rows), BRONZE), bronze / f"{hour}.parquet")
+
+    for hour in (10, 20, 30, 40, 41):
+        land(hour, rows=1)
+    assert table.load(str(bronze), cut_off=at(15))["rows_read"] == 1
+    land(21, rows=2)
+    assert table.load(str(bronze), cut_off=at(25))["rows_read"] == 3
+    land(30, rows=5)
+    assert table.load(str(bronze), cut_off=at(35))["rows_read"] == 5
+    (bronze / "41.parquet").unlink()
+    assert table.load(str(bronze))["rows_read"] == 1
+
+
+def test_a_load_counts_odd_rows_and_deliveries_that_span_stored_files(spark, tmp_path):
+    bronze, table = tmp_path / "bronze", IncrementalSilver(spark, str(tmp_path / "silver"))
+    undated = MONDAY[0] | {"arrived_at": None, "step": "7"}
+    unnamed = MONDAY[0] | {"source_file": None, "step": "8"}
+    stored = [[*MONDAY, undated, unnamed], [*MONDAY, *TUESDAY, undated | {"step": None}], []]
+    for number, rows in enumerate(stored):
+        frame(spark, rows, BRONZE).coalesce(1).write.parquet(str(bronze / str(number)))
+
+    loads = [table.load(str(bronze), cut_off) for cut_off in (at(40), None)]
+    assert [(load["files"], load["rows_read"], load["rows_added"]) for load in loads] == [(2, 7, 2), (2, 5, 2)]
+    assert table.load(str(bronze)) is None
+    noted = {(name, load): sorted(day.day for day in days) for name, _, days, load in rows_of(table.processed_files())}
+    assert noted == {("monday.csv", 1): [1, 2], (None, 1): [1], ("tuesday.csv", 2): [1, 3], ("monday.csv", 2): []}
+
+
 def test_a_stopped_withdrawal_is_completed_and_later_loads_respect_it(spark, tmp_path):
     table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY, BRONZE)
     table.load(raw, cut_off=at(40))
