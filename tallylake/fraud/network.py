@@ -42,7 +42,7 @@ def spread_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) -> Da
     edges = materialize(edges.agg(F.bool_or(F.col("is_fraud").eqNullSafe(True)).alias("fraud")), "edges")
     accounts = materialize(_accounts_on(edges), "accounts")
     routes = materialize(_routes(edges, accounts), "routes")
-    salts = count_salts(routes, ["account_code"])
+    (salts,) = count_salts(routes, ["account_code"])
 
     seeds = accounts.where("is_seed")
     base = 1 / max(seeds.count(), 1)

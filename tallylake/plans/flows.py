@@ -78,7 +78,7 @@ class GrowingLake:
         return self._log.as_table(RUN_LOG)
 
     def _model(self, load: Entry) -> Entry:
-        self.gold.append(self.silver.read([load["load"]]), silver_load=load["load"])
+        self.gold.append(self.silver.read([load["load"]]), silver_load=load["load"], row_count=load["rows_added"])
         # Growth is measured against the previous entry, which also counts what a stopped attempt added.
         previous = self._log.latest() or {}
         figures = {}

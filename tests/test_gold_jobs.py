@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.dashboards.snapshot import AccountSnapshot
 from tallylake.lake import open_facts, open_star, read_warehouse, table_path
+from tallylake.operators import skew
 from tallylake.operators.hash_ids import HashIds
 from tallylake.plans import expected_sql, gold, label_sync, publish, queries
 from tallylake.plans.flows import GrowingLake, build_all_layers
@@ -187,6 +188,19 @@ def test_a_periodic_run_catches_up_after_a_stop(spark, tmp_path, last_step):
     assert_sound_ids(lake.gold.read().facts_with_texts())
 
 
+def test_a_periodic_run_samples_a_load_once_for_hot_keys_and_does_not_count_it(spark, as_if_large, tmp_path):
+    raw = frame(spark, raw_file("a.csv", 2, *(record(amount=str(amount)) for amount in range(200))), BRONZE)
+    lake = GrowingLake(spark, str(tmp_path))
+    lake.silver.load(raw)
+    with (
+        patch.object(skew, "sample_by_piece", wraps=skew.sample_by_piece) as samples,
+        patch.object(type(raw), "count", autospec=True, side_effect=type(raw).count) as counts,
+    ):
+        (run,) = lake.refresh(raw, at(100))
+    assert (run["facts_added"], samples.call_count, counts.call_count) == (200, 1, 0)
+    assert_sound_ids(lake.gold.read().facts_with_texts())
+
+
 def test_a_rebuild_that_stopped_between_dimensions_and_facts_cannot_be_read(spark, tmp_path):
     silver, folder = str(tmp_path / "silver"), str(tmp_path / "gold")
     frame(spark, [silver_row()], SILVER).write.parquet(silver)

@@ -57,6 +57,22 @@ def test_lookup_spreads_a_hot_key(skewed, in_many_tasks):
     assert largest_task_share(lookup(skewed, {"key": table}, "inner")) < 0.2
 
 
+def test_lookup_spreads_the_hot_key_of_each_table(skewed, in_many_tasks):
+    tables = {name: materialize(skewed.select(name).distinct()) for name in ("key", "time")}
+    for order in (tables, dict(reversed(tables.items()))):
+        assert largest_task_share(lookup(skewed, order, "inner")) < 0.2
+
+
+@pytest.mark.parametrize("row_count", [None, 0, 10**6])
+def test_lookup_in_two_tables_equals_plain_joins_whatever_the_row_count(spark, as_if_large, row_count):
+    pairs = [("hot", None)] * 300 + [(None, 7)] * 300 + [("", number) for number in range(100)]
+    rows = frame(spark, pairs, "text string, number int")
+    texts = frame(spark, [("hot", 1), (None, 2), ("", 3)], "text string, text_id int")
+    numbers = frame(spark, [(7, 1), (7, 2), (None, 3)], "number int, number_id int")
+    joined = lookup(rows, {"text": texts, "number": numbers}, row_count=row_count)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(texts, "text", "left").join(numbers, "number", "left")))
+
+
 def test_lookup_broadcasts_only_within_the_size_limit(spark, skewed):
     table = materialize(skewed.select("key").distinct())
     assert "BroadcastExchange" in plan_of(lookup(skewed, {"key": table}, "inner"))
