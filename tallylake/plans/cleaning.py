delivery_withdrawal: seek copies only where they can be

Symptom: Finding other copies of 55,672 withdrawn rows was the costliest stage of a withdrawal.
Evidence: It scanned all of Bronze and shuffled 431,975 fully typed rows (54 MB), most from earlier deliveries that cannot hold a copy, although only their digest and origin are used.
Fix: Search only deliveries of the same days that did not both arrive and get loaded first. The span of file names goes into the Bronze and Silver scans, and the Silver values stay out of the shuffle.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1168 -> 879 s, shuffle 3.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.16 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4623 -> 3165 s, shuffle 18.86 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 19.76 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1161 -> 847 s, shuffle 3.07 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.15 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -115,12 +115,13 @@ def silver_with_digest(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return as_silver(usable_rows(raw).withColumn(DIGEST, record_digest()), keep=[*keep, DIGEST])
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
+def first_copies(raw: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """The Silver rows of raw records, each with its digest and with where and when its first copy arrived.
 
-    An aggregate, unlike a window, shrinks a large group of copies before the shuffle.
+    An aggregate, unlike a window, shrinks a large group of copies before the shuffle. Spark cannot prune its
+    values, so name the Silver ``columns`` that are needed. The day is always there.
     """
-    values = [name for name in SILVER_COLUMNS if name != DAY]
+    values = [name for name in columns if name != DAY]
     copies = silver_with_digest(raw, keep=ARRIVAL_ORDER).groupBy(DIGEST, DAY)
     return copies.agg(F.min(F.struct(*ARRIVAL_ORDER, *values)).alias("first")).select(DIGEST, "first.*", DAY)
 

@@ -1,15 +1,18 @@
 """Taking faulty deliveries back out of a growing Silver table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from tallylake.functions.clock import micros
+from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where
 from tallylake.functions.records import DIGEST, record_day
 from tallylake.plans import cleaning
 from tallylake.plans.silver_loads import FILES, LOADED_ROWS, IncrementalSilver, of_deliveries
 from tallylake.schemas import ARRIVAL_ORDER, DAY, schema_of
 from tallylake.sources.journal import Entry
+from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
 from tallylake.sources.tables import LOAD, load_folder, read_if_present, read_loads, store, write_table
 
@@ -52,19 +55,51 @@ def affected_rows(silver: IncrementalSilver) -> DataFrame:
 
 def _fates(silver: IncrementalSilver, raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Copies share their day, so only the days that the deliveries brought are searched."""
-    delivered = of_deliveries(silver.processed_files(), withdrawn).select(F.explode("days").alias(DAY))
-    days = delivered.agg(F.collect_set(DAY)).first()[0]
+    extent = _extent(of_deliveries(silver.processed_files(), withdrawn))
     all_withdrawn = withdrawn.union(silver.withdrawn_files().drop(LOAD))
     remaining = of_deliveries(silver.processed_files(), all_withdrawn, "anti")
-    copies = cleaning.first_copies(of_deliveries(raw.where(record_day().isin(days)), remaining))
+    copies = cleaning.first_copies(_possible_copies(raw, remaining, extent), columns=[])
     heirs = copies.select(DIGEST, DAY, F.struct(*ARRIVAL_ORDER).alias("heir"))
 
-    hit = of_deliveries(silver.read_days(days), withdrawn).join(heirs, [DIGEST, DAY], "left")
+    stored = silver.read_days(extent.days).where(_named_between(extent.first_file, extent.last_file))
+    hit = of_deliveries(stored, withdrawn).join(heirs, [DIGEST, DAY], "left")
     origin = {name: F.coalesce(F.col("heir")[name], name) for name in ARRIVAL_ORDER}
     action = F.when(F.isnull("heir"), REMOVED).otherwise(REASSIGNED)
     return hit.withColumns({**origin, _HOME: F.col(LOAD), "action": action}).select(*AFFECTED_ROWS.fieldNames())
 
 
+def _extent(deliveries: DataFrame) -> Row:
+    """The days, first load, first arrival and span of names of processed deliveries. A null arrival comes first."""
+    figures = named(
+        days=F.collect_set(DAY),
+        first_load=F.min(LOAD),
+        first_arrival=F.when(F.every(F.isnotnull("arrived_at")), F.min(micros("arrived_at"))),
+        first_file=F.min("source_file"),
+        last_file=F.max("source_file"),
+    )
+    return deliveries.withColumn(DAY, F.explode("days")).agg(*figures).first()
+
+
+def _possible_copies(raw: DataFrame, remaining: DataFrame, withdrawn: Row) -> DataFrame:
+    """The raw rows of remaining deliveries that could replace a row within the ``withdrawn`` extent.
+
+    A delivery that arrived earlier and was loaded no later has none, or Silver would hold its copy instead.
+    Loads take no rows from a delivery without a name, so that one is searched in any case.
+    """
+    came_first = (F.col(LOAD) <= withdrawn.first_load) & (micros("arrived_at") < withdrawn.first_arrival)
+    is_ruled_out = (came_first & F.isnotnull("source_file")).eqNullSafe(True)
+    searched = remaining.where(~is_ruled_out & F.exists("days", lambda day: day.isin(withdrawn.days)))
+    folder = scratch_folder(raw.sparkSession, "searched")
+    names = write_table(searched.drop("days", LOAD), folder, first=F.min("source_file"), last=F.max("source_file"))
+    rows = raw.where(_named_between(**names) & record_day().isin(withdrawn.days))
+    return of_deliveries(rows, read_if_present(raw.sparkSession, folder, FILES))
+
+
+def _named_between(first: str | None, last: str | None) -> Column:
+    """Unlike a join with deliveries, the span of their names lets a scan skip pages."""
+    return F.col("source_file").between(first, last) | F.isnull("source_file")
+
+
 def _apply(silver: IncrementalSilver, loads: list[int]) -> None:
     staged = read_if_present(silver.spark, _staging_folder(silver), AFFECTED_ROWS)
     with silver.withdrawals.applying(loads=loads):

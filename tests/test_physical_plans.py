@@ -11,7 +11,7 @@ from tallylake import commands
 from tallylake.fraud import trails
 from tallylake.fraud.patterns import drained_accounts
 from tallylake.lake import facts_between, read_table, table_path
-from tallylake.plans import gold, silver, silver_loads, silver_merge
+from tallylake.plans import gold, silver, silver_loads, silver_merge, withdrawal
 from tallylake.plans.star import Star
 from tallylake.profiling.exploration import write_report
 from tallylake.schemas import ACCOUNTS, BRONZE, SILVER, WAREHOUSE_FACTS, WAREHOUSE_TYPES
@@ -98,6 +98,19 @@ def test_a_later_load_skips_old_files_and_shuffles_each_side_once(spark, tmp_pat
     assert "datetime,2025-01-01" in pushed_filters(plan)
 
 
+def test_a_withdrawal_seeks_copies_only_in_later_deliveries_of_the_same_days(spark, tmp_path):
+    steps = {"1.csv": "1", "2.csv": "2", "3.csv": "2", "4.csv": "99"}
+    files = [raw_file(name, 100 + turn, record(step=step)) for turn, (name, step) in enumerate(steps.items())]
+    frame(spark, sum(files, []), BRONZE).write.parquet(f"{tmp_path}/raw")
+    table, raw = silver_loads.IncrementalSilver(spark, f"{tmp_path}/silver"), spark.read.parquet(f"{tmp_path}/raw")
+    table.load(raw)
+    plans = plans_written_by(withdrawal, lambda: withdrawal.withdraw(table, raw, frame(spark, files[1], BRONZE)))
+    plan = plans[f"{tmp_path}/silver/withdrawn_rows/load=1"]
+    assert set(re.findall(r"OrEqual\(source_file,(.*?)\)", pushed_filters(plan))) == {"2.csv", "3.csv"}
+    assert "amount" not in " ".join(re.findall(r"partial_min.*", plan))
+    assert sorted(row.source_file for row in table.read().collect()) == ["1.csv", "3.csv", "4.csv"]
+
+
 def test_the_search_for_emptied_accounts_filters_in_the_scan(spark, sample_dir):
     plan = plan_of(drained_accounts(read_table(spark, sample_dir, "silver_txns")))
     assert "LessThan(new_balance_orig,0.005)" in pushed_filters(plan)

@@ -214,6 +214,37 @@ def test_a_stopped_withdrawal_is_completed_and_later_loads_respect_it(spark, tmp
     assert_same_frames(open_silver(spark, str(tmp_path)), cleaning.clean(frame(spark, TUESDAY + resent, BRONZE)))
 
 
+def test_a_withdrawal_finds_copies_in_overlooked_unnamed_and_undated_deliveries(spark, tmp_path):
+    first, second, third, only = (record(step=str(step)) for step in range(1, 5))
+    faulty = raw_file("m.csv", 50, first, second, third, only, only, record(step=None))
+    unnamed = [row | {"source_file": None} for row in raw_file("", 10, second)]
+    undated = [row | {"arrived_at": None} for row in raw_file("z.csv", 0, third)]
+    overlooked, last = raw_file("a.csv", 20, first, first), raw_file("b.csv", 90, third)
+    table, raw = IncrementalSilver(spark, str(tmp_path)), faulty + unnamed + undated + overlooked + last
+    table.load(frame(spark, faulty + unnamed + last, BRONZE))
+    table.load(frame(spark, raw, BRONZE))
+
+    def withdraw(rows):
+        return withdrawal.withdraw(table, frame(spark, raw, BRONZE), frame(spark, rows, BRONZE))
+
+    assert withdraw([]) == {"reassigned": 0, "removed": 0}
+    assert withdraw(faulty) == {"reassigned": 3, "removed": 1}
+    origins = sorted(rows_of(table.read().select("txn_ts", "source_file", "arrived_at")))
+    assert origins == [(at(1), "a.csv", at(20)), (at(2), "m.csv", at(10)), (at(3), "z.csv", at(50))]
+
+
+def test_a_row_is_handed_on_from_copy_to_copy_until_none_is_left(spark, at_any_size, tmp_path):
+    files = [raw_file(name, hour, record()) for name, hour in (("b.csv", 20), ("c.csv", 10), ("a.csv", 30))]
+    table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, sum(files, []), BRONZE)
+    table.load(raw.where("source_file <> 'c.csv'"))
+    table.load(raw)
+    for faulty, left in zip(files, ([("c.csv",)], [("a.csv",)], [])):
+        withdrawal.withdraw(table, raw, frame(spark, faulty, BRONZE))
+        assert rows_of(table.read().select("source_file")) == left
+    assert table.load(frame(spark, raw_file("d.csv", 40, record()), BRONZE))["rows_added"] == 1
+    assert open_silver(spark, str(tmp_path)).count() == 1
+
+
 def test_broken_csv_lines_go_to_the_quarantine(spark, tmp_path):
     line = csv_text(record(step="2")).splitlines()[1]
     broken = [line + ",1", line.rpartition(",")[0]]
