delivery_withdrawal: write the remaining rows once

Symptom: A withdrawal wrote every remaining row of the affected loads twice.
Evidence: The 946,692 rows were written to a staging folder, then read back, sorted and written again into Silver.
Fix: Stage the rows in their final order and move the files into place. The old files are kept in Silver's folder replaced_rows, and a stop between two moves is completed by the next call.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1168 -> 879 s, shuffle 3.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.16 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4623 -> 3165 s, shuffle 18.86 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 19.76 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1161 -> 847 s, shuffle 3.07 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.15 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """Taking faulty deliveries back out of a growing Silver table."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
@@ -11,6 +11,7 @@ from tallylake.functions.records import DIGEST, record_day
 from tallylake.plans import cleaning
 from tallylake.plans.silver_loads import FILES, LOADED_ROWS, IncrementalSilver, of_deliveries
 from tallylake.schemas import ARRIVAL_ORDER, DAY, schema_of
+from tallylake.sources import storage
 from tallylake.sources.journal import Entry
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
@@ -28,7 +29,8 @@ def withdraw(silver: IncrementalSilver, raw: DataFrame, deliveries: DataFrame) -
     A row that came with one of them is ``reassigned`` to its first copy among the other loaded deliveries in
     ``raw``, or ``removed`` if there is none. Later loads skip these deliveries, but may get a removed record from
     another. Only the loads concerned are rewritten. Their new content is stored first, so the next call completes
-    a stopped withdrawal; until then Silver is marked as not ready. Gold is not touched.
+    a stopped withdrawal; until then Silver is marked as not ready. Their old files are kept in ``replaced_rows``.
+    Gold is not touched.
     """
     if (stopped := silver.withdrawals.unfinished()) is not None:
         _apply(silver, **stopped)
@@ -43,7 +45,8 @@ def withdraw(silver: IncrementalSilver, raw: DataFrame, deliveries: DataFrame) -
     if loads:
         kept = of_deliveries(silver.read(loads), withdrawn, "anti").withColumnRenamed(LOAD, _HOME)
         reassigned = read_if_present(silver.spark, log_folder, AFFECTED_ROWS).where(F.col("action") == REASSIGNED)
-        write_table(kept.withColumn("action", F.lit(KEPT)).unionByName(reassigned), _staging_folder(silver), [_HOME])
+        rows = kept.unionByName(reassigned.drop("action"))
+        write_table(rows.sortWithinPartitions(_HOME, DAY), _staging_folder(silver), [_HOME])
     _apply(silver, loads)
     return counts
 
@@ -101,11 +104,24 @@ def _named_between(first: str | None, last: str | None) -> Column:
 
 
 def _apply(silver: IncrementalSilver, loads: list[int]) -> None:
-    staged = read_if_present(silver.spark, _staging_folder(silver), AFFECTED_ROWS)
+    """Exchange the files of these loads for the staged ones. A mark tells a restart that the old ones are all out."""
+    spark = silver.spark
+    replaced_folder = load_folder(child(silver.folder, "replaced_rows"), silver.withdrawals.finished() + 1)
     with silver.withdrawals.applying(loads=loads):
         for load in loads:
-            rows = staged.where(F.col(_HOME) == load).select(*LOADED_ROWS.fieldNames())
-            write_table(rows.sortWithinPartitions(DAY), load_folder(silver.rows_folder, load))
+            staged, replaced = (child(root, f"{_HOME}={load}") for root in (_staging_folder(silver), replaced_folder))
+            current, mark = load_folder(silver.rows_folder, load), child(replaced, "_COMPLETE")
+            if not storage.exists(spark, mark):
+                _move_files(spark, current, replaced)
+                storage.write_text(spark, mark, "")
+            _move_files(spark, staged, current)
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    """File by file, so that a restart can go on even where renaming a folder is not atomic."""
+    storage.make_folder(spark, target)
+    for name in storage.list_names(spark, source):
+        storage.move(spark, child(source, name), child(target, name))
 
 
 def _log_folder(silver: IncrementalSilver) -> str:

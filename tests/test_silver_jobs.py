@@ -14,6 +14,7 @@ from tallylake.plans.silver import backfill_days, build_silver, build_silver_in_
 from tallylake.plans.silver_loads import IncrementalSilver, open_silver
 from tallylake.plans.silver_merge import SilverMerger
 from tallylake.schemas import BRONZE, FEED, SILVER, SILVER_COLUMNS
+from tallylake.sources import storage
 from tallylake.sources.tables import replace_days, write_days, write_table
 from tests.compare import assert_same_frames, rows_of
 from tests.support import (
@@ -245,6 +246,36 @@ def test_a_row_is_handed_on_from_copy_to_copy_until_none_is_left(spark, at_any_s
     assert open_silver(spark, str(tmp_path)).count() == 1
 
 
+def test_a_withdrawal_writes_the_remaining_rows_once_and_keeps_the_old_files(spark, tmp_path):
+    table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY, BRONZE)
+    table.load(raw)
+    old_names = {file.name for file in data_files(tmp_path / "rows")}
+    with patch.object(withdrawal, "write_table", wraps=write_table) as writes:
+        withdrawal.withdraw(table, raw, frame(spark, MONDAY, BRONZE))
+    assert not any(call.args[1].startswith(table.rows_folder) for call in writes.call_args_list)
+    assert {file.name for file in data_files(tmp_path / "replaced_rows")} == old_names
+    assert_same_frames(open_silver(spark, str(tmp_path)), cleaning.clean(frame(spark, TUESDAY, BRONZE)))
+
+
+@pytest.mark.parametrize("target_folder", ["replaced_rows", "rows"])
+def test_a_withdrawal_that_stopped_while_exchanging_files_is_completed(spark, tmp_path, target_folder):
+    table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY, BRONZE)
+    table.load(raw)
+    faulty, move = frame(spark, MONDAY, BRONZE), storage.move
+
+    def stop_after_one_file(spark, source, target):
+        move(spark, source, target)
+        if target.startswith(f"{tmp_path}/{target_folder}/") and target.endswith(".parquet"):
+            raise InterruptedError
+
+    with patch.object(storage, "move", stop_after_one_file), pytest.raises(InterruptedError):
+        withdrawal.withdraw(table, raw, faulty)
+    with pytest.raises(RuntimeError, match="not ready"):
+        open_silver(spark, str(tmp_path))
+    assert withdrawal.withdraw(table, raw, faulty) == {"reassigned": 0, "removed": 0}
+    assert_same_frames(open_silver(spark, str(tmp_path)), cleaning.clean(frame(spark, TUESDAY, BRONZE)))
+
+
 def test_broken_csv_lines_go_to_the_quarantine(spark, tmp_path):
     line = csv_text(record(step="2")).splitlines()[1]
     broken = [line + ",1", line.rpartition(",")[0]]
