delivery_withdrawal: list the outcome without a join

Symptom: Listing what a withdrawal did shuffled the whole Silver table (109 MB).
Evidence: Silver was joined by digest to the withdrawal log only to tell the few reassigned rows from the kept ones.
Fix: A withdrawal marks those rows with is_reassigned as it writes them, and the listing reads the mark. In files without that column it reads as null.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1168 -> 879 s, shuffle 3.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.16 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4623 -> 3165 s, shuffle 18.86 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 19.76 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1161 -> 847 s, shuffle 3.07 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.15 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,14 +13,13 @@ from tallylake.functions.clock import day_of
 from tallylake.functions.columns import named
 from tallylake.functions.measures import measures
 from tallylake.functions.money import cents
-from tallylake.functions.records import DIGEST
 from tallylake.lake import facts_between, open_facts, open_star, read_table, read_warehouse, table_path
 from tallylake.plans import cleaning, flows, gold, label_sync, publish, silver, star, withdrawal
 from tallylake.plans.bronze import LANDED_RECORDS, land_files
 from tallylake.plans.key_merge import merge_keys
 from tallylake.plans.keyed_tables import ADOPTED_LOAD
 from tallylake.plans.multi_source import Source, build_silver_from_sources
-from tallylake.plans.silver_loads import IncrementalSilver, open_silver
+from tallylake.plans.silver_loads import IS_REASSIGNED, IncrementalSilver, open_silver
 from tallylake.plans.silver_merge import SilverMerger
 from tallylake.plans.warehouse import Warehouse
 from tallylake.quality.handover import layer_counts_by_type
@@ -118,11 +117,11 @@ def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     table = IncrementalSilver(spark, scratch_folder(spark, "silver-loads"))
     table.load(raw)
     withdrawal.withdraw(table, raw, table.processed_files().where(day_of("arrived_at") == WITHDRAWAL_DAY))
-    affected, action = withdrawal.affected_rows(table), F.col("action")
-    reassigned = affected.where(action == withdrawal.REASSIGNED).select(DIGEST, "action")
-    stored = table.read().join(reassigned, DIGEST, "left").fillna({"action": withdrawal.KEPT})
+    action = F.when(F.col(IS_REASSIGNED), withdrawal.REASSIGNED).otherwise(withdrawal.KEPT)
+    stored = table.read().withColumn("action", action)
+    removed = withdrawal.affected_rows(table).where(F.col("action") == withdrawal.REMOVED)
     columns = ["source_file", "line_no", "action", *SILVER_COLUMNS]
-    return stored.select(*columns).union(affected.where(action == withdrawal.REMOVED).select(*columns))
+    return stored.select(*columns).union(removed.select(*columns))
 
 
 def multi_source_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DateType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DateType, LongType, StringType, TimestampNTZType
 
 from tallylake.functions.clock import instant
 from tallylake.functions.columns import named
@@ -25,6 +25,9 @@ from tallylake.sources.tables import load_folder, read_loads, small_table, write
 # A delivery. A name that is used again at a later time is a new one.
 FILES = schema_of(source_file=StringType(), arrived_at=TimestampNTZType())
 LOADED_ROWS = schema_of(schema_of(FILES, line_no=LongType(), **{DIGEST: BinaryType()}), SILVER)
+# True if a withdrawal has handed the row on to another copy of its record, otherwise null.
+IS_REASSIGNED = "is_reassigned"
+_STORED_ROWS = schema_of(LOADED_ROWS, **{IS_REASSIGNED: BooleanType()})
 
 
 def open_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +72,7 @@ class IncrementalSilver:
     def read(self, loads: list[int] | None = None) -> DataFrame:
         """The rows of some loads, or of all finished ones."""
         self.withdrawals.require_ready()
-        return read_loads(self.spark, self.rows_folder, LOADED_ROWS, self.loads() if loads is None else loads)
+        return read_loads(self.spark, self.rows_folder, _STORED_ROWS, self.loads() if loads is None else loads)
 
     def read_days(self, days: list[date]) -> DataFrame:
         """Only the loads with these days are opened, and only their pages read."""

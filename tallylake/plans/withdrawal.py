@@ -9,7 +9,7 @@ from tallylake.functions.columns import named
 from tallylake.functions.measures import count_where
 from tallylake.functions.records import DIGEST, record_day
 from tallylake.plans import cleaning
-from tallylake.plans.silver_loads import FILES, LOADED_ROWS, IncrementalSilver, of_deliveries
+from tallylake.plans.silver_loads import FILES, IS_REASSIGNED, LOADED_ROWS, IncrementalSilver, of_deliveries
 from tallylake.schemas import ARRIVAL_ORDER, DAY, schema_of
 from tallylake.sources import storage
 from tallylake.sources.journal import Entry
@@ -45,7 +45,7 @@ def withdraw(silver: IncrementalSilver, raw: DataFrame, deliveries: DataFrame) -
     if loads:
         kept = of_deliveries(silver.read(loads), withdrawn, "anti").withColumnRenamed(LOAD, _HOME)
         reassigned = read_if_present(silver.spark, log_folder, AFFECTED_ROWS).where(F.col("action") == REASSIGNED)
-        rows = kept.unionByName(reassigned.drop("action"))
+        rows = kept.unionByName(reassigned.drop("action").withColumn(IS_REASSIGNED, F.lit(True)))
         write_table(rows.sortWithinPartitions(_HOME, DAY), _staging_folder(silver), [_HOME])
     _apply(silver, loads)
     return counts

@@ -11,7 +11,7 @@ from tallylake import commands
 from tallylake.fraud import trails
 from tallylake.fraud.patterns import drained_accounts
 from tallylake.lake import facts_between, read_table, table_path
-from tallylake.plans import gold, silver, silver_loads, silver_merge, withdrawal
+from tallylake.plans import gold, queries, silver, silver_loads, silver_merge, withdrawal
 from tallylake.plans.star import Star
 from tallylake.profiling.exploration import write_report
 from tallylake.schemas import ACCOUNTS, BRONZE, SILVER, WAREHOUSE_FACTS, WAREHOUSE_TYPES
@@ -111,6 +111,11 @@ def test_a_withdrawal_seeks_copies_only_in_later_deliveries_of_the_same_days(spa
     assert sorted(row.source_file for row in table.read().collect()) == ["1.csv", "3.csv", "4.csv"]
 
 
+def test_the_outcome_of_a_withdrawal_is_listed_without_a_join(spark, odd_dir):
+    plan = plan_of(queries.delivery_withdrawal(spark, odd_dir))
+    assert "Join" not in plan and shuffles(plan) == 0
+
+
 def test_the_search_for_emptied_accounts_filters_in_the_scan(spark, sample_dir):
     plan = plan_of(drained_accounts(read_table(spark, sample_dir, "silver_txns")))
     assert "LessThan(new_balance_orig,0.005)" in pushed_filters(plan)

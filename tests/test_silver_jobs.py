@@ -246,6 +246,15 @@ def test_a_row_is_handed_on_from_copy_to_copy_until_none_is_left(spark, at_any_s
     assert open_silver(spark, str(tmp_path)).count() == 1
 
 
+def test_a_reassigned_row_keeps_its_mark_when_its_load_is_rewritten_again(spark, tmp_path):
+    table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY + OVERLOOKED, BRONZE)
+    table.load(raw)
+    for faulty in (MONDAY, OVERLOOKED):
+        withdrawal.withdraw(table, raw, frame(spark, faulty, BRONZE))
+    marks = sorted(rows_of(table.read().select("txn_ts", silver_loads.IS_REASSIGNED)))
+    assert marks == [(at(1), True), (at(2), None), (at(49), None)]
+
+
 def test_a_withdrawal_writes_the_remaining_rows_once_and_keeps_the_old_files(spark, tmp_path):
     table, raw = IncrementalSilver(spark, str(tmp_path)), frame(spark, MONDAY + TUESDAY, BRONZE)
     table.load(raw)
