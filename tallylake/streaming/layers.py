stream_silver_bounded_state: cache only rows to be written

Symptom: Streaming 40 MB of raw files read 1,525 MB, nearly all of it from each batch's cache.
Evidence: A batch cached every raw row beside its Silver rows (about 168 MB) and passed over them four times, once only for the latest arrival. About 5% of the raw rows are diverted or quarantined.
Fix: Judge each raw row once before the cache and hold only those that may be diverted or quarantined. The latest arrival is observed during the Silver write, which also fills the cache.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1403 -> 1222 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 17.21 -> 7.77 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5295 -> 4952 s, shuffle 6.20 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 102.55 -> 46.83 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1325 -> 1213 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 17.19 -> 7.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,13 +3,14 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, TimestampNTZType
 
 from tallylake.functions.clock import DAY_MICROS, micros, within_a_day_after
-from tallylake.functions.records import DIGEST, record_time
+from tallylake.functions.columns import named
+from tallylake.functions.records import DIGEST, is_plain, record_time
 from tallylake.plans import cleaning
 from tallylake.schemas import ARRIVAL_ORDER, DAY, FEED, RECORD, SILVER, schema_of
 from tallylake.session import run_together
@@ -121,19 +122,24 @@ def _write_routes(job: StreamJob, batch: DataFrame, number: int) -> None:
         numbered = rows.withColumn(LOAD, F.lit(number))
         return replace_days(numbered, job.folder(table), [DAY, LOAD], days=F.collect_set(DAY))["days"]
 
-    batch.persist()
+    marks = named(on_time_arrival=F.when(_is_on_time(), micros("arrived_at")), is_plain=is_plain())
+    marked = batch.select("*", "raw.*").select("silver", "raw", *marks)
+    arrivals = Observation()
+    observed = marked.observe(arrivals, F.greatest(F.max("on_time_arrival"), F.lit(latest)).alias("latest"))
+    is_unplaced = F.isnotnull("raw") & F.coalesce(F.col("on_time_arrival") <= latest - DAY_MICROS, F.lit(True))
+    is_suspect = F.isnotnull("raw") & ~F.col("is_plain")
+    # Of the raw rows, only those that may be diverted or quarantined are held.
+    routed = observed.where(F.isnotnull("silver") | is_unplaced | is_suspect).persist()
     try:
-        silver, raw = (batch.dropna(subset=[name]).select(f"{name}.*") for name in ("silver", "raw"))
-        on_time_arrival = F.when(_is_on_time(), micros("arrived_at"))
-        new_latest = raw.agg(F.greatest(F.max(on_time_arrival), F.lit(latest))).first()[0]
-        unplaced = raw.where(F.coalesce(on_time_arrival <= latest - DAY_MICROS, F.lit(True)))
-        silver_days, diverted_days, _ = run_together(
+        # This write fills the cache and must come alone, so that the stream's state is updated only once.
+        silver_days = write(SILVER_TABLE, routed.where(F.isnotnull("silver")).select("silver.*"))
+        unplaced, suspects = (routed.where(wanted).select("raw.*") for wanted in (is_unplaced, is_suspect))
+        diverted_days, _ = run_together(
             batch.sparkSession,
-            lambda: write(SILVER_TABLE, silver),
             lambda: write(DIVERTED_TABLE, cleaning.silver_with_digest(unplaced, keep=ARRIVAL_ORDER)),
-            lambda: write_table(cleaning.malformed_rows(raw), load_folder(job.folder(QUARANTINE_TABLE), number)),
+            lambda: write_table(cleaning.malformed_rows(suspects), load_folder(job.folder(QUARANTINE_TABLE), number)),
         )
     finally:
-        batch.unpersist()
+        routed.unpersist()
     if journaled == number:
-        journal.append(latest_arrival=new_latest, days=sorted({*silver_days, *diverted_days}))
+        journal.append(latest_arrival=arrivals.get["latest"], days=sorted({*silver_days, *diverted_days}))

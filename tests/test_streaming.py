@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import replace
+from datetime import UTC
 from functools import partial
 from itertools import product
 from pathlib import Path
@@ -12,10 +13,12 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from tallylake.functions.clock import HOUR_MICROS
 from tallylake.lake import table_path
 from tallylake.plans import cleaning
 from tallylake.schemas import BRONZE, FEED, SILVER, SILVER_COLUMNS
 from tallylake.sources.feed import decode_messages
+from tallylake.sources.journal import Journal
 from tallylake.streaming import alerts, expected_sql, layers, live_tables
 from tallylake.streaming.duplicates import thin_copies
 from tallylake.streaming.job import StreamJob, wait_for
@@ -196,6 +199,51 @@ def test_a_file_that_is_read_out_of_order_is_diverted_and_only_its_days_are_repa
     assert repaired_before < data_files(Path(job.folder(layers.REPAIRED_TABLE)))
 
 
+def test_a_batch_caches_only_the_rows_that_it_may_write(job):
+    frame_type, cached = type(job.spark.range(0)), []
+    unpersist = frame_type.unpersist
+
+    def count_and_unpersist(rows):
+        cached.append(rows.count())
+        return unpersist(rows)
+
+    punctual = [record(amount=str(amount)) for amount in range(20)]
+    rows = raw_file("a.csv", 2, *punctual, *punctual, record(step="9000"), record(step="x"))
+    with patch.object(frame_type, "unpersist", count_and_unpersist):
+        deliver(job, layers.start_bounded_silver, rows, BRONZE)
+    assert cached == [len(punctual) + 2]
+
+
+def test_bounded_state_routes_odd_rows_and_a_mere_copy_moves_its_clock(job):
+    # Made up for the test: unusual spellings, gaps and a deliberately corrupted amount.
+    odd = [record(amount="1e2"), record(isFlaggedFraud=None), record(isFlaggedFraud=""), record(amount="x")]
+    first = raw_file("a.csv", 2, record(), *odd, record(step=None), record(type=""))
+    undated = first[0] | {"arrived_at": None}
+    behind = raw_file("c.csv", 1, record(step="0"), record(step="0"))
+    for rows in ([*first, undated, undated], [], raw_file("b.csv", 25, record()), behind):
+        deliver(job, layers.start_bounded_silver, rows, BRONZE)
+
+    silver = job.result(layers.SILVER_TABLE, SILVER).where("hour(txn_ts) = 1")
+    assert sorted(row.amount for row in silver.collect()) == [10, 10, 10, 100]
+    diverted = job.result(layers.DIVERTED_TABLE, SILVER)
+    assert sorted(row.txn_ts for row in diverted.collect()) == [at(0), at(0), at(1), at(1)]
+    set_aside = job.spark.read.parquet(job.folder(layers.QUARANTINE_TABLE))
+    assert set_aside.columns == [*BRONZE.fieldNames(), "bad_fields", "reason", "load"]
+    assert rows_of(set_aside.select("line_no", "bad_fields")) == [(6, "amount")]
+    clocks = [batch["latest_arrival"] for batch in Journal(job.spark, job.folder("batches")).entries()]
+    assert [(clock - clocks[0]) / HOUR_MICROS for clock in clocks] == [0, 0, 23, 23]
+
+
+def test_bounded_state_quarantines_a_broken_csv_line_with_plain_fields(job):
+    # Deliberately corrupted for the test: a punctual record with one field too many.
+    broken, file = csv_text(record()).splitlines()[1] + ",1", Path(job.source, "a.csv")
+    file.write_text(csv_text(record()) + broken)
+    os.utime(file, (0, at(2).replace(tzinfo=UTC).timestamp()))
+    wait_for(layers.start_bounded_silver(replace(job, raw_format="csv")))
+    assert job.result(layers.SILVER_TABLE, SILVER).count() == 1
+    assert rows_of(job.spark.read.parquet(job.folder(layers.QUARANTINE_TABLE)).select("broken_line")) == [(broken,)]
+
+
 @pytest.mark.parametrize("padding", ["[" * 50_000 + "]" * 50_000, "7" * 1500], ids=["deep", "long number"])
 def test_an_extra_member_does_not_let_a_message_evade_its_alert(job, padding):
     # The padded payload is made up for the test.
