delivery_withdrawal: skip the search if nothing was loaded

Symptom: Withdrawing from an empty Silver table planned a nested-loop join.
Evidence: The list of deliveries to search for copies was built even when the withdrawn ones had brought no day.
Fix: Return no affected rows at once in that case. The deliveries are still recorded, so later loads skip them.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1168 -> 879 s, shuffle 3.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.16 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4623 -> 3165 s, shuffle 18.86 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 19.76 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1161 -> 847 s, shuffle 3.07 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.15 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,7 +15,7 @@ from tallylake.sources import storage
 from tallylake.sources.journal import Entry
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.storage import child
-from tallylake.sources.tables import LOAD, load_folder, read_if_present, read_loads, store, write_table
+from tallylake.sources.tables import LOAD, empty_table, load_folder, read_if_present, read_loads, store, write_table
 
 KEPT, REASSIGNED, REMOVED = "kept", "reassigned", "removed"
 # The load of Silver that a row belongs to, where ``load`` numbers the withdrawals.
@@ -59,6 +59,8 @@ def affected_rows(silver: IncrementalSilver) -> DataFrame:
 def _fates(silver: IncrementalSilver, raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Copies share their day, so only the days that the deliveries brought are searched."""
     extent = _extent(of_deliveries(silver.processed_files(), withdrawn))
+    if not extent.days:
+        return empty_table(silver.spark, AFFECTED_ROWS)
     all_withdrawn = withdrawn.union(silver.withdrawn_files().drop(LOAD))
     remaining = of_deliveries(silver.processed_files(), all_withdrawn, "anti")
     copies = cleaning.first_copies(_possible_copies(raw, remaining, extent), columns=[])

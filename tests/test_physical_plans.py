@@ -111,6 +111,13 @@ def test_a_withdrawal_seeks_copies_only_in_later_deliveries_of_the_same_days(spa
     assert sorted(row.source_file for row in table.read().collect()) == ["1.csv", "3.csv", "4.csv"]
 
 
+def test_withdrawing_a_delivery_that_was_never_loaded_starts_no_search(spark, tmp_path):
+    table, raw = silver_loads.IncrementalSilver(spark, str(tmp_path)), frame(spark, raw_file("a", 2, record()), BRONZE)
+    plans = plans_written_by(withdrawal, lambda: withdrawal.withdraw(table, raw, raw))
+    assert list(plans) == [f"{tmp_path}/withdrawn_rows/load=1"]
+    assert table.load(raw) is None
+
+
 def test_the_outcome_of_a_withdrawal_is_listed_without_a_join(spark, odd_dir):
     plan = plan_of(queries.delivery_withdrawal(spark, odd_dir))
     assert "Join" not in plan and shuffles(plan) == 0
